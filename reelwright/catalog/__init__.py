@@ -1 +1 @@
-"""tmp"""
+"""From raw records to the cleaned catalogue, with its audits, history and side tables."""

@@ -1 +1 @@
-"""tmp"""
+"""From requested ids to landed, validated and typed records."""

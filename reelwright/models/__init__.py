@@ -1 +1 @@
-"""tmp"""
+"""Trend lines, forecasts and segments learned from the films."""

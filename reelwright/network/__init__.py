@@ -1 +1 @@
-"""tmp"""
+"""Who worked with whom, and which films belong together."""

@@ -1 +1 @@
-"""tmp"""
+"""Jobs that chain several stages and write all their outputs."""

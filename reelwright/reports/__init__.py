@@ -1 +1 @@
-"""tmp"""
+"""Rankings, searches, league tables and chart data over the films."""

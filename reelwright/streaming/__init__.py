@@ -1 +1 @@
-"""tmp"""
+"""Tables that are kept up to date as files arrive. No row is ever dropped for being late."""
