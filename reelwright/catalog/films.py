@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwright.catalog.quality import ARCHIVE_ORDER, is_listed
 from reelwright.functions.columns import ColumnOrName, named
 from reelwright.functions.dates import decade, strict_date
-from reelwright.functions.lists import crew_field, distinct_ids, join_directors, join_names
+from reelwright.functions.lists import crew_field, distinct_ids, entry_count, join_directors, join_names
 from reelwright.functions.numbers import known_millions, rating, zero_to_null
 from reelwright.functions.text import real_text
 from reelwright.operators.latest import latest_per_key
@@ -31,7 +31,13 @@ _DERIVED: dict[str, Callable[[], Column]] = {
     "belongs_to_collection": lambda: F.col("belongs_to_collection.name"),
     "collection_id": lambda: F.col("belongs_to_collection.id"),
     "genres": lambda: join_names("genres.name"),
+    "production_companies": lambda: join_names("production_companies.name"),
+    "production_countries": lambda: join_names("production_countries.name", skip_nulls=True),
+    "origin_country": lambda: join_names("origin_country", skip_nulls=True),
+    "spoken_languages": lambda: join_names("spoken_languages.english_name"),
     "cast": lambda: join_names("credits.cast.name"),
+    "cast_size": lambda: entry_count("credits.cast.name"),
+    "crew_size": lambda: entry_count("credits.crew.job"),
     "director": join_directors,
     "actor_ids": lambda: distinct_ids("credits.cast.id"),
     "director_ids": lambda: distinct_ids(crew_field("id")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.catalog.films import film_columns
 from reelwright.catalog.quality import ARCHIVE_ORDER, is_listed
-from reelwright.functions.dates import SECONDS_PER_DAY, seconds_between
+from reelwright.functions.dates import SECONDS_PER_DAY, seconds_between, utc_time
 from reelwright.operators.latest import latest_per_key
 from reelwright.operators.ranking import top_rows
 from reelwright.operators.running import SortedSlices, group_sum, max_before, row_position
@@ -52,7 +52,7 @@ def diff_snapshots(records: DataFrame, since: str, compared: Sequence[str] = COM
     Both snapshots come out of one aggregate, so the archive is read once and never joined.
     """
     version = F.struct(*ARCHIVE_ORDER, F.when(is_listed(), F.struct(*film_columns(*compared))).alias("film"))
-    was_known = F.col("version.fetched_at") < F.lit(since).cast("timestamp_ntz")
+    was_known = F.col("version.fetched_at") < utc_time(since)
     both = (
         records.where(F.isnotnull("id"))
         .select("id", version.alias("version"))

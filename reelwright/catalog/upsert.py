@@ -1,76 +1,79 @@
 """A stored table of films that takes new records in any order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.catalog.build import CATALOG_COLUMNS, CATALOG_INPUT_SCHEMA
 from reelwright.catalog.films import film_columns
 from reelwright.catalog.quality import is_listed
+from reelwright.functions.columns import named
+from reelwright.operators.latest import latest_per_key
 from reelwright.sources.json_lines import parse_records
-from reelwright.sources.schema import RECORD_COLUMNS
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import TABLE_SCHEMAS, empty_table, read_table
 from reelwright.sources.upsert_table import UpsertTable
 from reelwright.workspace import output_folder
 
 # The later fetch wins. At the same instant a landed line beats the archive, and then the loader's number decides.
-RECORD_ORDER = ("fetched_at", "from_line", "serial")
+ENTRY_ORDER = ("fetched_at", "from_line", "serial")
+
+
+def _entries(records: DataFrame, serial: str, from_line: bool) -> DataFrame:
+    origin = named({"from_line": F.lit(from_line), "serial": serial, "listed": is_listed()})
+    return records.where(F.isnotnull("id")).select(*film_columns(*CATALOG_COLUMNS), "fetched_at", *origin)
+
+
+def archive_entries(movies: DataFrame) -> DataFrame:
+    """Archive rows as entries for a ``FilmTable``."""
+    return _entries(movies, "record_id", from_line=False)
+
+
+def line_entries(lines: DataFrame) -> DataFrame:
+    """Landed lines as entries for a ``FilmTable``. A line without a film id gives none."""
+    return _entries(parse_records(lines, CATALOG_INPUT_SCHEMA), "line_id", from_line=True)
 
 
 class FilmTable:
-    """Each id's latest record by ``order``. The films are those whose latest record is listed.
+    """Each id's latest entry, with the catalogue's columns. The films are those whose entry is ``listed``.
 
     A record that withdraws a film deletes it from ``films``, but stays behind as a marker, so that an
     older record arriving later can't bring the film back.
     """
 
-    def __init__(self, spark: SparkSession, location: str, order: Sequence[str] = RECORD_ORDER):
-        self.entries = UpsertTable(spark, location, ["id"], order)
+    def __init__(self, spark: SparkSession, location: str):
+        schema = archive_entries(empty_table(spark, TABLE_SCHEMAS["movies"])).schema
+        self.entries = UpsertTable(spark, location, schema, ["id"], ENTRY_ORDER)
 
-    def replace(self, records: DataFrame) -> None:
-        self.entries.replace(self._marked(records))
+    def replace(self, entries: DataFrame) -> None:
+        self.entries.replace(latest_per_key(entries, ["id"], ENTRY_ORDER))
 
-    def merge(self, records: DataFrame) -> None:
+    def merge(self, entries: DataFrame, batch_id: int | None = None) -> None:
         """Insert, update and delete. A stopped merge changes nothing, and repeating one is harmless."""
-        self.entries.merge(self._marked(records))
+        self.entries.merge(entries, batch_id)
 
     def films(self, *columns: str) -> DataFrame:
         """The listed films, with all stored columns or only the named ones beside the id and order."""
         entries = self.entries.read(*columns, "listed") if columns else self.entries.read()
         return entries.where("listed").drop("listed")
 
-    @staticmethod
-    def _marked(records: DataFrame) -> DataFrame:
-        return records.where(F.isnotnull("id")).withColumn("listed", is_listed())
-
-
-def archive_records(movies: DataFrame) -> DataFrame:
-    """Archive rows in the shape that a ``FilmTable`` of whole records takes."""
-    return movies.selectExpr("fetched_at", "false AS from_line", "record_id AS serial", *RECORD_COLUMNS)
-
-
-def line_records(lines: DataFrame) -> DataFrame:
-    """Landed lines in the shape that a ``FilmTable`` of whole records takes."""
-    return parse_records(lines).selectExpr("fetched_at", "true AS from_line", "line_id AS serial", *RECORD_COLUMNS)
-
 
 def merge_lines(table: FilmTable, lines: DataFrame) -> DataFrame:
     """Merge landed ``lines`` into ``table``. Returns the ``action`` for each id that was or is a film."""
-    before = table.films("id").select("id", F.struct(*RECORD_ORDER).alias("old_record"))
-    table.merge(line_records(lines))
-    after = table.entries.read("listed", "title", "vote_count", "revenue")
+    shown = ("title", "fetched_at", "vote_count", "revenue_musd")
+    before = table.films("id").select("id", F.struct(*ENTRY_ORDER).alias("old_entry"))
+    table.merge(line_entries(lines))
+    after = table.entries.read("listed", *shown)
     action = (
-        F.when(F.isnull("old_record"), "insert")
+        F.when(F.isnull("old_entry"), "insert")
         .when(~F.col("listed"), "delete")
-        .when(F.col("old_record") != F.struct(*RECORD_ORDER), "update")
+        .when(F.col("old_entry") != F.struct(*ENTRY_ORDER), "update")
         .otherwise("keep")
     )
-    involved = after.join(before, "id", "left").where(F.col("listed") | F.isnotnull("old_record"))
-    return involved.select("id", action.alias("action"), *film_columns("title", "fetched_at", "vote_count", "revenue_musd"))
+    involved = after.join(before, "id", "left").where(F.col("listed") | F.isnotnull("old_entry"))
+    return involved.select("id", action.alias("action"), *shown)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's films as a table, merge the landed lines into it, and report what happened to each."""
     table = FilmTable(spark, output_folder(spark, output))
-    table.replace(archive_records(read_table(spark, data_dir, "movies")))
+    table.replace(archive_entries(read_table(spark, data_dir, "movies")))
     return merge_lines(table, read_table(spark, data_dir, "movie_lines"))

@@ -24,3 +24,17 @@ def decade(date: ColumnOrName) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from ``start`` to ``end`` in seconds, exact to the microsecond."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+
+
+def utc_time(text: str | None) -> Column:
+    """The moment written in ``text``, in the type of the tables' times."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def duration(seconds: int) -> Column:
+    return F.make_dt_interval(secs=F.lit(seconds))
+
+
+def period_number(time: ColumnOrName, seconds: int) -> Column:
+    """Which period of so many ``seconds`` since 1970 ``time`` falls in."""
+    return F.floor(F.floor(seconds_between(utc_time("1970-01-01"), time)).cast("long") / seconds)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.columns import all_of
+from reelwright.functions.dates import utc_time
 from reelwright.functions.json_text import parse_object, top_level_literals
 from reelwright.sources.published import Published, publish
 from reelwright.sources.schema import RECORD_COLUMNS, RECORD_SCHEMA
@@ -38,11 +39,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = spark.read.option("recursiveFileLookup", "true").text(folder)
     since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
-    session_time = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
     return text.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        session_time.alias("fetched_at"),
+        (utc_time("1970-01-01") + since_epoch).alias("fetched_at"),
         F.col("value").alias("line"),
     )
 

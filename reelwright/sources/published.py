@@ -13,17 +13,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwright.functions.columns import named
 from reelwright.workspace import file_system
 
 FULL = "full"
 
-_VERSION_NAME = re.compile(r"v(\d+)-(\w+)")
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)(-batch(?P<batch>\d+))?")
 
 
 @dataclass(frozen=True)
 class Version:
     number: int
     kind: str
+    batch_id: int | None
     location: str
 
 
@@ -46,8 +48,10 @@ def _started_versions(spark: SparkSession, output: str) -> list[Version]:
     """Every version, finished or not, newest first."""
     files, path = file_system(spark, output)
     names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
-    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
-    versions = [Version(int(match[1]), match[2], f"{output}/{match[0]}") for match in matches]
+    versions = [
+        Version(int(name["number"]), name["kind"], name["batch"] and int(name["batch"]), f"{output}/{name[0]}")
+        for name in filter(None, map(_VERSION_NAME.fullmatch, names))
+    ]
     return sorted(versions, key=lambda version: version.number, reverse=True)
 
 
@@ -63,10 +67,6 @@ def versions_in_force(spark: SparkSession, output: str) -> list[Version]:
     return found
 
 
-def is_published(spark: SparkSession, output: str) -> bool:
-    return bool(versions_in_force(spark, output))
-
-
 def current_location(spark: SparkSession, output: str) -> str:
     """The folder that holds the files of the newest published version."""
     versions = versions_in_force(spark, output)
@@ -86,16 +86,16 @@ def publish(
     *,
     file_format: str = "parquet",
     partition_by: str | None = None,
-    kind: str = FULL,
     metrics: dict[str, Column] | None = None,
+    kind: str = FULL,
+    batch_id: int | None = None,
 ) -> Published:
     """Write ``rows`` as the next version of ``output``. Counting them costs no second pass."""
     spark = rows.sparkSession
     number = 1 + max((version.number for version in _started_versions(spark, output)), default=0)
-    location = f"{output}/v{number:08d}-{kind}"
+    location = f"{output}/v{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
     observation = Observation()
-    named = [metric.alias(name) for name, metric in (metrics or {}).items()]
-    writer = rows.observe(observation, F.count("*").alias("_rows"), *named).write
+    writer = rows.observe(observation, F.count("*").alias("_rows"), *named(metrics or {})).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.save(location, format=file_format, partitionBy=partition_by)
     observed = dict(observation.get)

@@ -1,10 +1,14 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
 from reelwright.sources.schema import INT, LONG, RECORD_SCHEMA, TEXT, struct_of
 
+BATCH_BYTES_SETTING = "spark.reelwright.batchBytes"
+
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 _UTC_TIME = TimestampNTZType()
 _SHEET_COLUMNS = (
     "title",
@@ -51,10 +55,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The input table ``name`` as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, in a form that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table ``name`` as a stream of the files that arrive in it. A backlog is cut into batches."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE))
+    # By default, Spark would skip a file that is a week older than the newest one.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A stream takes a single file only when it is written as a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -7,47 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwright.operators.latest import latest_per_key
-from reelwright.sources.published import FULL, Published, is_published, publish, versions_in_force
+from reelwright.sources.published import FULL, Version, publish, versions_in_force
+from reelwright.sources.tables import empty_table
 
 _CHANGES = "changes"
 
 
-@dataclass
+@dataclass(frozen=True)
 class UpsertTable:
     """One row per key: of all the rows ever merged, the one that is greatest by ``order``.
 
     A merge publishes only its own rows, and reading picks the winners. The outcome therefore depends
     neither on how rows are batched nor on how often they are merged, which makes every retry safe.
     Once ``max_versions`` have piled up they are folded into one.
+
+    Rows that were computed from the table itself must not be written twice. Pass the stream's
+    ``batch_id`` with them: a repeat of the last batch then only returns what it wrote the first time.
     """
 
     spark: SparkSession
     location: str
+    schema: StructType
     keys: Sequence[str]
     order: Sequence[str] = ()
     max_versions: int = 32
-    schema: StructType | None = None
-
-    def exists(self) -> bool:
-        return is_published(self.spark, self.location)
 
-    def replace(self, rows: DataFrame) -> Published:
-        """Start the table afresh from ``rows``."""
-        return self._write(rows, FULL)
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Upsert ``rows``, which may hold several per key. Returns the best of them for each key, as written."""
+        return self._write(self._winners(rows), _CHANGES, batch_id)
 
-    def merge(self, rows: DataFrame) -> Published:
-        """Upsert ``rows``, which may hold several per key. Returns the best of them for each key."""
-        if len(versions_in_force(self.spark, self.location)) >= self.max_versions:
-            self.replace(self.candidates())
-        return self._write(rows, _CHANGES)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Start the table afresh from ``rows``, which hold one per key. Returns them as written."""
+        return self._write(rows, FULL, batch_id)
 
     def read(self, *columns: str) -> DataFrame:
-        """The table. Naming ``columns`` reads only those, beside the keys and the order."""
+        """The table, empty before its first write. Naming ``columns`` reads only those, the keys and the order."""
         versions = versions_in_force(self.spark, self.location)
         rows = self._read(versions)
         if columns:
             rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns]))
-        return rows if len(versions) == 1 else self._winners(rows)
+        return rows if len(versions) <= 1 else self._winners(rows)
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The table's rows for the keys in ``wanted``. Winners are picked among those rows only."""
@@ -57,16 +56,18 @@ class UpsertTable:
         """The stored rows, superseded ones included. Filter these first to look at a small part of the table."""
         return self._read(versions_in_force(self.spark, self.location))
 
-    def _read(self, versions: Sequence) -> DataFrame:
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
-            raise FileNotFoundError(f"Nothing has been published in {self.location}")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*(version.location for version in versions))
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(version.location for version in versions))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
-    def _write(self, rows: DataFrame, kind: str) -> Published:
-        written = publish(self._winners(rows), self.location, kind=kind)
-        self.schema = written.schema
-        return written
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
+        versions = versions_in_force(self.spark, self.location)
+        if batch_id is not None and versions and versions[0].batch_id == batch_id:
+            return self._read(versions[:1])
+        if kind != FULL and len(versions) >= self.max_versions:
+            publish(self._winners(self._read(versions)), self.location)
+        return publish(rows.to(self.schema.toNullable()), self.location, kind=kind, batch_id=batch_id).read()
