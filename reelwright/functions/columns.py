@@ -21,7 +21,7 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.struct(*named(fields))
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -8,56 +8,75 @@ from pyspark.sql import functions as F
 
 from reelwright.workspace import Staged
 
-HOT_KEY_ROWS_SETTING = "spark.reelwright.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+# How many rows of one key, or of one graph, a single task is trusted with.
+TASK_ROWS_SETTING = "spark.reelwright.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+_BLOCK_ROWS = 200
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def splittable_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate on ``keys`` so that adaptive execution can split a hot key. Nulls match.
+    """Join ``rows`` to an aggregate on ``keys`` in such a way that adaptive execution can split a hot key.
 
     Spark splits a skewed join only when both sides come straight from a shuffle, and an aggregate on the
-    join key skips that shuffle. Packing the keys into a struct gives each side a shuffle of its own.
+    join key skips that shuffle. Adding the keys' hash to the join gives each side a shuffle of its own.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, per_key))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
+def block_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows: int = _BLOCK_ROWS) -> DataFrame:
+    """An inner join that may match many rows with many, without giving all of a key's matches to one task.
+
+    A key's left rows are dealt into blocks by the hash of ``spread_by``, and its right rows visit each
+    block. ``left`` is read twice.
     """
-    packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(per_key.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    crowded = Staged(blocks.where(F.col("_blocks") > 1))
+    if not crowded.count:
+        return left.join(right, key)
+    count = F.coalesce("_blocks", F.lit(1))
+    dealt = left.join(crowded.rows, key, "left").withColumn("_block", F.pmod(F.xxhash64(spread_by), count))
+    visiting = right.join(crowded.rows, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
+    # A stated partition count keeps Spark from merging partitions that are small now but multiply in the join.
+    sides = [side.drop("_blocks").repartition(shuffle_partitions(left.sparkSession), key, "_block") for side in (dealt, visiting)]
+    return sides[0].join(sides[1].hint("merge"), [key, "_block"]).drop("_block")
 
 
 @dataclass(frozen=True)
-class Salt:
-    """Spreads the hot values of ``key`` over ``parts`` tasks, for joins that keep a partitioning between runs."""
+class SaltedTable:
+    """A fixed table that an iteration joins again and again on ``keys``, with its hot keys spread over all tasks."""
 
-    key: str
-    hot_values: Sequence
-    parts: int
+    rows: DataFrame
+    keys: Sequence[str]
+    hot_hashes: Sequence[int]
 
     @classmethod
-    def measure(cls, table: Staged, key: str) -> "Salt":
-        """Find the values that have more than one task's share of ``table``. There are fewer of them than tasks."""
+    def of(cls, table: Staged, keys: Sequence[str]) -> "SaltedTable":
+        """A key is hot with more than one task's share of ``table``, so there are fewer hot keys than tasks."""
         spark = table.rows.sparkSession
-        parts = shuffle_partitions(spark)
-        floor = max(table.count // parts, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
-        if table.count <= floor:
-            return cls(key, [], parts)
-        hot = table.rows.groupBy(key).count().where(F.col("count") > floor)
-        return cls(key, [row[key] for row in hot.collect()], parts)
-
-    @property
-    def join_keys(self) -> list[str]:
-        return [self.key, "_salt"] if self.hot_values else [self.key]
-
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """The large side: a hot value's rows are dealt out by the hash of the column ``by``."""
-        return rows.withColumn("_salt", F.pmod(F.xxhash64(by), self._parts_of_row())) if self.hot_values else rows
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """The other side: a hot value's rows go to every part."""
-        if not self.hot_values:
-            return rows
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._parts_of_row() - 1)))
-
-    def _parts_of_row(self) -> Column:
-        return F.when(F.col(self.key).isin(*self.hot_values), self.parts).otherwise(1).cast("long")
+        share = max(table.count // shuffle_partitions(spark), task_rows(spark))
+        if table.count <= share:
+            return cls(table.rows, keys, [])
+        hot = table.rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > share)
+        return cls(table.rows, keys, [row[0] for row in hot.collect()])
+
+    def join(self, per_key: DataFrame) -> DataFrame:
+        """The table's rows, each with the values that ``per_key`` holds for its key."""
+        if not self.hot_hashes:
+            return self.rows.join(per_key, list(self.keys))
+        spread = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.rows.columns), self._parts()))
+        copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+        return spread.join(copied, [*self.keys, "_salt"]).drop("_salt")
+
+    def _parts(self) -> Column:
+        is_hot = F.xxhash64(*self.keys).isin(*self.hot_hashes)
+        return F.when(is_hot, shuffle_partitions(self.rows.sparkSession)).otherwise(1).cast("long")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelwright.operators.skew import shuffle_partitions
 from reelwright.session import ship_with_tasks
 from reelwright.sources.tables import TABLE_SCHEMAS
 from reelwright.workspace import materialize
@@ -37,6 +36,7 @@ FIRST_SERVER_ERROR = 500
 
 _ATTEMPT = StructType([column for column in TABLE_SCHEMAS["fetch_attempts"] if column.name != "request_id"])
 _IDS_PER_BATCH = 256
+_THREADS_PER_TASK = 4
 
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -99,13 +99,14 @@ def _is_final(attempt: dict) -> bool:
         return False
 
 
-def fetch_log(requests: DataFrame, service: FilmService, tasks: int | None = None, threads: int = 8) -> DataFrame:
+def fetch_log(requests: DataFrame, service: FilmService, connections: int) -> DataFrame:
     """Fetch the films that ``requests`` ask for, and return each request's attempts.
 
-    A film is fetched once however often it is asked for, over at most ``tasks * threads`` connections.
+    A film is fetched once however often it is asked for, over at most ``connections`` at a time.
     The answers are written down before anything reads them, so no later retry calls the service again.
     """
     arrow_schema = to_arrow_schema(_ATTEMPT)
+    threads = min(connections, _THREADS_PER_TASK)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
@@ -115,6 +116,6 @@ def fetch_log(requests: DataFrame, service: FilmService, tasks: int | None = Non
                     yield pa.RecordBatch.from_pylist([attempt for tries in logs for attempt in tries], arrow_schema)
 
     wanted = requests.where(F.isnotnull("movie_id")).select("request_id", "movie_id")
-    ids = wanted.select("movie_id").distinct().repartition(tasks or shuffle_partitions(requests.sparkSession), "movie_id")
+    ids = wanted.select("movie_id").distinct().repartition(connections // threads, "movie_id")
     attempts = materialize(ids.mapInArrow(fetch_batches, _ATTEMPT))
     return wanted.join(attempts, "movie_id").select(*TABLE_SCHEMAS["fetch_attempts"].names)
