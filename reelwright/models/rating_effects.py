@@ -7,14 +7,15 @@ per step), with the vectors as columns of one table.
 
 import logging
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
-from reelwright.operators.skew import SaltedTable, splittable_join
+from reelwright.operators.bipartite import Neighbours, bipartite
 from reelwright.reports.rankings import MIN_VOTES
-from reelwright.workspace import Staged
+from reelwright.workspace import Staged, materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +23,56 @@ ROLES = ("actor", "director")
 PENALTY = 10.0
 TOLERANCE = 0.01
 
-_TERM = ["role", "person_id"]
 
+def rating_effects(films: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each actor's and director's ``effect`` on the rating, within ``tolerance`` of the exact solution.
 
-class _Equations:
-    """The normal equations ``(X'X + penalty) effect = X'y``, where X says which terms each film has."""
-
-    def __init__(self, credits: Staged, penalty: float):
-        self.by_term, self.by_film = SaltedTable.of(credits, _TERM), SaltedTable.of(credits, ["movie_id"])
-        self.penalty = penalty
+    A film's prediction is the mean rating plus its people's effects. The effects minimise the squared
+    errors plus ``penalty`` times their own squares.
 
-    def solve(self, terms: DataFrame, tolerance: float) -> DataFrame:
-        """Add ``effect`` to ``terms``, which have their ``film_count`` and their part of X'y as ``residual``."""
-        state = self._probe(terms.withColumns(dict.fromkeys(("effect", "direction", "pull"), F.lit(0.0))))
+    Most people have one film, and their effect is just a share of what the others leave unexplained in
+    it. So only the regulars are solved for, and a film weighs the less the more one-timers it has.
+    """
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("penalty and tolerance must be positive")
+    rated = Staged(films.where(F.isnotnull("vote_average") & (F.col("vote_count") >= MIN_VOTES)), mean=F.avg("vote_average"))
+    lists = F.array(*(f"{role}_ids" for role in ROLES))
+    lifts = rated.rows.select(F.col("id").alias("movie_id"), (F.col("vote_average") - rated.metrics["mean"]).alias("lift"), lists.alias("lists"))
+    credits = lifts.select("movie_id", F.posexplode("lists").alias("role", "ids")).select("movie_id", "role", F.explode("ids").alias("person_id"))
+    careers = credits.groupBy("role", "person_id").agg(F.count("*").alias("film_count"), F.min("movie_id").alias("movie_id"))
+    terms = materialize(careers.withColumn("term", F.monotonically_increasing_id()))
+    regulars, one_timers = terms.where("film_count > 1").drop("movie_id"), terms.where("film_count = 1")
+
+    weight = penalty / (penalty + F.coalesce("count", F.lit(0)))
+    weighted = lifts.join(one_timers.groupBy("movie_id").count(), "movie_id", "left").withColumn("weight", weight)
+    weighted = materialize(weighted.select("movie_id", "lift", "weight"))
+    edges = Staged(credits.join(regulars, ["role", "person_id"]).select("movie_id", "term").join(weighted, "movie_id"))
+    with bipartite(edges, ["term"], ["movie_id", "weight"]) as sides:
+        effects = _NormalEquations(*sides, penalty).solve(edges.rows, tolerance).rows_in(films.sparkSession).select("term", "effect")
+
+    explained = edges.rows.join(effects, "term").groupBy("movie_id").agg(F.sum("effect").alias("explained"))
+    leftover = (F.col("lift") - F.coalesce("explained", F.lit(0))) * F.col("weight") / penalty
+    shares = weighted.join(explained, "movie_id", "left").select("movie_id", leftover.alias("effect"))
+    shown = [F.get(F.lit(list(ROLES)), "role").alias("role"), "person_id", "film_count", "effect"]
+    return regulars.join(effects, "term").select(*shown).union(one_timers.join(shares, "movie_id").select(*shown))
+
+
+@dataclass(frozen=True)
+class _NormalEquations:
+    """``(X'WX + penalty) effect = X'W lift``, where X says which terms each film has and W holds the films' weights."""
+
+    of_term: Neighbours
+    of_film: Neighbours
+    penalty: float
+
+    def solve(self, edges: DataFrame, tolerance: float) -> Staged:
+        """Each ``term`` with its ``effect``."""
+        start = edges.groupBy("term").agg(
+            (F.sum("weight") + self.penalty).alias("diagonal"),
+            F.expr("sum(weight * lift) AS residual"),
+            *(F.lit(0.0).alias(name) for name in ("effect", "direction", "pull")),
+        )
+        state = self._probe(start)
         energy = step = math.inf
         steps = 0
         # No eigenvalue is below the penalty, so the residual's length over the penalty bounds every effect's error.
@@ -51,16 +89,15 @@ class _Equations:
             outdated, state = state, self._probe(state.rows.withColumns(moved))
             outdated.discard()
             steps += 1
-        log.info("%d effects are within %.4f of the exact ones after %d steps", state.count, bound, steps)
-        return state.rows
+        log.info("All effects are within %.4f of the exact ones after %d steps", bound, steps)
+        return state
 
     def _probe(self, terms: DataFrame) -> Staged:
         """Store ``terms`` with the ``guess`` that each would make alone, and the equations' ``response`` to all guesses."""
-        guess = F.col("residual") / (F.col("film_count") + self.penalty)
-        guesses = terms.withColumn("guess", guess)
-        per_film = self.by_term.join(guesses.select(*_TERM, "guess")).groupBy("movie_id").agg(F.sum("guess").alias("shift"))
-        per_term = self.by_film.join(per_film).groupBy(*_TERM).agg(F.sum("shift").alias("shift"))
-        probed = guesses.join(per_term, _TERM).withColumn("response", F.col("shift") + self.penalty * F.col("guess"))
+        guesses = terms.withColumn("guess", F.expr("residual / diagonal"))
+        per_film = self.of_term.send(guesses).groupBy("movie_id").agg(F.sum("guess").alias("shift"))
+        per_term = self.of_film.send(per_film).groupBy("term").agg(F.expr("sum(weight * shift) AS shift"))
+        probed = per_term.join(guesses, "term").withColumn("response", F.col("shift") + self.penalty * F.col("guess"))
         return Staged(
             probed.drop("shift"),
             residual=F.expr("sum(residual * residual)"),
@@ -69,24 +106,6 @@ class _Equations:
         )
 
 
-def rating_effects(films: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
-    """Each actor's and director's ``effect`` on the rating, within ``tolerance`` of the exact solution.
-
-    A film's prediction is the mean rating plus its people's effects. The effects minimise the squared
-    errors plus ``penalty`` times their own squares.
-    """
-    rated = films.where(F.isnotnull("vote_average") & (F.col("vote_count") >= MIN_VOTES))
-    rated = Staged(rated, mean=F.avg("vote_average"))
-    lists = F.posexplode(F.array(*(f"{role}_ids" for role in ROLES))).alias("role", "ids")
-    credits = Staged(
-        rated.rows.select(F.col("id").alias("movie_id"), (F.col("vote_average") - rated.metrics["mean"]).alias("lift"), lists)
-        .select("movie_id", "lift", "role", F.explode("ids").alias("person_id"))
-    )
-    terms = credits.rows.groupBy(*_TERM).agg(F.count("*").alias("film_count"), F.sum("lift").alias("residual"))
-    solved = _Equations(credits, penalty).solve(terms, tolerance)
-    return solved.select(F.get(F.lit(list(ROLES)), "role").alias("role"), "person_id", "film_count", "effect")
-
-
 def people_rating_effects(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
     """Estimate how much each director and actor lifts or lowers ratings, allowing for the others on the same films."""
     return rating_effects(load_films(spark, data_dir, "vote_average", "vote_count", "actor_ids", "director_ids"), penalty)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
-from reelwright.operators.skew import SaltedTable, splittable_join
+from reelwright.operators.bipartite import bipartite
+from reelwright.operators.skew import splittable_join
 from reelwright.workspace import Staged, materialize
 
 log = logging.getLogger(__name__)
@@ -33,20 +34,20 @@ def _label_people(films: DataFrame) -> DataFrame:
     credits = materialize(films).select(F.col("id").alias("movie_id"), F.explode("person_ids").alias("person_id"))
     regulars = credits.groupBy("person_id").count().where(F.col("count") >= MIN_CIRCLE_FILMS)
     voters = Staged(splittable_join(credits, regulars, ["person_id"]))
-    by_person, by_film = SaltedTable.of(voters, ["person_id"]), SaltedTable.of(voters, ["movie_id"])
 
     # A film starts under its least busy regular. Under its star, one label would swallow the network.
     least_busy = F.min_by("person_id", F.struct("count", F.xxhash64("person_id")))
     film_labels = voters.rows.groupBy("movie_id").agg(least_busy.alias("label"))
     agreed = 0
-    while True:
-        people = Staged(_majority(by_film.join(film_labels), "person_id"), agreed=F.sum("agreeing"))
-        gain = (people.metrics["agreed"] or 0) - agreed
-        agreed += gain
-        if gain <= _MIN_GAIN * voters.count:
-            log.info("%d of %d credits of regulars lie within their circles", agreed, voters.count)
-            return people.rows
-        film_labels = _majority(by_person.join(people.rows), "movie_id")
+    with bipartite(voters, ["person_id"], ["movie_id"]) as (of_person, of_film):
+        while True:
+            people = Staged(_majority(of_film.send(film_labels), "person_id"), agreed=F.sum("agreeing"))
+            gain = (people.metrics["agreed"] or 0) - agreed
+            agreed += gain
+            if gain <= _MIN_GAIN * voters.count:
+                log.info("%d of %d credits of regulars lie within their circles", agreed, voters.count)
+                return people.rows_in(films.sparkSession)
+            film_labels = _majority(of_person.send(people.rows), "movie_id")
 
 
 def find_circles(films: DataFrame, min_size: int = MIN_CIRCLE_SIZE) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
-from reelwright.operators.skew import SaltedTable
-from reelwright.workspace import Staged
+from reelwright.operators.bipartite import bipartite
+from reelwright.workspace import Staged, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
-# The iterations of one plan share their shuffles of the credits, but a long plan is slow to optimize and to redo.
+# A longer plan is slow to optimize, and slow to redo when an executor is lost.
 _ITERATIONS_PER_PLAN = 5
+_FILM = ("movie_id", "people")
 
 
 def influence_scores(films: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
@@ -19,22 +20,35 @@ def influence_scores(films: DataFrame, iterations: int = ITERATIONS, damping: fl
     In each iteration, people split their scores among their films, and films split what they got among
     their people. Scores pass through the films, so the work grows with the credits and not with pairs.
     """
-    credits = Staged(films.select(F.col("id").alias("movie_id"), F.explode("person_ids").alias("person_id")))
-    by_person, by_film = SaltedTable.of(credits, ["person_id"]), SaltedTable.of(credits, ["movie_id"])
-    stored = Staged(credits.rows.groupBy("person_id").agg(F.count("*").alias("film_count")))
-    even_share = 1 / max(stored.count, 1)
-
-    scores = stored.rows.withColumn("score", F.lit(even_share))
-    for done in range(1, iterations + 1):
-        gifts = scores.select("person_id", (F.col("score") / F.col("film_count")).alias("gift"))
-        payouts = by_person.join(gifts).groupBy("movie_id").agg(F.avg("gift").alias("payout"))
-        score = (1 - damping) * even_share + damping * F.sum("payout")
-        scores = by_film.join(payouts).groupBy("person_id").agg(F.count("*").alias("film_count"), score.alias("score"))
-        if done % _ITERATIONS_PER_PLAN == 0:
-            outdated, stored = stored, Staged(scores)
-            outdated.discard()
-            scores = stored.rows
-    return scores
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    credits = materialize(films).select(
+        F.col("id").alias("movie_id"), F.size("person_ids").alias("people"), F.explode("person_ids").alias("person_id")
+    )
+    careers = Staged(credits.groupBy("person_id").agg(F.count("*").alias("films"), *(F.min(name).alias(name) for name in _FILM)))
+    edges = Staged(_weighted_edges(credits, careers.rows))
+    even_share = 1 / max(careers.count, 1)
+    score = ((1 - damping) * even_share + damping * F.expr("sum(received / people)")).alias("score")
+
+    with bipartite(edges, ["person_id", "weight"], _FILM) as (of_person, of_film):
+        received = edges.rows.groupBy("movie_id").agg((even_share * F.sum("weight")).alias("received"))
+        for step in range(1, iterations):
+            scores = of_film.send(received).groupBy("person_id").agg(score)
+            received = of_person.send(scores).groupBy("movie_id").agg(F.expr("sum(score * weight) AS received"))
+            if step % _ITERATIONS_PER_PLAN == 0:
+                received = materialize(received)
+        received = Staged(received).rows_in(films.sparkSession)
+    return credits.join(received, "movie_id").groupBy("person_id").agg(F.count("*").alias("film_count"), score)
+
+
+def _weighted_edges(credits: DataFrame, careers: DataFrame) -> DataFrame:
+    """The credits, each with the ``weight`` of its person's score that goes to the film.
+
+    Most people have one film, and in one film they all have the same score. One of them stands in for the others.
+    """
+    regulars = careers.where("films > 1").select("person_id", (1 / F.col("films")).alias("weight"))
+    stand_ins = careers.where("films = 1").groupBy(*_FILM).agg(F.min("person_id").alias("person_id"), F.count("*").alias("weight"))
+    return credits.join(regulars, "person_id").unionByName(stand_ins)
 
 
 def people_influence(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:

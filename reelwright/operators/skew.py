@@ -12,8 +12,6 @@ from reelwright.workspace import Staged
 TASK_ROWS_SETTING = "spark.reelwright.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
-_BLOCK_ROWS = 200
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,50 +31,49 @@ def splittable_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], ho
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def block_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows: int = _BLOCK_ROWS) -> DataFrame:
-    """An inner join that may match many rows with many, without giving all of a key's matches to one task.
+@dataclass(frozen=True)
+class Blocks:
+    """Cuts the rows of each crowded value of ``key`` into blocks. Without such values it costs nothing."""
 
-    A key's left rows are dealt into blocks by the hash of ``spread_by``, and its right rows visit each
-    block. ``left`` is read twice.
-    """
-    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    crowded = Staged(blocks.where(F.col("_blocks") > 1))
-    if not crowded.count:
-        return left.join(right, key)
-    count = F.coalesce("_blocks", F.lit(1))
-    dealt = left.join(crowded.rows, key, "left").withColumn("_block", F.pmod(F.xxhash64(spread_by), count))
-    visiting = right.join(crowded.rows, key, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
-    # A stated partition count keeps Spark from merging partitions that are small now but multiply in the join.
-    sides = [side.drop("_blocks").repartition(shuffle_partitions(left.sparkSession), key, "_block") for side in (dealt, visiting)]
-    return sides[0].join(sides[1].hint("merge"), [key, "_block"]).drop("_block")
+    key: str
+    crowded: DataFrame | None = None
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, block_rows: int) -> "Blocks":
+        """Give each value in ``rows`` enough blocks to have about ``block_rows`` rows in each, at most."""
+        blocks = rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+        crowded = Staged(blocks.where(F.col("_blocks") > 1))
+        return cls(key, crowded.rows if crowded.count else None)
 
-@dataclass(frozen=True)
-class SaltedTable:
-    """A fixed table that an iteration joins again and again on ``keys``, with its hot keys spread over all tasks."""
+    @property
+    def keys(self) -> list[str]:
+        """The columns that name a block."""
+        return [self.key] if self.crowded is None else [self.key, "_block"]
 
-    rows: DataFrame
-    keys: Sequence[str]
-    hot_hashes: Sequence[int]
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """Put each row in one block of its key, by the hash of the column ``by``."""
+        return self._assign(rows, F.pmod(F.xxhash64(by), F.coalesce("_blocks", F.lit(1))))
 
-    @classmethod
-    def of(cls, table: Staged, keys: Sequence[str]) -> "SaltedTable":
-        """A key is hot with more than one task's share of ``table``, so there are fewer hot keys than tasks."""
-        spark = table.rows.sparkSession
-        share = max(table.count // shuffle_partitions(spark), task_rows(spark))
-        if table.count <= share:
-            return cls(table.rows, keys, [])
-        hot = table.rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > share)
-        return cls(table.rows, keys, [row[0] for row in hot.collect()])
-
-    def join(self, per_key: DataFrame) -> DataFrame:
-        """The table's rows, each with the values that ``per_key`` holds for its key."""
-        if not self.hot_hashes:
-            return self.rows.join(per_key, list(self.keys))
-        spread = self.rows.withColumn("_salt", F.pmod(F.xxhash64(*self.rows.columns), self._parts()))
-        copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
-        return spread.join(copied, [*self.keys, "_salt"]).drop("_salt")
-
-    def _parts(self) -> Column:
-        is_hot = F.xxhash64(*self.keys).isin(*self.hot_hashes)
-        return F.when(is_hot, shuffle_partitions(self.rows.sparkSession)).otherwise(1).cast("long")
+    def visit(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row in every block of its key."""
+        return self._assign(rows, F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)))
+
+    def _assign(self, rows: DataFrame, block: Column) -> DataFrame:
+        if self.crowded is None:
+            return rows
+        return rows.join(self.crowded, self.key, "left").withColumn("_block", block).drop("_blocks")
+
+
+def block_join(left: DataFrame, right: DataFrame, key: str, spread_by: str, block_rows: int = 200) -> DataFrame:
+    """An inner join that may match many rows with many, without giving all of a key's matches to one task.
+
+    A key's left rows are dealt into blocks by ``spread_by``, and its right rows visit each. ``left`` is read twice.
+    """
+    blocks = Blocks.of(left, key, block_rows)
+    if blocks.crowded is None:
+        return left.join(right, key)
+    # A stated partition count keeps Spark from merging partitions that are small now but multiply in the join.
+    tasks = shuffle_partitions(left.sparkSession)
+    dealt = blocks.deal(left, spread_by).repartition(tasks, *blocks.keys)
+    visiting = blocks.visit(right).repartition(tasks, *blocks.keys)
+    return dealt.join(visiting.hint("merge"), blocks.keys).drop("_block")

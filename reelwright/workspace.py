@@ -54,13 +54,17 @@ class Staged:
 
     def __init__(self, rows: DataFrame, **metrics: Column):
         self._folder = ScratchFolder(rows.sparkSession)
-        location = f"{self._folder.location}/rows"
+        self._location = f"{self._folder.location}/rows"
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(location)
+        rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(self._location)
         self.metrics: dict[str, Any] = dict(observation.get)
         self.count: int = self.metrics.pop("_rows")
-        self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(self._location)
+
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The same rows, for plans that run under the settings of another session."""
+        return spark.read.schema(self.rows.schema).parquet(self._location)
 
     def discard(self) -> None:
         """Free the table's space early. ``rows`` can't be read afterwards."""
