@@ -12,7 +12,7 @@ from reelwright.functions.columns import count_present, named, record
 from reelwright.functions.dates import strict_date
 from reelwright.functions.numbers import rating, zero_to_null
 from reelwright.functions.text import real_text
-from reelwright.operators.latest import latest_per_key
+from reelwright.operators.latest import drop_copies, latest_per_key
 from reelwright.sources.published import publish
 from reelwright.sources.tables import read_table
 from reelwright.workspace import output_folder
@@ -57,8 +57,9 @@ def count_stages(records: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
     passes = {"identified": identified, "dense": dense, "released": dense & is_released()}
     per_id = (
         _with_value_count(records)
+        .select("id", F.struct(*ARCHIVE_ORDER, *named(passes)).alias("version"))
         .groupBy("id")
-        .agg(F.count("*").alias("deliveries"), F.max(F.struct(*ARCHIVE_ORDER, *named(passes))).alias("latest"))
+        .agg(F.count("*").alias("deliveries"), F.max("version").alias("latest"))
     )
     kept = {
         "raw": F.coalesce(F.sum("deliveries"), F.lit(0)),
@@ -76,7 +77,7 @@ def explain_rejections(records: DataFrame, min_values: int = MIN_VALUES) -> Data
     """Every distinct record that misses the catalogue, whole, with its ``reason`` and ``value_count``."""
     # Joining on the record, not on the film, keeps the records of a much-fetched film apart.
     winners = latest_per_key(records.select("id", *ARCHIVE_ORDER), ["id"], ARCHIVE_ORDER)
-    marked = records.dropDuplicates(["record_id"]).join(
+    marked = drop_copies(records, ["record_id"]).join(
         winners.select("record_id", F.lit(True).alias("is_latest")), "record_id", "left"
     )
     reason = (

@@ -11,7 +11,7 @@ from reelwright.catalog.repair import repair_values
 from reelwright.functions.lists import SEPARATOR
 from reelwright.sources.json_lines import parse_records
 from reelwright.sources.published import Published, publish
-from reelwright.sources.schema import RECORD_COLUMNS, record_schema
+from reelwright.sources.schema import RECORD_COLUMNS, RECORD_SCHEMA, narrow_schema
 from reelwright.sources.tables import read_table
 from reelwright.workspace import output_folder
 
@@ -53,9 +53,10 @@ _NESTED_PARTS = {
     "credits": ["cast.name", "crew.name", "crew.job"],
 }
 # The part of a record that the catalogue is made from. Parsing only this skips most of every credit.
-CATALOG_INPUT_SCHEMA = record_schema(
+CATALOG_INPUT_SCHEMA = narrow_schema(
+    RECORD_SCHEMA,
     [name for name in RECORD_COLUMNS if name not in UNUSED_COLUMNS and name not in _NESTED_PARTS]
-    + [f"{name}.{part}" for name, parts in _NESTED_PARTS.items() for part in parts]
+    + [f"{name}.{part}" for name, parts in _NESTED_PARTS.items() for part in parts],
 )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwright.catalog.quality import ARCHIVE_ORDER, is_listed
 from reelwright.functions.columns import ColumnOrName, named
 from reelwright.functions.dates import decade, strict_date
-from reelwright.functions.lists import crew_field, distinct_ids, entry_count, join_directors, join_names
+from reelwright.functions.lists import director_ids, director_names, distinct_ids, entry_count, join_names
 from reelwright.functions.numbers import known_millions, rating, zero_to_null
 from reelwright.functions.text import real_text
 from reelwright.operators.latest import latest_per_key
@@ -38,9 +38,9 @@ _DERIVED: dict[str, Callable[[], Column]] = {
     "cast": lambda: join_names("credits.cast.name"),
     "cast_size": lambda: entry_count("credits.cast.name"),
     "crew_size": lambda: entry_count("credits.crew.job"),
-    "director": join_directors,
+    "director": director_names,
     "actor_ids": lambda: distinct_ids("credits.cast.id"),
-    "director_ids": lambda: distinct_ids(crew_field("id")),
+    "director_ids": director_ids,
     "person_ids": lambda: distinct_ids("credits.cast.id", "credits.crew.id"),
     "company_ids": lambda: distinct_ids("production_companies.id"),
 }

@@ -5,7 +5,7 @@ and flat spreadsheets. They all work on streams too.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelwright.functions.dates import strict_date
-from reelwright.functions.lists import SEPARATOR, crew_field, entry_count, join_directors, join_names, unless_empty
+from reelwright.functions.lists import SEPARATOR, director_names, entry_count, join_names, unless_empty
 from reelwright.functions.numbers import parse_number
 from reelwright.sources.schema import ERROR_FIELDS
 
@@ -82,14 +82,10 @@ def flatten_credits(records: DataFrame, column: str = "credits", separator: str
     if column not in records.columns:
         return records
     actors, crew = F.col(f"{column}.cast.name"), f"{column}.crew"
-    if separator is None:
-        directors = unless_empty(f"{crew}.job", crew_field("name", crew=crew))
-    else:
-        directors = join_directors(crew, separator)
     people = {
         "cast": _listed(actors, separator),
         "cast_size": entry_count(actors),
-        "director": directors,
+        "director": director_names(crew, separator),
         "crew_size": entry_count(f"{crew}.job"),
     }
     return records.withColumns(people).drop(column)
@@ -105,7 +101,7 @@ def to_dates(records: DataFrame, columns: Iterable[str] = DATE_COLUMNS) -> DataF
     return _convert(records, columns, strict_date, "date")
 
 
-def _convert(records: DataFrame, columns: Iterable[str], parse, target: str) -> DataFrame:
+def _convert(records: DataFrame, columns: Iterable[str], parse: Callable[[str], Column], target: str) -> DataFrame:
     types = dict(records.dtypes)
     present = [name for name in columns if name in types]
     return records.withColumns(

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import current_films
-from reelwright.functions.columns import ColumnOrName, record
-from reelwright.functions.lists import distinct_ids, pick_fields
+from reelwright.catalog.quality import ARCHIVE_ORDER
+from reelwright.functions.columns import named, record
+from reelwright.functions.lists import is_first_mention
 from reelwright.sources.published import publish
 from reelwright.sources.tables import read_table
 from reelwright.workspace import output_folder
@@ -18,6 +19,10 @@ ATTRIBUTE_PATHS = {
     "spoken_languages": "spoken_languages.english_name",
     "origin_country": "origin_country",
 }
+_CREDIT_FIELDS = (
+    *(f"credits.cast.{field}" for field in ("id", "name", "credit_id", "character", "order")),
+    *(f"credits.crew.{field}" for field in ("id", "name", "credit_id", "job")),
+)
 
 
 def unnest_credits(records: DataFrame) -> DataFrame:
@@ -60,45 +65,41 @@ def unnest_attributes(records: DataFrame) -> DataFrame:
 
 def summarize_people(records: DataFrame) -> DataFrame:
     """One row per person: the name they are most often credited under, their film counts and active years."""
-    films = current_films(
-        records,
-        "release_year",
-        "director_ids",
-        actors=pick_fields("credits.cast", "id", "name"),
-        crew=pick_fields("credits.crew", "id", "name"),
-    )
-
-    def mentions(tally: str, ids: ColumnOrName, names: ColumnOrName | None = None) -> Column:
-        return record(tally=F.lit(tally), ids=ids, names=F.array().cast("array<string>") if names is None else names)
-
-    # Ids are made distinct within their film, so the film counts need no distinct aggregate.
-    lists = F.array(
-        mentions("name", "actors.id", "actors.name"),
-        mentions("name", "crew.id", "crew.name"),
-        mentions("cast", distinct_ids("actors.id")),
-        mentions("crew", distinct_ids("crew.id")),
-        mentions("directed", "director_ids"),
-    )
-    tallies = (
-        films.select("release_year", F.inline(lists))
-        .select("release_year", "tally", F.inline(F.arrays_zip("ids", "names")).alias("person_id", "name"))
+    lists = [
+        record(in_cast=F.lit(kind == "cast"), ids=f"credits.{kind}.id", names=f"credits.{kind}.name")
+        for kind in ("cast", "crew")
+    ]
+    entries = (
+        current_films(records, "release_year", "director_ids", lists=F.array(*lists))
+        .select("release_year", "director_ids", F.inline("lists"))
+        .select("*", F.posexplode("ids").alias("place", "person_id"))
         .where(F.isnotnull("person_id"))
-        .groupBy("person_id", "tally", "name")
-        .agg(F.count("*").alias("count"), F.min("release_year").alias("first"), F.max("release_year").alias("last"))
     )
-    usual_name = F.min_by("name", F.when(F.isnotnull("name"), F.struct(-F.col("count"), "name")))
-    film_counts = [
-        F.sum(F.when(F.col("tally") == tally, F.col("count")).otherwise(0)).alias(f"{tally}_films")
-        for tally in ("cast", "crew", "directed")
-    ]
-    return tallies.groupBy("person_id").agg(
-        usual_name.alias("name"), *film_counts, F.min("first").alias("first_year"), F.max("last").alias("last_year")
+    # Only a person's first entry in a list counts the film, so the film counts need no distinct aggregate.
+    first, in_cast = is_first_mention("ids", "place"), F.col("in_cast")
+    film_counts = {
+        "cast_films": F.count_if(first & in_cast),
+        "crew_films": F.count_if(first & ~in_cast),
+        "directed_films": F.count_if(first & ~in_cast & F.array_contains("director_ids", F.col("person_id"))),
+    }
+    per_name = entries.groupBy("person_id", F.get("names", "place").alias("name")).agg(
+        F.count("*").alias("entries"),
+        *named(film_counts),
+        F.min("release_year").alias("first_year"),
+        F.max("release_year").alias("last_year"),
+    )
+    return per_name.groupBy("person_id").agg(
+        F.min(F.when(F.isnotnull("name"), F.struct(-F.col("entries"), "name")))["name"].alias("name"),
+        *(F.sum(name).alias(name) for name in film_counts),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
     )
 
 
 def credits_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all cast and crew entries as one flat table that keeps person ids, roles and order."""
-    return publish(unnest_credits(read_table(spark, data_dir, "movies")), output_folder(spark, output)).read()
+    records = read_table(spark, data_dir, "movies", fields=[*ARCHIVE_ORDER, "id", "title", "status", *_CREDIT_FIELDS])
+    return publish(unnest_credits(records), output_folder(spark, output)).read()
 
 
 def attribute_bridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -23,4 +23,8 @@ profiles(column_name, row_count, filled, empty_count, distinct_count) AS (
     UNION ALL SELECT name, count(*), count(v), count(*) FILTER (v = 0), NULL
     FROM nested UNPIVOT INCLUDE NULLS (v FOR name IN (COLUMNS(*))) GROUP BY name
 )
-SELECT column_name, row_count, row_count - filled AS null_count, empty_count, distinct_count FROM profiles
+SELECT
+    column_name, coalesce(row_count, 0) AS row_count, coalesce(row_count - filled, 0) AS null_count,
+    coalesce(empty_count, 0) AS empty_count,
+    CASE WHEN NOT regexp_matches(column_type, 'STRUCT|\[') THEN coalesce(distinct_count, 0) END AS distinct_count
+FROM (DESCRIBE SELECT * EXCLUDE (record_id, fetched_at) FROM movies) LEFT JOIN profiles USING (column_name)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -32,3 +32,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def count_present(values: Iterable[ColumnOrName]) -> Column:
     """How many of a row's ``values`` aren't null. NaN and the empty string are values."""
     return reduce(add, (F.isnotnull(value).cast("int") for value in values), F.lit(0))
+
+
+def with_stored(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator. Otherwise a filter on it is pushed down and computes it again."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -52,11 +52,32 @@ def pick_fields(entries: str, *fields: str) -> Column:
     return F.arrays_zip(*named({field: f"{entries}.{field}" for field in fields}))
 
 
-def crew_field(field: str, job: str = DIRECTOR_JOB, crew: str = "credits.crew") -> Column:
-    """``field`` of every crew entry whose job is exactly ``job``, in list order."""
-    return F.filter(pick_fields(crew, "job", field), lambda member: member["job"] == job)[field]
+def _directors_only(crew: str, field: str, unknown: str | None = None) -> Column:
+    """``field`` of every crew entry, or ``unknown`` where it is null, and null for all who aren't directors."""
 
+    def of_director(job: Column, value: Column) -> Column:
+        return F.when(job == DIRECTOR_JOB, F.coalesce(value, F.lit(unknown)))
 
-def join_directors(crew: str = "credits.crew", separator: str = SEPARATOR) -> Column:
-    """The directors' joined names: null without a crew, the empty string for a crew without a director."""
-    return unless_empty(f"{crew}.job", F.array_join(crew_field("name", crew=crew), separator, ""))
+    return F.zip_with(f"{crew}.job", f"{crew}.{field}", of_director)
+
+
+def director_ids(crew: str = "credits.crew") -> Column:
+    """The distinct non-null ids of the crew whose job is exactly ``Director``."""
+    return distinct_ids(_directors_only(crew, "id"))
+
+
+def director_names(crew: str = "credits.crew", separator: str | None = SEPARATOR) -> Column:
+    """The directors' names in list order, joined unless ``separator`` is None.
+
+    Null without a crew, and empty for a crew without a director.
+    """
+    if separator is None:
+        names = F.filter(pick_fields(crew, "job", "name"), lambda member: member["job"] == DIRECTOR_JOB)["name"]
+    else:
+        names = F.concat_ws(separator, _directors_only(crew, "name", unknown=""))
+    return unless_empty(f"{crew}.job", names)
+
+
+def is_first_mention(ids: ColumnOrName, place: ColumnOrName) -> Column:
+    """Whether the id at ``place`` of a list, counted from 0, doesn't occur earlier in it."""
+    return F.array_position(ids, F.get(ids, place)) == as_column(place) + 1

@@ -6,12 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.columns import record
-from reelwright.functions.json_text import number_literal, single_line, string_literal
-from reelwright.sources.json_lines import with_literals
+from reelwright.functions.columns import record, with_stored
+from reelwright.functions.json_text import (
+    is_empty_object,
+    literals_of,
+    number_literal,
+    single_line,
+    string_literal,
+    with_last_key,
+)
 from reelwright.sources.published import Published, publish
 from reelwright.sources.schema import INT, LONG, NOT_FOUND_CODE, TEXT, struct_of
-from reelwright.sources.tables import read_table
+from reelwright.sources.tables import empty_table, read_table
 from reelwright.sources.web_service import FIRST_HTTP_ERROR, MAX_RETRIES
 from reelwright.workspace import output_folder
 
@@ -29,22 +35,23 @@ def settle_requests(requests: DataFrame, attempts: DataFrame, retries: int = MAX
     The first attempt that brought a JSON object without an HTTP error decides: ``not_found``, ``empty``
     or ``landed``. Without one, the request has ``failed`` if its last retry was made, else it is ``pending``.
     """
+    if not 0 <= retries < 62:
+        raise ValueError("retries must be from 0 to 61")
     answer = F.when(F.col("http_status") < FIRST_HTTP_ERROR, F.col("body"))
     literals = F.col("literals")
     verdict = (
         F.when(number_literal(literals["status_code"]) == NOT_FOUND_CODE, "not_found")
-        .when(F.size(literals) == 0, "empty")
+        .when(is_empty_object("body"), "empty")
         .otherwise(LANDED)
     )
     decision = record(attempt="attempt", outcome=verdict, title=string_literal(literals["title"]), body="body")
     # One bit per attempt number, so that a row delivered many times counts once.
     per_request = (
-        with_literals(attempts.where(F.col("attempt").between(0, retries)), answer)
+        attempts.where(F.col("attempt").between(0, retries))
+        .transform(with_stored, "literals", literals_of(answer, ["status_code", "title"]))
+        .select("request_id", "attempt", F.when(literals.isNotNull(), decision).alias("decision"))
         .groupBy("request_id")
-        .agg(
-            F.min(F.when(literals.isNotNull(), decision)).alias("decision"),
-            F.expr("bit_or(shiftleft(1L, attempt))").alias("tried"),
-        )
+        .agg(F.min("decision").alias("decision"), F.expr("bit_or(shiftleft(1L, attempt))").alias("tried"))
     )
     counted = F.expr(f"bit_count(tried & (shiftleft(2L, coalesce(decision.attempt, {retries})) - 1))")
     undecided = F.when(F.bit_get("tried", F.lit(retries)) == 1, "failed").otherwise("pending")
@@ -78,7 +85,10 @@ class Landing:
         return self._parts("saved", "skipped").select(F.from_json("line", _RECEIPT).alias("r")).select("r.*")
 
     def _parts(self, *names: str) -> DataFrame:
-        return self.written.read().where(F.col("part").isin(*names))
+        written = self.written
+        # An empty landing has no folders from which Spark could learn the part column.
+        lines = written.read() if written.count else empty_table(written.spark, written.schema)
+        return lines.where(F.col("part").isin(*names))
 
 
 def land_records(settled: DataFrame, output: str, request_key: str | None = None) -> Landing:
@@ -90,7 +100,7 @@ def land_records(settled: DataFrame, output: str, request_key: str | None = None
     is_landed = F.col("outcome") == LANDED
     line = single_line("body")
     if request_key:
-        line = F.regexp_replace(line, F.lit(r"\}\s*\z"), F.format_string(f',"{request_key}":%d}}', "request_id"))
+        line = with_last_key(line, request_key, "request_id")
     parts = F.array(
         record(line=line, part=F.lit("records")),
         record(line=F.to_json(F.struct(*_RECEIPT.names)), part=F.when(is_landed, "saved").otherwise("skipped")),

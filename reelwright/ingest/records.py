@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.catalog.profile import describe_schema
 from reelwright.functions.columns import named
 from reelwright.functions.json_text import is_blank
+from reelwright.operators.latest import drop_copies
 from reelwright.sources.json_lines import parse_records, read_lines, write_records
 from reelwright.sources.published import Published, publish
 from reelwright.sources.schema import RECORD_COLUMNS
@@ -56,7 +57,7 @@ def read_landed_records(
 
 def export_records(movies: DataFrame, output: str) -> Published:
     """Publish each distinct archive record as one JSON line, with its ``record_id``."""
-    written = write_records(movies.select("record_id", *RECORD_COLUMNS).dropDuplicates(["record_id"]), output)
+    written = write_records(drop_copies(movies.select("record_id", *RECORD_COLUMNS), ["record_id"]), output)
     log.info("%d records exported to %s", written.count, written.location)
     return written
 

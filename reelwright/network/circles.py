@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
@@ -18,11 +18,15 @@ MIN_CIRCLE_FILMS = 2
 _MIN_GAIN = 0.005
 
 
+def _count_without_ties(candidate: str) -> Column:
+    """``count`` plus a fraction drawn from the candidate's hash. Settling ties by id would favour the oldest ids."""
+    return F.col("count") + F.hash(candidate) / 2**33
+
+
 def _majority(votes: DataFrame, voter_of: str) -> DataFrame:
     """The most frequent ``label`` per ``voter_of``, with its ``agreeing`` votes and the ``total`` of all votes."""
     tally = votes.groupBy(voter_of, "label").count()
-    # Ties go by a hash, because a rule such as the smallest id would let one label win all of them in a region.
-    winner = F.max_by("label", F.struct("count", F.xxhash64("label")))
+    winner = F.max_by("label", _count_without_ties("label"))
     return tally.groupBy(voter_of).agg(winner.alias("label"), F.max("count").alias("agreeing"), F.sum("count").alias("total"))
 
 
@@ -36,7 +40,7 @@ def _label_people(films: DataFrame) -> DataFrame:
     voters = Staged(splittable_join(credits, regulars, ["person_id"]))
 
     # A film starts under its least busy regular. Under its star, one label would swallow the network.
-    least_busy = F.min_by("person_id", F.struct("count", F.xxhash64("person_id")))
+    least_busy = F.min_by("person_id", _count_without_ties("person_id"))
     film_labels = voters.rows.groupBy("movie_id").agg(least_busy.alias("label"))
     agreed = 0
     with bipartite(voters, ["person_id"], ["movie_id"]) as (of_person, of_film):

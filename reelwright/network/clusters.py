@@ -26,7 +26,7 @@ def connected_people(films: DataFrame) -> DataFrame:
             F.sum("count").alias("component_films"),
         )
     )
-    return splittable_join(people, summary, ["component"]).drop("component").withColumnRenamed("node", "person_id")
+    return people.join(materialize(summary), "component").drop("component").withColumnRenamed("node", "person_id")
 
 
 def cluster_duplicates(films: DataFrame) -> DataFrame:

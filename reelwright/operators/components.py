@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not level.metrics["links"]:
             break
         tasks = ceil(level.metrics["links"] / chunk_rows)
-        edges = level.rows.where(is_link).repartition(tasks, "node").select("root", "component")
+        edges = level.rows.where(is_link).repartition(tasks, "node").select("component", "root")
 
     components = levels.pop()
     for finer in reversed(levels):
@@ -50,7 +50,9 @@ def _piece_roots(edges: DataFrame, chunk_rows: int, seed: int) -> DataFrame:
         for chunk in _chunks(batches, chunk_rows):
             yield pa.record_batch(_contract(np.stack([column.to_numpy() for column in chunk]), seed), ["node", "root"])
 
-    return edges.toDF("a", "b").mapInArrow(contract, "node long, root long").repartition("node").distinct()
+    # Sorting makes a task that is run again cut the same chunks, so its old and new output fit together.
+    ordered = edges.toDF("a", "b").sortWithinPartitions("a", "b")
+    return ordered.mapInArrow(contract, "node long, root long").repartition("node").distinct()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.columns import record
+from reelwright.functions.columns import record, with_stored
 from reelwright.operators.ranking import top_per_group
 from reelwright.operators.skew import block_join, splittable_join
 from reelwright.workspace import Staged, materialize
@@ -74,8 +74,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     pairs = _candidate_sets(unique.rows, Fraction(threshold).limit_denominator(1000))
     for side in "ab":
         pairs = pairs.join(unique.rows.selectExpr(f"set_id AS {side}", f"items AS {side}_items"), side)
-    # The generator makes the overlap a stored value, which the filter would otherwise compute again.
-    overlaps = pairs.withColumn("shared", F.explode(F.array(F.size(F.array_intersect("a_items", "b_items")))))
+    overlaps = with_stored(pairs, "shared", F.size(F.array_intersect("a_items", "b_items")))
     similarity = F.col("shared") / (F.size("a_items") + F.size("b_items") - F.col("shared"))
     similar = overlaps.select("a", "b", "shared", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
     similar = similar.union(repeated.select("set_id", "set_id", F.size("items"), F.lit(1.0)))

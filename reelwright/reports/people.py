@@ -1,11 +1,11 @@
 """League tables and track records of directors and actors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
 from reelwright.functions.columns import named
-from reelwright.functions.lists import pick_fields, split_names
+from reelwright.functions.lists import distinct_ids, is_first_mention, split_names
 from reelwright.functions.numbers import from_money_units, money_total, money_units
 from reelwright.operators.ranking import top_rows
 from reelwright.operators.running import sum_before, with_running
@@ -29,27 +29,28 @@ def rank_directors(films: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def rank_actors(films: DataFrame, limit: int = 100) -> DataFrame:
-    """The people whose films earned most, from each film's ``roles``: structs of id, order and name.
+    """The people whose films earned most, from each film's parallel lists ``ids``, ``billings`` and ``names``.
 
     A film counts once per person. That is settled inside the film's row, so only one shuffle is needed.
     """
-
-    def role(entry: Column) -> Column:
-        return F.struct(entry["id"].alias("id"), entry["order"].eqNullSafe(0).alias("leads"), entry["name"].alias("name"))
-
-    # Sorted this way, a person's roles are neighbours and a leading role is the first of them.
-    by_person = films.withColumn("roles", F.sort_array(F.transform("roles", role), asc=False))
-    roles = by_person.select("*", F.posexplode("roles").alias("place", "role")).where(F.isnotnull("role.id"))
-    is_first = ~F.get("roles", F.col("place") - 1)["id"].eqNullSafe(F.col("role.id"))
+    lead_ids = distinct_ids(F.zip_with("ids", "billings", lambda person, billing: F.when(billing == 0, person)))
+    roles = films.withColumn("lead_ids", lead_ids).select("*", F.posexplode("ids").alias("place", "person_id"))
+    counts = F.col("counts")
     totals = (
-        roles.select(F.col("role.id").alias("person_id"), "role", "revenue_musd", "vote_average", is_first.alias("counts"))
+        roles.where(F.isnotnull("person_id"))
+        .select(
+            *("person_id", "revenue_musd", "vote_average"),
+            F.get("names", "place").alias("name"),
+            F.array_contains("lead_ids", F.col("person_id")).alias("leads"),
+            is_first_mention("ids", "place").alias("counts"),
+        )
         .groupBy("person_id")
         .agg(
-            F.max("role.name").alias("name"),
-            F.count_if("counts").alias("film_count"),
-            F.count_if(F.col("counts") & F.col("role.leads")).alias("lead_count"),
-            money_total(F.when(F.col("counts"), F.col("revenue_musd"))).alias("total_revenue_musd"),
-            F.avg(F.when(F.col("counts"), F.col("vote_average"))).alias("mean_rating"),
+            F.max("name").alias("name"),
+            F.count_if(counts).alias("film_count"),
+            F.count_if(counts & F.col("leads")).alias("lead_count"),
+            money_total(F.when(counts, F.col("revenue_musd"))).alias("total_revenue_musd"),
+            F.avg(F.when(counts, F.col("vote_average"))).alias("mean_rating"),
         )
     )
     return _league_table(totals, limit)
@@ -89,8 +90,8 @@ def director_success(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
 
 def actor_success(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The actors whose films earned most, told apart by person id."""
-    roles = pick_fields("credits.cast", "id", "order", "name")
-    return rank_actors(load_films(spark, data_dir, "revenue_musd", "vote_average", roles=roles), limit)
+    roles = {"ids": "credits.cast.id", "billings": "credits.cast.order", "names": "credits.cast.name"}
+    return rank_actors(load_films(spark, data_dir, "revenue_musd", "vote_average", **roles), limit)
 
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelwright.catalog.films import film_columns, load_films
-from reelwright.functions.columns import ColumnOrName, record
+from reelwright.functions.columns import ColumnOrName, record, with_stored
 from reelwright.operators.ranking import rank_all
 from reelwright.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -90,7 +90,7 @@ def match_searches(films: DataFrame, searches: DataFrame, max_inline: int = MAX_
     A short list of searches is tried on each film where it lies, without a shuffle. A long one is joined.
     """
     terms = searches.select(_terms(F.struct("*")).alias("_terms"))
-    prepared = films.withColumn("_texts", F.explode(F.array(_texts(*SEARCHED_COLUMNS))))
+    prepared = with_stored(films, "_texts", _texts(*SEARCHED_COLUMNS))
     few = [row[0] for row in terms.select(F.to_json("_terms")).take(max_inline + 1)]
     if len(few) <= max_inline and sum(map(len, few)) <= MAX_INLINE_CHARACTERS:
         inlined = F.from_json(F.lit(f"[{','.join(few)}]"), ArrayType(terms.schema["_terms"].dataType))

@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.functions.columns import all_of
+from reelwright.functions.columns import all_of, with_stored
 from reelwright.functions.dates import utc_time
-from reelwright.functions.json_text import parse_object, top_level_literals
+from reelwright.functions.json_text import parse_object
 from reelwright.sources.published import Published, publish
 from reelwright.sources.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 
-def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column through a generator, so that filters on it aren't pushed down to parse the text again."""
-    return rows.withColumn(name, F.explode(F.array(parsed)))
-
-
 def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Replace the ``line`` column by ``parsed`` and the columns of ``schema``. Works on streams too.
 
@@ -23,15 +18,10 @@ def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     ``parsed`` false. Unknown keys are ignored, and a missing or wrongly typed value is null.
     """
     kept = [name for name in lines.columns if name != "line"]
-    records = _with_parsed(lines, "_record", parse_object("line", schema))
+    records = with_stored(lines, "_record", parse_object("line", schema))
     return records.selectExpr(*kept, "_record IS NOT NULL AS parsed", *(f"_record.{name}" for name in schema.names))
 
 
-def with_literals(rows: DataFrame, text: str | Column = "line") -> DataFrame:
-    """Add ``literals``: the top-level values of ``text`` by key, null unless it is a single JSON object."""
-    return _with_parsed(rows, "literals", top_level_literals(text))
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files under ``folder``, in the shape of the ``movie_lines`` table.
 

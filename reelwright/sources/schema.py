@@ -76,12 +76,12 @@ ERROR_FIELDS = ("success", "status_code", "status_message")
 NOT_FOUND_CODE = 34
 
 
-def record_schema(paths: Iterable[str]) -> StructType:
-    """The part of the record schema that holds dotted ``paths`` such as ``credits.cast.name``.
+def narrow_schema(schema: StructType, paths: Iterable[str]) -> StructType:
+    """The part of ``schema`` that holds dotted ``paths`` such as ``credits.cast.name``.
 
-    A JSON parser skips the rest without building it.
+    A reader skips the rest without building it.
     """
-    return _narrow(RECORD_SCHEMA, [path.split(".") for path in paths])
+    return _narrow(schema, [path.split(".") for path in paths])
 
 
 def _narrow(data_type: DataType, paths: list[list[str]]) -> DataType:

@@ -1,10 +1,12 @@
 """The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in one data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
-from reelwright.sources.schema import INT, LONG, RECORD_SCHEMA, TEXT, struct_of
+from reelwright.sources.schema import INT, LONG, RECORD_SCHEMA, TEXT, narrow_schema, struct_of
 
 BATCH_BYTES_SETTING = "spark.reelwright.batchBytes"
 
@@ -50,9 +52,13 @@ TABLE_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name``, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, fields: Sequence[str] = ()) -> DataFrame:
+    """The input table ``name``, under its declared schema.
+
+    Name nested ``fields`` where a job handles whole list entries, because Spark can't prune those by itself.
+    """
+    schema = narrow_schema(TABLE_SCHEMAS[name], fields) if fields else TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions.columns import named
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwright-"))
     return context.getCheckpointDir()
@@ -56,8 +58,7 @@ class Staged:
         self._folder = ScratchFolder(rows.sparkSession)
         self._location = f"{self._folder.location}/rows"
         observation = Observation()
-        named = [metric.alias(name) for name, metric in metrics.items()]
-        rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(self._location)
+        rows.observe(observation, F.count("*").alias("_rows"), *named(metrics)).write.parquet(self._location)
         self.metrics: dict[str, Any] = dict(observation.get)
         self.count: int = self.metrics.pop("_rows")
         self.rows: DataFrame = rows.sparkSession.read.schema(rows.schema).parquet(self._location)
