@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, S
 
 from reelwright.catalog.flatten import flatten_records
 from reelwright.operators.ranking import top_per_group
-from reelwright.sources.schema import RECORD_COLUMNS, leaf_paths
+from reelwright.sources.schema import RECORD_SCHEMA, leaf_paths
 from reelwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -64,18 +64,15 @@ def _is_nested(field: StructField) -> bool:
 def _cell(field: StructField) -> Column:
     """A text that is equal for equal values: null for null, and empty for an empty value.
 
-    Lists and structs aren't compared, so one field of each is read and all full ones look the same.
+    Lists and structs aren't compared, so all full ones look the same.
     """
     value = F.col(field.name)
-    leaf = F.col(leaf_paths(field.dataType, field.name)[0])
-    if isinstance(field.dataType, StringType):
-        return value
     if isinstance(field.dataType, NumericType):
         return F.when(value == 0, "").otherwise(value.cast("string"))
     if isinstance(field.dataType, ArrayType):
-        return F.when(F.size(leaf) == 0, "").when(leaf.isNotNull(), "full")
+        return F.when(F.size(value) == 0, "").when(value.isNotNull(), "full")
     if isinstance(field.dataType, StructType):
-        return F.when(leaf.isNotNull() | value.isNotNull(), "full")
+        return F.when(value.isNotNull(), "full")
     return value.cast("string")
 
 
@@ -113,4 +110,6 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty values and distinct values in each raw record column of the archive."""
-    return profile_columns(read_table(spark, data_dir, "movies").select(*RECORD_COLUMNS))
+    # One field of a list or struct is enough to tell whether it is null or empty.
+    fields = [leaf_paths(column.dataType, column.name)[0] for column in RECORD_SCHEMA]
+    return profile_columns(read_table(spark, data_dir, "movies", fields))

@@ -103,8 +103,8 @@ def _track_records(films: DataFrame, mean_return: float) -> DataFrame:
     )
 
 
-def _root_mean_square(error: Column) -> Column:
-    return F.sqrt(F.avg(error * error))
+def _test_error(prediction: str) -> Column:
+    return F.coalesce(F.sqrt(F.avg((F.col(prediction) - F.col("log_revenue")) ** 2)), F.lit(math.nan))
 
 
 def predict_revenues(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
@@ -121,9 +121,11 @@ def predict_revenues(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
         (budget + F.col("expected")).alias("predicted_log_revenue"),
         (budget * slope + intercept).alias("baseline"),
     )
-    errors = {name: _root_mean_square(F.col(name) - F.col("log_revenue")) for name in ("predicted_log_revenue", "baseline")}
-    scored = Staged(predictions, **errors)
-    log.info("Root mean squared error on %d test films: %s for the model, %s for the baseline", scored.count, *map(scored.metrics.get, errors))
+    scored = Staged(predictions, model=_test_error("predicted_log_revenue"), baseline=_test_error("baseline"))
+    log.info(
+        "Root mean squared error on %(films)d test films: %(model).4f for the model, %(baseline).4f for the baseline",
+        {"films": scored.count, **scored.metrics},
+    )
     return scored.rows.drop("baseline")
 
 

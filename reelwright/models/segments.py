@@ -30,13 +30,13 @@ def segment_films(films: DataFrame, segments: int = SEGMENTS, seed: int = 42) ->
     points = Staged(
         usable.select("id", *named(axes)),
         **{f"{axis}_mean": F.avg(axis) for axis in axes},
-        **{f"{axis}_spread": F.when(varies(axis), F.stddev_pop(axis)).otherwise(1.0) for axis in axes},
+        **{f"{axis}_spread": F.when(varies(axis), F.stddev_pop(axis)) for axis in axes},
     )
-    if not points.count:
-        log.warning("No films to segment")
+    if not any(points.metrics[f"{axis}_spread"] for axis in axes):
+        log.warning("Nothing to segment: the %d films don't differ", points.count)
         return points.rows.select("id", F.lit(0).alias("segment"))
 
-    scales = {axis: (points.metrics[f"{axis}_mean"], points.metrics[f"{axis}_spread"]) for axis in axes}
+    scales = {axis: (points.metrics[f"{axis}_mean"], points.metrics[f"{axis}_spread"] or 1.0) for axis in axes}
     scaled = F.array(*((F.col(axis) - mean) / spread for axis, (mean, spread) in scales.items()))
     vectors = points.rows.select("id", array_to_vector(scaled).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(vectors)

@@ -55,7 +55,10 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 @dataclass(frozen=True)
 class FilmService:
-    """A service that answers ``<base_url>/movie/<id>`` with a film's record, and how patiently to ask it."""
+    """A service that answers ``<base_url>/movie/<id>`` with a film's record, and how patiently to ask it.
+
+    A ``file:`` address names a mirror of such answers in a folder that every executor sees.
+    """
 
     base_url: str
     api_key: str | None = field(default=None, repr=False)
@@ -66,10 +69,13 @@ class FilmService:
     transport: Transport = http_get
 
     def url(self, movie_id: int) -> str:
+        address = f"{self.base_url.rstrip('/')}/movie/{movie_id}"
+        if address.startswith("file:"):
+            return address
         query = {"append_to_response": "credits", "language": self.language}
         if self.api_key:
             query["api_key"] = self.api_key
-        return f"{self.base_url.rstrip('/')}/movie/{movie_id}?{urllib.parse.urlencode(query)}"
+        return f"{address}?{urllib.parse.urlencode(query)}"
 
     def fetch(self, movie_id: int) -> list[dict]:
         """Ask until a JSON object comes back or the retries run out. Returns every attempt."""

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from reelwright.operators.skew import TASK_ROWS_SETTING
 from reelwright.session import build_session
 from tests.dirty_tables import dirty_tables
-from tests.support import settings, write_tables
+from tests.support import sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +45,13 @@ def dirty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "dirty", "empty"])
+def any_dir(request) -> str:
+    """The sample tables, the dirty ones as if they were large, and empty ones."""
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    if request.param == "dirty":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,9 +1,10 @@
 """Small input tables, made up for the tests, in which every kind of dirt is common and many values tie."""
 
 import json
+from datetime import datetime
 from random import Random
 
-from tests.support import at
+from tests.support import at, credits
 
 HOT_FILM = 7
 HOT_ACTOR = 1
@@ -160,3 +161,22 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
         "movie_sheets": _with_repeats(random, sheets),
         "saved_searches": searches,
     }
+
+
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """``dirty_tables`` with the least and greatest values of each type strewn in."""
+    random, tables = Random(seed), dirty_tables(seed)
+    longs, ints = [2**63 - 1, -(2**63)], [2**31 - 1, -(2**31)]
+    times = [datetime(1, 1, 2), datetime(1969, 12, 31, 23, 59, 59, 1), datetime(9999, 12, 30)]
+    extremes = {
+        **dict.fromkeys(("id", "movie_id", "budget", "revenue", "vote_count"), longs),
+        **dict.fromkeys(("runtime", "elapsed_ms", "http_status"), ints),
+        **dict.fromkeys(("vote_average", "popularity"), (1.7e308, -1.7e308, 5e-324, -0.0)),
+        **dict.fromkeys(("fetched_at", "requested_at", "started_at"), times),
+        "release_date": ["0001-01-01", "1582-10-10", "9999-12-31"],
+        "credits": [credits(cast=[*longs, HOT_ACTOR], directors=longs)],
+    }
+    for name in ("movies", "fetch_requests", "fetch_attempts"):
+        for row in tables[name]:
+            row.update({key: random.choice(extremes[key]) for key in row if key in extremes and random.random() < 0.1})
+    return tables

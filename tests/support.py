@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,8 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelwright.sources.tables import TABLE_SCHEMAS
 from reelwright.sql_library import load_sql
@@ -74,6 +75,24 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, data_type="string") -> list:
+    """The column ``function`` of each of ``values``, in order."""
+    rows = table(spark, [(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows.select(function(rows["value"])).collect()]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Compute ``rows`` and return the physical plan that Spark ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def add_file(data_dir: Path, name: str, rows: list[dict] | pa.Table) -> None:
     """Let one more file arrive in an input table."""
     folder = data_dir / f"{name}.parquet"
@@ -104,6 +123,12 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(load_sql(name)).to_arrow_table()
 
 
+def film_rows(data_dir: str) -> list[dict]:
+    """The current films as DuckDB computes them, without their raw nested columns."""
+    films = run_sql("films", data_dir)
+    return films.drop_columns([name for name in films.column_names if name.startswith(("raw_", "credits"))]).to_pylist()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Sort by the exact values first, so that rounding noise in a float can't change the order."""
     exact = [(value is not None, repr(value) if isinstance(value, list) else value) for value in row]
