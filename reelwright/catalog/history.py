@@ -75,10 +75,10 @@ def fastest_vote_gains(records: DataFrame, limit: int = 100) -> DataFrame:
         )
     )
     seconds = seconds_between("first.fetched_at", "last.fetched_at")
-    gained = F.col("last.vote_count") - F.col("first.vote_count")
+    gained = F.col("last.vote_count").cast("decimal(20,0)") - F.col("first.vote_count")
     pace = gained / (seconds.cast("double") / SECONDS_PER_DAY)
     gains = ends.where(seconds >= SECONDS_PER_DAY).select(
-        "id", "last.title", gained.alias("votes_gained"), pace.alias("votes_per_day")
+        "id", "last.title", gained.try_cast("long").alias("votes_gained"), pace.alias("votes_per_day")
     )
     top = top_rows(gains, [F.desc("votes_per_day"), "id"], limit)
     return top.select("id", "position", "title", "votes_gained", "votes_per_day")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
 from reelwright.catalog.flatten import flatten_records
 from reelwright.operators.ranking import top_per_group

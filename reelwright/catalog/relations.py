@@ -60,7 +60,9 @@ def unnest_attributes(records: DataFrame) -> DataFrame:
         .withColumn("name", F.explode(F.array_distinct("names")))
     )
     first_position = (F.array_position("names", F.col("name")) - 1).cast("int")
-    return names.where(F.col("name") != "").select("movie_id", "attribute", "name", first_position.alias("first_position"))
+    return names.where(F.col("name") != "").select(
+        "movie_id", "attribute", "name", first_position.alias("first_position")
+    )
 
 
 def summarize_people(records: DataFrame) -> DataFrame:

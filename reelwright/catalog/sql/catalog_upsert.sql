@@ -15,7 +15,8 @@ merged AS (
 SELECT
     id,
     CASE
-        WHEN NOT was_listed THEN 'insert' WHEN NOT is_listed THEN 'delete' WHEN line_id IS NULL THEN 'keep' ELSE 'update'
+        WHEN NOT was_listed THEN 'insert' WHEN NOT is_listed THEN 'delete' WHEN line_id IS NULL THEN 'keep'
+            ELSE 'update'
     END AS action,
     title, fetched_at, vote_count,
     round(nullif(revenue, 0) / 100) / 10000 AS revenue_musd

@@ -37,5 +37,6 @@ SELECT
     nullif(runtime, 0) AS runtime,
     CASE WHEN vote_count IS DISTINCT FROM 0 THEN vote_average END AS vote_average,
     CASE WHEN lower(trim(tagline, ' ')) NOT IN ('', 'no tagline', 'no overview', 'no data') THEN tagline END AS tagline,
-    CASE WHEN lower(trim(overview, ' ')) NOT IN ('', 'no tagline', 'no overview', 'no data') THEN overview END AS overview
+    CASE WHEN lower(trim(overview, ' ')) NOT IN ('', 'no tagline', 'no overview', 'no data')
+        THEN overview END AS overview
 FROM records

@@ -6,6 +6,7 @@ findings(record_id, column_name, id, rule, old_text, old_number) AS (
     UNION SELECT record_id, 'tagline', id, 'placeholder', raw_tagline, NULL FROM cleaned WHERE tagline IS NULL
     UNION SELECT record_id, 'overview', id, 'placeholder', raw_overview, NULL FROM cleaned WHERE overview IS NULL
     UNION SELECT record_id, 'vote_average', id, 'no_votes', NULL, raw_vote_average FROM cleaned WHERE vote_count = 0
-    UNION SELECT record_id, 'release_date', id, 'bad_date', raw_release_date, NULL FROM cleaned WHERE release_date IS NULL
+    UNION SELECT record_id, 'release_date', id, 'bad_date', raw_release_date, NULL
+    FROM cleaned WHERE release_date IS NULL
 )
 SELECT * FROM findings WHERE old_text IS NOT NULL OR old_number IS NOT NULL

@@ -1,7 +1,8 @@
 WITH votes AS (
     SELECT f.id, f.title, s.budget, s.budget_musd, count(*) AS votes
     FROM {{films}} AS f
-    JOIN {{typed_sheets}} AS s ON lower(trim(f.title, ' ')) = lower(trim(s.title, ' ')) AND f.release_date = s.release_date
+    JOIN {{typed_sheets}} AS s ON lower(trim(f.title, ' ')) = lower(trim(s.title, ' '))
+        AND f.release_date = s.release_date
     WHERE f.budget_musd IS NULL AND trim(f.title, ' ') <> '' AND s.budget > 0
     GROUP BY ALL
 )

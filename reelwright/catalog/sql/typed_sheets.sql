@@ -5,7 +5,8 @@ WITH numbers AS (
         CASE WHEN regexp_full_match(release_date, '\d{4}-\d{2}-\d{2}') AND release_date >= '0001'
             THEN try_cast(release_date AS DATE) END AS release_date,
         [
-            CASE WHEN regexp_full_match(n, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(n AS DOUBLE))
+            CASE WHEN regexp_full_match(n, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                AND isfinite(try_cast(n AS DOUBLE))
                 THEN try_cast(n AS DOUBLE) END
             FOR n IN [budget, revenue, runtime, vote_count, vote_average, popularity]
         ] AS n

@@ -39,7 +39,7 @@ def match_held_records(requests: DataFrame, records: DataFrame, fresh_seconds: i
 
 
 def daily_health(attempts: DataFrame) -> DataFrame:
-    """Per UTC day: attempts, requests, retries, timeouts, HTTP errors and the exact 95th percentile of the time taken."""
+    """Per UTC day: attempts, requests, retries, timeouts, HTTP errors and the exact 95th percentile of their time."""
     once = attempts.select(
         *ATTEMPT_KEY,
         F.to_date("started_at").alias("fetch_day"),

@@ -28,4 +28,6 @@ def fetch_records_live(
 ) -> DataFrame:
     """Fetch the record and credits of every requested id from the web service, with timeouts and retries."""
     service = FilmService(base_url, api_key=os.environ.get(API_KEY_VARIABLE))
-    return fetch_records(read_table(spark, data_dir, "fetch_requests"), service, output_folder(spark, output), connections)
+    return fetch_records(
+        read_table(spark, data_dir, "fetch_requests"), service, output_folder(spark, output), connections
+    )

@@ -1,6 +1,7 @@
 -- Each request's first attempt that brought a JSON object, with its outcome.
 WITH answers AS (
-    SELECT request_id, attempt, CASE WHEN json_valid(body) AND ltrim(body, e' \t\r\n') LIKE '{%' THEN body::JSON END AS doc
+    SELECT request_id, attempt, CASE WHEN json_valid(body)
+        AND ltrim(body, e' \t\r\n') LIKE '{%' THEN body::JSON END AS doc
     FROM fetch_attempts WHERE attempt BETWEEN 0 AND 5 AND http_status < 400
 )
 SELECT

@@ -5,7 +5,8 @@ WITH mentions AS (
 )
 SELECT
     movie_id,
-    CASE WHEN count(record_id) = 0 THEN 'missing' WHEN count(request_id) = 0 THEN 'unrequested' ELSE 'found' END AS state,
+    CASE WHEN count(record_id) = 0 THEN 'missing' WHEN count(request_id) = 0 THEN 'unrequested'
+        ELSE 'found' END AS state,
     count(request_id) AS requests,
     count(DISTINCT record_id) AS records,
     max(requested_at) AS last_requested_at,

@@ -20,7 +20,8 @@ SELECT
         "title": "VARCHAR", "status": "VARCHAR", "tagline": "VARCHAR", "overview": "VARCHAR", "release_date": "VARCHAR",
         "original_language": "VARCHAR", "poster_path": "VARCHAR", "backdrop_path": "VARCHAR",
         "belongs_to_collection": {"id": "BIGINT", "name": "VARCHAR"},
-        "genres": [{"name": "VARCHAR"}], "origin_country": ["VARCHAR"], "spoken_languages": [{"english_name": "VARCHAR"}],
+        "genres": [{"name": "VARCHAR"}], "origin_country": ["VARCHAR"],
+        "spoken_languages": [{"english_name": "VARCHAR"}],
         "production_companies": [{"name": "VARCHAR"}], "production_countries": [{"name": "VARCHAR"}],
         "credits": {"cast": [{"name": "VARCHAR"}], "crew": [{"name": "VARCHAR", "job": "VARCHAR"}]}
     }'))

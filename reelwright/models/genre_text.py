@@ -1,11 +1,13 @@
 """Suggest a genre from a film's overview, with a naive Bayes model that is itself a table."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
+from reelwright.functions.columns import named
 from reelwright.functions.lists import distinct_names
 from reelwright.functions.text import words
 from reelwright.models.returns import FIRST_TEST_YEAR
@@ -20,55 +22,64 @@ MAX_GENRES = 48
 _PRIOR_WORDS = 2_000
 
 
-def _best_genres(training: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Add ``predicted_genre`` to ``unlabelled``. A film of several genres counts as a fraction of a film in each."""
-    labelled = training.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
-    sizes = labelled.groupBy("genre").agg(F.sum("weight").alias("films"), F.sum(F.col("weight") * F.size("words")).alias("words"))
-    genres = sizes.orderBy(F.desc("films"), "genre").take(MAX_GENRES)
-    if not genres:
-        return unlabelled.withColumn("predicted_genre", F.lit(None).cast("string"))
-
-    # One row per word and one column per genre, so scoring joins each word of a text once.
-    names = F.lit([genre.genre for genre in genres])
-    slots = [f"genre_{place}" for place in range(len(genres))]
-    uses = labelled.select((F.array_position(names, F.col("genre")) - 1).alias("place"), "weight", F.explode("words").alias("word"))
-    prior = f"sum(weight) * {_PRIOR_WORDS / max(sum(genre.words for genre in genres), 1):e}"
-    model = (
-        uses.where("place >= 0")
-        .groupBy("word")
-        .agg(*(F.expr(f"log1p(sum(if(place = {place}, weight, 0)) / ({prior})) AS {slot}") for place, slot in enumerate(slots)))
-    )
-    evidence = splittable_join(unlabelled.select("id", F.explode("words").alias("word")), model, ["word"])
-    scores = [
-        F.expr(f"ln({genre.films:e}) + sum({slot}) - count(*) * ln({genre.words + _PRIOR_WORDS:e})")
-        for genre, slot in zip(genres, slots)
-    ]
-    best = evidence.groupBy("id").agg(F.array(*scores).alias("scores")).selectExpr("id", "int(array_position(scores, array_max(scores))) AS best")
-    # A text without any known word gets the commonest genre.
-    return unlabelled.join(best, "id", "left").withColumn("predicted_genre", F.element_at(names, F.coalesce("best", F.lit(1))))
-
-
 def suggest_genres(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Learn from the older films that have genres, and suggest a genre for every other film with an overview.
 
     Reports how often the suggestion is among the genres of a film that has some.
     """
-    texts = materialize(
-        films.where(F.isnotnull("overview")).select(
-            "id", "release_year", distinct_names("genres").alias("genres"), F.array_distinct(words("overview")).alias("words")
-        )
-    )
+    lists = {"genres": distinct_names("genres"), "words": F.array_distinct(words("overview"))}
+    texts = materialize(films.where(F.isnotnull("overview")).select("id", "release_year", *named(lists)))
     has_genres = F.size("genres") > 0
     trains = F.coalesce(has_genres & (F.col("release_year") < first_test_year), F.lit(False))
-    predicted = _best_genres(texts.where(trains), texts.where(~trains))
+    predicted = _classify(texts.where(~trains), training=texts.where(trains))
+
     is_right = F.array_contains("genres", F.col("predicted_genre"))
     judged = predicted.select("id", has_genres.alias("has_genres"), "predicted_genre", is_right.alias("is_right"))
     scored = Staged(judged, tested=F.count_if("has_genres"), right=F.count_if("is_right"))
     tested, right = scored.metrics["tested"], scored.metrics["right"]
-    log.info("The suggested genre is right for %d of %d test films (%.1f%%)", right, tested, 100 * right / max(tested, 1))
+    log.info("The suggestion is right for %d of %d test films (%.1f%%)", right, tested, 100 * right / max(tested, 1))
     return scored.rows.drop("is_right")
 
 
+def _classify(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``predicted_genre`` to ``texts``. A training film of several genres is a fraction of a film in each."""
+    labelled = training.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
+    sizes = labelled.groupBy("genre").agg(F.expr("sum(weight) AS films"), F.expr("sum(weight * size(words)) AS words"))
+    genres = sizes.orderBy(F.desc("films"), "genre").take(MAX_GENRES)
+    if not genres:
+        return texts.withColumn("predicted_genre", F.lit(None).cast("string"))
+
+    names = [row.genre for row in genres]
+    model = _word_evidence(labelled, names, all_words=sum(row.words for row in genres))
+    log_chances = [
+        math.log(row.films) + F.sum(f"evidence_{place}") - F.count("*") * math.log(row.words + _PRIOR_WORDS)
+        for place, row in enumerate(genres)
+    ]
+    best = (
+        splittable_join(texts.select("id", F.explode("words").alias("word")), model, ["word"])
+        .groupBy("id")
+        .agg(F.array(*log_chances).alias("scores"))
+        .select("id", F.array_position("scores", F.array_max("scores")).cast("int").alias("best"))
+    )
+    # A text without any known word gets the commonest genre.
+    chosen = F.element_at(F.lit(names), F.coalesce("best", F.lit(1)))
+    return texts.join(best, "id", "left").withColumn("predicted_genre", chosen)
+
+
+def _word_evidence(labelled: DataFrame, genres: list[str], all_words: float) -> DataFrame:
+    """Per word, one column for each of ``genres``: the log of its smoothed count there over its prior count.
+
+    With one row per word, scoring joins each word of a text only once.
+    """
+    uses = labelled.where(F.col("genre").isin(genres)).select(
+        (F.array_position(F.lit(genres), F.col("genre")) - 1).alias("place"), "weight", F.explode("words").alias("word")
+    )
+    prior_count = F.sum("weight") * _PRIOR_WORDS / max(all_words, 1)
+    counts = [F.sum(F.when(F.col("place") == place, F.col("weight")).otherwise(0)) for place in range(len(genres))]
+    evidence = {f"evidence_{place}": F.log1p(count / prior_count) for place, count in enumerate(counts)}
+    return uses.groupBy("word").agg(*named(evidence))
+
+
 def genre_from_overview(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Suggest a genre from the plot text, for films that have none and for newer films as a check."""
     return suggest_genres(load_films(spark, data_dir, "overview", "genres", "release_year"), first_test_year)

@@ -23,6 +23,8 @@ ROLES = ("actor", "director")
 PENALTY = 10.0
 TOLERANCE = 0.01
 
+_PERSON = ["role", "person_id"]
+
 
 def rating_effects(films: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
     """Each actor's and director's ``effect`` on the rating, within ``tolerance`` of the exact solution.
@@ -35,28 +37,38 @@ def rating_effects(films: DataFrame, penalty: float = PENALTY, tolerance: float
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be positive")
-    rated = Staged(films.where(F.isnotnull("vote_average") & (F.col("vote_count") >= MIN_VOTES)), mean=F.avg("vote_average"))
-    lists = F.array(*(f"{role}_ids" for role in ROLES))
-    lifts = rated.rows.select(F.col("id").alias("movie_id"), (F.col("vote_average") - rated.metrics["mean"]).alias("lift"), lists.alias("lists"))
-    credits = lifts.select("movie_id", F.posexplode("lists").alias("role", "ids")).select("movie_id", "role", F.explode("ids").alias("person_id"))
-    careers = credits.groupBy("role", "person_id").agg(F.count("*").alias("film_count"), F.min("movie_id").alias("movie_id"))
+    lifts = _rating_lifts(films)
+    credits = lifts.select("movie_id", F.posexplode("people").alias("role", "ids"))
+    credits = credits.select("movie_id", "role", F.explode("ids").alias("person_id"))
+    careers = credits.groupBy(*_PERSON).agg(F.count("*").alias("film_count"), F.min("movie_id").alias("movie_id"))
     terms = materialize(careers.withColumn("term", F.monotonically_increasing_id()))
     regulars, one_timers = terms.where("film_count > 1").drop("movie_id"), terms.where("film_count = 1")
 
-    weight = penalty / (penalty + F.coalesce("count", F.lit(0)))
-    weighted = lifts.join(one_timers.groupBy("movie_id").count(), "movie_id", "left").withColumn("weight", weight)
-    weighted = materialize(weighted.select("movie_id", "lift", "weight"))
-    edges = Staged(credits.join(regulars, ["role", "person_id"]).select("movie_id", "term").join(weighted, "movie_id"))
-    with bipartite(edges, ["term"], ["movie_id", "weight"]) as sides:
-        effects = _NormalEquations(*sides, penalty).solve(edges.rows, tolerance).rows_in(films.sparkSession).select("term", "effect")
+    crowds = lifts.join(one_timers.groupBy("movie_id").count(), "movie_id", "left").fillna(0, "count")
+    weighted = materialize(crowds.select("movie_id", "lift", (penalty / (penalty + F.col("count"))).alias("weight")))
+    edges = Staged(credits.join(regulars, _PERSON).select("movie_id", "term").join(weighted, "movie_id"))
+    with bipartite(edges, ["term"], ["movie_id", "weight"]) as (of_term, of_film):
+        solved = _NormalEquations(of_term, of_film, penalty).solve(edges.rows, tolerance)
+    effects = solved.rows_in(films.sparkSession).select("term", "effect")
 
     explained = edges.rows.join(effects, "term").groupBy("movie_id").agg(F.sum("effect").alias("explained"))
-    leftover = (F.col("lift") - F.coalesce("explained", F.lit(0))) * F.col("weight") / penalty
-    shares = weighted.join(explained, "movie_id", "left").select("movie_id", leftover.alias("effect"))
+    share = (F.col("lift") - F.coalesce("explained", F.lit(0))) * F.col("weight") / penalty
+    shares = weighted.join(explained, "movie_id", "left").select("movie_id", share.alias("effect"))
     shown = [F.get(F.lit(list(ROLES)), "role").alias("role"), "person_id", "film_count", "effect"]
     return regulars.join(effects, "term").select(*shown).union(one_timers.join(shares, "movie_id").select(*shown))
 
 
+def _rating_lifts(films: DataFrame) -> DataFrame:
+    """The well-voted films, with their rating's ``lift`` over the mean and a list of ``people`` for each role."""
+    well_voted = films.where(F.isnotnull("vote_average") & (F.col("vote_count") >= MIN_VOTES))
+    rated = Staged(well_voted, mean=F.avg("vote_average"))
+    return rated.rows.select(
+        F.col("id").alias("movie_id"),
+        (F.col("vote_average") - rated.metrics["mean"]).alias("lift"),
+        F.array(*(f"{role}_ids" for role in ROLES)).alias("people"),
+    )
+
+
 @dataclass(frozen=True)
 class _NormalEquations:
     """``(X'WX + penalty) effect = X'W lift``, where X says which terms each film has and W holds the films' weights."""
@@ -66,7 +78,10 @@ class _NormalEquations:
     penalty: float
 
     def solve(self, edges: DataFrame, tolerance: float) -> Staged:
-        """Each ``term`` with its ``effect``."""
+        """Each ``term`` with its ``effect``.
+
+        Each step moves the effects along ``direction``, and ``pull`` is the left side applied to that direction.
+        """
         start = edges.groupBy("term").agg(
             (F.sum("weight") + self.penalty).alias("diagonal"),
             F.expr("sum(weight * lift) AS residual"),
@@ -93,7 +108,7 @@ class _NormalEquations:
         return state
 
     def _probe(self, terms: DataFrame) -> Staged:
-        """Store ``terms`` with the ``guess`` that each would make alone, and the equations' ``response`` to all guesses."""
+        """Store ``terms`` with the ``guess`` that each would make alone, and the ``response`` to all the guesses."""
         guesses = terms.withColumn("guess", F.expr("residual / diagonal"))
         per_film = self.of_term.send(guesses).groupBy("movie_id").agg(F.sum("guess").alias("shift"))
         per_term = self.of_film.send(per_film).groupBy("term").agg(F.expr("sum(weight * shift) AS shift"))
@@ -108,4 +123,6 @@ class _NormalEquations:
 
 def people_rating_effects(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
     """Estimate how much each director and actor lifts or lowers ratings, allowing for the others on the same films."""
-    return rating_effects(load_films(spark, data_dir, "vote_average", "vote_count", "actor_ids", "director_ids"), penalty)
+    return rating_effects(
+        load_films(spark, data_dir, "vote_average", "vote_count", "actor_ids", "director_ids"), penalty
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
 from reelwright.functions.lists import distinct_names
-from reelwright.functions.numbers import ROI_MIN_BUDGET_MUSD, varies
+from reelwright.functions.numbers import ROI_MIN_BUDGET_MUSD
 from reelwright.models.trend import has_plausible_money
 from reelwright.operators.skew import splittable_join
 from reelwright.reports.franchises import is_franchise
@@ -35,13 +35,17 @@ INPUT_COLUMNS = (
 # Every weight and track record is pulled toward "no effect" as if by this many ordinary films.
 _PRIOR_FILMS = 10
 _INDICATORS = 64
+_LONGEST_RUNTIME = 300
 # Beyond twenty times the budget, or a twentieth of it, the size of a hit or flop says nothing more about hits.
 _MAX_MULTIPLE = 20.0
 
 
 @dataclass(frozen=True)
 class Forecast:
-    """The test films with their ``expected`` log return, and the typical size of the error on the training films."""
+    """The test ``films``, and the typical ``error`` of the model on the training films.
+
+    Each film has the log return that the model ``expected``, and the ``baseline`` of a line on budget alone.
+    """
 
     films: DataFrame
     error: float
@@ -50,57 +54,71 @@ class Forecast:
 def forecast_returns(films: DataFrame, log_return: Column, first_test_year: int) -> Forecast:
     """Learn ``log_return`` from the films released before ``first_test_year``, and predict it for the others."""
     known = F.when(F.col("release_year") < first_test_year, log_return)
-    staged = Staged(films.dropna(subset="release_year").withColumn("known", known), mean=F.avg("known"), known=F.count("known"))
-    if not staged.metrics["known"]:
+    dated = Staged(
+        films.dropna(subset="release_year").withColumns({"known": known, "log_budget": F.log("budget_musd")}),
+        examples=F.count("known"),
+        mean=F.avg("known"),
+        slope=F.coalesce(F.regr_slope("known", "log_budget"), F.lit(0.0)),
+        intercept=F.coalesce(F.regr_intercept("known", "log_budget"), F.avg("known"), F.lit(0.0)),
+    )
+    if dated.metrics["examples"]:
+        described = materialize(_with_features(dated.rows, dated.metrics["mean"]))
+        vectors = described.withColumn("features", array_to_vector("features"))
+        ridge = LinearRegression(labelCol="known", predictionCol="expected", solver="normal", standardization=False)
+        model = ridge.setRegParam(_PRIOR_FILMS / dated.metrics["examples"]).fit(vectors.where(F.isnotnull("known")))
+        predicted, error = model.transform(vectors.where(F.isnull("known"))), model.summary.rootMeanSquaredError
+    else:
         log.warning("No films to learn from: every film is expected to earn its budget")
-        return Forecast(staged.rows.withColumn("expected", F.lit(0.0)), error=1.0)
-
-    described = materialize(_with_features(staged.rows, staged.metrics["mean"]))
-    examples = described.withColumn("features", array_to_vector("features"))
-    ridge = LinearRegression(labelCol="known", predictionCol="expected", solver="normal", standardization=False)
-    model = ridge.setRegParam(_PRIOR_FILMS / staged.metrics["known"]).fit(examples.where(F.isnotnull("known")))
-    return Forecast(model.transform(examples.where(F.isnull("known"))), model.summary.rootMeanSquaredError)
+        predicted, error = dated.rows.withColumn("expected", F.lit(0.0)), 1.0
+    baseline = dated.metrics["intercept"] + dated.metrics["slope"] * F.col("log_budget")
+    return Forecast(predicted.withColumn("baseline", baseline), error)
 
 
 def _with_features(films: DataFrame, mean_return: float) -> DataFrame:
-    tags = F.array_append(distinct_names("genres"), F.concat(F.lit("language "), "original_language"))
-    tag_counts = films.where(F.isnotnull("known")).select(F.explode(tags).alias("tag")).dropna().groupBy("tag").count()
-    commonest = [row.tag for row in tag_counts.orderBy(F.desc("count"), "tag").take(_INDICATORS)]
-    indicators = F.transform(F.lit(commonest).cast("array<string>"), lambda tag: F.array_contains("tags", tag).eqNullSafe(True).cast("double"))
-
     track_records = _track_records(films, mean_return)
-    hours = F.when(F.col("runtime").between(1, 300), F.col("runtime") / 60)
+    hours = F.when(F.col("runtime").between(1, _LONGEST_RUNTIME), F.col("runtime") / 60)
     figures = F.array(
-        F.log("budget_musd"),
+        "log_budget",
         is_franchise().cast("double"),
         F.log1p(F.size("actor_ids")),
         hours.isNull().cast("double"),
-        *(F.coalesce(value, F.lit(0.0)) for value in (hours, *track_records.columns[1:])),
+        *(F.coalesce(value, F.lit(0.0)) for value in (hours, *track_records.drop("id").columns)),
     )
-    described = films.withColumn("tags", tags).join(track_records, "id", "left")
-    return described.select("id", "budget_musd", "revenue_musd", "known", F.concat(figures, indicators).alias("features"))
+    language = F.concat_ws(" ", F.lit("language"), "original_language")
+    tagged = films.withColumn("tags", F.array_append(distinct_names("genres"), language))
+    features = F.concat(figures, _tag_indicators(tagged.where(F.isnotnull("known"))))
+    kept = ("id", "budget_musd", "revenue_musd", "log_budget", "known")
+    return tagged.join(track_records, "id", "left").select(*kept, features.alias("features"))
+
+
+def _tag_indicators(training: DataFrame) -> Column:
+    """For each of the commonest ``tags`` of the training films, 1 if a film has it and 0 if not."""
+    counts = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    commonest = [row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_INDICATORS)]
+    return F.transform(F.lit(commonest), lambda tag: F.array_contains("tags", tag).cast("double"))
 
 
 def _track_records(films: DataFrame, mean_return: float) -> DataFrame:
     """Per film and kind of participant: by how much the participants' other training films beat the mean."""
     kinds = {
-        "collection": F.array("collection_id"),
-        "studios": F.col("company_ids").cast("array<long>"),
-        "directors": F.col("director_ids"),
-        "actors": F.col("actor_ids"),
+        "collection_record": F.array("collection_id"),
+        "studio_record": F.col("company_ids").cast("array<long>"),
+        "director_record": F.col("director_ids"),
+        "cast_record": F.col("actor_ids"),
     }
+    lists = F.posexplode(F.array(*kinds.values())).alias("kind", "ids")
     parts = (
-        films.select("id", (F.col("known") - mean_return).alias("edge"), F.posexplode(F.array(*kinds.values())).alias("kind", "ids"))
+        films.select("id", (F.col("known") - mean_return).alias("edge"), lists)
         .select("id", "edge", "kind", F.explode("ids").alias("participant"))
         .dropna(subset="participant")
     )
     totals = parts.groupBy("kind", "participant").agg(F.sum("edge").alias("total"), F.count("edge").alias("films"))
     # A training film's own result is left out, or the model would learn to read the answer from it.
-    others = (F.col("total") - F.coalesce("edge", F.lit(0))) / (F.col("films") - F.isnotnull("edge").cast("int") + _PRIOR_FILMS)
-    records = splittable_join(parts, totals, ["kind", "participant"]).withColumn("record", F.coalesce(others, F.lit(0)))
-    return records.groupBy("id").agg(
-        *(F.avg(F.when(F.col("kind") == place, F.col("record"))).alias(f"{name}_record") for place, name in enumerate(kinds))
-    )
+    other_edges = F.coalesce("total", F.lit(0)) - F.coalesce("edge", F.lit(0))
+    other_films = F.col("films") - F.isnotnull("edge").cast("int")
+    record = other_edges / (other_films + _PRIOR_FILMS)
+    means = [F.avg(F.when(F.col("kind") == place, record)).alias(name) for place, name in enumerate(kinds)]
+    return splittable_join(parts, totals, ["kind", "participant"]).groupBy("id").agg(*means)
 
 
 def _test_error(prediction: str) -> Column:
@@ -109,17 +127,13 @@ def _test_error(prediction: str) -> Column:
 
 def predict_revenues(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """The real and predicted ln(revenue) of the newer films. Reports the error, and that of a line on budget alone."""
-    films = materialize(films.where(has_plausible_money()))
     budget, revenue = F.log("budget_musd"), F.log("revenue_musd")
-    fitted_slope = F.when(varies(budget), F.try_divide(F.covar_pop(budget, revenue), F.var_pop(budget))).otherwise(0)
-    older = films.where(F.col("release_year") < first_test_year)
-    slope, intercept = older.agg(fitted_slope, F.avg(revenue) - fitted_slope * F.avg(budget)).first()
-
-    predictions = forecast_returns(films, revenue - budget, first_test_year).films.select(
+    forecast = forecast_returns(films.where(has_plausible_money()), revenue - budget, first_test_year)
+    predictions = forecast.films.select(
         "id",
         revenue.alias("log_revenue"),
         (budget + F.col("expected")).alias("predicted_log_revenue"),
-        (budget * slope + intercept).alias("baseline"),
+        (budget + F.col("baseline")).alias("baseline"),
     )
     scored = Staged(predictions, model=_test_error("predicted_log_revenue"), baseline=_test_error("baseline"))
     log.info(

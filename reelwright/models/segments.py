@@ -1,6 +1,7 @@
 """Market segments: k-means over budget, revenue, rating and popularity."""
 
 import logging
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -32,20 +33,30 @@ def segment_films(films: DataFrame, segments: int = SEGMENTS, seed: int = 42) ->
         **{f"{axis}_mean": F.avg(axis) for axis in axes},
         **{f"{axis}_spread": F.when(varies(axis), F.stddev_pop(axis)) for axis in axes},
     )
-    if not any(points.metrics[f"{axis}_spread"] for axis in axes):
+    spreads = {axis: points.metrics[f"{axis}_spread"] for axis in axes}
+    # An axis without a finite spread puts every film at 0, which is the same as leaving it out.
+    scales = {
+        axis: (points.metrics[f"{axis}_mean"], spread)
+        for axis, spread in spreads.items()
+        if spread and math.isfinite(spread)
+    }
+    if not scales:
         log.warning("Nothing to segment: the %d films don't differ", points.count)
         return points.rows.select("id", F.lit(0).alias("segment"))
 
-    scales = {axis: (points.metrics[f"{axis}_mean"], points.metrics[f"{axis}_spread"] or 1.0) for axis in axes}
     scaled = F.array(*((F.col(axis) - mean) / spread for axis, (mean, spread) in scales.items()))
     vectors = points.rows.select("id", array_to_vector(scaled).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(vectors)
     for number, (size, centre) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters())):
-        place = ", ".join(f"{axis} {mean + spread * at:.2f}" for at, (axis, (mean, spread)) in zip(centre, scales.items()))
+        place = ", ".join(
+            f"{axis} {mean + spread * at:.2f}" for at, (axis, (mean, spread)) in zip(centre, scales.items())
+        )
         log.info("Segment %d: %d films around %s", number, size, place)
     return model.transform(vectors).select("id", "segment")
 
 
 def film_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Group films into market segments by budget, revenue, rating and popularity."""
-    return segment_films(load_films(spark, data_dir, "budget_musd", "revenue_musd", "vote_average", "popularity"), segments)
+    return segment_films(
+        load_films(spark, data_dir, "budget_musd", "revenue_musd", "vote_average", "popularity"), segments
+    )

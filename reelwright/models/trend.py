@@ -18,7 +18,9 @@ def has_plausible_money() -> Column:
 
 def trend_lines(films: DataFrame) -> DataFrame:
     """The least-squares line of ln(revenue) on ln(budget) per genre, and under a null genre for all films."""
-    logs = films.where(has_plausible_money()).select("genres", F.log("budget_musd").alias("x"), F.log("revenue_musd").alias("y"))
+    logs = films.where(has_plausible_money()).select(
+        "genres", F.log("budget_musd").alias("x"), F.log("revenue_musd").alias("y")
+    )
     has_line = (F.count("*") >= MIN_FILMS_FOR_LINE) & varies("x")
     slope = F.when(has_line, F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")))
     return (

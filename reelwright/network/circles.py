@@ -27,7 +27,9 @@ def _majority(votes: DataFrame, voter_of: str) -> DataFrame:
     """The most frequent ``label`` per ``voter_of``, with its ``agreeing`` votes and the ``total`` of all votes."""
     tally = votes.groupBy(voter_of, "label").count()
     winner = F.max_by("label", _count_without_ties("label"))
-    return tally.groupBy(voter_of).agg(winner.alias("label"), F.max("count").alias("agreeing"), F.sum("count").alias("total"))
+    return tally.groupBy(voter_of).agg(
+        winner.alias("label"), F.max("count").alias("agreeing"), F.sum("count").alias("total")
+    )
 
 
 def _label_people(films: DataFrame) -> DataFrame:

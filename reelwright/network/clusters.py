@@ -15,7 +15,9 @@ def connected_people(films: DataFrame) -> DataFrame:
 
     Linking a film's people to the first of them connects them as well as linking every pair would.
     """
-    teams = materialize(films.where(F.size("person_ids") > 0).select(F.get("person_ids", 0).alias("node"), "person_ids"))
+    teams = materialize(
+        films.where(F.size("person_ids") > 0).select(F.get("person_ids", 0).alias("node"), "person_ids")
+    )
     people = connected_components(teams.select("node", F.explode("person_ids")))
     summary = (
         people.join(teams.groupBy("node").count(), "node", "left")

@@ -25,7 +25,9 @@ def influence_scores(films: DataFrame, iterations: int = ITERATIONS, damping: fl
     credits = materialize(films).select(
         F.col("id").alias("movie_id"), F.size("person_ids").alias("people"), F.explode("person_ids").alias("person_id")
     )
-    careers = Staged(credits.groupBy("person_id").agg(F.count("*").alias("films"), *(F.min(name).alias(name) for name in _FILM)))
+    careers = Staged(
+        credits.groupBy("person_id").agg(F.count("*").alias("films"), *(F.min(name).alias(name) for name in _FILM))
+    )
     edges = Staged(_weighted_edges(credits, careers.rows))
     even_share = 1 / max(careers.count, 1)
     score = ((1 - damping) * even_share + damping * F.expr("sum(received / people)")).alias("score")
@@ -47,7 +49,9 @@ def _weighted_edges(credits: DataFrame, careers: DataFrame) -> DataFrame:
     Most people have one film, and in one film they all have the same score. One of them stands in for the others.
     """
     regulars = careers.where("films > 1").select("person_id", (1 / F.col("films")).alias("weight"))
-    stand_ins = careers.where("films = 1").groupBy(*_FILM).agg(F.min("person_id").alias("person_id"), F.count("*").alias("weight"))
+    stand_ins = careers.where("films = 1").groupBy(*_FILM).agg(
+        F.min("person_id").alias("person_id"), F.count("*").alias("weight")
+    )
     return credits.join(regulars, "person_id").unionByName(stand_ins)
 
 

@@ -7,7 +7,6 @@ searched there to its end, so a long chain of films doesn't cost a job per step.
 
 from collections import defaultdict
 from functools import reduce
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,10 @@ ship_with_tasks(__name__)
 
 # Pockets are split off after this many steps, and again whenever the number of steps has doubled.
 _FIRST_SPLIT = 3
-_RESULT = "person_id long, distance int, via_movie_id long"
+_PATH = "person_id long, distance int, via_movie_id long"
+# Among the unused credits, those of the actors reached last have a distance. They are the frontier.
+_ON_FRONTIER = "distance IS NOT NULL"
+_UNREACHED = "distance IS NULL"
 
 
 def steps_from(films: DataFrame, centre: int | None = None) -> DataFrame:
@@ -31,63 +33,57 @@ def steps_from(films: DataFrame, centre: int | None = None) -> DataFrame:
 
     ``via_movie_id`` is the smallest of the actor's films with someone who is one step closer.
     """
-    credits = materialize(films.select(F.col("id").alias("movie_id"), F.explode("actor_ids").alias("person_id")))
-    actors = credits.groupBy("person_id").count()
+    credits = materialize(films).select(F.col("id").alias("movie_id"), F.explode("actor_ids").alias("person_id"))
     if centre is None:
-        centre = actors.orderBy(F.desc("count"), "person_id").limit(1).select("person_id").scalar()
-    start = {"distance": F.when(F.col("person_id") == centre, 0), "via_movie_id": F.lit(None).cast("long")}
-    unused = _stage(credits.withColumns(start))
-    found = [unused.rows.where(F.isnotnull("distance")).drop("movie_id")]
-
-    next_split = _FIRST_SPLIT
-    for distance in count(1):
-        if not unused.metrics["frontier"]:
-            break
-        unused = _stage(_step(unused.rows, distance))
-        found.append(unused.rows.where("movie_id = via_movie_id").drop("movie_id"))
-        if distance == next_split and unused.metrics["frontier"]:
-            in_pockets, unused = _search_pockets(unused)
-            found.append(in_pockets)
+        busiest = credits.groupBy("person_id").count().orderBy(F.desc("count"), "person_id").first()
+        centre = busiest.person_id if busiest else None
+    unused = credits.withColumn("distance", F.when(F.col("person_id") == centre, 0))
+    paths = [unused.select("person_id", "distance", F.lit(None).cast("long").alias("via_movie_id"))]
+
+    distance, next_split = 0, _FIRST_SPLIT
+    while unused is not None:
+        if distance == next_split:
+            found, unused = _search_pockets(unused)
             next_split *= 2
-
-    paths = reduce(DataFrame.unionByName, found).unionByName(actors.drop("count"), allowMissingColumns=True)
-    best = F.min(F.when(F.isnotnull("distance"), F.struct("distance", "via_movie_id")))
-    return paths.groupBy("person_id").agg(best.alias("best")).select("person_id", "best.*")
-
-
-def _stage(credits: DataFrame) -> Staged:
-    """Store unused credits. Those with a ``distance`` are the frontier: credits of the actors reached last."""
-    return Staged(credits, frontier=F.count_if(F.expr("distance IS NOT NULL AND NOT movie_id <=> via_movie_id")))
-
-
-def _step(credits: DataFrame, distance: int) -> DataFrame:
-    """Enter the frontier's films. Of their credits, only the one by which each new actor is reached remains."""
-    entered = credits.where(F.isnotnull("distance")).select("movie_id", F.lit(True).alias("entered")).distinct()
-    unreached = credits.where(F.isnull("distance")).select("movie_id", "person_id")
-    marked = splittable_join(unreached, entered, ["movie_id"], "left")
-    reached = marked.where("entered").groupBy("person_id").agg(F.lit(distance).alias("distance"), F.min("movie_id").alias("via_movie_id"))
-    return splittable_join(marked, reached, ["person_id"], "left").where("entered IS NULL OR movie_id = via_movie_id").drop("entered")
-
-
-def _search_pockets(unused: Staged) -> tuple[DataFrame, Staged]:
-    """The paths inside the small pockets, and the credits of the large ones. Pockets out of reach are dropped."""
-    spark = unused.rows.sparkSession
-    credits = unused.rows.where("NOT movie_id <=> via_movie_id")
-    unreached = credits.where(F.isnull("distance"))
-    first_actors = unreached.groupBy("movie_id").agg(F.min("person_id").alias("node"))
+        else:
+            distance += 1
+            found, unused = _step(unused, distance)
+        paths.append(found)
+
+    # Every actor is there without a path, and at most once with one.
+    known = [F.max(name).alias(name) for name in ("distance", "via_movie_id")]
+    return reduce(DataFrame.unionByName, paths).groupBy("person_id").agg(*known)
+
+
+def _step(credits: DataFrame, distance: int) -> tuple[DataFrame, DataFrame | None]:
+    """Enter the frontier's films. Returns the new paths, and the unused credits unless the frontier has died out."""
+    entered = credits.where(_ON_FRONTIER).select("movie_id", F.lit(True).alias("entered")).distinct()
+    marked = splittable_join(credits.where(_UNREACHED).drop("distance"), entered, ["movie_id"], "left")
+    reached = marked.where("entered").groupBy("person_id").agg(F.min("movie_id").alias("via_movie_id"))
+    updated = splittable_join(marked, reached.withColumn("distance", F.lit(distance)), ["person_id"], "left")
+
+    # One write serves both results: of the entered films, it keeps each new actor's way in.
+    is_unused = F.isnull("entered")
+    kept = updated.where(is_unused | (F.col("movie_id") == F.col("via_movie_id")))
+    stored = Staged(kept, frontier=F.count_if(is_unused & F.expr(_ON_FRONTIER)))
+    paths = stored.rows.where("entered").select("person_id", "distance", "via_movie_id")
+    return paths, stored.rows.where(is_unused).select(*credits.columns) if stored.metrics["frontier"] else None
+
+
+def _search_pockets(credits: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The paths inside the small pockets, and the credits of the large ones if any. Pockets out of reach go."""
+    spark = credits.sparkSession
+    first_actors = credits.where(_UNREACHED).groupBy("movie_id").agg(F.min("person_id").alias("node"))
     linked = splittable_join(credits, first_actors, ["movie_id"])
-    pockets = connected_components(linked.where(F.isnull("distance")).select("node", "person_id"))
-    placed = linked.join(pockets, "node").drop("node")
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("distance").alias("ways_in"))
-    sized = splittable_join(placed, sizes.where("ways_in > 0"), ["component"])
-    is_small = F.col("size") <= task_rows(spark)
-    staged = Staged(sized, frontier=F.count_if(~is_small & F.isnotnull("distance")))
-
-    batches = max(shuffle_partitions(spark), staged.count // task_rows(spark))
-    small = staged.rows.where(is_small).select(F.pmod(F.xxhash64("component"), batches).alias("batch"), *credits.columns)
-    paths = small.groupBy("batch").applyInArrow(_breadth_first, _RESULT)
-    staged.rows = staged.rows.where(~is_small).select(*credits.columns)
-    return paths, staged
+    placed = linked.join(connected_components(linked.where(_UNREACHED).select("node", "person_id")), "node")
+    pockets = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("distance").alias("ways_in"))
+    is_large = F.col("size") > task_rows(spark)
+    stored = Staged(splittable_join(placed, pockets.where("ways_in > 0"), ["component"]), large=F.count_if(is_large))
+
+    batch = F.pmod(F.xxhash64("component"), max(shuffle_partitions(spark), stored.count // task_rows(spark)))
+    small = stored.rows.where(~is_large).select(batch.alias("batch"), *credits.columns)
+    paths = small.groupBy("batch").applyInArrow(_breadth_first, _PATH)
+    return paths, stored.rows.where(is_large).select(*credits.columns) if stored.metrics["large"] else None
 
 
 def _breadth_first(credits: pa.Table) -> pa.Table:

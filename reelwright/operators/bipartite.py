@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from reelwright.operators.skew import Blocks, shuffle_partitions, task_rows
 from reelwright.workspace import Staged
 
+_MIN_EDGES_PER_TASK = 25_000
+_MAX_EDGES_PER_TASK = 10_000_000
+_ITERATION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 class Neighbours:
     """Each ``source`` node's list of ``target`` nodes, cached in the layout that joining needs.
@@ -18,16 +27,14 @@ class Neighbours:
     cut into blocks that lie in different tasks. A lost part of the cache is rebuilt from the edge table.
     """
 
-    def __init__(self, edges: DataFrame, edge_count: int, source: Sequence[str], target: str):
-        spark, self._target = edges.sparkSession, target
-        may_be_crowded = edge_count > task_rows(spark)
-        self._blocks = Blocks.of(edges, source[0], task_rows(spark)) if may_be_crowded else Blocks(source[0])
+    def __init__(self, edges: DataFrame, source: Sequence[str], target: str, blocks: Blocks):
+        self._target, self._blocks = target, blocks
         self.lists = (
-            self._blocks.deal(edges, target)
-            .repartition(*self._blocks.keys)
-            .groupBy(*self._blocks.keys, *source[1:])
+            blocks.deal(edges, target)
+            .repartition(*blocks.keys)
+            .groupBy(*blocks.keys, *source[1:])
             .agg(F.collect_list(target).alias("_targets"))
-            .sortWithinPartitions(*self._blocks.keys)
+            .sortWithinPartitions(*blocks.keys)
             .persist()
         )
 
@@ -40,8 +47,13 @@ class Neighbours:
 @contextmanager
 def bipartite(edges: Staged, left: Sequence[str], right: Sequence[str]) -> Iterator[tuple[Neighbours, Neighbours]]:
     """The neighbours of the ``left`` nodes and of the ``right`` nodes. Results must be stored within the block."""
-    rows = edges.rows_in(_iteration_session(edges.rows.sparkSession, edges.count))
-    sides = Neighbours(rows, edges.count, left, right[0]), Neighbours(rows, edges.count, right, left[0])
+    spark = edges.rows.sparkSession
+    rows, longest_list = edges.rows_in(_iteration_session(spark, edges.count)), task_rows(spark)
+
+    def blocks(node: str) -> Blocks:
+        return Blocks.of(edges.rows, node, longest_list) if edges.count > longest_list else Blocks(node)
+
+    sides = Neighbours(rows, left, right[0], blocks(left[0])), Neighbours(rows, right, left[0], blocks(right[0]))
     try:
         yield sides
     finally:
@@ -54,16 +66,15 @@ def _iteration_session(spark: SparkSession, edge_count: int) -> SparkSession:
 
     The sizes are known and busy nodes are already split, so adaptive planning would have nothing to add.
     """
-    session = spark.newSession()
-    tasks = max(ceil(edge_count / (8 * task_rows(spark))), min(shuffle_partitions(spark), ceil(edge_count / 25_000)), 1)
-    settings = {
-        **{key: value for key, value in spark.conf.getAll.items() - session.conf.getAll.items()},
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.shuffle.partitions": str(tasks),
+    most_tasks = max(shuffle_partitions(spark), ceil(edge_count / _MAX_EDGES_PER_TASK))
+    tasks = min(most_tasks, 1 + edge_count // min(_MIN_EDGES_PER_TASK, task_rows(spark)))
+    # Settings outside Spark's own name space, such as those of a file system, belong to the session too.
+    inherited = {
+        key: value
+        for key, value in spark.conf.getAll.items()
+        if not key.startswith("spark.") or spark.conf.isModifiable(key)
     }
-    for key, value in settings.items():
+    session = spark.newSession()
+    for key, value in {**inherited, **_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}.items():
         session.conf.set(key, value)
     return session

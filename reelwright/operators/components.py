@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # A node has one row per chunk that saw it, however many edges it has.
         roots = _piece_roots(edges, chunk_rows, seed=len(levels))
-        level = Staged(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))), links=F.count_if(is_link))
+        level = Staged(
+            roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))), links=F.count_if(is_link)
+        )
         levels.append(level.rows.where(~is_link).select("node", "component"))
         if not level.metrics["links"]:
             break

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.columns import record, with_stored
 from reelwright.operators.ranking import top_per_group
 from reelwright.operators.skew import block_join, splittable_join
-from reelwright.workspace import Staged, materialize
+from reelwright.workspace import materialize
 
 _MEMBER = ["role", "member"]
 
@@ -42,7 +42,9 @@ def shared_groups(memberships: DataFrame, roles: tuple[str, str], min_shared: in
         )
         for side, role in zip("ab", roles)
     )
-    met = block_join(left, right.drop("group"), "group_id", spread_by="a").where("a < b" if len(set(roles)) == 1 else "a != b")
+    met = block_join(left, right.drop("group"), "group_id", spread_by="a").where(
+        "a < b" if len(set(roles)) == 1 else "a != b"
+    )
 
     # Every other shared group is in the tail that starts first, and must be looked up for the other member.
     pair = ["a", "b", "a_groups", "b_groups"]
@@ -68,17 +70,20 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ordered = materialize(sets.select("id", F.sort_array("items").alias("items")))
-    unique = Staged(ordered.groupBy("items").agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
-    repeated = unique.rows.where(F.col("copies") > 1)
+    unique = materialize(ordered.groupBy("items").agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
+    repeated = unique.where(F.col("copies") > 1)
 
-    pairs = _candidate_sets(unique.rows, Fraction(threshold).limit_denominator(1000))
+    pairs = _candidate_sets(unique, Fraction(threshold).limit_denominator(1000))
     for side in "ab":
-        pairs = pairs.join(unique.rows.selectExpr(f"set_id AS {side}", f"items AS {side}_items"), side)
+        pairs = pairs.join(unique.selectExpr(f"set_id AS {side}", f"items AS {side}_items"), side)
     overlaps = with_stored(pairs, "shared", F.size(F.array_intersect("a_items", "b_items")))
     similarity = F.col("shared") / (F.size("a_items") + F.size("b_items") - F.col("shared"))
-    similar = overlaps.select("a", "b", "shared", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-    similar = similar.union(repeated.select("set_id", "set_id", F.size("items"), F.lit(1.0)))
-    return _expand_copies(similar, ordered.join(repeated, "items").select("set_id", "id"))
+    scored = overlaps.select("a", "b", "shared", similarity.alias("similarity"))
+    with_itself = repeated.select("set_id", "set_id", F.size("items"), F.lit(1.0))
+
+    single_ids = unique.where(F.col("copies") == 1).select("set_id", "set_id")
+    ids = ordered.join(repeated, "items").select("set_id", "id").union(single_ids)
+    return _expand_copies(scored.where(F.col("similarity") >= threshold).union(with_itself), ids)
 
 
 def _candidate_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -105,13 +110,8 @@ def _candidate_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return met.where(F.expr("a_size < b_size OR (a_size = b_size AND a < b)") & enough_left).select("a", "b").distinct()
 
 
-def _expand_copies(similar: DataFrame, copies: DataFrame) -> DataFrame:
-    """Turn pairs of distinct sets into pairs of all the ids that have them."""
-    copies = materialize(copies)
-    pairs = similar.withColumn("same", F.col("a") == F.col("b"))
-    for side in "ab":
-        ids = copies.toDF(side, "copy")
-        pairs = pairs.repartition("a", "b").join(ids, side, "left").withColumn(side, F.coalesce("copy", side)).drop("copy")
-    return pairs.where("NOT same OR a < b").select(
-        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "shared", "similarity"
-    )
+def _expand_copies(similar: DataFrame, ids: DataFrame) -> DataFrame:
+    """Turn pairs of distinct sets into pairs of all the ``ids`` that have them."""
+    halves = materialize(similar.join(ids.toDF("a", "one"), "a"))
+    pairs = block_join(halves, ids.toDF("b", "other"), "b", spread_by="one").where("a != b OR one < other")
+    return pairs.selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "shared", "similarity")

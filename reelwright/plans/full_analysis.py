@@ -68,7 +68,9 @@ def _write(name: str, rows: DataFrame, revenue_column: str | None, output: str)
     return written
 
 
-def run_analysis(requests: DataFrame, attempts: DataFrame, output: str, reports: Mapping[str, Report] = REPORTS) -> DataFrame:
+def run_analysis(
+    requests: DataFrame, attempts: DataFrame, output: str, reports: Mapping[str, Report] = REPORTS
+) -> DataFrame:
     """Write ``landed``, ``catalog`` and each report to a folder of that name under ``output``.
 
     Returns each output's row count and revenue total, which are taken while it is written. Every output

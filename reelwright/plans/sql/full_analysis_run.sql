@@ -4,7 +4,8 @@ records AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY request_id DESC) = 1
 ),
 films AS (
-    SELECT *, revenue_musd - budget_musd AS profit, CASE WHEN budget_musd >= 10 THEN revenue_musd / budget_musd END AS roi
+    SELECT *, revenue_musd - budget_musd AS profit,
+    CASE WHEN budget_musd >= 10 THEN revenue_musd / budget_musd END AS roi
     FROM {{catalog_entries}}
 ),
 top_directors AS (
@@ -16,7 +17,8 @@ SELECT 'landed' AS output, count(*) AS row_count, NULL::DOUBLE AS revenue_musd F
 UNION ALL SELECT 'catalog', count(*), sum(revenue_musd) FROM films
 UNION ALL SELECT 'kpi_rankings', count(*), NULL FROM {{kpi_lists}}
 UNION ALL SELECT 'search_genre_cast', count(*), sum(revenue_musd) FROM films
-    WHERE regexp_matches(genres, 'Science Fiction|Sci-Fi') AND genres LIKE '%Action%' AND "cast" ILIKE '%dorvath kelzimor%'
+    WHERE regexp_matches(genres, 'Science Fiction|Sci-Fi') AND genres LIKE '%Action%'
+        AND "cast" ILIKE '%dorvath kelzimor%'
 UNION ALL SELECT 'search_cast_director', count(*), sum(revenue_musd) FROM films
     WHERE "cast" ILIKE '%ysolme vrandith%' AND director ILIKE '%quovrin thaxelby%'
 UNION ALL SELECT 'franchise_vs_standalone', count(DISTINCT belongs_to_collection IS NULL), NULL FROM films

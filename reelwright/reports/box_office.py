@@ -39,7 +39,7 @@ def studio_shares(films: DataFrame) -> DataFrame:
     )
     # A year has four digits, so there are fewer than 10,000 totals.
     markets = F.broadcast(earners.groupBy("release_year").agg(money_total("revenue_musd").alias("market")))
-    return studios.join(markets, "release_year").withColumn("share", F.col("revenue_musd") / F.col("market")).drop("market")
+    return studios.join(markets, "release_year").selectExpr(*studios.columns, "revenue_musd / market AS share")
 
 
 def concentration(films: DataFrame) -> DataFrame:

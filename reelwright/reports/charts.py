@@ -94,7 +94,9 @@ def density_cells(films: DataFrame, grids: Mapping[str, Grid] = SCATTER_GRIDS) -
 
 def revenue_budget_points(spark: SparkSession, data_dir: str, size: int = MAX_POINTS) -> DataFrame:
     """Draw films for the scatter chart of revenue against budget."""
-    return scatter_points(load_films(spark, data_dir, "budget_musd", "revenue_musd"), "budget_musd", "revenue_musd", size)
+    return scatter_points(
+        load_films(spark, data_dir, "budget_musd", "revenue_musd"), "budget_musd", "revenue_musd", size
+    )
 
 
 def popularity_rating_points(spark: SparkSession, data_dir: str, size: int = MAX_POINTS) -> DataFrame:

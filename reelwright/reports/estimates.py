@@ -24,7 +24,11 @@ def language_percentiles(
     """Percentiles of each metric per original language and over all films. Each is a value that occurs."""
     fractions = [percentile / 100 for percentile in percentiles]
     sketches = [
-        record(metric=F.lit(name), value_count=F.count(name), values=F.percentile_approx(name, fractions, QUANTILE_ACCURACY))
+        record(
+            metric=F.lit(name),
+            value_count=F.count(name),
+            values=F.percentile_approx(name, fractions, QUANTILE_ACCURACY),
+        )
         for name in metrics
     ]
     scope = F.when(F.grouping("original_language") == 1, "all").otherwise("language")
@@ -61,14 +65,17 @@ def frequent_actors(films: DataFrame, one_in: int = 10_000) -> DataFrame:
     Counts are added up inside each task before the shuffle. That costs little more than a sketch would,
     and leaves no error at all.
     """
-    counts = films.select(F.explode("actor_ids").alias("person_id")).groupBy("person_id").agg(F.count("*").alias("appearances"))
+    appearances = films.select(F.explode("actor_ids").alias("person_id"))
+    counts = appearances.groupBy("person_id").agg(F.count("*").alias("appearances"))
     counted = counts.withColumn("total_appearances", films.agg(F.sum(F.size("actor_ids"))).scalar())
     return counted.where(F.col("appearances") * one_in >= F.col("total_appearances"))
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of money, return, rating and popularity, per original language and overall."""
-    films = load_films(spark, data_dir, "original_language", "budget_musd", "revenue_musd", "vote_average", "popularity")
+    films = load_films(
+        spark, data_dir, "original_language", "budget_musd", "revenue_musd", "vote_average", "popularity"
+    )
     return language_percentiles(films.withColumn("roi", roi()))
 
 

@@ -14,7 +14,8 @@ from reelwright.operators.running import sum_before, with_running
 def _league_table(totals: DataFrame, limit: int) -> DataFrame:
     """The first rows by total revenue. The first column names the person and breaks ties."""
     person, *figures = totals.columns
-    return top_rows(totals, [F.desc_nulls_last("total_revenue_musd"), person], limit).select(person, "position", *figures)
+    top = top_rows(totals, [F.desc_nulls_last("total_revenue_musd"), person], limit)
+    return top.select(person, "position", *figures)
 
 
 def rank_directors(films: DataFrame, limit: int = 10) -> DataFrame:

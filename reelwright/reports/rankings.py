@@ -108,7 +108,9 @@ def kpi_lists(films: DataFrame) -> DataFrame:
     return lists.select("ranking", "position", "id", "title", "metric_value", "budget_musd", "revenue_musd")
 
 
-def weighted_ratings(films: DataFrame, limit: int = 250, prior_votes: int = 100, min_votes: int = MIN_VOTES) -> DataFrame:
+def weighted_ratings(
+    films: DataFrame, limit: int = 250, prior_votes: int = 100, min_votes: int = MIN_VOTES
+) -> DataFrame:
     """The best films once each is given ``prior_votes`` extra votes at the mean rating of all competing films."""
     rated = films.where(F.isnotnull("vote_average") & (F.col("vote_count") >= min_votes))
     overall = rated.agg(F.avg("vote_average")).scalar()

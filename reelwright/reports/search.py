@@ -54,7 +54,9 @@ def _edged(text: ColumnOrName, edge: str) -> Column:
 
 
 def _texts(genres: ColumnOrName, cast: ColumnOrName, director: ColumnOrName, edge: str = "") -> Column:
-    return record(genres=_edged(genres, edge), cast=F.lower(_edged(cast, edge)), director=F.lower(_edged(director, edge)))
+    return record(
+        genres=_edged(genres, edge), cast=F.lower(_edged(cast, edge)), director=F.lower(_edged(director, edge))
+    )
 
 
 def _terms(search: Column, edge: str = "") -> Column:
@@ -95,7 +97,7 @@ def match_searches(films: DataFrame, searches: DataFrame, max_inline: int = MAX_
     if len(few) <= max_inline and sum(map(len, few)) <= MAX_INLINE_CHARACTERS:
         inlined = F.from_json(F.lit(f"[{','.join(few)}]"), ArrayType(terms.schema["_terms"].dataType))
         matched = F.filter(inlined, lambda search: _matches(search, F.col("_texts")))
-        return prepared.withColumn("search_id", F.explode_outer(matched["search_id"])).drop("_texts").dropna(subset="search_id")
+        return prepared.select(*films.columns, F.explode(matched["search_id"]).alias("search_id"))
     return _join_on_anchors(prepared, terms).select(*films.columns, "_terms.search_id")
 
 
@@ -121,14 +123,16 @@ def _join_on_anchors(films: DataFrame, searches: DataFrame) -> DataFrame:
         F.when(F.size(terms["any_genres"]) == 0, everything),
     )
     alternatives = F.array_distinct(F.transform(terms["any_genres"], lambda term: anchor("genres", term)))
-    anchored = searches.withColumn("_anchor", F.explode(F.when(required.isNull(), alternatives).otherwise(F.array(required))))
+    anchored = searches.withColumn(
+        "_anchor", F.explode(F.when(required.isNull(), alternatives).otherwise(F.array(required)))
+    )
 
     contained = [pieces(field, length + 1) for field in SEARCHED_COLUMNS for length in range(_ANCHOR_LENGTH)]
-    candidates = films.withColumn("_anchor", F.explode(F.concat(F.array(everything), *contained))).join(anchored, "_anchor")
+    offered = films.withColumn("_anchor", F.explode(F.concat(F.array(everything), *contained)))
     # A film with several of a search's alternative genres is reported under the first of them only.
     first_found = F.get(F.filter(terms["any_genres"], lambda term: texts["genres"].contains(term)), 0)
     once = F.col("_anchor") == F.coalesce(required, anchor("genres", first_found))
-    return candidates.where(_matches(terms, texts) & once)
+    return offered.join(anchored, "_anchor").where(_matches(terms, texts) & once)
 
 
 def rank_matches(matches: DataFrame, group: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,6 @@
-WITH listings AS (SELECT trim(unnest(string_split(director, '|')), ' ') AS name, exact_revenue, vote_average FROM {{films}})
+WITH listings AS (
+    SELECT trim(unnest(string_split(director, '|')), ' ') AS name, exact_revenue, vote_average FROM {{films}}
+)
 SELECT
     name AS director,
     row_number() OVER (ORDER BY sum(exact_revenue) DESC NULLS LAST, name)::INTEGER AS position,

@@ -7,5 +7,6 @@ members AS (
     UNION ALL SELECT 'all', NULL, NULL, revenue_musd, vote_average FROM films
 )
 SELECT
-    level, genre, decade, count(*) AS film_count, sum(revenue_musd) AS total_revenue_musd, avg(vote_average) AS mean_rating
+    level, genre, decade, count(*) AS film_count, sum(revenue_musd) AS total_revenue_musd,
+    avg(vote_average) AS mean_rating
 FROM members GROUP BY ALL

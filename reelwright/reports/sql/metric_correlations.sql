@@ -1,5 +1,7 @@
 WITH metrics AS (
-    SELECT id, budget_musd, popularity, revenue_musd, runtime::DOUBLE AS runtime, vote_average, vote_count::DOUBLE AS vote_count
+    SELECT
+        id, budget_musd, popularity, revenue_musd, runtime::DOUBLE AS runtime, vote_average,
+        vote_count::DOUBLE AS vote_count
     FROM {{films}}
     UNION ALL BY NAME SELECT 0 AS id WHERE NOT EXISTS {{films}}
 ),

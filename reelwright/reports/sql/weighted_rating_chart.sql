@@ -1,5 +1,6 @@
 WITH weighted AS (
-    SELECT *, (vote_count * vote_average + 100 * avg(vote_average) OVER ()) / (vote_count::DOUBLE + 100) AS weighted_rating
+    SELECT *, (vote_count * vote_average + 100 * avg(vote_average) OVER ()) / (vote_count::DOUBLE + 100)
+        AS weighted_rating
     FROM {{films}} WHERE vote_average IS NOT NULL AND vote_count >= 10
 )
 SELECT

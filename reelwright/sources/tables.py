@@ -68,7 +68,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` as a stream of the files that arrive in it. A backlog is cut into batches."""
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE))
+    batch_bytes = spark.conf.get(
+        BATCH_BYTES_SETTING, str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    )
     # By default, Spark would skip a file that is a week older than the newest one.
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A stream takes a single file only when it is written as a pattern.

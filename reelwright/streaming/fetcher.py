@@ -96,7 +96,9 @@ def request_results(requests: DataFrame, attempts: DataFrame, within_seconds: in
     # The period is part of the join key, so the attempts of one request needn't share a task.
     periods = F.array(period_number("requested_at", within_seconds), period_number(deadline, within_seconds))
     answers = attempts.where(F.col("http_status") < FIRST_HTTP_ERROR).select(
-        *ATTEMPT_KEY, F.col("started_at").alias("answered_at"), period_number("started_at", within_seconds).alias("period")
+        *ATTEMPT_KEY,
+        F.col("started_at").alias("answered_at"),
+        period_number("started_at", within_seconds).alias("period"),
     )
     precedence = record(sooner=seconds_between("answered_at", "requested_at"), lower=-F.col("attempt").cast("long"))
     answered = (
@@ -106,10 +108,14 @@ def request_results(requests: DataFrame, attempts: DataFrame, within_seconds: in
         .select("request_id", "movie_id", "attempt", "answered_at", precedence.alias("precedence"))
     )
     results = answered.unionByName(requests.select("request_id", "movie_id"), allowMissingColumns=True)
-    return results.select("request_id", "movie_id", F.isnotnull("attempt").alias("answered"), "attempt", "answered_at", "precedence")
+    return results.select(
+        "request_id", "movie_id", F.isnotnull("attempt").alias("answered"), "attempt", "answered_at", "precedence"
+    )
 
 
-def stream_fetch_error_windows(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_fetch_error_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch the fetcher's failure rate in one-hour windows that start every quarter of an hour."""
     output = output_folder(spark, output)
     windows = failure_windows(stream_table(spark, data_dir, "fetch_attempts"))
@@ -119,7 +125,9 @@ def stream_fetch_error_windows(spark: SparkSession, data_dir: str, output: str |
     return table.read()
 
 
-def stream_fetch_outages(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_fetch_outages(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Detect outages of the source as unbroken runs of timeouts, lost connections and server errors."""
     output = output_folder(spark, output)
     outage_log = OutageLog(spark, output)
@@ -129,7 +137,9 @@ def stream_fetch_outages(spark: SparkSession, data_dir: str, output: str | None
     return outage_log.outages.read()
 
 
-def stream_request_answers(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_request_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match the stream of requests with the stream of attempts, to show which got no answer within a minute."""
     output = output_folder(spark, output)
     results = request_results(*(stream_table(spark, data_dir, name) for name in ("fetch_requests", "fetch_attempts")))

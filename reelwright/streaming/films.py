@@ -1,6 +1,6 @@
 """Keep cleaned rows, the film table and the yearly box office current as records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,7 +9,7 @@ from reelwright.catalog.films import film_columns
 from reelwright.catalog.quality import ARCHIVE_ORDER, is_listed, keep_released, require_values
 from reelwright.catalog.upsert import FilmTable, archive_entries
 from reelwright.functions.columns import record
-from reelwright.functions.numbers import from_money_units, money_units
+from reelwright.functions.numbers import money_total
 from reelwright.operators.latest import latest_per_key
 from reelwright.sources.json_lines import parse_records
 from reelwright.sources.tables import stream_table
@@ -55,7 +55,7 @@ class YearlyBoxOffice:
         return latest.join(held, "id", "left").where(is_newer).drop("held_version")
 
     def _adjusted_totals(self, changes: DataFrame) -> DataFrame:
-        def posting(share: str, sign: int):
+        def posting(share: str, sign: int) -> Column:
             revenue = F.col(f"{share}.revenue_musd")
             figures = record(
                 release_year=f"{share}.release_year",
@@ -66,7 +66,7 @@ class YearlyBoxOffice:
             return F.when(F.isnotnull(share), figures)
 
         postings = changes.select(F.inline(F.array(posting("share", 1), posting("replaced", -1))))
-        revenue = F.when(F.sum("earner_count") > 0, from_money_units(F.sum(money_units("total_revenue_musd"))))
+        revenue = F.when(F.sum("earner_count") > 0, money_total("total_revenue_musd"))
         return (
             postings.unionByName(self.totals.read())
             .groupBy("release_year")
@@ -79,7 +79,9 @@ class YearlyBoxOffice:
         )
 
 
-def stream_clean_ingest(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_clean_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Flatten, repair and filter landed lines as they arrive, and append them to a table."""
     cleaned = clean_lines(stream_table(spark, data_dir, "movie_lines"))
     return append_to_table(cleaned, output_folder(spark, output), every).select(
@@ -88,7 +90,9 @@ def stream_clean_ingest(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_catalog_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the table of current films up to date from a stream of late and repeated records."""
     output = output_folder(spark, output)
     table = FilmTable(spark, f"{output}/films")
@@ -97,10 +101,14 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str, output: str | None
     return table.films(*shown).select("id", F.col("serial").alias("record_id"), "fetched_at", *shown)
 
 
-def stream_yearly_box_office(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_yearly_box_office(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the yearly box office current while corrections, withdrawals and late records stream in."""
     output = output_folder(spark, output)
     box_office = YearlyBoxOffice(spark, output)
-    records = stream_table(spark, data_dir, "movies").select("id", *ARCHIVE_ORDER, "title", "status", "release_date", "revenue")
+    records = stream_table(spark, data_dir, "movies").select(
+        "id", *ARCHIVE_ORDER, "title", "status", "release_date", "revenue"
+    )
     for_each_batch(records, box_office.add, output, every)
     return box_office.totals.read().drop("earner_count")

@@ -30,7 +30,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch)), pa.int64()))
-            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
@@ -43,7 +44,11 @@ def append_to_table(stream: DataFrame, output: str, every: str | None = None) ->
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], object], output: str, every: str | None = None, mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    output: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> None:
     """Hand each batch of ``stream`` and its id to ``apply``. After a stop, the last batch may come again."""
     _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply), output, every)

@@ -19,7 +19,9 @@ _DAILY_LIST = "fetch_day date, position int, id bigint, peak_popularity double,
 
 def daily_peaks(records: DataFrame) -> DataFrame:
     """Per UTC day and film of a stream of records: the greatest popularity and the number of distinct records."""
-    sightings = records.where(is_listed()).select("record_id", F.to_date("fetched_at").alias("fetch_day"), "id", "popularity")
+    sightings = records.where(is_listed()).select(
+        "record_id", F.to_date("fetched_at").alias("fetch_day"), "id", "popularity"
+    )
     return (
         first_arrivals(sightings.dropna(), ["record_id"])
         .groupBy("fetch_day", "id")
@@ -60,7 +62,9 @@ def stream_daily_most_popular(
     return lists.table.read()
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Alert once per saved search and film when an arriving record matches the search."""
     alerts = first_matches(stream_table(spark, data_dir, "movies"), read_table(spark, data_dir, "saved_searches"))
     return append_to_table(alerts, output_folder(spark, output), every)

@@ -16,14 +16,12 @@ from reelwright.functions.columns import named
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwright-"))
-    return context.getCheckpointDir()
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelwright-"))
+    return folder or context.getCheckpointDir()
 
 
 def file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -79,9 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute a small result once, keeping its order, and return it with its number of rows."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    shared_folder(rows.sparkSession)
     observation = Observation()
     kept = rows.observe(observation, F.count("*").alias("rows")).checkpoint()
     return kept, observation.get["rows"]

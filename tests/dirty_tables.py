@@ -9,8 +9,12 @@ from tests.support import at, credits
 HOT_FILM = 7
 HOT_ACTOR = 1
 
-GENRES = ["Drama", "Drama", "Action", "Action", "Science Fiction", "Sci-Fi", " Drama ", "drama", "War|Western", "", None]
-NAMES = ["Dorvath Kelzimor", "YSOLME VRANDITH", "Quovrin Thaxelby Jr", " Ann Lee ", "Ann|Bo", "Zoë 😀", "Ｚed", "", " ", None]
+GENRES = [
+    "Drama", "Drama", "Action", "Action", "Science Fiction", "Sci-Fi", " Drama ", "drama", "War|Western", "", None
+]
+NAMES = [
+    "Dorvath Kelzimor", "YSOLME VRANDITH", "Quovrin Thaxelby Jr", " Ann Lee ", "Ann|Bo", "Zoë 😀", "Ｚed", "", " ", None
+]
 TITLES = ["Heat", " heat ", "Héat", "", "  ", 'Say "hi"\\', "Line\nbreak", *(f"Film {n}" for n in range(30)), None]
 DATES = [
     *(f"{year}-06-{day:02d}" for year in (1994, 1999, 2003, 2011, 2012, 2020) for day in (1, 2, 15)),
@@ -18,7 +22,9 @@ DATES = [
 ]
 AMOUNTS = [None, 0, 30, 50, 9_999_949, 9_999_950, 17_044_150, 50_000_000, 200_000_000, 100_000_000, -2_500_050]
 TEXTS = [None, "", "  No Tagline ", "NO DATA", "no overview\t", "\t", " kept ", "Ünï 😀   words", "a war of words"]
-SHEET_NUMBERS = [None, "", "0", "-0", "1200000", " 1.2e6 ", "+35e5", ".5", "7.", "1,000", "$5", "NaN", "1d", "1e999", "-3"]
+SHEET_NUMBERS = [
+    None, "", "0", "-0", "1200000", " 1.2e6 ", "+35e5", ".5", "7.", "1,000", "$5", "NaN", "1d", "1e999", "-3"
+]
 # Deliberately broken or unusual texts in place of a record.
 ODD_TEXTS = [
     *(None, "", " \t\r\n", "{}", " { } ", "[]", '[{"id": 1}]', "7", "null", '"text"', "<html>", '{"id": 5'),
@@ -106,7 +112,9 @@ def _attempts(random: Random, request: dict) -> list[dict]:
             "request_id": request["request_id"],
             "attempt": number,
             "movie_id": request["movie_id"],
-            "started_at": request["requested_at"] + (at(seconds=random.choice([-1, 0, 0, 2, 60, 60.000001, 120])) - at()),
+            "started_at": request["requested_at"] + (
+                at(seconds=random.choice([-1, 0, 0, 2, 60, 60.000001, 120])) - at()
+            ),
             "elapsed_ms": random.choice([None, 0, 100, random.randint(1, 10_000)]),
             "http_status": random.choice([None, None, 200, 200, 399, 400, 404, 500, 503]),
             "error_kind": random.choice([None, "timeout", "Timeout", "connection"]),
@@ -124,7 +132,9 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
     def moment():
         return at(hours=12 * random.randrange(120) + 2.5)
 
-    movies = [{"record_id": number, "fetched_at": moment(), **pick([_record(random)] * 30 + [{}])} for number in range(400)]
+    movies = [
+        {"record_id": number, "fetched_at": moment(), **pick([_record(random)] * 30 + [{}])} for number in range(400)
+    ]
     requests = [
         {"request_id": number, "run_id": number // 50, "movie_id": _record(random)["id"], "requested_at": moment()}
         for number in range(200)

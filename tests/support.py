@@ -147,6 +147,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert actual.column_names == expected.column_names
     assert [column.type.id for column in actual.schema] == [column.type.id for column in expected.schema]
     assert actual.num_rows == expected.num_rows
-    actual_rows, expected_rows = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
+    actual_rows, expected_rows = (
+        sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected)
+    )
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_same, actual_row, expected_row)), f"{actual_row} != {expected_row}"

@@ -166,7 +166,9 @@ def test_a_merge_inserts_updates_deletes_and_ignores_older_lines(spark, tmp_path
     table = FilmTable(spark, str(tmp_path))
     table.replace(archive_entries(frame(spark, "movies", [movie(100 + n, n, day=5) for n in (1, 2, 3)])))
     lines = frame(spark, "movie_lines", [line(1, 4), line(2, 5), line(3, 6, "Canceled"), line(4, 0)])
-    assert tuples(merge_lines(table, lines), "id", "action") == [(1, "keep"), (2, "update"), (3, "delete"), (4, "insert")]
+    assert tuples(merge_lines(table, lines), "id", "action") == [
+        (1, "keep"), (2, "update"), (3, "delete"), (4, "insert")
+    ]
     table.merge(line_entries(frame(spark, "movie_lines", [line(3, 5)])))
     assert tuples(table.films(), "id", "title") == [(1, "Film 1"), (2, "New"), (4, "New")]
 

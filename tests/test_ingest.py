@@ -22,7 +22,9 @@ from tests.support import at, frame, tuples, write_tables
 
 
 def requests_for(*movie_ids: int | None) -> list[dict]:
-    return [{"request_id": n, "run_id": 1, "movie_id": wanted, "requested_at": at()} for n, wanted in enumerate(movie_ids)]
+    return [
+        {"request_id": n, "run_id": 1, "movie_id": wanted, "requested_at": at()} for n, wanted in enumerate(movie_ids)
+    ]
 
 
 def attempt(request_id: int, number: int, status: int | None, body: str | None = None) -> dict:
@@ -59,7 +61,8 @@ def test_every_request_is_settled_and_landed_once(spark, tmp_path, caplog):
         (5, "pending", 1, None),
         (6, "pending", 0, None),
     ]
-    assert lines_in(spark, tmp_path / "landed", "part=records") == ['{"id": 7,"title": "Amélie 😀\\n","unknown": 1.50}'] * 2
+    landed = lines_in(spark, tmp_path / "landed", "part=records")
+    assert landed == ['{"id": 7,"title": "Amélie 😀\\n","unknown": 1.50}'] * 2
     skipped = map(json.loads, lines_in(spark, tmp_path / "landed", "part=skipped"))
     assert [receipt["request_id"] for receipt in skipped] == [2, 3, 4, 5, 6]
     assert "2 records saved" in caplog.text
@@ -94,7 +97,9 @@ def test_every_line_is_accepted_or_quarantined_with_its_text(spark, dirty_dir, t
 
 def test_the_export_loses_nothing_of_a_nested_record(spark, dirty_dir, tmp_path):
     movies = read_table(spark, dirty_dir, "movies")
-    expected = {row.record_id: row for row in movies.drop("fetched_at").collect() if any(v is not None for v in row[1:])}
+    expected = {
+        row.record_id: row for row in movies.drop("fetched_at").collect() if any(v is not None for v in row[1:])
+    }
     exported = export_records(movies, str(tmp_path)).read().collect()
     assert sorted(exported, key=lambda row: row.record_id) == [expected[key] for key in sorted(expected)]
     assert any("Zoë 😀" in line for line in lines_in(spark, tmp_path))
@@ -130,7 +135,9 @@ def test_the_fetcher_retries_skips_failures_and_asks_once_per_film(spark, tmp_pa
     ]
     assert Counter(calls.read_text().split()) == {"1": 1, "2": 5, "3": 1, "4": 6}
     logged = read_published(spark, str(tmp_path / "attempts")).where("movie_id = 2 AND attempt < 3")
-    assert tuples(logged, "attempt", "http_status", "error_kind") == [(0, None, "timeout"), (1, None, "connection"), (2, 503, None)]
+    assert tuples(logged, "attempt", "http_status", "error_kind") == [
+        (0, None, "timeout"), (1, None, "connection"), (2, 503, None)
+    ]
 
 
 def test_the_live_job_reads_a_mirror_on_disk(spark, tmp_path):
@@ -142,7 +149,9 @@ def test_the_live_job_reads_a_mirror_on_disk(spark, tmp_path):
 
 def test_the_key_goes_into_the_request_but_not_into_logs():
     service = FilmService("https://films.invalid/v1/", api_key="made up")
-    assert service.url(7) == "https://films.invalid/v1/movie/7?append_to_response=credits&language=en-US&api_key=made+up"
+    address, query = service.url(7).split("?")
+    assert address == "https://films.invalid/v1/movie/7"
+    assert query == "append_to_response=credits&language=en-US&api_key=made+up"
     assert "made up" not in repr(service)
 
 

@@ -54,7 +54,9 @@ def test_the_forecast_beats_a_line_on_budget_alone(spark, large_dir, films, capl
 
 def test_the_forecast_ignores_what_the_test_films_earned(spark):
     known = load_films(spark, sample_dir("sf0.01"), *INPUT_COLUMNS)
-    changed = known.withColumn("revenue_musd", F.expr("if(release_year >= 2012 AND revenue_musd >= 0.01, 1, revenue_musd)"))
+    changed = known.withColumn(
+        "revenue_musd", F.expr("if(release_year >= 2012 AND revenue_musd >= 0.01, 1, revenue_musd)")
+    )
     before, after = (dict(tuples(predict_revenues(rows), "id", "predicted_log_revenue")) for rows in (known, changed))
     assert after == pytest.approx(before)
 
@@ -85,7 +87,9 @@ def test_suggested_genres_beat_guessing_the_commonest(spark, large_dir, films, c
     training = {film["id"]: film for film in told if film["genre_set"] and (film["release_year"] or 9999) < 2012}
     others = [film for film in told if film["id"] not in training]
     rows = {row.id: row for row in genre_from_overview(spark, large_dir).collect()}
-    assert {key: row.has_genres for key, row in rows.items()} == {film["id"]: bool(film["genre_set"]) for film in others}
+    assert {key: row.has_genres for key, row in rows.items()} == {
+        film["id"]: bool(film["genre_set"]) for film in others
+    }
 
     known = Counter(genre for film in training.values() for genre in film["genre_set"])
     tested = [film for film in others if film["genre_set"]]
@@ -125,10 +129,15 @@ def test_segments_are_compact(spark, large_dir, films, caplog):
 
 
 def test_rating_effects_solve_the_ridge_regression(spark, any_dir):
-    rated = [film for film in film_rows(any_dir) if film["vote_average"] is not None and (film["vote_count"] or 0) >= 10]
-    terms_of = [{(role, person) for role in ("actor", "director") for person in film[f"{role}_ids"] or []} for film in rated]
+    rated = [
+        film for film in film_rows(any_dir) if film["vote_average"] is not None and (film["vote_count"] or 0) >= 10
+    ]
+    terms_of = [
+        {(role, person) for role in ("actor", "director") for person in film[f"{role}_ids"] or []} for film in rated
+    ]
     terms = sorted(set().union(*terms_of))
-    design = np.array([[term in present for term in terms] for present in terms_of], float).reshape(len(rated), len(terms))
+    cells = [term in present for present in terms_of for term in terms]
+    design = np.array(cells, float).reshape(len(rated), len(terms))
     ratings = np.array([film["vote_average"] for film in rated])
     lifts = ratings - ratings.sum() / max(len(rated), 1)
     exact = design.T @ np.linalg.solve(design @ design.T + 10 * np.eye(len(rated)), lifts)
@@ -140,7 +149,9 @@ def test_rating_effects_solve_the_ridge_regression(spark, any_dir):
 
 @pytest.mark.parametrize("old_films", [0, 1, 3])
 def test_models_cope_with_few_and_equal_films(spark, tmp_path, old_films):
-    alike = {"budget": 2e7, "revenue": 6e7, "vote_average": 5.0, "popularity": 1.0, "overview": "x", "genres": names("A")}
+    alike = {
+        "budget": 2e7, "revenue": 6e7, "vote_average": 5.0, "popularity": 1.0, "overview": "x", "genres": names("A")
+    }
     rows = [movie(n, n, **alike, **OLD) for n in range(old_films)] + [movie(9, 9, **alike, **NEW)]
     data_dir = write_tables(tmp_path, movies=rows)
     assert np.isfinite(revenue_forecast(spark, data_dir).first().predicted_log_revenue)

@@ -28,7 +28,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def skewed(spark):
     random = Random(3)
-    rows = [(random.choice([0, 0, None, random.randrange(40)]), n, random.choice([None, *range(9)])) for n in range(600)]
+    rows = [
+        (random.choice([0, 0, None, random.randrange(40)]), n, random.choice([None, *range(9)])) for n in range(600)
+    ]
     return table(spark, rows, "key long, id long, value long")
 
 
@@ -49,7 +51,9 @@ def test_copies_are_dropped(skewed):
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_totals_equal_a_window_but_split_the_hot_group(skewed, group):
     slices = SortedSlices.of(skewed, [F.desc("id")], group)
-    running = slices.with_running(a=sum_so_far("value"), b=sum_before("value"), c=group_sum("value"), d=max_before("value"))
+    running = slices.with_running(
+        a=sum_so_far("value"), b=sum_before("value"), c=group_sum("value"), d=max_before("value")
+    )
     window = Window.partitionBy(*group).orderBy(F.desc("id"))
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.sum("value").over(frame) for frame in (window, before, Window.partitionBy(*group))]
@@ -156,7 +160,9 @@ def test_pairs_that_share_enough_groups_are_all_found_with_every_group(spark, ro
         if role_a + role_b == roles and (a < b if role_a == role_b else a != b)
     )
     found = Counter(tuples(shared_groups(memberships(spark, groups), tuple(roles), min_shared), "a", "b"))
-    assert {pair: n for pair, n in found.items() if n >= min_shared} == {p: n for p, n in expected.items() if n >= min_shared}
+    assert {pair: n for pair, n in found.items() if n >= min_shared} == {
+        p: n for p, n in expected.items() if n >= min_shared
+    }
 
 
 def test_a_huge_group_forms_no_pairs_of_its_own(spark):
@@ -174,5 +180,9 @@ def test_similar_sets_are_all_found(spark, threshold):
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if len(x & y) / len(x | y) >= threshold
     }
-    rows = table(spark, [(n, random.sample(list(items), len(items))) for n, items in enumerate(sets)], "id long, items array<long>")
+    rows = table(
+        spark,
+        [(n, random.sample(list(items), len(items))) for n, items in enumerate(sets)],
+        "id long, items array<long>",
+    )
     assert tuples(similar_sets(rows, threshold)) == sorted(expected)

@@ -30,7 +30,7 @@ def shuffles(plan: str) -> int:
 
 def test_the_catalogue_reads_only_names_and_jobs_of_the_credits_and_shuffles_once(spark, dirty_dir):
     plan = executed_plan(build_catalog(read_table(spark, dirty_dir, "movies"), ARCHIVE_ORDER))
-    assert "credits:struct<cast:array<struct<name:string>>,crew:array<struct<name:string,job:string>>>" in read_schema(plan)
+    assert "<cast:array<struct<name:string>>,crew:array<struct<name:string,job:string>>>" in read_schema(plan)
     assert "homepage" not in read_schema(plan)
     assert "PushedFilters: [IsNotNull(id)]" in plan
     assert "partial_max" in plan

@@ -41,7 +41,8 @@ def ids(rows) -> list[int]:
 def test_a_list_keeps_all_columns_and_adds_the_derived_ones(films):
     best = kpi_list(films, "highest_roi", limit=2)
     assert best.columns == [*films.columns, "profit", "roi"]
-    assert [(row.id, round(row.profit, 1), round(row.roi, 2)) for row in best.collect()] == [(4, 2686.7, 12.34), (5, 2064.2, 11.32)]
+    figures = [(row.id, round(row.profit, 1), round(row.roi, 2)) for row in best.collect()]
+    assert figures == [(4, 2686.7, 12.34), (5, 2064.2, 11.32)]
 
 
 def test_unknown_values_come_last_unless_asked_for_first(films):
@@ -90,7 +91,8 @@ def test_co_directors_each_get_the_whole_film(films):
 
 def test_all_franchises_are_ranked_and_counted(films, caplog):
     caplog.set_level(logging.INFO, "reelwright")
-    assert tuples(rank_franchises(films), "position", "belongs_to_collection") == [(1, "Heroes"), (2, "Blue"), (3, "Stars")]
+    ranked = tuples(rank_franchises(films), "position", "belongs_to_collection")
+    assert ranked == [(1, "Heroes"), (2, "Blue"), (3, "Stars")]
     assert "3 franchises ranked" in caplog.text
 
 
@@ -127,7 +129,9 @@ def test_an_empty_chart_gives_a_warning(spark, empty_dir, caplog, chart):
 
 
 def test_sketched_percentiles_lie_near_their_place(spark, any_dir):
-    exact = {tuple(row.values())[:3]: row["sorted_values"] for row in run_sql("sorted_metric_values", any_dir).to_pylist()}
+    exact = {
+        tuple(row.values())[:3]: row["sorted_values"] for row in run_sql("sorted_metric_values", any_dir).to_pylist()
+    }
     rows = tuples(approx_metric_quantiles(spark, any_dir))
     assert len(rows) == len({row[:4] for row in rows}) == len(exact) * len(PERCENTILES)
     for *group, percentile, count, value in rows:

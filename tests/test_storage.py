@@ -21,7 +21,9 @@ def upsert_table(spark, folder: Path, **options) -> UpsertTable:
 
 def failing_rows(spark):
     """Rows whose last task fails after the others have written theirs."""
-    return spark.range(0, 8, 1, 4).selectExpr("id AS key", "9L AS version", "if(id < 7, 'new', raise_error('lost')) AS text")
+    return spark.range(0, 8, 1, 4).selectExpr(
+        "id AS key", "9L AS version", "if(id < 7, 'new', raise_error('lost')) AS text"
+    )
 
 
 def test_the_record_schema_can_be_narrowed():

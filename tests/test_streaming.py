@@ -75,7 +75,9 @@ def test_totals_survive_a_crash_between_the_ledger_and_the_totals(spark, tmp_pat
         raise OSError("the storage is gone")
 
     in_1999 = {"release_date": "1999-01-01", "revenue": 1_000_000}
-    add_file(tmp_path, "movies", [movie(1, 1, **in_1999), movie(2, 2, **in_1999), movie(3, 3, release_date="1999-05-05")])
+    add_file(
+        tmp_path, "movies", [movie(1, 1, **in_1999), movie(2, 2, **in_1999), movie(3, 3, release_date="1999-05-05")]
+    )
     assert run() == [(1999, 3, 2.0)]
     add_file(tmp_path, "movies", [movie(4, 1, day=1, revenue=5_000_000), movie(5, 2, day=1, title=None)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
