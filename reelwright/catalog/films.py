@@ -5,6 +5,7 @@ has mean the same here, so the reports run on either. Unlike the catalogue, thin
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,14 @@ _DERIVED: dict[str, Callable[[], Column]] = {
 }
 
 
+@cache
+def _film_column(name: str) -> Column:
+    return _DERIVED[name]().alias(name) if name in _DERIVED else F.col(name)
+
+
 def film_columns(*names: str) -> list[Column]:
     """Expressions over a raw record for the named film columns. A name without a rule is the record's own column."""
-    return [_DERIVED[name]().alias(name) if name in _DERIVED else F.col(name) for name in names]
+    return [_film_column(name) for name in names]
 
 
 def current_films(records: DataFrame, *columns: str, **extra: ColumnOrName) -> DataFrame:

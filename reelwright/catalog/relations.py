@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.catalog.films import current_films
 from reelwright.catalog.quality import ARCHIVE_ORDER
 from reelwright.functions.columns import named, record
-from reelwright.functions.lists import is_first_mention
+from reelwright.functions.lists import explode_people, pick_fields
 from reelwright.sources.published import publish
 from reelwright.sources.tables import read_table
 from reelwright.workspace import output_folder
@@ -67,26 +67,16 @@ def unnest_attributes(records: DataFrame) -> DataFrame:
 
 def summarize_people(records: DataFrame) -> DataFrame:
     """One row per person: the name they are most often credited under, their film counts and active years."""
-    lists = [
-        record(in_cast=F.lit(kind == "cast"), ids=f"credits.{kind}.id", names=f"credits.{kind}.name")
-        for kind in ("cast", "crew")
-    ]
-    entries = (
-        current_films(records, "release_year", "director_ids", lists=F.array(*lists))
-        .select("release_year", "director_ids", F.inline("lists"))
-        .select("*", F.posexplode("ids").alias("place", "person_id"))
-        .where(F.isnotnull("person_id"))
-    )
-    # Only a person's first entry in a list counts the film, so the film counts need no distinct aggregate.
-    first, in_cast = is_first_mention("ids", "place"), F.col("in_cast")
-    film_counts = {
-        "cast_films": F.count_if(first & in_cast),
-        "crew_films": F.count_if(first & ~in_cast),
-        "directed_films": F.count_if(first & ~in_cast & F.array_contains("director_ids", F.col("person_id"))),
-    }
-    per_name = entries.groupBy("person_id", F.get("names", "place").alias("name")).agg(
+    people = {kind: pick_fields(f"credits.{kind}", "id", "name") for kind in ("cast", "crew")}
+    films = current_films(records, "release_year", "director_ids", **people)
+    lists = films.unpivot(["release_year", "director_ids"], list(people), "kind", "people")
+    acts, works = (F.col("counts") & (F.col("kind") == kind) for kind in people)
+    directs = works & F.array_contains("director_ids", F.col("entry.id"))
+    film_counts = {"cast_films": acts, "crew_films": works, "directed_films": directs}
+    entries = explode_people(lists, "people").select("entry.*", "release_year", *named(film_counts))
+    per_name = entries.groupBy(F.col("id").alias("person_id"), "name").agg(
         F.count("*").alias("entries"),
-        *named(film_counts),
+        *(F.count_if(name).alias(name) for name in film_counts),
         F.min("release_year").alias("first_year"),
         F.max("release_year").alias("last_year"),
     )

@@ -6,7 +6,7 @@ from Parquet, which it can't do when a lambda picks the field.
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.columns import ColumnOrName, as_column, named
@@ -78,6 +78,13 @@ def director_names(crew: str = "credits.crew", separator: str | None = SEPARATOR
     return unless_empty(f"{crew}.job", names)
 
 
-def is_first_mention(ids: ColumnOrName, place: ColumnOrName) -> Column:
-    """Whether the id at ``place`` of a list, counted from 0, doesn't occur earlier in it."""
-    return F.array_position(ids, F.get(ids, place)) == as_column(place) + 1
+def explode_people(rows: DataFrame, entries: ColumnOrName) -> DataFrame:
+    """One row per ``entry`` that has an id, from a list of structs that start with ``id``.
+
+    ``counts`` is true for just one of a person's entries in a list, the greatest. Counting only those
+    counts each film once per person, without a shuffle to make the pairs distinct.
+    """
+    ordered = rows.withColumn("_entries", F.sort_array(entries, asc=False))
+    exploded = ordered.select("*", F.posexplode("_entries").alias("_place", "entry")).where(F.isnotnull("entry.id"))
+    same_as_before = F.get("_entries", F.col("_place") - 1)["id"].eqNullSafe(F.col("entry.id"))
+    return exploded.withColumn("counts", ~same_as_before).drop("_entries", "_place")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.columns import ColumnOrName
 from reelwright.operators.running import SortedSlices, row_position
+from reelwright.operators.skew import shuffle_partitions, task_rows
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -37,4 +38,9 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 def stable_sample(rows: DataFrame, key: str, size: int, seed: int = 42) -> DataFrame:
     """A uniform sample of ``size`` rows, or all if there are fewer. The same keys give the same sample."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    spark, lot = rows.sparkSession, F.xxhash64(F.lit(seed), key)
+    if shuffle_partitions(spark) * size > task_rows(spark):
+        # Every task would send a whole sample to the last one. Lots above this share have no real chance to win.
+        share = F.try_divide(F.lit(2 * size + 100), rows.agg(F.count("*")).scalar())
+        rows = rows.where(lot / 2.0**64 + 0.5 <= share)
+    return rows.orderBy(lot, key).limit(size)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
 from reelwright.functions.columns import named
-from reelwright.functions.lists import distinct_ids, is_first_mention, split_names
+from reelwright.functions.lists import explode_people, split_names
 from reelwright.functions.numbers import from_money_units, money_total, money_units
 from reelwright.operators.ranking import top_rows
 from reelwright.operators.running import sum_before, with_running
@@ -30,26 +30,15 @@ def rank_directors(films: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def rank_actors(films: DataFrame, limit: int = 100) -> DataFrame:
-    """The people whose films earned most, from each film's parallel lists ``ids``, ``billings`` and ``names``.
-
-    A film counts once per person. That is settled inside the film's row, so only one shuffle is needed.
-    """
-    lead_ids = distinct_ids(F.zip_with("ids", "billings", lambda person, billing: F.when(billing == 0, person)))
-    roles = films.withColumn("lead_ids", lead_ids).select("*", F.posexplode("ids").alias("place", "person_id"))
+    """The people whose films earned most, from each film's ``roles``: structs of ``id``, ``leads`` and ``name``."""
     counts = F.col("counts")
     totals = (
-        roles.where(F.isnotnull("person_id"))
-        .select(
-            *("person_id", "revenue_musd", "vote_average"),
-            F.get("names", "place").alias("name"),
-            F.array_contains("lead_ids", F.col("person_id")).alias("leads"),
-            is_first_mention("ids", "place").alias("counts"),
-        )
-        .groupBy("person_id")
+        explode_people(films, "roles")
+        .groupBy(F.col("entry.id").alias("person_id"))
         .agg(
-            F.max("name").alias("name"),
+            F.max("entry.name").alias("name"),
             F.count_if(counts).alias("film_count"),
-            F.count_if(counts & F.col("leads")).alias("lead_count"),
+            F.count_if(counts & F.col("entry.leads")).alias("lead_count"),
             money_total(F.when(counts, F.col("revenue_musd"))).alias("total_revenue_musd"),
             F.avg(F.when(counts, F.col("vote_average"))).alias("mean_rating"),
         )
@@ -91,8 +80,9 @@ def director_success(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
 
 def actor_success(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The actors whose films earned most, told apart by person id."""
-    roles = {"ids": "credits.cast.id", "billings": "credits.cast.order", "names": "credits.cast.name"}
-    return rank_actors(load_films(spark, data_dir, "revenue_musd", "vote_average", **roles), limit)
+    leads = F.transform("credits.cast.order", lambda billing: billing == 0)
+    roles = F.arrays_zip(*named({"id": "credits.cast.id", "leads": leads, "name": "credits.cast.name"}))
+    return rank_actors(load_films(spark, data_dir, "revenue_musd", "vote_average", roles=roles), limit)
 
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:

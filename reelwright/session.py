@@ -17,6 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages. These let them share the compiled code too, and compile the rest sooner.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

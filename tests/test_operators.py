@@ -17,7 +17,7 @@ from reelwright.operators.overlap import shared_groups, similar_sets
 from reelwright.operators.quantiles import exact_quantiles
 from reelwright.operators.ranking import rank_all, stable_sample, top_per_group
 from reelwright.operators.running import SortedSlices, group_sum, max_before, sum_before, sum_so_far
-from reelwright.operators.skew import block_join, splittable_join
+from reelwright.operators.skew import TASK_ROWS_SETTING, block_join, splittable_join
 from reelwright.workspace import Staged
 from tests.brute_force import components_of
 from tests.support import executed_plan, settings, table, tuples
@@ -77,7 +77,8 @@ def test_short_and_long_top_lists_per_group(skewed, limit):
 def test_a_sample_is_uniform_and_does_not_depend_on_row_order(spark):
     rows = spark.range(100_000)
     sample = tuples(stable_sample(rows, "id", 10_000))
-    assert sample == tuples(stable_sample(rows.repartition(5), "id", 10_000))
+    with settings(spark, {TASK_ROWS_SETTING: "1000000"}):
+        assert sample == tuples(stable_sample(rows.repartition(5), "id", 10_000))
     assert len(set(sample)) == 10_000
     assert max(abs(value / 100_000 - place / 10_000) for place, (value,) in enumerate(sample)) < 0.02
 
