@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.catalog.build import CATALOG_COLUMNS, clean_records
+from reelwright.catalog.build import CATALOG_COLUMNS
+from reelwright.catalog.films import film_columns
 from reelwright.catalog.quality import ARCHIVE_ORDER, MIN_VALUES, is_released
 from reelwright.catalog.repair import FREE_TEXT_COLUMNS, ZERO_MEANS_UNKNOWN
 from reelwright.functions.columns import count_present, named, record
@@ -46,8 +47,8 @@ def voided_values(records: DataFrame) -> DataFrame:
 
 
 def _with_value_count(records: DataFrame) -> DataFrame:
-    """Cleaned records with the number of values that the density rule counts."""
-    return clean_records(records).withColumn("value_count", count_present([*CATALOG_COLUMNS, "status"]))
+    """Add the number of values that a raw record has after cleaning, which the density rule goes by."""
+    return records.withColumn("value_count", count_present(film_columns(*CATALOG_COLUMNS, "status")))
 
 
 def count_stages(records: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
@@ -87,8 +88,7 @@ def explain_rejections(records: DataFrame, min_values: int = MIN_VALUES) -> Data
         .when(F.col("value_count") < min_values, "sparse")
         .when(~is_released(), "not_released")
     )
-    judged = _with_value_count(marked.withColumn("raw", F.struct(*records.columns)))
-    return judged.select("raw.*", reason.alias("reason"), "value_count").where(F.isnotnull("reason"))
+    return _with_value_count(marked).withColumn("reason", reason).where(F.isnotnull("reason")).drop("is_latest")
 
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 LANDED = "landed"
 SKIPPED_OUTCOMES = ("not_found", "empty", "failed", "pending")
 
+_LOGGED_IDS = 20
 _RECEIPT = struct_of(request_id=LONG, movie_id=LONG, outcome=TEXT, attempts=INT, title=TEXT)
 
 
@@ -80,9 +81,20 @@ class Landing:
         """The landed records, in a ``line`` column."""
         return self._parts("records").select("line")
 
-    def receipts(self) -> DataFrame:
-        """What became of every request."""
-        return self._parts("saved", "skipped").select(F.from_json("line", _RECEIPT).alias("r")).select("r.*")
+    def receipts(self, only_skipped: bool = False) -> DataFrame:
+        """What became of every request, or of those that brought no record."""
+        lines = self._parts("skipped") if only_skipped else self._parts("saved", "skipped")
+        return lines.select(F.from_json("line", _RECEIPT).alias("receipt")).select("receipt.*")
+
+    def report(self) -> None:
+        """Log how many records were saved and how many requests skipped, and name the first skipped ids."""
+        location, counts = self.written.location, self.written.metrics
+        log.info("%d records saved in %s/part=records", self.saved, location)
+        skipped = [f"{counts[name]} skipped as {name}" for name in SKIPPED_OUTCOMES if counts[name]]
+        if skipped:
+            first = self.receipts(only_skipped=True).take(_LOGGED_IDS)
+            log.warning("Of the requests, %s. All are listed in %s/part=skipped", ", ".join(skipped), location)
+            log.warning("Skipped ids include %s", ", ".join(f"{row.movie_id} ({row.outcome})" for row in first))
 
     def _parts(self, *names: str) -> DataFrame:
         written = self.written
@@ -109,12 +121,7 @@ def land_records(settled: DataFrame, output: str, request_key: str | None = None
     outcome = F.when(F.col("part") != "records", F.get_json_object("line", "$.outcome"))
     counts = {name: F.count_if(outcome == name) for name in (LANDED, *SKIPPED_OUTCOMES)}
     landing = Landing(publish(lines, output, file_format="text", partition_by="part", metrics=counts))
-
-    location = landing.written.location
-    log.info("%d records saved in %s/part=records", landing.saved, location)
-    for name in SKIPPED_OUTCOMES:
-        if skipped := landing.written.metrics[name]:
-            log.warning("%d requests skipped as %s; their ids are in %s/part=skipped", skipped, name, location)
+    landing.report()
     return landing
 
 

@@ -72,6 +72,8 @@ def current_location(spark: SparkSession, output: str) -> str:
     versions = versions_in_force(spark, output)
     if not versions:
         raise FileNotFoundError(f"Nothing has been published in {output}")
+    if versions[0].kind != FULL:
+        raise ValueError(f"The newest version of {output} holds only changes. Read it as an UpsertTable.")
     return versions[0].location
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampNTZType
 
 from reelwright.sources.schema import INT, LONG, RECORD_SCHEMA, TEXT, narrow_schema, struct_of
+from reelwright.workspace import file_system
 
 BATCH_BYTES_SETTING = "spark.reelwright.batchBytes"
 
@@ -68,6 +69,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` as a stream of the files that arrive in it. A backlog is cut into batches."""
+    files, path = file_system(spark, f"{data_dir}/{name}.parquet")
+    if not files.exists(path):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     batch_bytes = spark.conf.get(
         BATCH_BYTES_SETTING, str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     )

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelwright.session import preferred_settings
+from reelwright.session import is_local, preferred_settings
 
 # No stream has a watermark, so its state grows with the keys it has seen. RocksDB keeps that off the heap.
 STATE_SETTINGS = {
@@ -60,7 +60,9 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     With ``every``, such as ``"1 minute"``, keep looking for new input at that interval instead.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with preferred_settings(spark, STATE_SETTINGS):
+    # Each partition has a store of its own, and Spark's default of 200 is far too many for one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with preferred_settings(spark, STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()

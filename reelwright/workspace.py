@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.columns import named
+from reelwright.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
     context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not folder and not context.master.startswith("local"):
+        if not folder and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelwright-"))
     return folder or context.getCheckpointDir()

@@ -66,6 +66,7 @@ def test_every_request_is_settled_and_landed_once(spark, tmp_path, caplog):
     skipped = map(json.loads, lines_in(spark, tmp_path / "landed", "part=skipped"))
     assert [receipt["request_id"] for receipt in skipped] == [2, 3, 4, 5, 6]
     assert "2 records saved" in caplog.text
+    assert "4 (failed)" in caplog.text
 
 
 def test_a_folder_of_json_lines_becomes_a_table_of_records(spark, tmp_path, caplog):

@@ -62,6 +62,8 @@ def test_upserts_keep_the_greatest_row_across_folding(spark, tmp_path):
     assert tuples(stored.read()) == [(1, 5, "kept"), (2, 2, None)]
     assert tuples(stored.look_up(table(spark, [(1,), (3,)], "key long"))) == [(1, 5, "kept")]
     assert len(versions_in_force(spark, str(tmp_path))) == 2
+    with pytest.raises(ValueError, match="only changes"):
+        read_published(spark, str(tmp_path))
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_made_again(spark, tmp_path):

@@ -121,3 +121,12 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, empty_dir,
     recorded = json.loads((tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[1])
     assert recorded["conf"][provider].endswith("RocksDBStateStoreProvider")
     assert spark.conf.get(provider, None) is None
+
+
+@pytest.mark.parametrize("name", ["stream_clean_ingest", "stream_catalog_upsert", "stream_fetch_outages"])
+def test_a_stream_may_start_before_its_first_file_but_not_without_its_table(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        STREAMS[name](spark, str(tmp_path))
+    for table in STREAMED_TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert STREAMS[name](spark, str(tmp_path)).isEmpty()
