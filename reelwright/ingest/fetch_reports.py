@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.dates import SECONDS_PER_DAY, seconds_between
+from reelwright.ingest.landing import LANDED, settle_requests
 from reelwright.operators.as_of import as_of_join
 from reelwright.operators.quantiles import exact_quantiles
 from reelwright.sources.tables import read_table
 from reelwright.sources.web_service import FIRST_HTTP_ERROR
 
 ATTEMPT_KEY = ["request_id", "attempt"]
+OPEN_OUTCOMES = ("empty", "failed", "pending")
 
 
 def reconcile_ids(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -57,6 +59,24 @@ def daily_health(attempts: DataFrame) -> DataFrame:
     return counts.join(exact_quantiles(once, ["fetch_day"], "elapsed_ms", {"p95_elapsed_ms": 95}), "fetch_day", "left")
 
 
+def ids_to_refetch(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The ids whose latest request is still open: it neither landed a record nor learned that there is none.
+
+    ``open_requests`` counts all such requests of the id, which shows the ids that fail every time.
+    """
+    return (
+        settle_requests(requests.where(F.isnotnull("movie_id")), attempts, keep_bodies=False)
+        .groupBy("movie_id")
+        .agg(
+            F.max_by("outcome", F.struct("requested_at", "request_id")).alias("last_outcome"),
+            F.max("requested_at").alias("last_requested_at"),
+            F.count_if(F.col("outcome").isin(*OPEN_OUTCOMES)).alias("open_requests"),
+            F.bool_or(F.col("outcome") == LANDED).alias("landed_before"),
+        )
+        .where(F.col("last_outcome").isin(*OPEN_OUTCOMES))
+    )
+
+
 def requested_ids_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the requested ids with the archive: found, missing, or never asked for."""
     return reconcile_ids(read_table(spark, data_dir, "fetch_requests"), read_table(spark, data_dir, "movies"))
@@ -70,3 +90,8 @@ def redundant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's daily attempts, retries, timeouts, HTTP errors and slow answers."""
     return daily_health(read_table(spark, data_dir, "fetch_attempts"))
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids to hand to the fetcher again, because their latest request failed, came back empty or never ended."""
+    return ids_to_refetch(*(read_table(spark, data_dir, name) for name in ("fetch_requests", "fetch_attempts")))

@@ -30,11 +30,14 @@ _LOGGED_IDS = 20
 _RECEIPT = struct_of(request_id=LONG, movie_id=LONG, outcome=TEXT, attempts=INT, title=TEXT)
 
 
-def settle_requests(requests: DataFrame, attempts: DataFrame, retries: int = MAX_RETRIES) -> DataFrame:
+def settle_requests(
+    requests: DataFrame, attempts: DataFrame, retries: int = MAX_RETRIES, keep_bodies: bool = True
+) -> DataFrame:
     """One row per request with its ``outcome``, ``attempts`` and, if it landed, ``title`` and ``body``.
 
     The first attempt that brought a JSON object without an HTTP error decides: ``not_found``, ``empty``
     or ``landed``. Without one, the request has ``failed`` if its last retry was made, else it is ``pending``.
+    Without ``keep_bodies``, ``body`` stays null and no record is shuffled.
     """
     if not 0 <= retries < 62:
         raise ValueError("retries must be from 0 to 61")
@@ -45,7 +48,8 @@ def settle_requests(requests: DataFrame, attempts: DataFrame, retries: int = MAX
         .when(is_empty_object("body"), "empty")
         .otherwise(LANDED)
     )
-    decision = record(attempt="attempt", outcome=verdict, title=string_literal(literals["title"]), body="body")
+    body = F.when(F.lit(keep_bodies), F.col("body"))
+    decision = record(attempt="attempt", outcome=verdict, title=string_literal(literals["title"]), body=body)
     # One bit per attempt number, so that a row delivered many times counts once.
     per_request = (
         attempts.where(F.col("attempt").between(0, retries))
@@ -58,8 +62,7 @@ def settle_requests(requests: DataFrame, attempts: DataFrame, retries: int = MAX
     undecided = F.when(F.bit_get("tried", F.lit(retries)) == 1, "failed").otherwise("pending")
     landed = F.when(F.col("decision.outcome") == LANDED, F.col("decision"))
     return requests.join(per_request, "request_id", "left").select(
-        "request_id",
-        "movie_id",
+        *requests.columns,
         F.coalesce("decision.outcome", undecided).alias("outcome"),
         F.coalesce(counted, F.lit(0)).alias("attempts"),
         landed["title"].alias("title"),

@@ -44,16 +44,19 @@ def _label_people(films: DataFrame) -> DataFrame:
     # A film starts under its least busy regular. Under its star, one label would swallow the network.
     least_busy = F.min_by("person_id", _count_without_ties("person_id"))
     film_labels = voters.rows.groupBy("movie_id").agg(least_busy.alias("label"))
-    agreed = 0
     with bipartite(voters, ["person_id"], ["movie_id"]) as (of_person, of_film):
-        while True:
-            people = Staged(_majority(of_film.send(film_labels), "person_id"), agreed=F.sum("agreeing"))
-            gain = (people.metrics["agreed"] or 0) - agreed
-            agreed += gain
-            if gain <= _MIN_GAIN * voters.count:
-                log.info("%d of %d credits of regulars lie within their circles", agreed, voters.count)
-                return people.rows_in(films.sparkSession)
-            film_labels = _majority(of_person.send(people.rows), "movie_id")
+
+        def follow(labelled_films: DataFrame) -> Staged:
+            labelled_people = _majority(of_film.send(labelled_films), "person_id")
+            return Staged(labelled_people, agreed=F.coalesce(F.sum("agreeing"), F.lit(0)))
+
+        people, gain = follow(film_labels), voters.count
+        while gain > _MIN_GAIN * voters.count:
+            before, people = people, follow(_majority(of_person.send(people.rows), "movie_id"))
+            gain = people.metrics["agreed"] - before.metrics["agreed"]
+            before.discard()
+    log.info("%d of %d credits of regulars lie within their circles", people.metrics["agreed"], voters.count)
+    return people.rows_in(films.sparkSession)
 
 
 def find_circles(films: DataFrame, min_size: int = MIN_CIRCLE_SIZE) -> DataFrame:

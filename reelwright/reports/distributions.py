@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
@@ -33,24 +33,29 @@ def _with_ranks(films: DataFrame, width: int) -> DataFrame:
 def correlate(films: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Pearson's and Spearman's correlation of every two ``metrics``, over the films that have both."""
     values = materialize(films.select("id", F.array(*metrics).cast("array<double>").alias("values")))
-    by_metric = F.map_from_entries(F.collect_list(F.struct("metric", F.struct("value", "ranks"))))
-    ranked = _with_ranks(values, len(metrics)).groupBy("id").agg(by_metric.alias("cells"))
-    # One film without values keeps every pair in the result of an empty table.
-    ranked = ranked.unionByName(films.sparkSession.range(0, 1, 1, 1), allowMissingColumns=True)
 
-    pairs = F.array(*(record(a=F.lit(a), b=F.lit(b)) for a, b in combinations(range(len(metrics)), 2)))
-    x, y = F.col("cells")[F.col("a")], F.col("cells")[F.col("b")]
-    point = record(x=x["value"], y=y["value"], x_rank=x["ranks"][F.col("b")], y_rank=y["ranks"][F.col("a")])
-    points = ranked.select("cells", F.inline(pairs)).select(
-        "a", "b", F.when(x.isNotNull() & y.isNotNull(), point).alias("point")
+    def of_metric(place: int, figure: str) -> str:
+        return f"max(if(metric = {place}, {figure}, NULL))"
+
+    def point(a: int, b: int) -> Column:
+        x, y = of_metric(a, "value"), of_metric(b, "value")
+        ranks = f"{of_metric(a, f'ranks[{b}]')} AS x_rank, {of_metric(b, f'ranks[{a}]')} AS y_rank"
+        return F.expr(f"if({x} IS NULL OR {y} IS NULL, NULL, struct({x} AS x, {y} AS y, {ranks}))")
+
+    pairs = list(combinations(range(len(metrics)), 2))
+    # One film without values keeps every pair in the result of an empty table.
+    cells = _with_ranks(values, len(metrics)).unionByName(
+        films.sparkSession.range(0, 1, 1, 1), allowMissingColumns=True
     )
-    summary = points.groupBy("a", "b").agg(
+    per_film = cells.groupBy("id").agg(F.array(*(point(a, b) for a, b in pairs)).alias("points"))
+    points = per_film.select(F.posexplode("points").alias("pair", "point"))
+    summary = points.groupBy("pair").agg(
         F.count("point.x").alias("film_count"),
         correlation("point.x", "point.y").alias("pearson"),
         correlation("point.x_rank", "point.y_rank").alias("spearman"),
     )
-    names = {f"metric_{side}": F.get(F.lit(list(metrics)), side) for side in "ab"}
-    return summary.select(*named(names), "film_count", "pearson", "spearman")
+    names = F.get(F.lit([[metrics[a], metrics[b]] for a, b in pairs]), "pair")
+    return summary.select(names[0].alias("metric_a"), names[1].alias("metric_b"), "film_count", "pearson", "spearman")
 
 
 def return_outliers(films: DataFrame, reach: float = 1.5) -> DataFrame:

@@ -11,17 +11,19 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression makes building a plan several times slower.
+    # An output has at most a few part folders. Writing them side by side spares a sort of whole records.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording a Python call site for every column expression doubles the calls needed to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages. These let them share the compiled code too, and compile the rest sooner.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -3,10 +3,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelwright.operators.skew import TASK_ROWS_SETTING
 from reelwright.session import build_session
 from tests.dirty_tables import dirty_tables
-from tests.support import sample_dir, settings, write_tables
+from tests.support import AS_IF_LARGE, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,15 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make a few rows take the paths of a large table: many partitions, no automatic broadcasts, tiny tasks."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            TASK_ROWS_SETTING: "40",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

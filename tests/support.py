@@ -14,10 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwright.operators.skew import TASK_ROWS_SETTING
 from reelwright.sources.tables import TABLE_SCHEMAS
 from reelwright.sql_library import load_sql
 
 START = datetime(2024, 3, 1)
+# Settings that make a few rows take the paths of a large table: many partitions, no automatic broadcasts, tiny tasks.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    TASK_ROWS_SETTING: "40",
+}
 
 
 def sample_dir(name: str) -> str:

@@ -1,25 +1,41 @@
-"""Every job that SQL can restate gives the same rows as that SQL on DuckDB."""
+"""Every job that SQL can restate gives the same rows as that SQL on DuckDB.
+
+The dirty tables are processed as if they were large, and in a time zone other than UTC.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from reelwright.jobs import all_jobs
 from reelwright.sql_library import has_sql
-from tests.support import assert_matches_sql, sample_dir, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_dir, settings
 
 JOBS = all_jobs()
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-
 
-def test_on_the_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    """The selected cases, each in a session of its own. Several run at once, as one leaves most cores idle."""
+    inputs = {
+        "sample": (sample_dir("sf0.01"), {}),
+        "dirty": (dirty_dir, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}),
+        "empty": (empty_dir, {}),
+    }
 
+    def compare(name: str, tables: str) -> None:
+        session, (data_dir, changes) = spark.newSession(), inputs[tables]
+        with settings(session, changes):
+            assert_matches_sql(JOBS[name](session, data_dir), name, data_dir)
 
-def test_on_dirty_tables_split_over_many_tasks_in_another_time_zone(spark, as_if_large, dirty_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(JOBS[name](spark, dirty_dir), name, dirty_dir)
+    pool = ThreadPoolExecutor(4)
+    cases = [case for case in request.session.items if case.module is request.module]
+    yield {case.nodeid: pool.submit(compare, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("tables", ["sample", "dirty", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+def test_job_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
