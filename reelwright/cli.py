@@ -70,6 +70,8 @@ def _open_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFrame:
+    if "output" in arguments and not arguments.output:
+        log.warning("Without --output, the tables that this job writes are removed when it ends")
     rows = job(spark, arguments.data_dir, **{option.name: getattr(arguments, option.name) for option in _options(job)})
     if not arguments.save:
         return rows

@@ -42,9 +42,8 @@ def shared_groups(memberships: DataFrame, roles: tuple[str, str], min_shared: in
         )
         for side, role in zip("ab", roles)
     )
-    met = block_join(left, right.drop("group"), "group_id", spread_by="a").where(
-        "a < b" if len(set(roles)) == 1 else "a != b"
-    )
+    is_pair = "a < b" if roles[0] == roles[1] else "a != b"
+    met = block_join(left, right.drop("group"), "group_id", spread_by="a").where(is_pair)
 
     # Every other shared group is in the tail that starts first, and must be looked up for the other member.
     pair = ["a", "b", "a_groups", "b_groups"]
@@ -73,7 +72,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     unique = materialize(ordered.groupBy("items").agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
     repeated = unique.where(F.col("copies") > 1)
 
-    pairs = _candidate_sets(unique, Fraction(threshold).limit_denominator(1000))
+    # Rounding the threshold down can only add candidates.
+    pairs = _candidate_sets(unique, Fraction(int(threshold * 1000), 1000))
     for side in "ab":
         pairs = pairs.join(unique.selectExpr(f"set_id AS {side}", f"items AS {side}_items"), side)
     overlaps = with_stored(pairs, "shared", F.size(F.array_intersect("a_items", "b_items")))
