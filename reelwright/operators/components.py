@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while True:
         # A node has one row per chunk that saw it, however many edges it has.
-        roots = _piece_roots(edges, chunk_rows, seed=len(levels))
+        roots = _chunk_roots(edges, chunk_rows, seed=len(levels))
         level = Staged(
             roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))), links=F.count_if(is_link)
         )
@@ -47,10 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _piece_roots(edges: DataFrame, chunk_rows: int, seed: int) -> DataFrame:
+def _chunk_roots(edges: DataFrame, chunk_rows: int, seed: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_rows):
-            yield pa.record_batch(_contract(np.stack([column.to_numpy() for column in chunk]), seed), ["node", "root"])
+            ends = np.stack([column.to_numpy() for column in chunk])
+            yield pa.record_batch(piece_roots(ends, seed), ["node", "root"])
 
     # Sorting makes a task that is run again cut the same chunks, so its old and new output fit together.
     ordered = edges.toDF("a", "b").sortWithinPartitions("a", "b")
@@ -69,7 +70,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield held
 
 
-def _contract(ends: np.ndarray, seed: int) -> list[np.ndarray]:
+def piece_roots(ends: np.ndarray, seed: int) -> list[np.ndarray]:
     """The nodes of a 2 x n array of edges, and for each the first node of its piece in an order drawn from ``seed``."""
     # Multiplying by an odd number shuffles the 64-bit integers without collisions, the same way in every task.
     shuffled = ends.ravel() * (np.random.default_rng(seed).integers(2**63) | 1)

@@ -88,6 +88,7 @@ def publish(
     *,
     file_format: str = "parquet",
     partition_by: str | None = None,
+    options: dict[str, str] | None = None,
     metrics: dict[str, Column] | None = None,
     kind: str = FULL,
     batch_id: int | None = None,
@@ -99,6 +100,6 @@ def publish(
     observation = Observation()
     writer = rows.observe(observation, F.count("*").alias("_rows"), *named(metrics or {})).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.save(location, format=file_format, partitionBy=partition_by)
+    writer.save(location, format=file_format, partitionBy=partition_by, **(options or {}))
     observed = dict(observation.get)
     return Published(spark, location, file_format, rows.schema, observed.pop("_rows"), observed)
