@@ -15,7 +15,7 @@ def edit_texts(docs: DataFrame, edits: DataFrame, edited: Column) -> DataFrame:
     """``docs`` with the text ``edited`` wherever ``edits`` has a row with the key of that ``document``."""
     text = F.when(edits["document"].isNull(), docs["text"]).otherwise(edited).alias("text")
     joined = docs.join(edits, document_key(docs) == edits["document"], "left")
-    return joined.select(*(text if name == "text" else docs[place] for place, name in enumerate(docs.columns)))
+    return joined.select(*(text if name == "text" else docs[f"`{name.replace('`', '``')}`"] for name in docs.columns))
 
 
 def without_entries(entries: Column, places: Column) -> Column:

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelwright.llm.batches import hash_rows
 from reelwright.session import ship_with_tasks
