@@ -6,15 +6,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwright.operators.skew import TASK_ROWS_SETTING
+from reelwright.sources.published import current_location
 from reelwright.sources.tables import TABLE_SCHEMAS
 from reelwright.sql_library import load_sql
 
@@ -28,6 +31,8 @@ AS_IF_LARGE = {
 
 
 def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -47,6 +52,29 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_executors(spark: SparkSession, times: int = 8, every_seconds: float = 0.5) -> Iterator[None]:
+    """Make Spark forget its shuffle files and cached blocks again and again, as it does for a lost executor."""
+    context, done = spark.sparkContext._jsc, Event()
+    environment = context.sc().env()
+
+    def lose() -> None:
+        for _ in range(times):
+            if done.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context.getPersistentRDDs()):
+                environment.blockManager().removeRdd(cached)
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
@@ -73,6 +101,21 @@ def credits(cast=(), directors=(), crew=()) -> dict:
     }
 
 
+def requests_for(*movie_ids: int | None) -> list[dict]:
+    return [
+        {"request_id": n, "run_id": 1, "movie_id": wanted, "requested_at": at()} for n, wanted in enumerate(movie_ids)
+    ]
+
+
+def attempt(request_id: int, number: int, status: int | None, body: str | None = None) -> dict:
+    return {"request_id": request_id, "attempt": number, "started_at": at(), "http_status": status, "body": body}
+
+
+def lines_in(spark: SparkSession, output: Path, part: str = "") -> list[str]:
+    files = Path(current_location(spark, str(output)), part).glob("part-*")
+    return sorted(line for file in files for line in file.read_text(encoding="utf-8").split("\n") if line)
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name]))
 
@@ -122,12 +165,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of the library's statement ``name`` over the tables in ``data_dir``."""
+    statement = load_sql(name)
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(load_sql(name)).to_arrow_table()
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return connection.sql(statement).to_arrow_table()
 
 
 def film_rows(data_dir: str) -> list[dict]:

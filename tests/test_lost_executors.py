@@ -1,41 +1,13 @@
 """Jobs of many stages must give the same result when finished work is lost along the way."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
-from pyspark.sql import SparkSession
 
 from reelwright.jobs import all_jobs
-from tests.support import sample_dir, tuples
+from tests.support import losing_executors, sample_dir, tuples
 
 JOBS = all_jobs()
 
 
-@contextmanager
-def losing_executors(spark: SparkSession, times: int = 8, every_seconds: float = 0.5) -> Iterator[None]:
-    """Make Spark forget its shuffle files and cached blocks again and again, as it does for a lost executor."""
-    context, done = spark.sparkContext._jsc, Event()
-    environment = context.sc().env()
-
-    def lose() -> None:
-        for _ in range(times):
-            if done.wait(every_seconds):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(context.getPersistentRDDs()):
-                environment.blockManager().removeRdd(cached)
-
-    thread = Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.parametrize("name", ["film_change_history", "collaboration_components", "collaboration_communities"])
 def test_lost_work_is_redone(spark, as_if_large, name):
     data_dir = sample_dir("sf0.001")
