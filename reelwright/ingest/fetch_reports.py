@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.functions.columns import named
 from reelwright.functions.dates import SECONDS_PER_DAY, seconds_between
 from reelwright.ingest.landing import LANDED, settle_requests
 from reelwright.operators.as_of import as_of_join
-from reelwright.operators.quantiles import exact_quantiles
+from reelwright.operators.quantiles import value_at_percent
+from reelwright.operators.running import group_sum, sum_so_far, with_running
 from reelwright.sources.tables import read_table
 from reelwright.sources.web_service import FIRST_HTTP_ERROR
 
@@ -49,14 +51,23 @@ def daily_health(attempts: DataFrame) -> DataFrame:
         "http_status",
         "elapsed_ms",
     ).distinct()
-    counts = once.groupBy("fetch_day").agg(
-        F.count("*").alias("attempts"),
-        F.count_distinct("request_id").alias("requests"),
-        F.count_if(F.col("attempt") > 0).alias("retries"),
-        F.count_if("timed_out").alias("timeouts"),
-        F.count_if(F.col("http_status") >= FIRST_HTTP_ERROR).alias("http_errors"),
+    figures = {
+        "attempts": F.count("*"),
+        "retries": F.count_if(F.col("attempt") > 0),
+        "timeouts": F.count_if("timed_out"),
+        "http_errors": F.count_if(F.col("http_status") >= FIRST_HTTP_ERROR),
+    }
+    # One pass tallies the attempts by request, to count the requests, and by duration, for everything else.
+    by_request, by_duration = ["fetch_day", "request_id"], ["fetch_day", "elapsed_ms"]
+    tallies = once.groupingSets([by_request, by_duration], *by_request, "elapsed_ms").agg(*named(figures))
+    of_duration = {name: F.sum(F.when(F.isnull("request_id"), F.col(name))) for name in figures}
+    durations = tallies.groupBy(*by_duration).agg(F.count("request_id").alias("requests"), *named(of_duration))
+    timed = F.when(F.isnotnull("elapsed_ms"), F.col("attempts"))
+    placed = with_running(
+        durations, ["elapsed_ms"], ["fetch_day"], at_or_below=sum_so_far(timed), group_size=group_sum(timed)
     )
-    return counts.join(exact_quantiles(once, ["fetch_day"], "elapsed_ms", {"p95_elapsed_ms": 95}), "fetch_day", "left")
+    totals = {name: F.sum(name) for name in ("attempts", "requests", *figures)}
+    return placed.groupBy("fetch_day").agg(*named(totals), value_at_percent("elapsed_ms", 95).alias("p95_elapsed_ms"))
 
 
 def ids_to_refetch(requests: DataFrame, attempts: DataFrame) -> DataFrame:

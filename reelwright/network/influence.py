@@ -28,18 +28,20 @@ def influence_scores(films: DataFrame, iterations: int = ITERATIONS, damping: fl
     careers = Staged(
         credits.groupBy("person_id").agg(F.count("*").alias("films"), *(F.min(name).alias(name) for name in _FILM))
     )
-    edges = Staged(_weighted_edges(credits, careers.rows))
+    edges = Staged(_weighted_edges(credits, careers.rows)).replacing(careers)
     even_share = 1 / max(careers.count, 1)
     score = ((1 - damping) * even_share + damping * F.expr("sum(received / people)")).alias("score")
 
     with bipartite(edges, ["person_id", "weight"], _FILM) as (of_person, of_film):
         received = edges.rows.groupBy("movie_id").agg((even_share * F.sum("weight")).alias("received"))
+        stored = None
         for step in range(1, iterations):
             scores = of_film.send(received).groupBy("person_id").agg(score)
             received = of_person.send(scores).groupBy("movie_id").agg(F.expr("sum(score * weight) AS received"))
             if step % _ITERATIONS_PER_PLAN == 0:
-                received = materialize(received)
-        received = Staged(received).rows_in(films.sparkSession)
+                stored = Staged(received).replacing(stored)
+                received = stored.rows
+        received = Staged(received).replacing(stored, edges).rows_in(films.sparkSession)
     return credits.join(received, "movie_id").groupBy("person_id").agg(F.count("*").alias("film_count"), score)
 
 

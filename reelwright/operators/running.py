@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.columns import ColumnOrName, all_of, as_column, named
-from reelwright.operators.skew import task_rows
 from reelwright.workspace import Staged
 
-_TOO_FEW_TO_SLICE = 20_000
 _SLICE = "_slice"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -77,14 +75,10 @@ class SortedSlices:
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[ColumnOrName], group: Sequence[str] = ()) -> "SortedSlices":
         """Slice ``rows`` by ``group`` and ``order``, which together must tell all rows apart."""
-        whole = Staged(rows.withColumn(_SLICE, F.lit(0)))
-        if whole.count <= min(_TOO_FEW_TO_SLICE, task_rows(rows.sparkSession)):
-            return cls(whole.rows, group, order, 1, whole.count)
-        ranges = whole.rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+        ranges = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
         # Range limits come from a sample. Writing the labels down keeps them the same for every reader and retry.
         sliced = Staged(ranges, last_slice=F.max(_SLICE))
-        whole.discard()
-        return cls(sliced.rows, group, order, sliced.metrics["last_slice"] + 1, sliced.count)
+        return cls(sliced.rows, group, order, (sliced.metrics["last_slice"] or 0) + 1, sliced.count)
 
     @property
     def rows(self) -> DataFrame:

@@ -21,10 +21,18 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not folder and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelwright-"))
+        context.setCheckpointDir(folder or _temporary_folder(spark))
     return folder or context.getCheckpointDir()
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    """A new folder on this machine, which is removed when the application ends."""
+    folder = tempfile.mkdtemp(prefix="reelwright-")
+    files, path = file_system(spark, folder)
+    files.deleteOnExit(path)
+    return folder
+
+
 def file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``location``, and the location as a Hadoop path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -70,6 +78,12 @@ class Staged:
         """Free the table's space early. ``rows`` can't be read afterwards."""
         self._folder.remove()
 
+    def replacing(self, *used_up: "Staged | None") -> "Staged":
+        """This table, after discarding those that were needed only to make it."""
+        for table in filter(None, used_up):
+            table.discard()
+        return self
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a scratch table."""
