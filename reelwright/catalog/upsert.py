@@ -7,7 +7,6 @@ from reelwright.catalog.build import CATALOG_COLUMNS, CATALOG_INPUT_SCHEMA
 from reelwright.catalog.films import film_columns
 from reelwright.catalog.quality import is_listed
 from reelwright.functions.columns import named
-from reelwright.operators.latest import latest_per_key
 from reelwright.sources.json_lines import parse_records
 from reelwright.sources.tables import TABLE_SCHEMAS, empty_table, read_table
 from reelwright.sources.upsert_table import UpsertTable
@@ -43,12 +42,12 @@ class FilmTable:
         schema = archive_entries(empty_table(spark, TABLE_SCHEMAS["movies"])).schema
         self.entries = UpsertTable(spark, location, schema, ["id"], ENTRY_ORDER)
 
-    def replace(self, entries: DataFrame) -> None:
-        self.entries.replace(latest_per_key(entries, ["id"], ENTRY_ORDER))
+    def merge(self, entries: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Insert, update and delete. Returns the latest of ``entries`` for each id, whether or not it prevailed.
 
-    def merge(self, entries: DataFrame, batch_id: int | None = None) -> None:
-        """Insert, update and delete. A stopped merge changes nothing, and repeating one is harmless."""
-        self.entries.merge(entries, batch_id)
+        A stopped merge changes nothing, and repeating one is harmless.
+        """
+        return self.entries.merge(entries, batch_id)
 
     def films(self, *columns: str) -> DataFrame:
         """The listed films, with all stored columns or only the named ones beside the id and order."""
@@ -56,10 +55,14 @@ class FilmTable:
         return entries.where("listed").drop("listed")
 
 
-def merge_lines(table: FilmTable, lines: DataFrame) -> DataFrame:
-    """Merge landed ``lines`` into ``table``. Returns the ``action`` for each id that was or is a film."""
+def merge_lines(table: FilmTable, lines: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """Merge landed ``lines`` into ``table``. Returns the ``action`` for each id that was or is a film.
+
+    The actions lead from the films in ``baseline``, by default those before the merge, to the films after it.
+    """
     shown = ("title", "fetched_at", "vote_count", "revenue_musd")
-    before = table.films("id").select("id", F.struct(*ENTRY_ORDER).alias("old_entry"))
+    old_films = table.films("id") if baseline is None else baseline
+    before = old_films.select("id", F.struct(*ENTRY_ORDER).alias("old_entry"))
     table.merge(line_entries(lines))
     after = table.entries.read("listed", *shown)
     action = (
@@ -73,7 +76,10 @@ def merge_lines(table: FilmTable, lines: DataFrame) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the archive's films as a table, merge the landed lines into it, and report what happened to each."""
+    """Store the archive's films as a table, merge the landed lines into it, and report what happened to each.
+
+    A table that is already in ``output`` keeps everything that was merged into it before.
+    """
     table = FilmTable(spark, output_folder(spark, output))
-    table.replace(archive_entries(read_table(spark, data_dir, "movies")))
-    return merge_lines(table, read_table(spark, data_dir, "movie_lines"))
+    archived = table.merge(archive_entries(read_table(spark, data_dir, "movies")))
+    return merge_lines(table, read_table(spark, data_dir, "movie_lines"), baseline=archived.where("listed"))

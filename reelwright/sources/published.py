@@ -2,7 +2,8 @@
 
 An output is a folder of numbered versions. A write goes to a new version, and Spark's ``_SUCCESS`` file
 publishes it. Readers take the newest published version, so a stopped write leaves the previous one in
-force. Nothing is deleted: old versions are left to the storage's retention rules. One writer at a time.
+force. Publishing deletes nothing: old versions are left to the storage's retention rules.
+One writer at a time.
 """
 
 import re
@@ -18,14 +19,17 @@ from reelwright.workspace import file_system
 
 FULL = "full"
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)(-batch(?P<batch>\d+))?")
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)(-batch(?P<batch>\d+))?(-since(?P<since>\d+))?")
 
 
 @dataclass(frozen=True)
 class Version:
+    """A version takes the place of the earlier ones from number ``since`` on. A full one replaces them all."""
+
     number: int
     kind: str
     batch_id: int | None
+    since: int
     location: str
 
 
@@ -48,22 +52,22 @@ def _started_versions(spark: SparkSession, output: str) -> list[Version]:
     """Every version, finished or not, newest first."""
     files, path = file_system(spark, output)
     names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
-    versions = [
-        Version(int(name["number"]), name["kind"], name["batch"] and int(name["batch"]), f"{output}/{name[0]}")
-        for name in filter(None, map(_VERSION_NAME.fullmatch, names))
-    ]
+    versions = []
+    for name in filter(None, map(_VERSION_NAME.fullmatch, names)):
+        number, batch_id = int(name["number"]), name["batch"] and int(name["batch"])
+        since = 0 if name["kind"] == FULL else int(name["since"] or number)
+        versions.append(Version(number, name["kind"], batch_id, since, f"{output}/{name[0]}"))
     return sorted(versions, key=lambda version: version.number, reverse=True)
 
 
 def versions_in_force(spark: SparkSession, output: str) -> list[Version]:
-    """The published versions from the newest back to the last full one."""
+    """The published versions that no later one has replaced, newest first."""
     found = []
     for version in _started_versions(spark, output):
-        files, marker = file_system(spark, f"{version.location}/_SUCCESS")
-        if files.exists(marker):
-            found.append(version)
-            if version.kind == FULL:
-                break
+        if not found or version.number < found[-1].since:
+            files, marker = file_system(spark, f"{version.location}/_SUCCESS")
+            if files.exists(marker):
+                found.append(version)
     return found
 
 
@@ -82,6 +86,11 @@ def read_published(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(current_location(spark, output))
 
 
+def read_stored(spark: SparkSession, location: str) -> DataFrame:
+    """The newest published version of an output, or a plain Parquet file or folder."""
+    return read_published(spark, location) if versions_in_force(spark, location) else spark.read.parquet(location)
+
+
 def publish(
     rows: DataFrame,
     output: str,
@@ -92,11 +101,13 @@ def publish(
     metrics: dict[str, Column] | None = None,
     kind: str = FULL,
     batch_id: int | None = None,
+    since: int | None = None,
 ) -> Published:
     """Write ``rows`` as the next version of ``output``. Counting them costs no second pass."""
     spark = rows.sparkSession
     number = 1 + max((version.number for version in _started_versions(spark, output)), default=0)
-    location = f"{output}/v{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
+    marks = "".join(f"-{mark}{value}" for mark, value in (("batch", batch_id), ("since", since)) if value is not None)
+    location = f"{output}/v{number:08d}-{kind}{marks}"
     observation = Observation()
     writer = rows.observe(observation, F.count("*").alias("_rows"), *named(metrics or {})).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts without being rewritten for each."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,8 +9,13 @@ from pyspark.sql.types import StructType
 from reelwright.operators.latest import latest_per_key
 from reelwright.sources.published import FULL, Version, publish, versions_in_force
 from reelwright.sources.tables import empty_table
+from reelwright.workspace import file_system
 
 _CHANGES = "changes"
+# The first column's metadata names the keys and the order, so that the files describe themselves.
+_LAYOUT = "reelwright.upsert"
+# A version is rewritten only once the newer ones together have this share of its size.
+_FOLD_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -19,7 +24,12 @@ class UpsertTable:
 
     A merge publishes only its own rows, and reading picks the winners. The outcome therefore depends
     neither on how rows are batched nor on how often they are merged, which makes every retry safe.
-    Once ``max_versions`` have piled up they are folded into one.
+
+    Once ``max_versions`` have piled up, the newest are folded into one. An older, larger version joins them
+    only when they have reached half its size, so a row is rewritten a logarithmic number of times. With
+    ``sorted_by``, files are ordered by that column, and a filter on it skips most of them. Of the replaced
+    versions that this object wrote itself, the last ``keep_replaced`` stay for readers that are still at work,
+    or all if that is None. It removes no others.
 
     Rows that were computed from the table itself must not be written twice. Pass the stream's
     ``batch_id`` with them: a repeat of the last batch then only returns what it wrote the first time.
@@ -31,6 +41,17 @@ class UpsertTable:
     keys: Sequence[str]
     order: Sequence[str] = ()
     max_versions: int = 32
+    sorted_by: str | None = None
+    keep_replaced: int | None = 64
+    _own_versions: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "UpsertTable | None":
+        """The table that was written to ``location``, or None if there is none."""
+        versions = versions_in_force(spark, location)
+        schema = versions and spark.read.parquet(versions[0].location).schema
+        layout = schema and schema[0].metadata.get(_LAYOUT)
+        return cls(spark, location, schema, **layout) if layout else None
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert ``rows``, which may hold several per key. Returns the best of them for each key, as written."""
@@ -48,10 +69,6 @@ class UpsertTable:
             rows = rows.select(*dict.fromkeys([*self.keys, *self.order, *columns]))
         return rows if len(versions) <= 1 else self._winners(rows)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The table's rows for the keys in ``wanted``. Winners are picked among those rows only."""
-        return self._winners(self.candidates().join(wanted.select(*self.keys), list(self.keys), "left_semi"))
-
     def candidates(self) -> DataFrame:
         """The stored rows, superseded ones included. Filter these first to look at a small part of the table."""
         return self._read(versions_in_force(self.spark, self.location))
@@ -68,6 +85,37 @@ class UpsertTable:
         versions = versions_in_force(self.spark, self.location)
         if batch_id is not None and versions and versions[0].batch_id == batch_id:
             return self._read(versions[:1])
-        if kind != FULL and len(versions) >= self.max_versions:
-            publish(self._winners(self._read(versions)), self.location)
-        return publish(rows.to(self.schema.toNullable()), self.location, kind=kind, batch_id=batch_id).read()
+        if kind != FULL and len(versions) >= max(self.max_versions, 2):
+            self._fold(versions)
+        written = self._publish(rows, kind=kind, batch_id=batch_id)
+        if self.keep_replaced is not None and len(self._own_versions) > self.keep_replaced:
+            self._remove_replaced()
+        return written
+
+    def _fold(self, versions: Sequence[Version]) -> None:
+        sizes = [self._size(version) for version in versions]
+        count = next((n for n in range(2, len(sizes)) if sum(sizes[:n]) < _FOLD_SHARE * sizes[n]), len(sizes))
+        rows = self._winners(self._read(versions[:count]))
+        # Files of an even size, so that many small versions fold into a small one.
+        rows = rows.repartitionByRange(self.sorted_by, *self.keys) if self.sorted_by else rows.hint("rebalance")
+        self._publish(rows, kind=_CHANGES, since=versions[count - 1].since)
+
+    def _size(self, version: Version) -> int:
+        files, path = file_system(self.spark, version.location)
+        return files.getContentSummary(path).getLength()
+
+    def _publish(self, rows: DataFrame, **naming: str | int | None) -> DataFrame:
+        layout = {_LAYOUT: {"keys": list(self.keys), "order": list(self.order)}}
+        rows = rows.to(self.schema.toNullable()).withMetadata(self.schema[0].name, layout)
+        laid_out = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        written = publish(laid_out, self.location, **naming)
+        self._own_versions.append(written.location)
+        return self.spark.read.schema(self.schema).parquet(written.location)
+
+    def _remove_replaced(self) -> None:
+        in_force = {version.location for version in versions_in_force(self.spark, self.location)}
+        replaced = [location for location in reversed(self._own_versions) if location not in in_force]
+        for location in replaced[self.keep_replaced :]:
+            files, path = file_system(self.spark, location)
+            files.delete(path, True)
+            self._own_versions.remove(location)

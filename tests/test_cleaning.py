@@ -10,7 +10,7 @@ from reelwright.catalog.flatten import drop_unused, extract_names, flatten_recor
 from reelwright.catalog.profile import preview, value_counts
 from reelwright.catalog.quality import ARCHIVE_ORDER, deduplicate, keep_dense, keep_released, select_films
 from reelwright.catalog.repair import repair_values
-from reelwright.catalog.upsert import FilmTable, archive_entries, line_entries, merge_lines
+from reelwright.catalog.upsert import FilmTable, archive_entries, catalog_upsert, line_entries, merge_lines
 from reelwright.sources.published import read_published
 from reelwright.sources.tables import read_table
 from tests.support import at, credits, frame, movie, names, tuples, write_tables
@@ -158,13 +158,27 @@ def test_every_record_is_in_the_catalogue_or_whole_in_the_quarantine(spark, dirt
     assert tuples(records.exceptAll(quarantined), "id") == tuples(build_catalog(records, ARCHIVE_ORDER), "id")
 
 
-def test_a_merge_inserts_updates_deletes_and_ignores_older_lines(spark, tmp_path):
-    def line(film_id: int, day: int, status: str = "Released") -> dict:
-        text = f'{{"id": {film_id}, "title": "New", "status": "{status}"}}'
-        return {"line_id": film_id, "file_name": "f", "fetched_at": at(days=day), "line": text}
+def line(film_id: int, day: int, status: str = "Released") -> dict:
+    text = f'{{"id": {film_id}, "title": "New", "status": "{status}"}}'
+    return {"line_id": film_id, "file_name": "f", "fetched_at": at(days=day), "line": text}
+
+
+def test_the_upsert_job_keeps_what_earlier_runs_merged(spark, tmp_path):
+    def run(name: str, lines: list[dict], output: str) -> list[tuple]:
+        data_dir = write_tables(tmp_path / name, movies=[movie(1, 1), movie(3, 3)], movie_lines=lines)
+        return tuples(catalog_upsert(spark, data_dir, str(tmp_path / output)), "id", "action")
 
+    first, second = [line(10, 1), line(3, 1, "Canceled")], [line(11, 2)]
+    assert run("first", first, "in_turn") == [(1, "keep"), (3, "delete"), (10, "insert")]
+    assert run("second", second, "in_turn") == run("both", first + second, "at_once")
+    in_turn, at_once = (FilmTable(spark, str(tmp_path / name)).films() for name in ("in_turn", "at_once"))
+    assert tuples(in_turn) == tuples(at_once)
+    assert tuples(in_turn, "id") == [(1,), (10,), (11,)]
+
+
+def test_a_merge_inserts_updates_deletes_and_ignores_older_lines(spark, tmp_path):
     table = FilmTable(spark, str(tmp_path))
-    table.replace(archive_entries(frame(spark, "movies", [movie(100 + n, n, day=5) for n in (1, 2, 3)])))
+    table.merge(archive_entries(frame(spark, "movies", [movie(100 + n, n, day=5) for n in (1, 2, 3)])))
     lines = frame(spark, "movie_lines", [line(1, 4), line(2, 5), line(3, 6, "Canceled"), line(4, 0)])
     assert tuples(merge_lines(table, lines), "id", "action") == [
         (1, "keep"), (2, "update"), (3, "delete"), (4, "insert")

@@ -60,12 +60,36 @@ def test_upserts_keep_the_greatest_row_across_folding(spark, tmp_path):
     for batch in ([(1, 5, "kept")], [(2, 1, "old")], [(1, 4, "late")], [(2, 2, None), (2, 2, None)]):
         stored.merge(table(spark, batch, COLUMNS))
     assert tuples(stored.read()) == [(1, 5, "kept"), (2, 2, None)]
-    assert tuples(stored.look_up(table(spark, [(1,), (3,)], "key long"))) == [(1, 5, "kept")]
+    assert tuples(UpsertTable.open(spark, str(tmp_path)).read()) == tuples(stored.read())
     assert len(versions_in_force(spark, str(tmp_path))) == 2
     with pytest.raises(ValueError, match="only changes"):
         read_published(spark, str(tmp_path))
 
 
+def test_many_small_merges_never_rewrite_a_large_base(spark, tmp_path):
+    base = spark.range(0, 200_000, 1, 2).selectExpr("id AS key", "0L AS version", "md5(string(id)) AS text")
+    upsert_table(spark, tmp_path).replace(base)
+    stored = upsert_table(spark, tmp_path, keep_replaced=2)
+    for batch in range(1, 36):
+        stored.merge(table(spark, [(batch % 20, batch, "new")], COLUMNS), batch)
+
+    *changes, oldest = versions_in_force(spark, str(tmp_path))
+    assert oldest.number == 1
+    assert spark.read.parquet(*(version.location for version in changes)).count() == 20 + 4
+    assert len(list(tmp_path.iterdir())) == 1 + len(changes) + 2
+    assert tuples(stored.read().where("version > 0"), "version") == [(batch,) for batch in range(16, 36)]
+
+
+def test_the_base_is_folded_in_once_the_changes_rival_it_but_not_removed_by_another_writer(spark, tmp_path):
+    upsert_table(spark, tmp_path).replace(table(spark, [(1, 1, "base")], COLUMNS))
+    stored = upsert_table(spark, tmp_path, max_versions=3, keep_replaced=0)
+    for key in (2, 3, 4):
+        stored.merge(table(spark, [(key, 1, "new")], COLUMNS))
+    assert [version.number for version in versions_in_force(spark, str(tmp_path))] == [5, 4]
+    assert sorted(path.name[:9] for path in tmp_path.iterdir()) == ["v00000001", "v00000004", "v00000005"]
+    assert tuples(stored.read(), "key") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_stopped_merge_changes_nothing_and_can_be_made_again(spark, tmp_path):
     stored = upsert_table(spark, tmp_path)
     stored.replace(table(spark, [(1, 1, "old")], COLUMNS))
