@@ -1,17 +1,19 @@
 """Watch the fetcher as its log arrives: failure rates, outages and unanswered requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwright.functions.columns import record
-from reelwright.functions.dates import duration, period_number, seconds_between, utc_time
+from reelwright.functions.dates import duration, period_number, seconds_between
 from reelwright.ingest.fetch_reports import ATTEMPT_KEY
 from reelwright.operators.skew import splittable_join
 from reelwright.sources.tables import stream_table
 from reelwright.sources.upsert_table import UpsertTable
 from reelwright.sources.web_service import FIRST_HTTP_ERROR, FIRST_SERVER_ERROR
-from reelwright.streaming.runner import first_arrivals, for_each_batch
+from reelwright.streaming.runner import for_each_batch
 from reelwright.workspace import output_folder
 
 # An outage is at least this many failures, each at most so many seconds after the one before.
@@ -19,15 +21,18 @@ OUTAGE_MIN_ATTEMPTS = 5
 OUTAGE_GAP_SECONDS = 60
 ANSWER_WITHIN_SECONDS = 60
 
-_FAILURE = "request_id bigint, attempt int, started_at timestamp_ntz"
+_FAILURE = "request_id bigint, attempt int, started_at timestamp_ntz, period bigint"
 _OUTAGE = "first_at timestamp_ntz, last_at timestamp_ntz, attempts bigint, requests bigint"
+# A batch is recounted in at most this many separate stretches of time. Beyond that, the closest are joined.
+_STRETCHES = 16
 
 
 def failure_windows(attempts: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
     """The distinct attempts of a stream, and those without an answer or with an HTTP error, per sliding window."""
     failed = F.isnull("http_status") | (F.col("http_status") >= FIRST_HTTP_ERROR)
     return (
-        first_arrivals(attempts.select(*ATTEMPT_KEY, "started_at", failed.alias("failed")), ATTEMPT_KEY)
+        attempts.select(*ATTEMPT_KEY, "started_at", failed.alias("failed"))
+        .dropDuplicates(ATTEMPT_KEY)
         .groupBy(F.window("started_at", length, step)["start"].alias("window_start"))
         .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
         .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
@@ -60,50 +65,63 @@ class OutageLog:
     """The outages so far. All failures are kept, because a late one can start, lengthen or join outages."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.failures = UpsertTable(spark, f"{output}/failures", StructType.fromDDL(_FAILURE), ATTEMPT_KEY)
+        failure_schema = StructType.fromDDL(_FAILURE)
+        self.failures = UpsertTable(spark, f"{output}/failures", failure_schema, ATTEMPT_KEY, sorted_by="period")
         self.outages = UpsertTable(spark, f"{output}/outages", StructType.fromDDL(_OUTAGE), ["first_at"])
 
     def add(self, failures: DataFrame, batch_id: int) -> None:
-        """Store ``failures`` and recount only the stretch of time that they can affect."""
-        earliest, latest = _time_span(self.failures.merge(failures, batch_id), "started_at", "started_at")
-        if earliest is None:
+        """Store ``failures`` and recount only the stretches of time around them."""
+        added = self.failures.merge(failures.withColumn("period", _period("started_at")), batch_id)
+        # A failure can join runs that reach into the period before or after its own.
+        stretches = [(first - 1, last + 1) for first, last in _stretches(added)]
+        if not stretches:
             return
-        gap = duration(OUTAGE_GAP_SECONDS)
-        affected = (F.col("last_at") >= utc_time(earliest) - gap) & (F.col("first_at") <= utc_time(latest) + gap)
-        known = self.outages.read()
-        known_from, known_until = _time_span(known.where(affected), "first_at", "last_at")
-        # A run that was too short to be stored can't reach further than this.
-        reach = gap * OUTAGE_MIN_ATTEMPTS
-        stretch = F.col("started_at").between(
-            F.least(utc_time(earliest) - reach, utc_time(known_from)),
-            F.greatest(utc_time(latest) + reach, utc_time(known_until)),
-        )
-        runs = failure_runs(self.failures.candidates().where(stretch))
-        recounted = runs.where(affected & (F.col("attempts") >= OUTAGE_MIN_ATTEMPTS))
-        self.outages.replace(known.where(~affected).unionByName(recounted), batch_id)
+        overlaps = [f"last_period >= {first} AND first_period <= {last}" for first, last in stretches]
+        is_affected, known = F.expr(" OR ".join(overlaps)), _with_periods(self.outages.read())
+        # Stored outages are recounted whole. A run that was too short to be stored reaches only a few periods further.
+        reaches = [
+            f"array(least(min(first_period) FILTER (WHERE {overlap}), {first - OUTAGE_MIN_ATTEMPTS}),"
+            f" greatest(max(last_period) FILTER (WHERE {overlap}), {last + OUTAGE_MIN_ATTEMPTS}))"
+            for overlap, (first, last) in zip(overlaps, stretches)
+        ]
+        limits = known.selectExpr(*reaches).first()
+        nearby = " OR ".join(f"period >= {first} AND period <= {last}" for first, last in limits)
+        runs = _with_periods(failure_runs(self.failures.candidates().where(nearby)))
+        recounted = runs.where(is_affected & (F.col("attempts") >= OUTAGE_MIN_ATTEMPTS))
+        self.outages.replace(known.where(~is_affected).unionByName(recounted), batch_id)
+
+
+def _period(time: str) -> Column:
+    return period_number(time, OUTAGE_GAP_SECONDS)
+
+
+def _with_periods(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({"first_period": _period("first_at"), "last_period": _period("last_at")})
 
 
-def _time_span(rows: DataFrame, start: str, end: str) -> tuple[str | None, str | None]:
-    return tuple(rows.agg(F.min(start).cast("string"), F.max(end).cast("string")).first())
+def _stretches(failures: DataFrame) -> list[tuple[int, int]]:
+    """The first and last ``period`` of stretches that hold all ``failures``, cut where the gaps are widest."""
+    # One row for every hour with failures, however many there are.
+    hours = failures.groupBy(F.floor(F.col("period") / 60)).agg(F.min("period"), F.max("period"))
+    spans = sorted(row[1:] for row in hours.collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = sorted({0, *by_gap[: _STRETCHES - 1], len(spans)})
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(cuts)]
 
 
 def request_results(requests: DataFrame, attempts: DataFrame, within_seconds: int = ANSWER_WITHIN_SECONDS) -> DataFrame:
     """From two streams: each request as unanswered when it arrives, and again for every answer that it gets in time.
 
-    Of a request's rows, the one with the greatest ``precedence`` stands: that of the earliest answer.
+    Of a request's rows, the one with the greatest ``precedence`` stands: that of the earliest answer. A repeated
+    delivery only repeats a row, so the join is the only state, and it holds each request and answer once.
     """
     deadline = F.col("requested_at") + duration(within_seconds)
-    # The period is part of the join key, so the attempts of one request needn't share a task.
-    periods = F.array(period_number("requested_at", within_seconds), period_number(deadline, within_seconds))
     answers = attempts.where(F.col("http_status") < FIRST_HTTP_ERROR).select(
-        *ATTEMPT_KEY,
-        F.col("started_at").alias("answered_at"),
-        period_number("started_at", within_seconds).alias("period"),
+        *ATTEMPT_KEY, F.col("started_at").alias("answered_at")
     )
     precedence = record(sooner=seconds_between("answered_at", "requested_at"), lower=-F.col("attempt").cast("long"))
     answered = (
-        requests.withColumn("period", F.explode(periods))
-        .join(first_arrivals(answers, ATTEMPT_KEY), ["request_id", "period"])
+        requests.join(answers, "request_id")
         .where(F.col("answered_at").between(F.col("requested_at"), deadline))
         .select("request_id", "movie_id", "attempt", "answered_at", precedence.alias("precedence"))
     )

@@ -1,25 +1,37 @@
 """Keep cleaned rows, the film table and the yearly box office current as records arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from reelwright.catalog.build import CATALOG_COLUMNS, CATALOG_INPUT_SCHEMA, LINE_ORDER, clean_records
 from reelwright.catalog.films import film_columns
 from reelwright.catalog.quality import ARCHIVE_ORDER, is_listed, keep_released, require_values
 from reelwright.catalog.upsert import FilmTable, archive_entries
-from reelwright.functions.columns import record
+from reelwright.functions.columns import named
+from reelwright.functions.dates import seconds_between, utc_time
 from reelwright.functions.numbers import money_total
-from reelwright.operators.latest import latest_per_key
+from reelwright.session import ship_with_tasks
 from reelwright.sources.json_lines import parse_records
 from reelwright.sources.tables import stream_table
 from reelwright.sources.upsert_table import UpsertTable
-from reelwright.streaming.runner import append_to_table, for_each_batch
-from reelwright.workspace import output_folder
+from reelwright.streaming.runner import append_to_table, for_each_batch, thin_out
+from reelwright.workspace import Staged, output_folder
+
+ship_with_tasks(__name__)
 
-_SHARE = "struct<release_year int, revenue_musd double>"
-_LEDGER = f"id bigint, version struct<fetched_at timestamp_ntz, record_id bigint>, share {_SHARE}, replaced {_SHARE}"
 _TOTALS = "release_year int, film_count bigint, earner_count bigint, total_revenue_musd double"
+# What a record adds to the totals, after the fields that order an id's records. Year 0 stands for an unknown one.
+_VERSION = {"id": "<i8", "fetched_micros": "<i8", "record_id": "<i8"}
+_FIGURES = {"film_count": "<i1", "earner_count": "<i1", "total_revenue_musd": "<f8"}
+_SHARE = np.dtype([*_VERSION.items(), ("release_year", "<i4"), *_FIGURES.items()])
+# Neighbouring ids share an entry of the state, which spreads the cost of a call to Python over them.
+_IDS_PER_ENTRY = 256
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -28,55 +40,64 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return clean_records(keep_released(require_values(records))).select(*LINE_ORDER, *CATALOG_COLUMNS)
 
 
-class YearlyBoxOffice:
-    """Film counts and revenue per release year, adjusted by each batch and never recounted.
+def box_office_postings(records: DataFrame) -> DataFrame:
+    """From a stream of records, the stream of what to add to each year's totals.
 
-    A ledger holds every id's current ``share`` of the totals, which is null for a withdrawn film.
+    Spark's state store holds every id's current share. A newer record takes that share back and posts its own,
+    so a batch costs what it holds, however many films came before.
     """
+    films = records.where(F.isnotnull("id")).select(
+        "id", *ARCHIVE_ORDER, is_listed().alias("listed"), *film_columns("release_year", "revenue_musd")
+    )
+    revenue = F.when(F.col("listed"), F.col("revenue_musd"))
+    share = {
+        "id": "id",
+        "fetched_micros": (seconds_between(utc_time("1970-01-01"), "fetched_at") * 1_000_000).cast("long"),
+        "record_id": "record_id",
+        "release_year": F.coalesce("release_year", F.lit(0)),
+        "film_count": F.col("listed").cast("byte"),
+        "earner_count": revenue.isNotNull().cast("byte"),
+        "total_revenue_musd": F.coalesce(revenue, F.lit(0.0)),
+    }
+    offers = thin_out(films.select(*named(share)), ["id"], ["fetched_micros", "record_id"])
+    entries = offers.withColumn("entry", F.expr(f"id div {_IDS_PER_ENTRY}")).groupBy("entry")
+    postings = entries.applyInPandasWithState(_post, _TOTALS, "shares binary", "append", GroupStateTimeout.NoTimeout)
+    return postings.withColumn("release_year", F.nullif("release_year", F.lit(0)))
+
+
+def _post(_: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = latest = np.frombuffer(state.get[0] if state.exists else b"", _SHARE)
+    for frame in offers:
+        shares = np.sort(np.concatenate([latest, np.rec.fromarrays([frame[name] for name in _SHARE.names], _SHARE)]))
+        latest = shares[np.append(shares["id"][1:] != shares["id"][:-1], True)]
+    state.update((latest.tobytes(),))
+    added = latest[~np.isin(latest["record_id"], held["record_id"])]
+    taken_back = held[~np.isin(held["record_id"], latest["record_id"])]
+    changes, signs = np.concatenate([added, taken_back]), np.repeat([1, -1], [len(added), len(taken_back)])
+    yield pd.DataFrame({"release_year": changes["release_year"]} | {name: signs * changes[name] for name in _FIGURES})
+
+
+class YearlyBoxOffice:
+    """Film counts and revenue per release year, adjusted by each batch and never recounted."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.ledger = UpsertTable(spark, f"{output}/ledger", StructType.fromDDL(_LEDGER), ["id"], ["version"])
         self.totals = UpsertTable(spark, f"{output}/totals", StructType.fromDDL(_TOTALS), ["release_year"])
 
-    def add(self, records: DataFrame, batch_id: int) -> None:
-        # The ledger keeps the share that each change replaced, so a stop between the two writes loses nothing.
-        changes = self.ledger.merge(self._changes(records), batch_id)
-        self.totals.replace(self._adjusted_totals(changes), batch_id)
-
-    def _changes(self, records: DataFrame) -> DataFrame:
-        offers = records.where(F.isnotnull("id")).select(
-            "id",
-            F.struct(*ARCHIVE_ORDER).alias("version"),
-            F.when(is_listed(), F.struct(*film_columns("release_year", "revenue_musd"))).alias("share"),
-        )
-        latest = latest_per_key(offers, ["id"], ["version"])
-        held = self.ledger.look_up(latest).selectExpr("id", "version AS held_version", "share AS replaced")
-        is_newer = F.isnull("held_version") | (F.col("version") > F.col("held_version"))
-        return latest.join(held, "id", "left").where(is_newer).drop("held_version")
-
-    def _adjusted_totals(self, changes: DataFrame) -> DataFrame:
-        def posting(share: str, sign: int) -> Column:
-            revenue = F.col(f"{share}.revenue_musd")
-            figures = record(
-                release_year=f"{share}.release_year",
-                film_count=F.lit(sign),
-                earner_count=sign * revenue.isNotNull().cast("int"),
-                total_revenue_musd=sign * revenue,
-            )
-            return F.when(F.isnotnull(share), figures)
-
-        postings = changes.select(F.inline(F.array(posting("share", 1), posting("replaced", -1))))
-        revenue = F.when(F.sum("earner_count") > 0, money_total("total_revenue_musd"))
-        return (
-            postings.unionByName(self.totals.read())
-            .groupBy("release_year")
-            .agg(
-                F.sum("film_count").alias("film_count"),
-                F.sum("earner_count").alias("earner_count"),
-                revenue.alias("total_revenue_musd"),
-            )
-            .where(F.col("film_count") > 0)
-        )
+    def add(self, postings: DataFrame, batch_id: int) -> None:
+        # The state moves on only if the batch is computed, so that is done even where the totals already hold it.
+        changes = Staged(_sum_by_year(postings))
+        adjusted = _sum_by_year(changes.rows.unionByName(self.totals.read())).where("film_count > 0")
+        known_revenue = F.when(F.col("earner_count") > 0, F.col("total_revenue_musd"))
+        self.totals.replace(adjusted.withColumn("total_revenue_musd", known_revenue), batch_id)
+        changes.discard()
+
+
+def _sum_by_year(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("release_year").agg(
+        F.sum("film_count").alias("film_count"),
+        F.sum("earner_count").alias("earner_count"),
+        money_total("total_revenue_musd").alias("total_revenue_musd"),
+    )
 
 
 def stream_clean_ingest(
@@ -107,8 +128,5 @@ def stream_yearly_box_office(
     """Keep the yearly box office current while corrections, withdrawals and late records stream in."""
     output = output_folder(spark, output)
     box_office = YearlyBoxOffice(spark, output)
-    records = stream_table(spark, data_dir, "movies").select(
-        "id", *ARCHIVE_ORDER, "title", "status", "release_date", "revenue"
-    )
-    for_each_batch(records, box_office.add, output, every)
+    for_each_batch(box_office_postings(stream_table(spark, data_dir, "movies")), box_office.add, output, every)
     return box_office.totals.read().drop("earner_count")

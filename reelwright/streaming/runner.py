@@ -1,4 +1,4 @@
-"""What all the streams share: their sinks, their checkpoint and the removal of repeated deliveries."""
+"""What all the streams share: their sinks, their checkpoint and the thinning of hot keys."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -19,21 +19,22 @@ STATE_SETTINGS = {
 }
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each value of ``keys``, in the batch in which that value first arrives.
+def thin_out(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Of the rows that a task has at hand, one for each value of ``keys``: the greatest by ``order``, or the first.
 
-    Spark shuffles every row of a stream before it deduplicates. Each task therefore thins its own
-    rows out first, so that a key with a large share of them doesn't flood one partition of the state.
+    Spark shuffles every row of a stream to its state. Where one key can have a large share of the rows,
+    this keeps it from flooding one partition. Elsewhere it doesn't repay the trip through Python.
     """
-    keys = list(keys)
+    keys, descending = list(keys), [(name, "descending") for name in order]
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(range(len(batch)), pa.int64()))
+            ranked = batch.sort_by(descending) if descending else batch
+            numbered = pa.table(ranked.select(keys)).append_column("row", pa.array(range(len(batch)), pa.int64()))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
+            yield ranked.take(firsts["row_min"].to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(keep_best, stream.schema)
 
 
 def append_to_table(stream: DataFrame, output: str, every: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from reelwright.operators.ranking import top_per_group
 from reelwright.reports.search import SEARCHED_COLUMNS, match_searches
 from reelwright.sources.tables import read_table, stream_table
 from reelwright.sources.upsert_table import UpsertTable
-from reelwright.streaming.runner import append_to_table, first_arrivals, for_each_batch
+from reelwright.streaming.runner import append_to_table, for_each_batch, thin_out
 from reelwright.workspace import output_folder
 
 _DAILY_LIST = "fetch_day date, position int, id bigint, peak_popularity double, fetches bigint"
@@ -23,7 +23,8 @@ def daily_peaks(records: DataFrame) -> DataFrame:
         "record_id", F.to_date("fetched_at").alias("fetch_day"), "id", "popularity"
     )
     return (
-        first_arrivals(sightings.dropna(), ["record_id"])
+        sightings.dropna()
+        .dropDuplicates(["record_id"])
         .groupBy("fetch_day", "id")
         .agg(F.max("popularity").alias("peak_popularity"), F.count("*").alias("fetches"))
     )
@@ -48,7 +49,8 @@ class DailyLists:
 def first_matches(records: DataFrame, searches: DataFrame) -> DataFrame:
     """One alert per search and film, from the first batch of ``records`` in which the film matches."""
     films = records.where(F.isnotnull("id") & is_listed()).select("id", "record_id", *film_columns(*SEARCHED_COLUMNS))
-    return first_arrivals(match_searches(films, searches).select("search_id", "id", "record_id"), ["search_id", "id"])
+    keys = ["search_id", "id"]
+    return thin_out(match_searches(films, searches).select(*keys, "record_id"), keys).dropDuplicates(keys)
 
 
 def stream_daily_most_popular(

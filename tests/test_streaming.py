@@ -10,9 +10,20 @@ from pyspark.errors import StreamingQueryException
 from reelwright.jobs import all_jobs
 from reelwright.sources.tables import BATCH_BYTES_SETTING
 from reelwright.sources.upsert_table import UpsertTable
-from reelwright.streaming.fetcher import stream_fetch_outages, stream_request_answers
+from reelwright.streaming.fetcher import OutageLog, failure_runs, stream_fetch_outages, stream_request_answers
 from reelwright.streaming.films import stream_catalog_upsert, stream_yearly_box_office
-from tests.support import add_file, assert_matches_sql, at, movie, run_sql, settings, tuples, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    executed_plan,
+    movie,
+    run_sql,
+    settings,
+    table,
+    tuples,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = ("movies", "movie_lines", "fetch_requests", "fetch_attempts")
@@ -67,7 +78,7 @@ def test_a_withdrawn_film_is_not_brought_back_by_an_older_record(spark, tmp_path
     assert after(movie(4, 1, day=5), movie(5, 2, day=1)) == [(2, 5)]
 
 
-def test_totals_survive_a_crash_between_the_ledger_and_the_totals(spark, tmp_path, monkeypatch):
+def test_totals_survive_a_crash_between_the_state_and_the_totals(spark, tmp_path, monkeypatch):
     def run() -> list[tuple]:
         return tuples(stream_yearly_box_office(spark, str(tmp_path), str(tmp_path / "output")))
 
@@ -97,6 +108,24 @@ def test_a_late_failure_joins_two_runs(spark, tmp_path):
     assert after(660, 660) == [(at(), at(seconds=900), 16, 2)]
 
 
+def test_a_late_failure_recounts_only_its_neighbourhood(spark, tmp_path, monkeypatch):
+    def failures(*minutes: int):
+        rows = [(minute, 0, at(minutes=minute)) for minute in minutes]
+        return table(spark, rows, "request_id long, attempt int, started_at timestamp_ntz")
+
+    def watched_runs(rows):
+        recounted.extend(minute for (minute,) in tuples(rows, "request_id"))
+        assert "PushedFilters: [Or(" in executed_plan(rows)
+        return failure_runs(rows)
+
+    outage_log, recounted = OutageLog(spark, str(tmp_path)), []
+    outage_log.add(failures(*(start + minute for start in range(0, 30_000, 1000) for minute in range(20))), 0)
+    monkeypatch.setattr("reelwright.streaming.fetcher.failure_runs", watched_runs)
+    outage_log.add(failures(2020, 40_000), 1)
+    assert recounted == [*range(2000, 2021), 40_000]
+    assert [count for _, count in tuples(outage_log.outages.read(), "first_at", "attempts")] == [20, 20, 21, *[20] * 27]
+
+
 def test_an_answer_may_arrive_before_or_long_after_its_request(spark, tmp_path):
     def run() -> list[tuple]:
         return tuples(stream_request_answers(spark, data_dir, str(tmp_path / "output")), "request_id", "attempt")
