@@ -3,18 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.columns import record, with_stored
-from reelwright.functions.json_text import (
-    is_empty_object,
-    literals_of,
-    number_literal,
-    single_line,
-    string_literal,
-    with_last_key,
-)
+from reelwright.functions.columns import named, record, with_stored
+from reelwright.functions.json_text import is_empty_object, literals_of, number_literal, single_line, string_literal
 from reelwright.sources.published import Published, publish
 from reelwright.sources.schema import INT, LONG, NOT_FOUND_CODE, TEXT, struct_of
 from reelwright.sources.tables import empty_table, read_table
@@ -75,14 +68,20 @@ class Landing:
     """A published landing: the folders ``part=records``, ``part=saved`` and ``part=skipped`` of JSON lines."""
 
     written: Published
+    outcome_counts: dict[str, int]
 
     @property
     def saved(self) -> int:
-        return self.written.metrics[LANDED]
+        return self.outcome_counts[LANDED]
 
     def lines(self) -> DataFrame:
-        """The landed records, in a ``line`` column."""
-        return self._parts("records").select("line")
+        """The landed records, each as a ``line`` with its ``digest``."""
+        return self._parts("records").select("line", _digest("line").alias("digest"))
+
+    def latest_requests(self) -> DataFrame:
+        """For each line's ``digest``, the greatest ``request_id`` that landed such a line."""
+        saved = self._parts("saved").select(F.from_json("line", "digest string, request_id bigint").alias("receipt"))
+        return saved.groupBy("receipt.digest").agg(F.max("receipt.request_id").alias("request_id"))
 
     def receipts(self, only_skipped: bool = False) -> DataFrame:
         """What became of every request, or of those that brought no record."""
@@ -91,7 +90,7 @@ class Landing:
 
     def report(self) -> None:
         """Log how many records were saved and how many requests skipped, and name the first skipped ids."""
-        location, counts = self.written.location, self.written.metrics
+        location, counts = self.written.location, self.outcome_counts
         log.info("%d records saved in %s/part=records", self.saved, location)
         skipped = [f"{counts[name]} skipped as {name}" for name in SKIPPED_OUTCOMES if counts[name]]
         if skipped:
@@ -106,24 +105,27 @@ class Landing:
         return lines.where(F.col("part").isin(*names))
 
 
-def land_records(settled: DataFrame, output: str, request_key: str | None = None) -> Landing:
+def _digest(line: str) -> Column:
+    """96 bits that tie a receipt to its line, which holds nothing but what the service sent."""
+    return F.concat(F.hex(F.xxhash64(line)), F.lit("-"), F.hex(F.crc32(line)))
+
+
+def land_records(settled: DataFrame, output: str) -> Landing:
     """Publish one line per landed record, and a receipt for every request, in one write.
 
     Records and receipts appear together or not at all, and take the place of an earlier landing, so a
-    restart lands nothing twice. With ``request_key``, each object gets its request id under that key.
+    restart lands nothing twice.
     """
-    is_landed = F.col("outcome") == LANDED
-    line = single_line("body")
-    if request_key:
-        line = with_last_key(line, request_key, "request_id")
+    outcome, outcomes = F.col("outcome"), Observation()
+    counts = {name: F.count_if(outcome == name) for name in (LANDED, *SKIPPED_OUTCOMES)}
+    counted = with_stored(settled.observe(outcomes, *named(counts)), "body", single_line("body"))
+    receipt = F.to_json(F.struct(*_RECEIPT.names, _digest("body").alias("digest")))
     parts = F.array(
-        record(line=line, part=F.lit("records")),
-        record(line=F.to_json(F.struct(*_RECEIPT.names)), part=F.when(is_landed, "saved").otherwise("skipped")),
+        record(line="body", part=F.lit("records")),
+        record(line=receipt, part=F.when(outcome == LANDED, "saved").otherwise("skipped")),
     )
-    lines = settled.select(F.inline(parts)).where(F.isnotnull("line"))
-    outcome = F.when(F.col("part") != "records", F.get_json_object("line", "$.outcome"))
-    counts = {name: F.count_if(outcome == name) for name in (LANDED, *SKIPPED_OUTCOMES)}
-    landing = Landing(publish(lines, output, file_format="text", partition_by="part", metrics=counts))
+    lines = counted.select(F.inline(parts)).where(F.isnotnull("line"))
+    landing = Landing(publish(lines, output, file_format="text", partition_by="part"), outcomes.get)
     landing.report()
     return landing
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.catalog.profile import describe_schema
 from reelwright.functions.columns import named
-from reelwright.functions.json_text import is_blank
+from reelwright.functions.json_text import is_white_space
 from reelwright.operators.latest import drop_copies
 from reelwright.sources.json_lines import parse_records, read_lines, write_records
 from reelwright.sources.published import Published, publish
@@ -32,7 +32,7 @@ def _nested_summary() -> list[Column]:
 
 def stage_lines(lines: DataFrame, output: str) -> Published:
     """Parse the non-blank ``lines`` and publish them as Parquet, where later jobs can read single fields."""
-    records = parse_records(lines.where(~is_blank("line")))
+    records = parse_records(lines.where(~is_white_space("line")))
     written = publish(records, output)
     log.info("%d records written to %s with %s", written.count, written.location, describe_schema(records))
     return written

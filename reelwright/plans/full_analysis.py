@@ -1,71 +1,26 @@
 """The whole analysis in one run: from the fetcher's log to landed files, the catalogue and every report."""
 
-import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from reelwright.catalog.build import CATALOG_INPUT_SCHEMA, build_catalog
+from reelwright.catalog.build import CATALOG_INPUT_SCHEMA, clean_records, order_columns
+from reelwright.catalog.quality import select_films
 from reelwright.functions.columns import record
-from reelwright.functions.numbers import money_total
-from reelwright.ingest.landing import land_records, settle_requests
-from reelwright.reports.charts import franchise_revenue_bars, genre_roi_bars, scatter_points, yearly_revenue_line
-from reelwright.reports.franchises import compare_franchises, rank_franchises
-from reelwright.reports.people import rank_directors
-from reelwright.reports.rankings import kpi_lists
-from reelwright.reports.search import ACTOR_WITH_DIRECTOR, SCIENCE_FICTION_ACTION, search_films
+from reelwright.ingest.landing import Landing, land_records, settle_requests
+from reelwright.operators.skew import splittable_join
+from reelwright.plans.catalog_reports import REPORTS, Report, write_output, write_reports
 from reelwright.sources.json_lines import parse_records
-from reelwright.sources.published import Published, publish
-from reelwright.sources.schema import LONG
 from reelwright.sources.tables import read_table
 from reelwright.workspace import output_folder
 
-log = logging.getLogger(__name__)
 
-# The key under which a landed record names its request. Of an id's records, the latest request's counts.
-REQUEST_KEY = "_request_id"
-
-
-class Report(NamedTuple):
-    """How to compute a report from the catalogue, and the revenue column to total as a control figure."""
-
-    compute: Callable[[DataFrame], DataFrame]
-    revenue_column: str | None = None
-
-
-REPORTS = {
-    "kpi_rankings": Report(kpi_lists),
-    "search_genre_cast": Report(
-        lambda films: search_films(films, SCIENCE_FICTION_ACTION, "title", "genres", "vote_average", "revenue_musd"),
-        "revenue_musd",
-    ),
-    "search_cast_director": Report(
-        lambda films: search_films(films, ACTOR_WITH_DIRECTOR, "title", "director", "vote_average", "revenue_musd"),
-        "revenue_musd",
-    ),
-    "franchise_vs_standalone": Report(compare_franchises),
-    "franchise_success": Report(rank_franchises, "total_revenue_musd"),
-    "director_success": Report(rank_directors, "total_revenue_musd"),
-    "revenue_budget_points": Report(lambda films: scatter_points(films, "budget_musd", "revenue_musd")),
-    "roi_by_genre": Report(genre_roi_bars),
-    "popularity_rating_points": Report(lambda films: scatter_points(films, "vote_average", "popularity")),
-    "yearly_box_office": Report(yearly_revenue_line, "total_revenue_musd"),
-    "franchise_mean_revenue": Report(franchise_revenue_bars),
-}
-
-
-def _write(name: str, rows: DataFrame, revenue_column: str | None, output: str) -> Published:
-    metrics = {"revenue": money_total(revenue_column)} if revenue_column else None
-    written = publish(rows, f"{output}/{name}", metrics=metrics)
-    log.info("%s: %d rows and %d columns written to %s", name, written.count, len(rows.columns), written.location)
-    if not written.count:
-        log.warning("%s is empty", name)
-    return written
+def landed_catalog(landing: Landing) -> DataFrame:
+    """The catalogue of a landing's records. Of an id's records, that of the latest request counts."""
+    cleaned = clean_records(parse_records(landing.lines(), CATALOG_INPUT_SCHEMA).drop("parsed"))
+    ordered = splittable_join(cleaned, landing.latest_requests(), ["digest"]).drop("digest")
+    return order_columns(select_films(ordered, ["request_id"]))
 
 
 def run_analysis(
@@ -77,18 +32,9 @@ def run_analysis(
     is published whole and depends only on the input, so a stopped run can simply be started again.
     """
     spark = requests.sparkSession
-    landing = land_records(settle_requests(requests, attempts), f"{output}/landed", REQUEST_KEY)
-    records = parse_records(landing.lines(), StructType([*CATALOG_INPUT_SCHEMA, StructField(REQUEST_KEY, LONG)]))
-    catalog = _write("catalog", build_catalog(records.drop("parsed"), [REQUEST_KEY]), "revenue_musd", output)
-    films = catalog.read()
-
-    @inheritable_thread_target(spark)
-    def write_report(name: str) -> Published:
-        return _write(name, reports[name].compute(films), reports[name].revenue_column, output)
-
-    # The reports are independent and end in small stages, so together they keep the cluster busier.
-    with ThreadPoolExecutor(max(len(reports), 1)) as pool:
-        written = {"catalog": catalog, **dict(zip(reports, pool.map(write_report, reports)))}
+    landing = land_records(settle_requests(requests, attempts), f"{output}/landed")
+    catalog = write_output("catalog", landed_catalog(landing), "revenue_musd", output)
+    written = {"catalog": catalog, **write_reports(catalog.read(), output, reports)}
 
     figures = [("landed", landing.saved, None)]
     figures += [(name, version.count, version.metrics.get("revenue")) for name, version in written.items()]

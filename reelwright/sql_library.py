@@ -1,13 +1,14 @@
 """What the jobs return, stated a second time as DuckDB SQL.
 
 Each package keeps the statements in its ``sql`` folder, and the tests compare the jobs with them.
-A statement includes another by writing its name in double braces.
+A statement includes another by writing its name in double braces. ``{{a with b=c}}`` includes ``a`` with ``c``
+wherever that includes ``b``.
 """
 
 import re
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_INCLUDE = re.compile(r"\{\{(\w+)(?: with (\w+)=(\w+))?\}\}")
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
@@ -15,7 +16,10 @@ def has_sql(name: str) -> bool:
     return name in _FILES
 
 
-def load_sql(name: str) -> str:
+def load_sql(name: str, /, **instead: str) -> str:
     """The complete statement called ``name``, over views named after the input tables."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: f"(\n{load_sql(match[1])})", text)
+
+    def included(match: re.Match) -> str:
+        return f"(\n{load_sql(match[1], **instead, **({match[2]: match[3]} if match[2] else {}))})"
+
+    return _INCLUDE.sub(included, _FILES[instead.get(name, name)].read_text(encoding="utf-8"))

@@ -1,12 +1,15 @@
+import json
 import logging
 
 import pytest
 
 from reelwright.catalog.build import CATALOG_COLUMNS
-from reelwright.plans.full_analysis import REPORTS, Report, full_analysis_run, run_analysis
+from reelwright.ingest.landing import fetch_and_land
+from reelwright.plans.catalog_reports import REPORTS, Report, stored_catalog_reports
+from reelwright.plans.full_analysis import full_analysis_run, run_analysis
 from reelwright.sources.published import read_published
 from reelwright.sources.tables import read_table
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, attempt, lines_in, requests_for, tuples, write_tables
 
 
 def test_a_stopped_run_started_again_writes_every_output_once(spark, dirty_dir, tmp_path, caplog):
@@ -25,3 +28,29 @@ def test_a_stopped_run_started_again_writes_every_output_once(spark, dirty_dir,
         assert read_published(spark, f"{tmp_path}/{name}").count() == counts[name]
     assert tuple(read_published(spark, f"{tmp_path}/catalog").columns) == CATALOG_COLUMNS
     assert "skipped as failed" in caplog.text
+
+
+def test_objects_land_unchanged_and_the_latest_request_wins(spark, tmp_path):
+    def body(film_id: int, title: str) -> str:
+        figures = dict.fromkeys(("budget", "revenue", "runtime", "popularity", "vote_count"), 1)
+        return json.dumps({"id": film_id, "title": title, "status": "Released", **figures})
+
+    bodies = [body(1, "Again"), body(1, "Between"), body(1, "Again"), body(2, "Zed"), body(2, "Abe")]
+    attempts = [attempt(request_id, 0, 200, text) for request_id, text in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, fetch_requests=requests_for(1, 1, 1, 2, 2), fetch_attempts=attempts)
+    full_analysis_run(spark, data_dir, str(tmp_path / "run"))
+    fetch_and_land(spark, data_dir, str(tmp_path / "alone"))
+    for landing in ("run/landed", "alone"):
+        assert lines_in(spark, tmp_path / landing, "part=records") == sorted(bodies)
+    assert tuples(read_published(spark, f"{tmp_path}/run/catalog"), "id", "title") == [(1, "Again"), (2, "Abe")]
+
+
+def test_a_stored_catalogue_gives_the_same_reports_without_the_archive(spark, dirty_dir, tmp_path, caplog):
+    first = tuples(stored_catalog_reports(spark, dirty_dir, f"{tmp_path}/first"))
+    options = {"metric": "runtime", "ascending": True, "limit": 3, "counted": ["original_language", "mood"]}
+    again = stored_catalog_reports(spark, "nowhere", f"{tmp_path}/again", f"{tmp_path}/first/catalog", **options)
+    assert tuples(again) == first != []
+    assert {path.name for path in (tmp_path / "again").iterdir()} == {*REPORTS, "ranking", "value_counts"}
+    runtimes = tuples(read_published(spark, f"{tmp_path}/first/catalog").dropna(subset="runtime"), "runtime", "id")
+    assert tuples(read_published(spark, f"{tmp_path}/again/ranking"), "metric_value", "id") == sorted(runtimes)[:3]
+    assert "Can't count the values of mood" in caplog.text
