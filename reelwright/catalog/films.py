@@ -17,6 +17,7 @@ from reelwright.functions.lists import director_ids, director_names, distinct_id
 from reelwright.functions.numbers import known_millions, rating, zero_to_null
 from reelwright.functions.text import real_text
 from reelwright.operators.latest import latest_per_key
+from reelwright.sources.published import read_stored
 from reelwright.sources.tables import read_table
 
 _DERIVED: dict[str, Callable[[], Column]] = {
@@ -64,6 +65,10 @@ def current_films(records: DataFrame, *columns: str, **extra: ColumnOrName) -> D
     return latest_per_key(versions, ["id"], ARCHIVE_ORDER).where(F.isnotnull("film")).select("id", "film.*")
 
 
-def load_films(spark: SparkSession, data_dir: str, *columns: str, **extra: ColumnOrName) -> DataFrame:
-    """``current_films`` of the archive in ``data_dir``."""
+def load_films(
+    spark: SparkSession, data_dir: str, *columns: str, catalog: str | None = None, **extra: ColumnOrName
+) -> DataFrame:
+    """``current_films`` of the archive in ``data_dir``, or the films of the stored ``catalog`` if one is named."""
+    if catalog:
+        return read_stored(spark, catalog).select("id", *columns, *named(extra))
     return current_films(read_table(spark, data_dir, "movies"), *columns, **extra)

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructField, StructType
 
 from reelwright.catalog.flatten import flatten_records
 from reelwright.operators.ranking import top_per_group
+from reelwright.sources.published import read_stored
 from reelwright.sources.schema import RECORD_SCHEMA, leaf_paths
 from reelwright.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], limit: int = 20) -> Da
 
     An absent column is reported and left out.
     """
-    present = [name for name in columns if name in rows.columns]
+    present = [name for name in dict.fromkeys(columns) if name in rows.columns]
     for name in sorted(set(columns) - set(present)):
         log.warning("Can't count the values of %s: there is no such column", name)
     cells = F.array(*(F.struct(F.lit(name), F.col(name).cast("string")) for name in present))
@@ -103,9 +104,16 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return profile.select(name.alias("column_name"), "row_count", "null_count", "empty_count", distinct)
 
 
-def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most frequent values of each categorical column of the flattened archive."""
-    return value_counts(flatten_records(read_table(spark, data_dir, "movies")), CATEGORY_COLUMNS)
+def category_value_counts(
+    spark: SparkSession,
+    data_dir: str,
+    counted: Sequence[str] = CATEGORY_COLUMNS,
+    limit: int = 20,
+    catalog: str | None = None,
+) -> DataFrame:
+    """The most frequent values of the ``counted`` columns of the flattened archive, or of a stored catalogue."""
+    rows = read_stored(spark, catalog) if catalog else flatten_records(read_table(spark, data_dir, "movies"))
+    return value_counts(rows, counted, limit)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

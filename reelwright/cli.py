@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.catalog.profile import describe_schema, preview
 from reelwright.jobs import Job, all_jobs
 from reelwright.session import build_session
-from reelwright.sources.published import publish, read_published, versions_in_force
+from reelwright.sources.published import publish, read_stored
+from reelwright.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,14 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _form(annotation: type) -> dict:
+    """How an option of this type is given: as a switch, as several values or as one."""
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    value_type, *_ = typing.get_args(annotation) or [annotation]
+    return {"type": value_type, "nargs": "+" if typing.get_origin(annotation) is Sequence else None}
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -48,10 +57,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         run.add_argument("data_dir", help="the folder that holds the input tables")
         run.add_argument("--save", metavar="FOLDER", help="publish all the returned rows there, as Parquet")
         for option in _options(job):
-            value_type, *_ = typing.get_args(option.annotation) or [option.annotation]
-            required = option.default is option.empty
-            flag, hint = f"--{option.name.replace('_', '-')}", None if required else "default: %(default)s"
-            run.add_argument(flag, type=value_type, default=option.default, required=required, help=hint)
+            flag = f"--{option.name.replace('_', '-')}"
+            run.add_argument(flag, default=option.default, help="default: %(default)s", **_form(option.annotation))
     return parser
 
 
@@ -66,7 +73,8 @@ def _start_logging(log_file: str | None) -> None:
 
 
 def _open_table(spark: SparkSession, location: str) -> DataFrame:
-    return read_published(spark, location) if versions_in_force(spark, location) else spark.read.parquet(location)
+    upserted = UpsertTable.open(spark, location)
+    return upserted.read() if upserted else read_stored(spark, location)
 
 
 def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFrame:

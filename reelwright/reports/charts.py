@@ -92,31 +92,35 @@ def density_cells(films: DataFrame, grids: Mapping[str, Grid] = SCATTER_GRIDS) -
     )
 
 
-def revenue_budget_points(spark: SparkSession, data_dir: str, size: int = MAX_POINTS) -> DataFrame:
+def revenue_budget_points(
+    spark: SparkSession, data_dir: str, size: int = MAX_POINTS, catalog: str | None = None
+) -> DataFrame:
     """Draw films for the scatter chart of revenue against budget."""
-    return scatter_points(
-        load_films(spark, data_dir, "budget_musd", "revenue_musd"), "budget_musd", "revenue_musd", size
-    )
+    axes = ("budget_musd", "revenue_musd")
+    return scatter_points(load_films(spark, data_dir, *axes, catalog=catalog), *axes, size)
 
 
-def popularity_rating_points(spark: SparkSession, data_dir: str, size: int = MAX_POINTS) -> DataFrame:
+def popularity_rating_points(
+    spark: SparkSession, data_dir: str, size: int = MAX_POINTS, catalog: str | None = None
+) -> DataFrame:
     """Draw films for the scatter chart of popularity against rating."""
-    return scatter_points(load_films(spark, data_dir, "vote_average", "popularity"), "vote_average", "popularity", size)
+    axes = ("vote_average", "popularity")
+    return scatter_points(load_films(spark, data_dir, *axes, catalog=catalog), *axes, size)
 
 
-def roi_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def roi_by_genre(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """The mean return on investment per genre, lowest first, for the bar chart."""
-    return genre_roi_bars(load_films(spark, data_dir, "genres", "budget_musd", "revenue_musd"))
+    return genre_roi_bars(load_films(spark, data_dir, "genres", "budget_musd", "revenue_musd", catalog=catalog))
 
 
-def yearly_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_box_office(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """The total revenue per release year, for the line chart."""
-    return yearly_revenue_line(load_films(spark, data_dir, "release_date", "revenue_musd"))
+    return yearly_revenue_line(load_films(spark, data_dir, "release_date", "revenue_musd", catalog=catalog))
 
 
-def franchise_mean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_mean_revenue(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """The mean revenue of franchise and standalone films, for the bar chart."""
-    return franchise_revenue_bars(load_films(spark, data_dir, "belongs_to_collection", "revenue_musd"))
+    return franchise_revenue_bars(load_films(spark, data_dir, "belongs_to_collection", "revenue_musd", catalog=catalog))
 
 
 def scatter_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,16 +80,16 @@ def follow_sequels(films: DataFrame) -> DataFrame:
     )
 
 
-def franchise_vs_standalone(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_vs_standalone(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """Compare franchise and standalone films on revenue, return, budget, popularity and rating."""
     columns = ("belongs_to_collection", "budget_musd", "revenue_musd", "popularity", "vote_average")
-    return compare_franchises(load_films(spark, data_dir, *columns))
+    return compare_franchises(load_films(spark, data_dir, *columns, catalog=catalog))
 
 
-def franchise_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_success(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """The league table of all franchises by total revenue."""
     columns = ("belongs_to_collection", "budget_musd", "revenue_musd", "vote_average")
-    return rank_franchises(load_films(spark, data_dir, *columns))
+    return rank_franchises(load_films(spark, data_dir, *columns, catalog=catalog))
 
 
 def sequel_performance(spark: SparkSession, data_dir: str) -> DataFrame:

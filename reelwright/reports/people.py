@@ -73,9 +73,10 @@ def track_records(films: DataFrame) -> DataFrame:
     )
 
 
-def director_success(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def director_success(spark: SparkSession, data_dir: str, limit: int = 10, catalog: str | None = None) -> DataFrame:
     """The directors with the greatest total revenue, with film count and mean rating."""
-    return rank_directors(load_films(spark, data_dir, "director", "revenue_musd", "vote_average"), limit)
+    films = load_films(spark, data_dir, "director", "revenue_musd", "vote_average", catalog=catalog)
+    return rank_directors(films, limit)
 
 
 def actor_success(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

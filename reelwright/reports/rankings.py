@@ -120,16 +120,33 @@ def weighted_ratings(
     return top.select("id", "position", "title", "vote_count", "vote_average", "weighted_rating")
 
 
-def kpi_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_rankings(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
     """The ten best and worst lists: revenue, budget, profit, return on investment, votes, rating and popularity."""
     columns = ("title", "budget_musd", "revenue_musd", "vote_count", "vote_average", "popularity")
-    return kpi_lists(load_films(spark, data_dir, *columns))
-
+    return kpi_lists(load_films(spark, data_dir, *columns, catalog=catalog))
+
+
+def rank_by_metric(
+    spark: SparkSession,
+    data_dir: str,
+    metric: str | None = None,
+    ascending: bool = False,
+    limit: int = 10,
+    min_budget: float | None = None,
+    min_votes: int | None = None,
+    nulls_first: bool = False,
+    catalog: str | None = None,
+) -> DataFrame:
+    """Rank the films by a chosen metric, direction, floor, place for nulls and length.
 
-def rank_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four lists for review: the shortest films, big-budget returns, well-voted flops and unknown profits."""
-    columns = ("title", "budget_musd", "revenue_musd", "vote_count", "vote_average", "runtime")
-    lists = rank_many(load_films(spark, data_dir, *columns), REVIEW_RANKINGS, "title")
+    Without ``metric``, four lists for review: the shortest films, big-budget returns, well-voted flops and unknown
+    profits.
+    """
+    chosen = Ranking(metric, ascending, limit, min_budget, min_votes, nulls_first)
+    rankings = {metric: chosen} if metric else REVIEW_RANKINGS
+    stored = [ranking.metric for ranking in rankings.values() if not ranking.derived_columns()]
+    columns = dict.fromkeys(["title", "budget_musd", "revenue_musd", "vote_count", *stored])
+    lists = rank_many(load_films(spark, data_dir, *columns, catalog=catalog), rankings, "title")
     return lists.select(F.col("ranking").alias("setting"), "position", "id", "title", "metric_value")
 
 

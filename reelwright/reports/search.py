@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType
 
 from reelwright.catalog.films import film_columns, load_films
 from reelwright.functions.columns import ColumnOrName, record, with_stored
+from reelwright.functions.lists import SEPARATOR
 from reelwright.operators.ranking import rank_all
+from reelwright.operators.skew import shuffle_partitions, task_rows
 from reelwright.sources.tables import TABLE_SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -21,7 +23,7 @@ SEARCHED_COLUMNS = ("genres", "cast", "director")
 MAX_INLINE_SEARCHES = 500
 MAX_INLINE_CHARACTERS = 1_000_000
 
-_ANCHOR_LENGTH = 4
+_ANCHOR_LENGTHS = (8, 4, 2, 1)
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,12 @@ class Search:
     director_text: str | None = None
 
     def condition(self, *texts: ColumnOrName, whole_names: bool = False) -> Column:
-        """Whether a film matches, given its joined genres, cast and directors. ``whole_names`` rules out parts."""
+        """Whether a film matches, given its genres, cast and directors as joined texts or as lists.
+
+        ``whole_names`` rules out parts of names.
+        """
         search = F.from_json(F.lit(json.dumps(asdict(self))), TABLE_SCHEMAS["saved_searches"])
-        edge = "|" if whole_names else ""
+        edge = SEPARATOR if whole_names else ""
         return _matches(_terms(search, edge), _texts(*(texts or SEARCHED_COLUMNS), edge))
 
 
@@ -54,9 +59,8 @@ def _edged(text: ColumnOrName, edge: str) -> Column:
 
 
 def _texts(genres: ColumnOrName, cast: ColumnOrName, director: ColumnOrName, edge: str = "") -> Column:
-    return record(
-        genres=_edged(genres, edge), cast=F.lower(_edged(cast, edge)), director=F.lower(_edged(director, edge))
-    )
+    genres, cast, director = (_edged(F.concat_ws(SEPARATOR, names), edge) for names in (genres, cast, director))
+    return record(genres=genres, cast=F.lower(cast), director=F.lower(director))
 
 
 def _terms(search: Column, edge: str = "") -> Column:
@@ -104,12 +108,15 @@ def match_searches(films: DataFrame, searches: DataFrame, max_inline: int = MAX_
 def _join_on_anchors(films: DataFrame, searches: DataFrame) -> DataFrame:
     """Pair a film only with the searches whose anchor it contains, then test those in full.
 
-    An anchor is a few characters of a term that every match must contain, so no match is lost.
+    An anchor is the start of a term that every match must contain, so no match is lost. Most films contain a
+    common anchor, and all match a search without conditions. So the films are dealt evenly into blocks, and every
+    block meets its own copy of the searches.
     """
     terms, texts = F.col("_terms"), F.col("_texts")
 
     def anchor(field: str, term: Column) -> Column:
-        return F.when(term != "", record(field=F.lit(field), piece=F.right(term, F.lit(_ANCHOR_LENGTH))))
+        length = F.coalesce(*(F.when(F.char_length(term) >= length, length) for length in _ANCHOR_LENGTHS))
+        return F.when(term != "", record(field=F.lit(field), piece=F.left(term, length)))
 
     def pieces(field: str, length: int) -> Column:
         found = F.regexp_extract_all(texts[field], F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
@@ -127,12 +134,19 @@ def _join_on_anchors(films: DataFrame, searches: DataFrame) -> DataFrame:
         "_anchor", F.explode(F.when(required.isNull(), alternatives).otherwise(F.array(required)))
     )
 
-    contained = [pieces(field, length + 1) for field in SEARCHED_COLUMNS for length in range(_ANCHOR_LENGTH)]
-    offered = films.withColumn("_anchor", F.explode(F.concat(F.array(everything), *contained)))
+    shape = F.struct("_anchor.field", F.char_length("_anchor.piece"))
+    anchor_count, shapes = anchored.agg(F.count("*"), F.sort_array(F.collect_set(shape))).first()
+    # As many blocks as tasks, unless the copies of the searches would be more than those tasks are trusted with.
+    tasks = shuffle_partitions(films.sparkSession)
+    blocks = max(1, min(tasks, tasks * task_rows(films.sparkSession) // max(anchor_count, 1)))
+    copied = anchored.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = films.withColumn("_block", F.pmod(F.hash(*films.drop("_texts").columns), F.lit(blocks)))
+    contained = [pieces(field, length) if field else F.array(everything) for field, length in shapes]
+    offered = dealt.withColumn("_anchor", F.explode(F.concat(*contained)))
     # A film with several of a search's alternative genres is reported under the first of them only.
     first_found = F.get(F.filter(terms["any_genres"], lambda term: texts["genres"].contains(term)), 0)
     once = F.col("_anchor") == F.coalesce(required, anchor("genres", first_found))
-    return offered.join(anchored, "_anchor").where(_matches(terms, texts) & once)
+    return offered.join(copied, ["_anchor", "_block"]).where(_matches(terms, texts) & once)
 
 
 def rank_matches(matches: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -153,16 +167,18 @@ def _listing(matches: DataFrame, *shown: str) -> DataFrame:
     return rank_matches(matches.select("id", *columns)).select("id", "position", *columns)
 
 
-def _search_archive(spark: SparkSession, data_dir: str, search: Search, *shown: str) -> DataFrame:
-    """Test records before the latest of each id is chosen, so that no cast list is shuffled."""
-    films = load_films(spark, data_dir, *shown, is_match=search.condition(*film_columns(*SEARCHED_COLUMNS)))
-    return _listing(films.where("is_match"), *shown)
+def _find(spark: SparkSession, data_dir: str, catalog: str | None, search: Search, *shown: str) -> DataFrame:
+    """Archive records are tested before the latest of each id is chosen, so that no cast list is shuffled."""
+    is_match = search.condition(*(SEARCHED_COLUMNS if catalog else film_columns(*SEARCHED_COLUMNS)))
+    return _listing(load_films(spark, data_dir, *shown, catalog=catalog, is_match=is_match).where("is_match"), *shown)
 
 
-def search_genre_cast(spark: SparkSession, data_dir: str, actor: str = SCIENCE_FICTION_ACTION.cast_text) -> DataFrame:
+def search_genre_cast(
+    spark: SparkSession, data_dir: str, actor: str = SCIENCE_FICTION_ACTION.cast_text, catalog: str | None = None
+) -> DataFrame:
     """The science fiction action films with a given actor, best rated first."""
     search = Search(SCIENCE_FICTION_ACTION.any_genres, SCIENCE_FICTION_ACTION.all_genres, actor)
-    return _search_archive(spark, data_dir, search, "title", "genres", "vote_average", "revenue_musd")
+    return _find(spark, data_dir, catalog, search, "title", "genres", "vote_average", "revenue_musd")
 
 
 def search_cast_director(
@@ -170,10 +186,11 @@ def search_cast_director(
     data_dir: str,
     actor: str = ACTOR_WITH_DIRECTOR.cast_text,
     director: str = ACTOR_WITH_DIRECTOR.director_text,
+    catalog: str | None = None,
 ) -> DataFrame:
     """The films in which a given actor worked with a given director, best rated first."""
     search = Search(cast_text=actor, director_text=director)
-    return _search_archive(spark, data_dir, search, "title", "director", "vote_average", "revenue_musd")
+    return _find(spark, data_dir, catalog, search, "title", "director", "vote_average", "revenue_musd")
 
 
 def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:

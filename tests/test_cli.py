@@ -1,10 +1,14 @@
 import logging
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 
 from reelwright.cli import main
 from reelwright.jobs import all_jobs
+from reelwright.plans.catalog_reports import REPORTS
 from reelwright.sources.published import read_published
+from tests.support import movie, tuples, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -33,7 +37,50 @@ def test_a_job_runs_with_its_options_and_its_result_can_be_shown(spark, dirty_di
     assert "\n|position|\n" in shown
 
 
-def test_a_required_option_is_asked_for(capsys):
+def test_an_option_of_the_wrong_type_is_refused(capsys):
     with pytest.raises(SystemExit):
-        main(["run", "fetch_records_live", "data"])
-    assert "--base-url" in capsys.readouterr().err
+        main(["run", "fetch_records_live", "data", "--retries", "many"])
+    assert "--retries" in capsys.readouterr().err
+
+
+@pytest.fixture
+def run(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a job on three films, of which the last is too thin for the catalogue."""
+    values = {"budget": 2e7, "revenue": 5e7, "popularity": 1.5, "original_language": "en"}
+    movies = [movie(1, 1, runtime=90, vote_count=5, **values), movie(2, 2, runtime=80, vote_count=4, **values)]
+    films_dir = write_tables(tmp_path / "data", movies=[*movies, movie(3, 3, vote_count=9)])
+
+    def saved_rows(job: str, *options: str, data_dir: str = films_dir) -> DataFrame:
+        main(["run", job, data_dir, "--save", str(tmp_path / "saved"), *options])
+        return read_published(spark, str(tmp_path / "saved"))
+
+    return saved_rows
+
+
+def test_a_ranking_takes_a_metric_direction_floor_and_length(run):
+    ranked = run("rank_by_metric", "--metric", "runtime", "--ascending", "--limit", "2")
+    assert tuples(ranked, "setting", "position", "id") == [("runtime", 1, 2), ("runtime", 2, 1)]
+    ranked = run("rank_by_metric", "--metric", "roi", "--min-votes", "5", "--nulls-first")
+    assert tuples(ranked, "position", "id", "metric_value") == [(1, 3, None), (2, 1, 2.5)]
+
+
+def test_chosen_columns_are_counted_and_absent_ones_reported(run, caplog):
+    counts = run("category_value_counts", "--counted", "original_language", "mood")
+    assert tuples(counts) == [("original_language", 1, "en", 2), ("original_language", 2, None, 1)]
+    assert "Can't count the values of mood" in caplog.text
+
+
+def test_reports_run_on_a_stored_catalogue_without_the_archive(run, tmp_path):
+    catalog = str(tmp_path / "catalog")
+    run("catalog_build", "--output", catalog)
+    results = {name: run(name, "--catalog", catalog, data_dir="nowhere") for name in REPORTS}
+    assert set(tuples(results["kpi_rankings"], "id")) == {(1,), (2,)}
+    assert tuples(results["yearly_box_office"]) == [(None, 100.0)]
+
+
+def test_an_upserted_table_can_be_shown(run, tmp_path, capsys):
+    for _ in range(2):
+        run("catalog_upsert", "--output", str(tmp_path / "films"))
+    capsys.readouterr()
+    main(["show", str(tmp_path / "films"), "--columns", "title"])
+    assert capsys.readouterr().out.count("|Film ") == 3

@@ -2,8 +2,9 @@ import logging
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelwright.catalog.build import catalog_build
+from reelwright.catalog.build import catalog_build, catalog_with_lists
 from reelwright.catalog.films import load_films
 from reelwright.reports import charts
 from reelwright.reports.estimates import PERCENTILES, approx_metric_quantiles, approx_people_per_genre
@@ -12,7 +13,7 @@ from reelwright.reports.people import rank_directors
 from reelwright.reports.rankings import KPI_RANKINGS, Ranking, kpi_list, kpi_lists, rank_films
 from reelwright.reports.search import SEARCHED_COLUMNS, Search, match_searches, search_films
 from reelwright.sources.tables import read_table
-from tests.support import run_sql, table, tuples
+from tests.support import frame, run_sql, table, tuples
 
 COLUMNS = (
     "id long, budget_musd double, revenue_musd double, vote_average double, "
@@ -84,6 +85,25 @@ def test_many_searches_find_the_same_films_as_few(spark, dirty_dir):
     assert joined == inlined != []
 
 
+def test_a_search_that_every_film_matches_is_spread_over_tasks(spark, as_if_large):
+    films = spark.range(4000).selectExpr("id", "'Action' AS genres", "'' AS cast", "'' AS director")
+    searches = frame(spark, "saved_searches", [{"search_id": 1}, {"search_id": 2, "all_genres": ["Action"]}])
+    by_task = match_searches(films, searches, max_inline=0).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tuples(by_task)]
+    assert sum(sizes) == 8000
+    assert max(sizes) < 3000
+
+
+def test_searches_find_the_same_films_in_lists_as_in_joined_names(spark, dirty_dir):
+    searches = read_table(spark, dirty_dir, "saved_searches")
+    joined, listed = (
+        (tuples(match_searches(films, searches), "search_id", "id"), tuples(search_films(films, Search(["a"])), "id"))
+        for films in (catalog_build(spark, dirty_dir), catalog_with_lists(spark, dirty_dir))
+    )
+    assert listed == joined
+    assert all(listed)
+
+
 def test_co_directors_each_get_the_whole_film(films):
     ranked = tuples(rank_directors(films), "position", "director", "total_movies_directed", "total_revenue_musd")
     assert ranked == [(1, "Jo", 2, 5187.9), (2, "Kim", 2, 4851.8), (3, "Pat", 2, 4851.8), (4, "Ray", 1, 1332.7)]
