@@ -1,33 +1,66 @@
 """Fetch the requested films from the web service and land them."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwright.ingest.landing import land_records, settle_requests
+from reelwright.operators.skew import block_join
 from reelwright.sources.published import publish
-from reelwright.sources.tables import read_table
-from reelwright.sources.web_service import FilmService, fetch_log
+from reelwright.sources.tables import TABLE_SCHEMAS, read_table
+from reelwright.sources.web_service import MAX_RETRIES, TIMEOUT_SECONDS, FilmService, fetch_films, replay_films
 from reelwright.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 # The key is read from the environment, to keep it out of command lines and Spark's settings.
 API_KEY_VARIABLE = "REELWRIGHT_API_KEY"
 
 
-def fetch_records(requests: DataFrame, service: FilmService, output: str, connections: int = 32) -> DataFrame:
-    """Fetch every requested film, and say what became of each request. A failed id is skipped, never fatal.
+def land_fetched(requests: DataFrame, attempts: DataFrame, output: str, retries: int = MAX_RETRIES) -> DataFrame:
+    """Give every request the ``attempts`` made for its film, and say what became of each request.
 
     The log goes to ``<output>/attempts`` in the shape of ``fetch_attempts``, the records to ``<output>/landed``.
+    A film is settled once. Its requests, which may be very many, then copy the result in blocks.
     """
-    attempts = publish(fetch_log(requests, service, connections), f"{output}/attempts").read()
-    return land_records(settle_requests(requests, attempts, service.retries), f"{output}/landed").receipts()
+    listed = requests.select("request_id", "movie_id")
+
+    def per_request(per_film: DataFrame) -> DataFrame:
+        return block_join(listed.dropna(), per_film, "movie_id", spread_by="request_id")
+
+    publish(per_request(attempts).select(*TABLE_SCHEMAS["fetch_attempts"].names), f"{output}/attempts")
+    as_request = F.col("movie_id").alias("request_id")
+    films = listed.select(as_request, "movie_id").distinct()
+    settled = settle_requests(films, attempts.select(as_request, "*"), retries)
+    unasked = listed.where(F.isnull("movie_id")).withColumns({"outcome": F.lit("pending"), "attempts": F.lit(0)})
+    outcomes = per_request(settled.drop("request_id")).unionByName(unasked, allowMissingColumns=True)
+    return land_records(outcomes, f"{output}/landed").receipts()
+
+
+def fetch_records(requests: DataFrame, service: FilmService, output: str, connections: int = 32) -> DataFrame:
+    """Fetch every requested film once, and land it for each request. A failed id is skipped, never fatal."""
+    return land_fetched(requests, fetch_films(requests, service, connections), output, service.retries)
 
 
 def fetch_records_live(
-    spark: SparkSession, data_dir: str, base_url: str, output: str | None = None, connections: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    base_url: str | None = None,
+    output: str | None = None,
+    connections: int = 32,
+    timeout: float = TIMEOUT_SECONDS,
+    retries: int = MAX_RETRIES,
 ) -> DataFrame:
-    """Fetch the record and credits of every requested id from the web service, with timeouts and retries."""
-    service = FilmService(base_url, api_key=os.environ.get(API_KEY_VARIABLE))
-    return fetch_records(
-        read_table(spark, data_dir, "fetch_requests"), service, output_folder(spark, output), connections
-    )
+    """Fetch the record and credits of every requested id from the web service, with timeouts and retries.
+
+    Without ``base_url``, the service's answers come from the table ``service_answers``.
+    """
+    requests, output = read_table(spark, data_dir, "fetch_requests"), output_folder(spark, output)
+    service = FilmService(base_url or "", os.environ.get(API_KEY_VARIABLE), timeout=timeout, retries=retries)
+    if base_url:
+        return fetch_records(requests, service, output, connections)
+    log.warning("Without a base URL, nothing is fetched anew: the answers come from the table service_answers")
+    attempts = replay_films(requests, read_table(spark, data_dir, "service_answers"), service)
+    return land_fetched(requests, attempts, output, retries)

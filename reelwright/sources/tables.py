@@ -44,6 +44,8 @@ TABLE_SCHEMAS = {
         error_kind=TEXT,
         body=TEXT,
     ),
+    # What the web service answers to the n-th attempt for a film, for rehearsing a run without the network.
+    "service_answers": struct_of(movie_id=LONG, attempt=INT, delay_ms=INT, http_status=INT, body=TEXT),
     # Hand-kept spreadsheets: flat, all text, without film id or status.
     "movie_sheets": struct_of(sheet_id=LONG, **dict.fromkeys(_SHEET_COLUMNS, TEXT)),
     # The searches that users keep.

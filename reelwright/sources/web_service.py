@@ -1,10 +1,11 @@
 """Fetch film records from a web service, from the executors.
 
-The result is a log of attempts in the shape of the ``fetch_attempts`` table. A failure is a row in that
-log, never an exception, so one bad id doesn't stop the others.
+The result is a log of each film's attempts, like the ``fetch_attempts`` table without request ids. A failure
+is a row in that log, never an exception, so one bad id doesn't stop the others.
 """
 
 import http.client
+import itertools
 import json
 import time
 import urllib.error
@@ -12,7 +13,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -105,23 +106,53 @@ def _is_final(attempt: dict) -> bool:
         return False
 
 
-def fetch_log(requests: DataFrame, service: FilmService, connections: int) -> DataFrame:
-    """Fetch the films that ``requests`` ask for, and return each request's attempts.
+def fetch_films(ids: DataFrame, service: FilmService, connections: int) -> DataFrame:
+    """The attempts for each distinct ``movie_id`` in ``ids``, made over at most ``connections`` at a time.
 
-    A film is fetched once however often it is asked for, over at most ``connections`` at a time.
     The answers are written down before anything reads them, so no later retry calls the service again.
     """
-    arrow_schema = to_arrow_schema(_ATTEMPT)
     threads = min(connections, _THREADS_PER_TASK)
+    return _attempts(_wanted(ids).repartition(connections // threads, "movie_id"), service.fetch, threads)
+
+
+def replay_films(ids: DataFrame, answers: DataFrame, service: FilmService) -> DataFrame:
+    """Like ``fetch_films``, but every attempt meets its row of the ``service_answers`` table and not the network.
+
+    That rehearses a run, or another timeout or number of retries. An attempt without a row loses its connection.
+    """
+
+    def fetch(movie_id: int, script: list[dict] | None) -> list[dict]:
+        listed, numbers = {answer["attempt"]: answer for answer in script or ()}, itertools.count()
+
+        def transport(url: str, timeout: float) -> tuple[int, str]:
+            answer = listed.get(next(numbers), {})
+            if (answer.get("delay_ms") or 0) > 1000 * timeout:
+                raise TimeoutError
+            if answer.get("http_status") is None:
+                raise ConnectionError
+            return answer["http_status"], answer["body"]
+
+        return replace(service, transport=transport, retry_wait=0).fetch(movie_id)
+
+    within_reach = answers.where(F.col("attempt").between(0, service.retries))
+    answer = F.struct("attempt", "delay_ms", "http_status", "body")
+    scripts = within_reach.groupBy("movie_id").agg(F.collect_set(answer).alias("script"))
+    return _attempts(_wanted(ids).join(scripts, "movie_id", "left"), fetch, threads=1)
+
+
+def _wanted(ids: DataFrame) -> DataFrame:
+    return ids.select("movie_id").dropna().distinct()
+
+
+def _attempts(films: DataFrame, fetch: Callable[..., list[dict]], threads: int) -> DataFrame:
+    """The attempts that ``fetch`` makes, given the columns of each row of ``films``."""
+    arrow_schema = to_arrow_schema(_ATTEMPT)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _IDS_PER_BATCH):
-                    logs = pool.map(service.fetch, batch["movie_id"].slice(start, _IDS_PER_BATCH).to_pylist())
+                    logs = pool.map(fetch, *batch.slice(start, _IDS_PER_BATCH).to_pydict().values())
                     yield pa.RecordBatch.from_pylist([attempt for tries in logs for attempt in tries], arrow_schema)
 
-    wanted = requests.where(F.isnotnull("movie_id")).select("request_id", "movie_id")
-    ids = wanted.select("movie_id").distinct().repartition(connections // threads, "movie_id")
-    attempts = materialize(ids.mapInArrow(fetch_batches, _ATTEMPT))
-    return wanted.join(attempts, "movie_id").select(*TABLE_SCHEMAS["fetch_attempts"].names)
+    return materialize(films.mapInArrow(fetch_batches, _ATTEMPT))

@@ -6,7 +6,6 @@ import urllib.error
 import urllib.request
 from collections import Counter
 from io import BytesIO
-from pathlib import Path
 
 import pytest
 
@@ -18,22 +17,7 @@ from reelwright.sources.published import current_location, read_published
 from reelwright.sources.schema import RECORD_COLUMNS
 from reelwright.sources.tables import read_table
 from reelwright.sources.web_service import FilmService, http_get
-from tests.support import at, frame, tuples, write_tables
-
-
-def requests_for(*movie_ids: int | None) -> list[dict]:
-    return [
-        {"request_id": n, "run_id": 1, "movie_id": wanted, "requested_at": at()} for n, wanted in enumerate(movie_ids)
-    ]
-
-
-def attempt(request_id: int, number: int, status: int | None, body: str | None = None) -> dict:
-    return {"request_id": request_id, "attempt": number, "started_at": at(), "http_status": status, "body": body}
-
-
-def lines_in(spark, output: Path, part: str = "") -> list[str]:
-    files = Path(current_location(spark, str(output)), part).glob("part-*")
-    return sorted(line for file in files for line in file.read_text(encoding="utf-8").split("\n") if line)
+from tests.support import attempt, frame, lines_in, requests_for, tuples, write_tables
 
 
 def test_every_request_is_settled_and_landed_once(spark, tmp_path, caplog):
@@ -141,6 +125,28 @@ def test_the_fetcher_retries_skips_failures_and_asks_once_per_film(spark, tmp_pa
     ]
 
 
+def test_the_fetcher_follows_a_table_of_answers_and_spreads_a_busy_film(spark, as_if_large, tmp_path):
+    def answer(movie_id: int, number: int, delay: int | None, status: int | None, body: str | None) -> dict:
+        return {"movie_id": movie_id, "attempt": number, "delay_ms": delay, "http_status": status, "body": body}
+
+    answers = [
+        *[answer(1, 0, 10_000, 200, '{"title": "Just in time"}')] * 2,
+        *(answer(2, 0, 10_001, 200, '{"title": "Late"}'), answer(2, 1, 5, None, None), answer(2, 3, 5, 200, None)),
+        *(answer(2, 4, None, 200, '{"title": "Fifth"}'), answer(2, 5, 5, 200, '{"title": "Not needed"}')),
+        answer(3, 6, 5, 200, '{"title": "Out of reach"}'),
+    ]
+    data_dir = write_tables(tmp_path, fetch_requests=requests_for(2, 3, 4, *[1] * 1000), service_answers=answers)
+    receipts = fetch_records_live(spark, data_dir, output=str(tmp_path))
+    assert Counter(tuples(receipts, "movie_id", "outcome", "attempts", "title")) == {
+        (1, "landed", 1, "Just in time"): 1000,
+        (2, "landed", 5, "Fifth"): 1,
+        (3, "failed", 6, None): 1,
+        (4, "failed", 6, None): 1,
+    }
+    landed = spark.read.text(current_location(spark, f"{tmp_path}/landed") + "/part=records")
+    assert max(tuples(landed.groupBy("_metadata.file_name").count(), "count")) < (700,)
+
+
 def test_the_live_job_reads_a_mirror_on_disk(spark, tmp_path):
     (tmp_path / "mirror" / "movie").mkdir(parents=True)
     (tmp_path / "mirror" / "movie" / "5").write_text('{"id": 5, "title": "Zoë"}', encoding="utf-8")
