@@ -1,9 +1,8 @@
 """Suggest a genre from a film's overview, with a naive Bayes model that is itself a table."""
 
 import logging
-import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
@@ -12,12 +11,10 @@ from reelwright.functions.lists import distinct_names
 from reelwright.functions.text import words
 from reelwright.models.returns import FIRST_TEST_YEAR
 from reelwright.operators.skew import splittable_join
-from reelwright.workspace import Staged, materialize
+from reelwright.workspace import Staged
 
 log = logging.getLogger(__name__)
 
-# The model chooses among this many of the commonest training genres.
-MAX_GENRES = 48
 # Every genre is given this many words at their overall frequencies, so that no word is impossible in it.
 _PRIOR_WORDS = 2_000
 
@@ -28,56 +25,52 @@ def suggest_genres(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) ->
     Reports how often the suggestion is among the genres of a film that has some.
     """
     lists = {"genres": distinct_names("genres"), "words": F.array_distinct(words("overview"))}
-    texts = materialize(films.where(F.isnotnull("overview")).select("id", "release_year", *named(lists)))
+    texts = Staged(films.where(F.isnotnull("overview")).select("id", "release_year", *named(lists)))
     has_genres = F.size("genres") > 0
     trains = F.coalesce(has_genres & (F.col("release_year") < first_test_year), F.lit(False))
-    predicted = _classify(texts.where(~trains), training=texts.where(trains))
+    predicted = _classify(texts.rows.where(~trains), training=texts.rows.where(trains))
 
     is_right = F.array_contains("genres", F.col("predicted_genre"))
     judged = predicted.select("id", has_genres.alias("has_genres"), "predicted_genre", is_right.alias("is_right"))
     scored = Staged(judged, tested=F.count_if("has_genres"), right=F.count_if("is_right"))
+    texts.discard()
     tested, right = scored.metrics["tested"], scored.metrics["right"]
     log.info("The suggestion is right for %d of %d test films (%.1f%%)", right, tested, 100 * right / max(tested, 1))
     return scored.rows.drop("is_right")
 
 
 def _classify(texts: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``predicted_genre`` to ``texts``. A training film of several genres is a fraction of a film in each."""
+    """Add ``predicted_genre`` to ``texts``: the likeliest of all genres that have used one of its words.
+
+    A training film of several genres is a fraction of a film in each.
+    """
     labelled = training.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
-    sizes = labelled.groupBy("genre").agg(F.expr("sum(weight) AS films"), F.expr("sum(weight * size(words)) AS words"))
-    genres = sizes.orderBy(F.desc("films"), "genre").take(MAX_GENRES)
-    if not genres:
-        return texts.withColumn("predicted_genre", F.lit(None).cast("string"))
-
-    names = [row.genre for row in genres]
-    model = _word_evidence(labelled, names, all_words=sum(row.words for row in genres))
-    log_chances = [
-        math.log(row.films) + F.sum(f"evidence_{place}") - F.count("*") * math.log(row.words + _PRIOR_WORDS)
-        for place, row in enumerate(genres)
-    ]
-    best = (
-        splittable_join(texts.select("id", F.explode("words").alias("word")), model, ["word"])
-        .groupBy("id")
-        .agg(F.array(*log_chances).alias("scores"))
-        .select("id", F.array_position("scores", F.array_max("scores")).cast("int").alias("best"))
+    genres = Staged(
+        labelled.groupBy("genre").agg(F.expr("sum(weight) AS films"), F.expr("sum(weight * size(words)) AS words")),
+        all_words=F.greatest(F.sum("words"), F.lit(1)),
+        commonest=F.min_by("genre", F.struct(-F.col("films"), "genre")),
+    )
+    # The log of a word's smoothed count in a genre, over its prior count.
+    evidence = F.log1p(F.col("share") * (genres.metrics["all_words"] / _PRIOR_WORDS))
+    candidates = (
+        splittable_join(texts.select("id", F.explode("words").alias("word")), _word_shares(labelled), ["word"])
+        .groupBy("id", "genre")
+        .agg(F.sum(evidence).alias("evidence"), F.sum("share").alias("shares"))
     )
-    # A text without any known word gets the commonest genre.
-    chosen = F.element_at(F.lit(names), F.coalesce("best", F.lit(1)))
+    # A word's shares add up to 1, so a text's add up to its number of known words.
+    known_words = F.sum("shares").over(Window.partitionBy("id"))
+    surprise = known_words * F.log(F.col("words") + _PRIOR_WORDS) - F.log("films") - F.col("evidence")
+    weighed = candidates.join(genres.rows, "genre").withColumn("surprise", surprise)
+    best = weighed.groupBy("id").agg(F.min_by("genre", F.struct("surprise", "genre")).alias("best"))
+    chosen = F.coalesce("best", F.lit(genres.metrics["commonest"]))
     return texts.join(best, "id", "left").withColumn("predicted_genre", chosen)
 
 
-def _word_evidence(labelled: DataFrame, genres: list[str], all_words: float) -> DataFrame:
-    """Per word, one column for each of ``genres``: the log of its smoothed count there over its prior count.
-
-    With one row per word, scoring joins each word of a text only once.
-    """
-    uses = labelled.where(F.col("genre").isin(genres)).select(
-        (F.array_position(F.lit(genres), F.col("genre")) - 1).alias("place"), "weight", F.explode("words").alias("word")
-    )
-    prior_count = F.sum("weight") * _PRIOR_WORDS / max(all_words, 1)
-    counts = [F.sum(F.when(F.col("place") == place, F.col("weight")).otherwise(0)) for place in range(len(genres))]
-    evidence = {f"evidence_{place}": F.log1p(count / prior_count) for place, count in enumerate(counts)}
-    return uses.groupBy("word").agg(*named(evidence))
+def _word_shares(labelled: DataFrame) -> DataFrame:
+    """One row for each ``word`` and ``genre`` that uses it, with that genre's ``share`` of the word's uses."""
+    uses = labelled.select("genre", "weight", F.explode("words").alias("word"))
+    counts = uses.groupBy("word", "genre").agg(F.sum("weight").alias("uses"))
+    return counts.selectExpr("word", "genre", "uses / sum(uses) OVER (PARTITION BY word) AS share")
 
 
 def genre_from_overview(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:

@@ -1,17 +1,16 @@
 """Predict what a film will earn from what is known before its release.
 
-A ridge regression learns the log of revenue over budget from older films. Genres and languages are
-indicators. Studios, collections and people are too many for that, so each kind enters as one track
-record, and the model stays a few dozen numbers however large the catalogue grows.
+A ridge regression learns the log of revenue over budget from older films. Every genre, language, studio,
+collection and person has a track record, kept in a table. Each kind enters the regression as the mean of
+a film's records, so none is left out however many there are.
 """
 
 import logging
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ log = logging.getLogger(__name__)
 
 FIRST_TEST_YEAR = 2012
 HIT_MULTIPLE = 2
+DECISIVE_MULTIPLE = 20.0
 INPUT_COLUMNS = (
     *("release_year", "budget_musd", "revenue_musd", "runtime", "genres", "original_language"),
     *("belongs_to_collection", "collection_id", "company_ids", "director_ids", "actor_ids"),
@@ -34,10 +34,6 @@ INPUT_COLUMNS = (
 
 # Every weight and track record is pulled toward "no effect" as if by this many ordinary films.
 _PRIOR_FILMS = 10
-_INDICATORS = 64
-_LONGEST_RUNTIME = 300
-# Beyond twenty times the budget, or a twentieth of it, the size of a hit or flop says nothing more about hits.
-_MAX_MULTIPLE = 20.0
 
 
 @dataclass(frozen=True)
@@ -63,10 +59,9 @@ def forecast_returns(films: DataFrame, log_return: Column, first_test_year: int)
     )
     if dated.metrics["examples"]:
         described = materialize(_with_features(dated.rows, dated.metrics["mean"]))
-        vectors = described.withColumn("features", array_to_vector("features"))
-        ridge = LinearRegression(labelCol="known", predictionCol="expected", solver="normal", standardization=False)
-        model = ridge.setRegParam(_PRIOR_FILMS / dated.metrics["examples"]).fit(vectors.where(F.isnotnull("known")))
-        predicted, error = model.transform(vectors.where(F.isnull("known"))), model.summary.rootMeanSquaredError
+        dated.discard()
+        expected, error = _fit_ridge(described.where(F.isnotnull("known")))
+        predicted = described.where(F.isnull("known")).withColumn("expected", expected)
     else:
         log.warning("No films to learn from: every film is expected to earn its budget")
         predicted, error = dated.rows.withColumn("expected", F.lit(0.0)), 1.0
@@ -74,33 +69,41 @@ def forecast_returns(films: DataFrame, log_return: Column, first_test_year: int)
     return Forecast(predicted.withColumn("baseline", baseline), error)
 
 
+def _fit_ridge(training: DataFrame) -> tuple[Column, float]:
+    """The prediction of ``known`` from ``features``, and its root mean squared error on ``training``.
+
+    One pass sums the products of every two values. The weights follow from those exactly, also for constant features.
+    """
+    values = training.select(F.concat(F.array(F.lit(1.0)), "features", F.array("known")).alias("values"))
+    pairs = values.select(F.posexplode("values").alias("row", "x"), F.posexplode("values").alias("column", "y"))
+    sums = sorted(pairs.groupBy("row", "column").agg(F.expr("sum(x * y)")).collect())
+    products = np.array([total for *_, total in sums]).reshape(math.isqrt(len(sums)), -1)
+    penalty = np.diag([0, *[_PRIOR_FILMS] * (len(products) - 2)])
+    intercept, *weights = np.linalg.solve(products[:-1, :-1] + penalty, products[:-1, -1]).tolist()
+    miss = np.array([intercept, *weights, -1])
+    expected = sum((F.col("features")[place] * weight for place, weight in enumerate(weights)), F.lit(intercept))
+    return expected, math.sqrt(max(miss @ products @ miss, 0) / products[0, 0])
+
+
 def _with_features(films: DataFrame, mean_return: float) -> DataFrame:
     track_records = _track_records(films, mean_return)
-    hours = F.when(F.col("runtime").between(1, _LONGEST_RUNTIME), F.col("runtime") / 60)
-    figures = F.array(
+    log_hours = F.log(F.col("runtime") / 60)
+    features = F.array(
         "log_budget",
         is_franchise().cast("double"),
         F.log1p(F.size("actor_ids")),
-        hours.isNull().cast("double"),
-        *(F.coalesce(value, F.lit(0.0)) for value in (hours, *track_records.drop("id").columns)),
+        log_hours.isNull().cast("double"),
+        *(F.coalesce(value, F.lit(0.0)) for value in (log_hours, *track_records.drop("id").columns)),
     )
-    language = F.concat_ws(" ", F.lit("language"), "original_language")
-    tagged = films.withColumn("tags", F.array_append(distinct_names("genres"), language))
-    features = F.concat(figures, _tag_indicators(tagged.where(F.isnotnull("known"))))
     kept = ("id", "budget_musd", "revenue_musd", "log_budget", "known")
-    return tagged.join(track_records, "id", "left").select(*kept, features.alias("features"))
-
-
-def _tag_indicators(training: DataFrame) -> Column:
-    """For each of the commonest ``tags`` of the training films, 1 if a film has it and 0 if not."""
-    counts = training.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    commonest = [row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_INDICATORS)]
-    return F.transform(F.lit(commonest), lambda tag: F.array_contains("tags", tag).cast("double"))
+    return films.join(track_records, "id", "left").select(*kept, features.alias("features"))
 
 
 def _track_records(films: DataFrame, mean_return: float) -> DataFrame:
     """Per film and kind of participant: by how much the participants' other training films beat the mean."""
     kinds = {
+        "genre_record": F.transform(distinct_names("genres"), lambda genre: F.xxhash64(genre)),
+        "language_record": F.array(F.xxhash64("original_language")),
         "collection_record": F.array("collection_id"),
         "studio_record": F.col("company_ids").cast("array<long>"),
         "director_record": F.col("director_ids"),
@@ -143,14 +146,17 @@ def predict_revenues(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
     return scored.rows.drop("baseline")
 
 
-def predict_hits(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def predict_hits(
+    films: DataFrame, first_test_year: int = FIRST_TEST_YEAR, decisive_multiple: float = DECISIVE_MULTIPLE
+) -> DataFrame:
     """Each newer film's chance of earning ``HIT_MULTIPLE`` times its budget. Reports how well that ranks the hits.
 
     The model learns the size of the return, which tells it more than hit or miss. The chance is that of
-    its error, taken as logistic, lifting the film over the line.
+    its error, taken as logistic, lifting the film over the line. A film that earned more than
+    ``decisive_multiple`` times its budget, or less than that part of it, counts as just that much of a hit or flop.
     """
     multiple = F.col("revenue_musd") / F.col("budget_musd")
-    log_return = F.log(F.least(F.greatest(multiple, F.lit(1 / _MAX_MULTIPLE)), F.lit(_MAX_MULTIPLE)))
+    log_return = F.log(F.least(F.greatest(multiple, F.lit(1 / decisive_multiple)), F.lit(decisive_multiple)))
     usable = films.where((F.col("budget_musd") >= ROI_MIN_BUDGET_MUSD) & F.isnotnull("revenue_musd"))
     forecast = forecast_returns(usable, log_return, first_test_year)
     scale = max(forecast.error, 0.1) * math.sqrt(3) / math.pi
@@ -174,6 +180,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str, first_test_year: int =
     return predict_revenues(load_films(spark, data_dir, *INPUT_COLUMNS), first_test_year)
 
 
-def hit_prediction(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def hit_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    first_test_year: int = FIRST_TEST_YEAR,
+    decisive_multiple: float = DECISIVE_MULTIPLE,
+) -> DataFrame:
     """Estimate each newer film's chance of earning at least twice its budget, learned from older films."""
-    return predict_hits(load_films(spark, data_dir, *INPUT_COLUMNS), first_test_year)
+    return predict_hits(load_films(spark, data_dir, *INPUT_COLUMNS), first_test_year, decisive_multiple)

@@ -100,6 +100,26 @@ def test_suggested_genres_beat_guessing_the_commonest(spark, large_dir, films, c
     assert f"right for {right} of {len(tested)}" in caplog.text
 
 
+def test_every_one_of_many_genres_can_be_suggested(spark, tmp_path):
+    def film(n: int, **when) -> dict:
+        return movie(n, n, overview=f"a tale of {'x' * (1 + n % 200)}", genres=names(f"Genre {n % 200}"), **when)
+
+    rows = [film(n, **OLD) for n in range(1000)] + [film(n, **NEW) for n in range(1000, 1200)]
+    suggested = genre_from_overview(spark, write_tables(tmp_path, movies=rows))
+    assert tuples(suggested, "id", "predicted_genre") == [(n, f"Genre {n % 200}") for n in range(1000, 1200)]
+
+
+def test_a_rare_language_s_effect_is_learned_among_many(spark, tmp_path):
+    def film(n: int, language: int, **when) -> dict:
+        revenue = 2e7 * (8 if language == 99 else 1 + language % 3)
+        return movie(n, n, budget=2e7, revenue=revenue, original_language=f"l{language}", **when)
+
+    rows = [film(n, n % 99, **OLD) for n in range(1980)] + [film(2000 + n, 99, **OLD) for n in range(10)]
+    rows += [film(3000 + language, language, **NEW) for language in (0, 1, 2, 99)]
+    forecast = tuples(revenue_forecast(spark, write_tables(tmp_path, movies=rows)))
+    assert [predicted for _, _, predicted in forecast] == pytest.approx([real for _, real, _ in forecast], abs=0.5)
+
+
 def test_the_last_word_of_a_long_overview_counts(spark, tmp_path):
     rows = [
         *(movie(n, n, overview="a quiet family", genres=names("Drama"), **OLD) for n in range(60)),
