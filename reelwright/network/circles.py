@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
-from reelwright.operators.bipartite import bipartite
+from reelwright.operators.bipartite import Neighbours, bipartite
 from reelwright.operators.skew import splittable_join
-from reelwright.workspace import Staged, materialize
+from reelwright.workspace import Staged
 
 log = logging.getLogger(__name__)
 
 MIN_CIRCLE_SIZE = 3
 MIN_CIRCLE_FILMS = 2
-# Voting ends once a pass brings less than this share of the credits into agreement.
-_MIN_GAIN = 0.005
 
 
 def _count_without_ties(candidate: str) -> Column:
@@ -32,31 +30,56 @@ def _majority(votes: DataFrame, voter_of: str) -> DataFrame:
     )
 
 
-def _label_people(films: DataFrame) -> DataFrame:
-    """People take the label that most of their films have, and films that of most of their people, in turn.
+class _Side:
+    """The people or the films, with their current ``labels`` and a mark on those that have just ``changed``."""
 
-    Neither move can lower the number of credits whose person and film agree, so the voting comes to an end.
+    def __init__(self, node: str, neighbours: Neighbours):
+        self.node, self.neighbours = node, neighbours
+        self.labels: Staged | None = None
+
+    def follow(self, voters: "_Side") -> None:
+        """Take the majority label of ``voters``. Only nodes with a voter whose label has changed are counted again."""
+        cast = voters.labels.rows.select(voters.node, "label")
+        if self.labels is None:
+            self.hold(_majority(voters.neighbours.send(cast), self.node).withColumn("changed", F.lit(True)))
+            return
+        stirred = voters.neighbours.send(voters.labels.rows.where("changed")).select(self.node).distinct()
+        fresh = _majority(voters.neighbours.attach(self.neighbours.send(stirred), cast), self.node)
+        figures = fresh.columns[1:]
+        both = self.labels.rows.join(fresh.select(self.node, F.struct(*figures).alias("fresh")), self.node, "left")
+        current = (F.coalesce(f"fresh.{name}", name).alias(name) for name in figures)
+        self.hold(both.select(self.node, *current, F.expr("fresh.label != label AS changed")))
+
+    def hold(self, labels: DataFrame) -> None:
+        self.labels = Staged(labels, changes=F.count_if("changed"), agreed=F.sum("agreeing")).replacing(self.labels)
+
+
+def label_network(films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``label`` of every regular and of every film with one, where each has that of most of its neighbours.
+
+    People and films vote in turn until no label changes. Every change brings more credits into agreement, or as
+    many under a label that wins ties, so the voting comes to an end.
     """
-    credits = materialize(films).select(F.col("id").alias("movie_id"), F.explode("person_ids").alias("person_id"))
+    teams = Staged(films)
+    credits = teams.rows.select(F.col("id").alias("movie_id"), F.explode("person_ids").alias("person_id"))
     regulars = credits.groupBy("person_id").count().where(F.col("count") >= MIN_CIRCLE_FILMS)
-    voters = Staged(splittable_join(credits, regulars, ["person_id"]))
+    edges = Staged(splittable_join(credits, regulars, ["person_id"])).replacing(teams)
 
     # A film starts under its least busy regular. Under its star, one label would swallow the network.
     least_busy = F.min_by("person_id", _count_without_ties("person_id"))
-    film_labels = voters.rows.groupBy("movie_id").agg(least_busy.alias("label"))
-    with bipartite(voters, ["person_id"], ["movie_id"]) as (of_person, of_film):
-
-        def follow(labelled_films: DataFrame) -> Staged:
-            labelled_people = _majority(of_film.send(labelled_films), "person_id")
-            return Staged(labelled_people, agreed=F.coalesce(F.sum("agreeing"), F.lit(0)))
-
-        people, gain = follow(film_labels), voters.count
-        while gain > _MIN_GAIN * voters.count:
-            before, people = people, follow(_majority(of_person.send(people.rows), "movie_id"))
-            gain = people.metrics["agreed"] - before.metrics["agreed"]
-            before.discard()
-    log.info("%d of %d credits of regulars lie within their circles", people.metrics["agreed"], voters.count)
-    return people.rows_in(films.sparkSession)
+    first_labels = edges.rows.groupBy("movie_id").agg(least_busy.alias("label"))
+    with bipartite(edges, ["person_id"], ["movie_id"]) as (of_person, of_film):
+        people, movies = _Side("person_id", of_person), _Side("movie_id", of_film)
+        people.hold(_majority(of_film.send(first_labels), "person_id").withColumn("changed", F.lit(True)))
+        voters, following = people, movies
+        while True:
+            following.follow(voters)
+            if not following.labels.metrics["changes"]:
+                break
+            voters, following = following, voters
+    edges.discard()
+    log.info("%d of %d credits of regulars lie within their circles", people.labels.metrics["agreed"] or 0, edges.count)
+    return people.labels.rows_in(films.sparkSession), movies.labels.rows_in(films.sparkSession)
 
 
 def find_circles(films: DataFrame, min_size: int = MIN_CIRCLE_SIZE) -> DataFrame:
@@ -65,7 +88,8 @@ def find_circles(films: DataFrame, min_size: int = MIN_CIRCLE_SIZE) -> DataFrame
     A member made at least two of the circle's films, and those are at least half of their own.
     ``cohesion`` is the share of all the members' credits that are in the circle's films.
     """
-    people = _label_people(films).withColumnsRenamed({"total": "film_count", "agreeing": "community_films"})
+    labelled, _ = label_network(films)
+    people = labelled.withColumnsRenamed({"total": "film_count", "agreeing": "community_films"})
     members = people.where(F.col("community_films") >= F.greatest(F.lit(MIN_CIRCLE_FILMS), F.col("film_count") / 2))
     circles = members.groupBy("label").agg(
         F.min("person_id").alias("community_id"),

@@ -1,18 +1,21 @@
 """How many co-star steps lead from one actor to every other.
 
-The search moves outward one step per Spark job, over a table of the credits that it hasn't used yet.
-Once it has crossed the dense core, what is left falls apart into pockets. Each pocket that fits a task is
-searched there to its end, so a long chain of films doesn't cost a job per step.
+The search moves outward one step per Spark job. Only the frontier is sent through the cached neighbour
+lists, and only the newly reached actors are written. Once it has crossed the dense core, what is left falls
+apart into pockets. Each pocket that fits a task is searched there to its end, so a long chain of films
+doesn't cost a job per step.
 """
 
-from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
+from reelwright.operators.bipartite import bipartite
 from reelwright.operators.components import connected_components
 from reelwright.operators.skew import shuffle_partitions, splittable_join, task_rows
 from reelwright.session import ship_with_tasks
@@ -20,8 +23,8 @@ from reelwright.workspace import Staged, materialize
 
 ship_with_tasks(__name__)
 
-# Pockets are split off after this many steps, and again whenever the number of steps has doubled.
-_FIRST_SPLIT = 3
+# Pockets are split off after this many steps, and again after twice as many more.
+_FIRST_SPLIT = 8
 _PATH = "person_id long, distance int, via_movie_id long"
 # Among the unused credits, those of the actors reached last have a distance. They are the frontier.
 _ON_FRONTIER = "distance IS NOT NULL"
@@ -40,34 +43,40 @@ def steps_from(films: DataFrame, centre: int | None = None) -> DataFrame:
     unused = credits.withColumn("distance", F.when(F.col("person_id") == centre, 0))
     paths = [unused.select("person_id", "distance", F.lit(None).cast("long").alias("via_movie_id"))]
 
-    distance, next_split = 0, _FIRST_SPLIT
+    distances = range(1, _FIRST_SPLIT + 1)
     while unused is not None:
-        if distance == next_split:
+        levels, unused = _walk(unused, distances)
+        paths += levels
+        if unused is not None:
             found, unused = _search_pockets(unused)
-            next_split *= 2
-        else:
-            distance += 1
-            found, unused = _step(unused, distance)
-        paths.append(found)
+            paths.append(found)
+        distances = range(distances.stop, distances.stop + 2 * len(distances))
 
     # Every actor is there without a path, and at most once with one.
     known = [F.max(name).alias(name) for name in ("distance", "via_movie_id")]
     return reduce(DataFrame.unionByName, paths).groupBy("person_id").agg(*known)
 
 
-def _step(credits: DataFrame, distance: int) -> tuple[DataFrame, DataFrame | None]:
-    """Enter the frontier's films. Returns the new paths, and the unused credits unless the frontier has died out."""
-    entered = credits.where(_ON_FRONTIER).select("movie_id", F.lit(True).alias("entered")).distinct()
-    marked = splittable_join(credits.where(_UNREACHED).drop("distance"), entered, ["movie_id"], "left")
-    reached = marked.where("entered").groupBy("person_id").agg(F.min("movie_id").alias("via_movie_id"))
-    updated = splittable_join(marked, reached.withColumn("distance", F.lit(distance)), ["person_id"], "left")
+def _walk(credits: DataFrame, distances: range) -> tuple[list[DataFrame], DataFrame | None]:
+    """The paths at each of the next ``distances``, and the unused credits unless the frontier has died out."""
+    spark, edges = credits.sparkSession, Staged(credits)
+    levels = [edges.rows.where(_ON_FRONTIER).select("person_id").distinct()]
 
-    # One write serves both results: of the entered films, it keeps each new actor's way in.
-    is_unused = F.isnull("entered")
-    kept = updated.where(is_unused | (F.col("movie_id") == F.col("via_movie_id")))
-    stored = Staged(kept, frontier=F.count_if(is_unused & F.expr(_ON_FRONTIER)))
-    paths = stored.rows.where("entered").select("person_id", "distance", "via_movie_id")
-    return paths, stored.rows.where(is_unused).select(*credits.columns) if stored.metrics["frontier"] else None
+    def actors(of: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, (level.select("person_id") for level in of))
+
+    with bipartite(edges, ["person_id"], ["movie_id"]) as (of_person, of_film):
+        for distance in distances:
+            entered = of_person.send(actors(levels[-1:])).select("movie_id").distinct()
+            met = of_film.send(entered).groupBy("person_id").agg(F.min("movie_id").alias("via_movie_id"))
+            # Whoever shares a film with the frontier is new, on the frontier, or one step behind it.
+            reached = Staged(met.join(actors(levels[-2:]), "person_id", "left_anti"))
+            if not reached.count:
+                edges.discard()
+                return levels[1:], None
+            levels.append(reached.rows_in(spark).withColumn("distance", F.lit(distance)))
+    beyond = edges.rows.drop("distance").join(actors(levels[:-1]), "person_id", "left_anti")
+    return levels[1:], materialize(beyond.join(levels[-1].drop("via_movie_id"), "person_id", "left"))
 
 
 def _search_pockets(credits: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -87,25 +96,34 @@ def _search_pockets(credits: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def _breadth_first(credits: pa.Table) -> pa.Table:
-    """Go on from the frontier through whole pockets."""
-    casts, careers, entered, distance = defaultdict(list), defaultdict(list), set(), 0
-    for movie, person, known in zip(*(credits[name].to_pylist() for name in ("movie_id", "person_id", "distance"))):
-        if known is None:
-            casts[movie].append(person)
-            careers[person].append(movie)
-        else:
-            entered.add(movie)
-            distance = known
-    paths = []
-    while entered:
-        movies, entered, distance = sorted(entered), set(), distance + 1
-        for movie in movies:
-            for person in casts.pop(movie, ()):
-                if person in careers:
-                    paths.append((person, distance, movie))
-                    entered.update(careers.pop(person))
-    row = pa.struct({"person_id": pa.int64(), "distance": pa.int32(), "via_movie_id": pa.int64()})
-    return pa.Table.from_struct_array(pa.array(paths, row))
+    """Go on from the frontier through whole pockets, one level at a time."""
+    movie_ids, movies = np.unique(credits["movie_id"].to_numpy(), return_inverse=True)
+    person_ids, people = np.unique(credits["person_id"].to_numpy(), return_inverse=True)
+    casts, careers = _credits_of(movies), _credits_of(people)
+    distances, via = np.full(len(person_ids), -1, np.int32), np.full(len(person_ids), -1)
+    distances[people] = credits["distance"].fill_null(-1).to_numpy()
+    frontier, distance = np.flatnonzero(distances >= 0), distances.max()
+    while len(frontier):
+        met = casts(np.unique(movies[careers(frontier)]))
+        met = met[distances[people[met]] < 0]
+        # The credits are in the order of their films, so an actor's first one is the way in.
+        frontier, first = np.unique(people[met], return_index=True)
+        distance += 1
+        distances[frontier], via[frontier] = distance, movies[met[first]]
+    paths = pa.table({"person_id": person_ids, "distance": distances, "via_movie_id": movie_ids[via]})
+    return paths.filter(via >= 0)
+
+
+def _credits_of(nodes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From each credit's node: a function that lists the credits of some nodes, node after node."""
+    by_node, counts = np.argsort(nodes), np.bincount(nodes)
+    ends = np.cumsum(counts)
+
+    def listed(chosen: np.ndarray) -> np.ndarray:
+        shifts = np.repeat(ends[chosen] - np.cumsum(counts[chosen]), counts[chosen])
+        return by_node[np.arange(len(shifts)) + shifts]
+
+    return listed
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str, centre: int | None = None) -> DataFrame:

@@ -43,6 +43,10 @@ class Neighbours:
         reached = self.lists.join(self._blocks.visit(values), self._blocks.keys)
         return reached.withColumn(self._target, F.explode("_targets")).drop("_targets", "_block")
 
+    def attach(self, edges: DataFrame, values: DataFrame) -> DataFrame:
+        """Some of the ``edges``, each with its source's row of ``values``."""
+        return self._blocks.deal(edges, self._target).join(self._blocks.visit(values), self._blocks.keys).drop("_block")
+
 
 @contextmanager
 def bipartite(edges: Staged, left: Sequence[str], right: Sequence[str]) -> Iterator[tuple[Neighbours, Neighbours]]:

@@ -1,15 +1,16 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
-from reelwright.network.circles import find_circles
+from reelwright.catalog.films import load_films
+from reelwright.network.circles import find_circles, label_network
 from reelwright.network.clusters import collaboration_components, duplicate_film_clusters
 from reelwright.network.influence import people_influence
 from reelwright.network.separation import degrees_of_separation, steps_from
 from reelwright.operators.skew import TASK_ROWS_SETTING
 from tests import brute_force
-from tests.support import film_rows, movie, settings, table, tuples, write_tables
+from tests.support import film_rows, movie, sample_dir, settings, table, tuples, write_tables
 
 
 def people_by_film(data_dir: str, column: str) -> dict[int, list[int]]:
@@ -29,7 +30,7 @@ def test_degrees_of_separation(spark, any_dir):
     assert tuples(degrees_of_separation(spark, any_dir)) == brute_force.separation(people_by_film(any_dir, "actor_ids"))
 
 
-@pytest.mark.parametrize(("length", "task_rows"), [(500, 10_000), (14, 20)])
+@pytest.mark.parametrize(("length", "task_rows"), [(500, 10_000), (14, 20), (14, 8)])
 def test_long_chains_are_followed_to_their_end(spark, length, task_rows):
     ring = {n: [n, (n + 1) % 23] for n in range(23)}
     chain = {1000 - n: [0 if n == 0 else 100 + n, 101 + n] for n in range(length)}
@@ -75,3 +76,17 @@ def test_planted_circles_are_found_despite_a_star_and_guests(spark):
 
 def test_people_who_met_once_form_no_circle(spark):
     assert find_circles(table(spark, [(1, list(range(50)))], "id long, person_ids array<long>")).isEmpty()
+
+
+def test_after_the_voting_one_more_pass_gains_nothing(spark):
+    data_dir = sample_dir("sf0.1")
+    people, movies = label_network(load_films(spark, data_dir, "person_ids"))
+    of_person, of_movie = dict(tuples(people, "person_id", "label")), dict(tuples(movies, "movie_id", "label"))
+    around_person, around_movie = defaultdict(Counter), defaultdict(Counter)
+    for film, team in people_by_film(data_dir, "person_ids").items():
+        for person in of_person.keys() & team:
+            around_person[person][of_movie[film]] += 1
+            around_movie[film][of_person[person]] += 1
+    for labels, around in ((of_person, around_person), (of_movie, around_movie)):
+        assert all(around[node][label] == max(around[node].values()) for node, label in labels.items())
+    assert dict(tuples(people, "person_id", "agreeing")) == {p: around_person[p][own] for p, own in of_person.items()}
