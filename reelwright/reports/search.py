@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from reelwright.catalog.films import film_columns, load_films
 from reelwright.functions.columns import ColumnOrName, record, with_stored
-from reelwright.functions.lists import SEPARATOR
+from reelwright.functions.lists import SEPARATOR, join_names
 from reelwright.operators.ranking import rank_all
 from reelwright.operators.skew import shuffle_partitions, task_rows
 from reelwright.sources.tables import TABLE_SCHEMAS, read_table
@@ -63,6 +63,12 @@ def _texts(genres: ColumnOrName, cast: ColumnOrName, director: ColumnOrName, edg
     return record(genres=genres, cast=F.lower(cast), director=F.lower(director))
 
 
+def _joined(films: DataFrame) -> list[Column]:
+    """The searched columns. Lists are joined as in the catalogue, where a null name leaves a gap."""
+    is_list = {field.name: isinstance(field.dataType, ArrayType) for field in films.schema}
+    return [join_names(name) if is_list[name] else F.col(name) for name in SEARCHED_COLUMNS]
+
+
 def _terms(search: Column, edge: str = "") -> Column:
     """A search without its null and empty terms, in the case in which they are compared."""
 
@@ -96,7 +102,7 @@ def match_searches(films: DataFrame, searches: DataFrame, max_inline: int = MAX_
     A short list of searches is tried on each film where it lies, without a shuffle. A long one is joined.
     """
     terms = searches.select(_terms(F.struct("*")).alias("_terms"))
-    prepared = with_stored(films, "_texts", _texts(*SEARCHED_COLUMNS))
+    prepared = with_stored(films, "_texts", _texts(*_joined(films)))
     few = [row[0] for row in terms.select(F.to_json("_terms")).take(max_inline + 1)]
     if len(few) <= max_inline and sum(map(len, few)) <= MAX_INLINE_CHARACTERS:
         inlined = F.from_json(F.lit(f"[{','.join(few)}]"), ArrayType(terms.schema["_terms"].dataType))
@@ -158,7 +164,7 @@ def rank_matches(matches: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 def search_films(films: DataFrame, search: Search, *shown: str, whole_names: bool = False) -> DataFrame:
     """The matching films, best rated first, with all their columns or with the ``shown`` ones and the rating."""
-    matches = films.where(search.condition(whole_names=whole_names))
+    matches = films.where(search.condition(*_joined(films), whole_names=whole_names))
     return _listing(matches, *(shown or (name for name in films.columns if name != "id")))
 
 
