@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from reelwright.catalog.build import build_catalog
 from reelwright.catalog.films import load_films
 from reelwright.catalog.quality import ARCHIVE_ORDER
-from reelwright.functions.columns import all_of, record
+from reelwright.functions.columns import all_of
 from reelwright.functions.numbers import ROI_MIN_BUDGET_MUSD, profit, roi
 from reelwright.operators.ranking import top_per_group, top_rows
 from reelwright.sources.tables import read_table
 
 MIN_VOTES = 10
 
+_MAX_BROADCAST_WINNERS = 100_000
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -85,20 +87,24 @@ def kpi_list(films: DataFrame, name: str, **changes) -> DataFrame:
 
 
 def rank_many(films: DataFrame, rankings: Mapping[str, Ranking], *shown: str) -> DataFrame:
-    """Several lists from one pass over ``films``: ``ranking``, ``position``, ``id``, ``metric_value`` and ``shown``."""
+    """Several lists from one scan of ``films``: ``ranking``, ``position``, ``id``, ``metric_value`` and ``shown``.
+
+    Every film competes in every list, so only the list, the key and the id are sorted. The winners then get the rest.
+    """
 
-    def entry(ranking: Ranking) -> Column:
+    def sort_key(ranking: Ranking) -> Column:
         value = ranking.value().cast("double")
         unknown = float("-inf") if ranking.nulls_first else float("inf")
-        sort_key = F.coalesce(value if ranking.ascending else -value, F.lit(unknown))
-        return record(metric_value=value, sort_key=F.when(ranking.competes(), sort_key))
+        return F.when(ranking.competes(), F.coalesce(value if ranking.ascending else -value, F.lit(unknown)))
 
-    entries = films.select("id", *shown, F.posexplode(F.array(*map(entry, rankings.values()))).alias("list", "entry"))
-    competing = entries.select("list", "id", "entry.*", *shown).where(F.isnotnull("sort_key"))
+    entries = films.select("id", F.posexplode(F.array(*map(sort_key, rankings.values()))).alias("list", "sort_key"))
     limits = [ranking.limit for ranking in rankings.values()]
-    top = top_per_group(competing, ["list"], ["sort_key", "id"], max(limits))
-    return top.where(F.col("position") <= F.get(F.lit(limits), "list")).select(
-        F.get(F.lit(list(rankings)), "list").alias("ranking"), "position", "id", "metric_value", *shown
+    top = top_per_group(entries.where(F.isnotnull("sort_key")), ["list"], ["sort_key", "id"], max(limits))
+    winners = top.where(F.col("position") <= F.get(F.lit(limits), "list"))
+    values = F.array(*(ranking.value().cast("double") for ranking in rankings.values()))
+    return films.join(F.broadcast(winners) if sum(limits) <= _MAX_BROADCAST_WINNERS else winners, "id").select(
+        F.get(F.lit(list(rankings)), "list").alias("ranking"),
+        *("position", "id", F.get(values, "list").alias("metric_value"), *shown),
     )
 
 

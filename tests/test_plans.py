@@ -25,7 +25,8 @@ def read_schema(plan: str) -> str:
 
 
 def shuffles(plan: str) -> int:
-    return len(re.findall(r"\bExchange ", plan))
+    """A shuffle that a second step reads again counts once."""
+    return len(re.findall(r"- Exchange ", plan))
 
 
 def test_the_catalogue_reads_only_names_and_jobs_of_the_credits_and_shuffles_once(spark, dirty_dir):
@@ -67,4 +68,6 @@ def test_a_report_scans_once_and_narrowly_without_python(spark, dirty_dir, name,
 
 def test_top_lists_are_cut_before_the_shuffle(spark, dirty_dir):
     assert "TakeOrderedAndProject" in executed_plan(JOBS["director_success"](spark, dirty_dir))
-    assert re.search("WindowGroupLimit .* Partial", executed_plan(JOBS["kpi_rankings"](spark, dirty_dir)))
+    plan = executed_plan(JOBS["kpi_rankings"](spark, dirty_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert re.search(r"Generate posexplode.*, \[id#\w+\], false, \[list#\d+, sort_key#\d+\]", plan)
