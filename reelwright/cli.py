@@ -88,8 +88,8 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFr
     return saved.read()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     arguments = _parser(jobs).parse_args(argv)
     if arguments.command == "list":
         print("\n".join(f"{name:28}{_summary(job)}" for name, job in jobs.items()))

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,16 @@ def _is_job(candidate: object) -> bool:
     )
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that ``module`` defines."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job, package by package."""
     jobs = {}
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"reelwright.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(found.name), _is_job)
-            jobs.update({job_name: job for job_name, job in members if job.__module__ == found.name})
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
