@@ -41,7 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the token ids in the order in which the documents are stored, and say where each document lies."""
-    stored_at = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    file = F.input_file_name()
+    stored_at = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
     placed = docs.select("doc_id", "text", stored_at.alias("stored_at"))
     return token_digests(
         write_tokens(placed, output_folder(spark, output), default_tokenizer_file(), END_ID, order=["stored_at"])
