@@ -11,6 +11,7 @@ Nothing is pruned, and no table is broadcast or collected. The model is a set of
 vocabulary, and for each order the n-grams and their contexts. Blocks of documents join them by their distinct keys.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm.batches import Words, bounds_of, id_and_text, text_chunks
@@ -31,12 +32,14 @@ from reelwright.llm.packed import (
     look_up,
     map_rows,
     pack,
+    side_by_side,
     to_cells,
     unpack,
     values_of,
 )
 from reelwright.llm.staging import discard, stage
 from reelwright.session import ship_with_tasks
+from reelwright.sources.published import publish, read_published
 from reelwright.workspace import Staged
 
 ship_with_tasks(__name__)
@@ -104,6 +107,25 @@ class KatzModel:
     tables: tuple[ShardedTable, ...]
     block_bytes: int
 
+    def save(self, output: str) -> None:
+        """Publish the model as one Parquet table, with a row for each shard of each of its tables."""
+        tables = (self.vocabulary, *self.tables)
+        layout = {
+            "statistics": self.statistics._replace(discounts=[part.tolist() for part in self.statistics.discounts]),
+            "shapes": [(table.shards, table.values) for table in tables],
+            "block_bytes": self.block_bytes,
+        }
+        publish(side_by_side(tables).withMetadata("shard", {"katz": json.dumps(layout)}), output)
+
+    @classmethod
+    def open(cls, spark: SparkSession, output: str) -> "KatzModel":
+        """The model that was last saved to ``output``."""
+        stored = read_published(spark, output)
+        layout = json.loads(stored.schema["shard"].metadata["katz"])
+        *totals, discounts = layout["statistics"]
+        tables = tuple(ShardedTable(stored.where(f"table = {n}"), *shape) for n, shape in enumerate(layout["shapes"]))
+        return cls(Statistics(*totals, tuple(map(np.array, discounts))), tables[0], tables[1:], layout["block_bytes"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and two log10 probabilities.
 

@@ -140,10 +140,14 @@ def look_up(
         found[:, of_known] = known[key_fields:]
         return questions.set_column(1, "records", [[pack(found.take(part, axis=1)) for part in of_asked]])
 
-    numbered = (table.rows.selectExpr("shard", "records", f"{number}L as table") for number, table in enumerate(tables))
-    stored = reduce(DataFrame.union, numbered).groupBy("table", "shard")
     by_shard = map_rows(sources, ask, _LOOKUP_SCHEMA).groupBy("table", "shard")
-    return by_shard.cogroup(stored).applyInArrow(answer, _LOOKUP_SCHEMA)
+    return by_shard.cogroup(side_by_side(tables).groupBy("table", "shard")).applyInArrow(answer, _LOOKUP_SCHEMA)
+
+
+def side_by_side(tables: Sequence[ShardedTable]) -> DataFrame:
+    """The rows of all ``tables``, each with the number of its ``table``."""
+    numbered = (table.rows.selectExpr("shard", "records", f"{number}L as table") for number, table in enumerate(tables))
+    return reduce(DataFrame.union, numbered)
 
 
 def values_of(keys: np.ndarray, answers: pa.Table, table: int, shards: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.llm.katz import fit_katz, good_turing_discounts
+from reelwright.llm.katz import KatzModel, fit_katz, good_turing_discounts
 from reelwright.llm.packed import add_up, from_cells, pack, to_cells, unpack
 from reelwright.llm.queries import language_model_scores
 from tests.llm.support import documents
@@ -78,9 +78,10 @@ def test_scores_equal_those_of_the_definition_however_the_tables_are_cut(spark,
     assert scores == pytest.approx({n: plain.score(text) for n, text in enumerate(texts)}, rel=1e-10)
 
 
-def test_odd_rows_and_a_long_text(spark):
+def test_odd_rows_and_a_long_text_under_a_saved_model(spark, tmp_path):
     rows = [(None, "a b"), (1, None), (2, ""), (3, "A\tb"), (3, "A\tb"), (4, "a " * 300_000 + "b")]
-    plain, model = PlainKatz([text or "" for _, text in rows], 2), fit_katz(documents(spark, rows))
+    fit_katz(documents(spark, rows)).save(str(tmp_path))
+    plain, model = PlainKatz([text or "" for _, text in rows], 2), KatzModel.open(spark, str(tmp_path))
     scored = tuples(model.score(documents(spark, [*rows, (5, "b É")])), "doc_id", "n_tokens", "n_known", "score")
     assert model.statistics.tokens == 300_013
     assert [row[:3] for row in scored] == [
@@ -89,8 +90,9 @@ def test_odd_rows_and_a_long_text(spark):
     assert [row[3] for row in scored] == pytest.approx([plain.score(text or "") for _, text in [*rows, (5, "b É")]])
 
 
-def test_without_training_text_every_token_is_unknown(spark):
-    model = fit_katz(documents(spark, []))
+def test_without_training_text_every_token_is_unknown(spark, tmp_path):
+    fit_katz(documents(spark, [])).save(str(tmp_path))
+    model = KatzModel.open(spark, str(tmp_path))
     assert tuples(model.score(documents(spark, [(None, "a b")]))) == [(None, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).isEmpty()
 
