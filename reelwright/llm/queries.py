@@ -58,6 +58,11 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     return fit_quality(docs, _training_labels(docs.sparkSession, data_dir, "quality", _QUALITY_TEST))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text with marked turns, and the spans that a model is to be trained on."""
+    return format_best_branches(messages_from_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def tokenized_documents(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -104,10 +109,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a model of nine tenths of the corpus."""
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under an n-gram model of nine tenths of the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = fit_katz(docs.where(~_held_out(_LANGUAGE_TEST)))
+    model = fit_katz(docs.where(~_held_out(_LANGUAGE_TEST)), order)
     trained = F.lit(model.statistics.tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", _held_out(_LANGUAGE_TEST).alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score"
