@@ -56,7 +56,8 @@ def group_similar_vectors(
     passes = passes_needed(distinct.count, threshold, window, recall)
     components = _link_in_passes(distinct.rows, threshold, window, passes, seed)
     placed = with_component(distinct.rows, components)
-    counts = _count_links(placed.join(components.rows.select("component").distinct(), "component"), threshold)
+    in_groups = splittable_join(placed, components.rows.select("component").distinct(), ["component"])
+    counts = _count_links(in_groups, threshold)
     by_digest = placed.join(counts, "node", "left").selectExpr(
         "digest", "copies - 1 + coalesce(links, 0) as links", "component"
     )
