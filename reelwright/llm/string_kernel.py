@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 # Subsequences are told apart by a hash of this many bits.
 KEY_BITS = 22
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = re.compile(r"[^\w ]|[\d_]")
 # A longer run of letters is read as overlapping words, and a longer sentence as several.
 _WORD_LETTERS, _WORD_OVERLAP, _SENTENCE_TOKENS = 48, 16, 12
 _WORDS_AT_ONCE = 1024
@@ -88,15 +88,18 @@ class SubsequenceKernel:
 
     def features(self, tokens: Sequence[str]) -> Iterator[Features]:
         """The tokens' feature vectors, of length 1 per word, in portions of bounded size."""
-        words, owners = [], []
-        for row, token in enumerate(tokens):
-            letters = _NOT_LETTERS.sub("", token.lower())
-            for start in range(0, max(1, len(letters) - _WORD_OVERLAP), _WORD_LETTERS - _WORD_OVERLAP):
-                words.append(f"^{letters[start : start + _WORD_LETTERS]}$")
-                owners.append(row)
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            found = self._word_features(words[start : start + _WORDS_AT_ONCE])
-            yield found._replace(rows=np.array(owners[start : start + _WORDS_AT_ONCE])[found.rows])
+        # The spaces on either side of a word mark its start and its end.
+        spaced = _NOT_LETTERS.sub("", " ".join(["", *tokens, ""]).lower())
+        letters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+        spaces = np.flatnonzero(letters == ord(" "))
+        sizes, stride = np.diff(spaces) + 1, _WORD_LETTERS - _WORD_OVERLAP
+        words = np.maximum(sizes - _WORD_OVERLAP - 1, 0) // stride + 1
+        owners, offsets = np.repeat(np.arange(len(tokens)), words), stride * run_places(np.zeros_like(words), words)
+        starts, lengths = spaces[owners] + offsets, np.minimum(sizes[owners] - offsets, _WORD_LETTERS)
+        for first in range(0, len(owners), _WORDS_AT_ONCE):
+            portion = slice(first, first + _WORDS_AT_ONCE)
+            found = self._word_features(letters[run_places(starts[portion], lengths[portion])], lengths[portion])
+            yield found._replace(rows=owners[portion][found.rows])
 
     def dot(self, tokens: Sequence[str], weights: np.ndarray) -> np.ndarray:
         """Each token's inner product with a vector that has a weight for every key."""
@@ -105,10 +108,8 @@ class SubsequenceKernel:
             np.add.at(products, found.rows, found.values * weights[found.keys])
         return products
 
-    def _word_features(self, words: list[str]) -> Features:
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
-        lengths = np.fromiter(map(len, words), np.int64)
-        owners = np.repeat(np.arange(len(words)), lengths)
+    def _word_features(self, letters: np.ndarray, lengths: np.ndarray) -> Features:
+        letters, owners = letters.astype(np.uint64), np.repeat(np.arange(len(lengths)), lengths)
         left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(letters))
         codes = [(scramble(letters << 8 | place) >> (64 - KEY_BITS)).view(np.int64) for place in range(self.length)]
         entries = []
