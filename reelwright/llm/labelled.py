@@ -52,20 +52,22 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, lasso: float, ridge:
     weights = np.concatenate([[prior_log_odds(labels)], np.zeros(features.shape[1])])
     if len(np.unique(labels)) < 2:
         return weights[0], weights[1:]
-    # Centring keeps the features from competing with the intercept, which speeds up the descent.
-    means = features.mean(axis=0)
-    design = np.column_stack([np.ones(len(labels)), features - means])
+    # Equal examples are weighed as one. Centring keeps the features from competing with the intercept.
+    examples = np.ascontiguousarray(np.column_stack([features, labels.astype(features.dtype)]))
+    _, firsts, copies = np.unique(examples.view(f"V{examples[0].nbytes}"), return_index=True, return_counts=True)
+    means, labels = features.mean(axis=0), labels[firsts]
+    design = np.column_stack([np.ones(len(labels)), features[firsts] - means])
     penalised = np.arange(len(weights)) > 0
 
     def loss(candidate: np.ndarray) -> float:
         margins, slopes = design @ candidate, candidate[1:]
         penalty = lasso * np.abs(slopes).sum() + ridge * slopes @ slopes / 2
-        return (np.logaddexp(0, margins) - labels * margins).sum() + penalty
+        return copies @ (np.logaddexp(0, margins) - labels * margins) + penalty
 
     for _ in range(_NEWTON_STEPS):
         chances, before = sigmoid(design @ weights), loss(weights)
-        scaled = design * np.sqrt(np.maximum(chances * (1 - chances), 1e-6))[:, None]
-        gradient = design.T @ (chances - labels) + ridge * penalised * weights
+        scaled = design * np.sqrt(copies * np.maximum(chances * (1 - chances), 1e-6))[:, None]
+        gradient = design.T @ (copies * (chances - labels)) + ridge * penalised * weights
         curvature = scaled.T @ scaled + np.diag(ridge * penalised + 1e-9)
         proposed = _descend(weights, gradient, curvature, lasso * penalised)
         while loss(proposed) > before + _TOLERANCE:
