@@ -9,7 +9,7 @@ from reelwright.catalog.build import CATALOG_INPUT_SCHEMA, clean_records, order_
 from reelwright.catalog.quality import select_films
 from reelwright.functions.columns import record
 from reelwright.ingest.landing import Landing, land_records, settle_requests
-from reelwright.operators.skew import splittable_join
+from reelwright.operators.skew import splittable_join, task_rows
 from reelwright.plans.catalog_reports import REPORTS, Report, write_output, write_reports
 from reelwright.sources.json_lines import parse_records
 from reelwright.sources.tables import read_table
@@ -19,7 +19,10 @@ from reelwright.workspace import output_folder
 def landed_catalog(landing: Landing) -> DataFrame:
     """The catalogue of a landing's records. Of an id's records, that of the latest request counts."""
     cleaned = clean_records(parse_records(landing.lines(), CATALOG_INPUT_SCHEMA).drop("parsed"))
-    ordered = splittable_join(cleaned, landing.latest_requests(), ["digest"]).drop("digest")
+    latest = landing.latest_requests()
+    if landing.saved <= task_rows(cleaned.sparkSession):
+        latest = F.broadcast(latest)
+    ordered = splittable_join(cleaned, latest, ["digest"]).drop("digest")
     return order_columns(select_films(ordered, ["request_id"]))
 
 
