@@ -26,10 +26,18 @@ KEY_BITS = 22
 _NOT_LETTERS = re.compile(r"[^\w ]|[\d_]")
 # A longer run of letters is read as overlapping words, and a longer sentence as several.
 _WORD_LETTERS, _WORD_OVERLAP, _SENTENCE_TOKENS = 48, 16, 12
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE, _SENTENCES_AT_ONCE = 1024, 512
 _NEWTON_STEPS = 12
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of small non-negative integers, in order."""
+    pairs = np.stack([seconds, firsts], axis=1, dtype="<i4").view("<i8").ravel()
+    pairs.sort()
+    is_new = np.concatenate([[True], pairs[1:] != pairs[:-1]])[: len(pairs)]
+    return pairs.view("<i4")[1::2][is_new], pairs.view("<i4")[::2][is_new]
+
+
 @dataclass(frozen=True)
 class Sentences:
     """The sentences of several texts, each as the set of its tokens. A token is a run without ASCII white space."""
@@ -43,16 +51,15 @@ class Sentences:
     def of(cls, texts: pa.Array) -> "Sentences":
         split = pc.ascii_split_whitespace(texts)
         coded, text_bounds = split.values.dictionary_encode(), split.offsets.to_numpy()
-        places, steps = coded.indices.to_numpy(), np.arange(len(coded))
+        places, steps = coded.indices.to_numpy(), np.arange(len(coded), dtype=np.int32)
         ends_sentence = pc.match_substring_regex(coded.dictionary, "[.?]$|[^!]!$").to_numpy(False)
         is_first = np.concatenate([[True], ends_sentence[places]])
         is_first[text_bounds] = True
         is_first = (steps - np.maximum.accumulate(steps * is_first[:-1])) % _SENTENCE_TOKENS == 0
-        pairs = np.sort((np.cumsum(is_first) - 1) << 32 | places)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        numbers, members = distinct_pairs(np.cumsum(is_first, dtype=np.int32) - 1, places)
         tokens = [token.decode(errors="replace") for token in coded.dictionary.cast(pa.large_binary()).to_numpy(False)]
         owners = np.searchsorted(text_bounds, np.flatnonzero(is_first), side="right") - 1
-        return cls(tokens, pairs & 0xFFFFFFFF, bounds_of(np.bincount(pairs >> 32)), owners)
+        return cls(tokens, members, bounds_of(np.bincount(numbers)), owners)
 
     def __len__(self) -> int:
         return len(self.texts)
@@ -88,6 +95,18 @@ class SubsequenceKernel:
 
     def features(self, tokens: Sequence[str]) -> Iterator[Features]:
         """The tokens' feature vectors, of length 1 per word, in portions of bounded size."""
+        for first in range(0, len(tokens), _WORDS_AT_ONCE):
+            for found in self._token_features(tokens[first : first + _WORDS_AT_ONCE]):
+                yield found._replace(rows=first + found.rows)
+
+    def dot(self, tokens: Sequence[str], weights: np.ndarray) -> np.ndarray:
+        """Each token's inner product with a vector that has a weight for every key."""
+        products = np.zeros(len(tokens))
+        for found in self.features(tokens):
+            np.add.at(products, found.rows, found.values * weights[found.keys])
+        return products
+
+    def _token_features(self, tokens: Sequence[str]) -> Iterator[Features]:
         # The spaces on either side of a word mark its start and its end.
         spaced = _NOT_LETTERS.sub("", " ".join(["", *tokens, ""]).lower())
         letters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
@@ -101,13 +120,6 @@ class SubsequenceKernel:
             found = self._word_features(letters[run_places(starts[portion], lengths[portion])], lengths[portion])
             yield found._replace(rows=owners[portion][found.rows])
 
-    def dot(self, tokens: Sequence[str], weights: np.ndarray) -> np.ndarray:
-        """Each token's inner product with a vector that has a weight for every key."""
-        products = np.zeros(len(tokens))
-        for found in self.features(tokens):
-            np.add.at(products, found.rows, found.values * weights[found.keys])
-        return products
-
     def _word_features(self, letters: np.ndarray, lengths: np.ndarray) -> Features:
         letters, owners = letters.astype(np.uint64), np.repeat(np.arange(len(lengths)), lengths)
         left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(letters))
@@ -137,7 +149,8 @@ class Nystroem:
         self._kernel, self._size = kernel, len(landmarks)
         entries = Features(*map(np.concatenate, zip(*kernel.features(landmarks))))
         self._entries = Features(*(column[np.argsort(entries.keys, kind="stable")] for column in entries))
-        self._key_bounds = bounds_of(np.bincount(entries.keys, minlength=2**KEY_BITS))
+        steps = np.diff(self._entries.keys, prepend=-1, append=2**KEY_BITS)
+        self._key_bounds = np.repeat(np.arange(len(steps), dtype=np.int32), steps)
         variances, axes = np.linalg.eigh(self.similarities(landmarks).astype(np.float64))
         self._whitening = (axes[:, variances > 1e-4] / np.sqrt(variances[variances > 1e-4])).astype(np.float32)
 
@@ -152,8 +165,11 @@ class Nystroem:
         return found.reshape(len(tokens), self._size)
 
     def coordinates(self, sentences: Sentences) -> np.ndarray:
-        portions = map(sentences.take, np.array_split(np.arange(len(sentences)), len(sentences) // 2000 + 1))
-        return np.vstack([part.reduce(np.add, self.similarities(part.tokens)) @ self._whitening for part in portions])
+        points = np.empty((len(sentences), self._whitening.shape[1]), np.float32)
+        for portion in np.array_split(np.arange(len(sentences)), len(sentences) // _SENTENCES_AT_ONCE + 1):
+            part = sentences.take(portion)
+            points[portion] = part.reduce(np.add, self.similarities(part.tokens)) @ self._whitening
+        return points
 
     def key_weights(self, direction: np.ndarray) -> np.ndarray:
         """A direction as a weight for every subsequence. Scoring by these takes no longer with more landmarks."""
@@ -163,17 +179,20 @@ class Nystroem:
 
 def fit_svm(points: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[float, np.ndarray]:
     """The bias and direction with the least ``|w|² / 2 + cost * squared hinge loss``, by Newton's method."""
-    signed = np.column_stack([np.ones(len(points), np.float32), points])
-    signed[~is_positive] *= -1
-    weights = np.zeros(signed.shape[1], np.float32)
+    signs, weights = np.where(is_positive, 1, -1).astype(np.float32), np.zeros(1 + points.shape[1], np.float32)
+
+    def shortfalls(candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - signs * (candidate[0] + points @ candidate[1:]))
 
     def loss(candidate: np.ndarray) -> float:
-        return float(candidate @ candidate / 2 + cost * (np.maximum(0, 1 - signed @ candidate) ** 2).sum())
+        return float(candidate @ candidate / 2 + cost * (shortfalls(candidate) ** 2).sum())
 
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ weights < 1]
-        system = support.T @ support + np.eye(len(weights)) / (2 * cost)
-        step = np.linalg.solve(system, support.sum(axis=0, dtype=np.float64)).astype(np.float32) - weights
+        support, system, target = np.flatnonzero(shortfalls(weights)), np.eye(len(weights)) / (2 * cost), 0.0
+        for portion in np.array_split(support, len(support) // _SENTENCES_AT_ONCE + 1):
+            rows = np.insert(points[portion], 0, 1, axis=1)
+            system, target = system + rows.T @ rows, target + (signs[portion] @ rows).astype(np.float64)
+        step = np.linalg.solve(system, target).astype(np.float32) - weights
         before, weights = loss(weights), min((weights + step / 2**halving for halving in range(6)), key=loss)
         if loss(weights) > 0.999 * before:
             break

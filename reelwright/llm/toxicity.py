@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.batches import Memo, id_and_text, per_worker, text_chunks
 from reelwright.llm.labelled import fit_logistic, labelled_sample, sigmoid_column
 from reelwright.llm.staging import stage
-from reelwright.llm.string_kernel import KEY_BITS, Nystroem, Sentences, SubsequenceKernel, fit_svm
+from reelwright.llm.string_kernel import KEY_BITS, Nystroem, Sentences, SubsequenceKernel, distinct_pairs, fit_svm
 from reelwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -78,6 +78,9 @@ def fit_toxicity(
     """
     sample = _collect_sample(docs, labels, max_rows, max_bytes)
     is_toxic, sentences = sample["label"].to_numpy() == 1, Sentences.of(sample["text"].combine_chunks())
+    # Fitting needs the memory that the texts took.
+    del sample
+    pa.default_memory_pool().release_unused()
     bias, weights = -1.0, np.zeros(2**KEY_BITS, np.float32)
     margins = np.full(len(sentences), bias)
     if 0 < is_toxic.sum() < len(is_toxic):
@@ -139,10 +142,10 @@ def _fit_sentences(
 
 def _cue_strengths(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token, the G statistic of its leaning towards toxic texts, and the number of clean texts with it."""
-    pairs = np.sort(np.repeat(sentences.texts, np.diff(sentences.bounds)) << 32 | sentences.members)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    texts = np.bincount(pairs & 0xFFFFFFFF)
-    toxic, expected = np.bincount(pairs & 0xFFFFFFFF, is_toxic[pairs >> 32]), texts * is_toxic.mean()
+    owners = np.repeat(sentences.texts.astype(np.int32), np.diff(sentences.bounds))
+    owners, tokens = distinct_pairs(owners, sentences.members)
+    texts = np.bincount(tokens)
+    toxic, expected = np.bincount(tokens[is_toxic[owners]], minlength=len(texts)), texts * is_toxic.mean()
     sides = ((toxic, expected), (texts - toxic, texts - expected))
     strength = 2 * sum(seen * np.log(np.maximum(seen, 1) / due) for seen, due in sides)
     return np.where(toxic > expected, strength, 0), texts - toxic
