@@ -24,6 +24,7 @@ from reelwright.workspace import Staged
 # Narrow bands of the edit matrix are tried first, as most near copies differ in few characters.
 _FIRST_EDIT_LIMITS = (12, 48, 400)
 _BUCKET_BYTES = 24
+_SPARE_BITS = 8
 
 
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -71,8 +72,11 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def block_masks(max_bits: int, fingerprints: int) -> list[int]:
-    """Masks such that SimHashes within ``max_bits`` agree under one. More fingerprints get wider masks."""
-    wanted_bits = min(max(fingerprints.bit_length() + 3, 8), 42)
+    """Masks such that SimHashes within ``max_bits`` agree under one.
+
+    More fingerprints get wider masks, and so more of them, which keeps unrelated lines from sharing a bucket.
+    """
+    wanted_bits = min(fingerprints.bit_length() + _SPARE_BITS, 48)
     blocks = next(max_bits + k for k in count(1) if 64 * k // (max_bits + k) >= wanted_bits)
     block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_bits, blocks - max_bits)]
