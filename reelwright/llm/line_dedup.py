@@ -25,6 +25,7 @@ from reelwright.workspace import Staged
 _FIRST_EDIT_LIMITS = (12, 48, 400)
 _BUCKET_BYTES = 24
 _SPARE_BITS = 8
+_BOTH_HALVES = 2**32 + 1
 
 
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -58,16 +59,14 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     digested = worded.select("doc_id", "text_hash", "line", F.xxhash64("words").alias("digest"), "words")
     features = digested.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("hash", F.xxhash64("word"))
     # One sum counts the ones at two bit positions at once, in its lower and its upper half.
-    tallies = [F.expr(f"sum(shiftright(hash, {bit}) & {2**32 + 1}L) as ones{bit}") for bit in range(32)]
-    counted = features.groupBy("doc_id", "text_hash", "line", "digest").agg(F.count("*").alias("votes"), *tallies)
-    majorities = " | ".join(
-        f"shiftleft(if(2 * (ones{bit} & {2**32 - 1}L) > votes, 1L, 0L)"
-        f" | if(2 * shiftright(ones{bit}, 32) > votes, {2**32}L, 0L), {bit})"
-        for bit in range(32)
-    )
+    tallies = F.array(*(F.expr(f"sum(shiftright(hash, {bit}) & {_BOTH_HALVES})") for bit in range(32))).alias("ones")
+    counted = features.groupBy("doc_id", "text_hash", "line", "digest").agg(F.count("*").alias("votes"), tallies)
+    # With this added, a count reaches 2**30 exactly if it is a majority.
+    head_start = f"({2**30 - 1} - votes div 2) * {_BOTH_HALVES}"
+    majorities = f"shiftright(pair + {head_start}, 30) & {_BOTH_HALVES}"
+    simhash = f"aggregate(reverse(ones), 0L, (higher, pair) -> shiftleft(higher, 1) | ({majorities}))"
     return counted.selectExpr(
-        "struct(struct(doc_id, text_hash) as document, line) as place",
-        f"struct({majorities} as simhash, digest) as node",
+        "struct(struct(doc_id, text_hash) as document, line) as place", f"struct({simhash} as simhash, digest) as node"
     )
 
 
