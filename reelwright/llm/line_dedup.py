@@ -10,19 +10,19 @@ that only with those that they aren't connected to yet. Texts are shuffled only
 """
 
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.columns import with_stored
 from reelwright.llm.documents import DOCUMENT_KEY_BYTES, document_key, edit_texts, without_entries
 from reelwright.llm.graph import LINK_BYTES, crossing_pairs, smallest_linked, with_component
 from reelwright.llm.staging import discard, join_side, stage
 from reelwright.operators.skew import splittable_join
 from reelwright.workspace import Staged
 
-# Narrow bands of the edit matrix are tried first, as most near copies differ in few characters.
-_FIRST_EDIT_LIMITS = (12, 48, 400)
 _BUCKET_BYTES = 24
 _SPARE_BITS = 8
 _BOTH_HALVES = 2**32 + 1
@@ -134,17 +134,31 @@ def _verified(pairs: DataFrame, forms: DataFrame, docs: DataFrame, min_similarit
     texts = docs.select(document_key(docs).alias("document"), "text")
     found = texts.join(join_side(wanted, nodes.count * (LINK_BYTES + DOCUMENT_KEY_BYTES)), "document")
     lines = found.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("wanted"))
-    normal = stage(lines.select("node", F.array_join(_words(F.expr("lines[line]")), " ").alias("form")).distinct())
+    normal = stage(lines.select("node", _words(F.expr("lines[line]")).alias("words")).distinct())
 
     for end in "ba":
-        pairs = pairs.join(normal.rows.toDF(end, f"{end}_form"), end)
+        pairs = pairs.join(normal.rows.toDF(end, f"{end}_words"), end)
+    judged = with_stored(pairs, "is_similar", _is_similar(F.col("a_words"), F.col("b_words"), min_similarity))
+    return stage(judged.where("is_similar").select("a", "b")).replacing(nodes, normal)
+
+
+def _is_similar(first: Column, second: Column, min_similarity: Fraction) -> Column:
+    """Whether two different lists of words are alike enough, once they are joined by spaces.
+
+    A shared start or end doesn't change the edit distance, so it is computed only on what lies between.
+    """
+
+    def reversed_after_shared_start(pair: Column) -> Column:
+        parting = F.array_position(F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b)), False).cast("int")
+        return F.transform(pair, lambda words: F.reverse(F.slice(words, parting, F.size(words))))
+
     spare, whole = (1 - min_similarity).as_integer_ratio()
-    allowed = f"int(greatest(char_length(a_form), char_length(b_form)) * {spare}L div {whole})"
-    limits = [*(f"least({limit}, {allowed})" for limit in _FIRST_EDIT_LIMITS), allowed]
-    tries = (
-        f"{allowed} > {tried} and levenshtein(a_form, b_form, {limit}) >= 0"
-        for tried, limit in zip((-1, *_FIRST_EDIT_LIMITS), limits)
-    )
-    links = stage(pairs.where(" or ".join(tries)).select("a", "b"))
-    discard(nodes, normal)
-    return links
+    longer = F.greatest(*(F.char_length(F.array_join(words, " ")) for words in (first, second)))
+    allowed = F.floor(longer.cast("long") * spare / whole).cast("int")
+
+    def is_close(pair: Column) -> Column:
+        middles = (F.concat_ws(" ", F.reverse(pair[side]), F.lit("")) for side in (0, 1))
+        return F.call_function("levenshtein", *middles, allowed) >= 0
+
+    steps = (reversed_after_shared_start, reversed_after_shared_start, is_close)
+    return reduce(F.transform, steps, F.array(F.array(first, second)))[0]
