@@ -98,8 +98,11 @@ def _repeats(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame
 def _link_forms(docs: DataFrame, forms: Staged, max_bits: int, min_similarity: Fraction) -> Staged:
     """The components of the distinct normal forms."""
     members = stage(_shared_buckets(forms, max_bits))
-    firsts = members.rows.groupBy("bucket").agg(F.min("node").alias("a"))
-    star = splittable_join(members.rows, firsts, ["bucket"]).select("a", F.col("node").alias("b"))
+    # Near copies scatter around their commonest SimHash, so a line with that one reaches most of them.
+    by_simhash = members.rows.groupBy("bucket", "node.simhash")
+    alike = by_simhash.agg(F.count("*").alias("size"), F.min("node.digest").alias("digest"))
+    centres = alike.groupBy("bucket").agg(F.expr("max_by(struct(simhash, digest), struct(size, digest)) as a"))
+    star = splittable_join(members.rows, centres, ["bucket"]).select("a", F.col("node").alias("b"))
     pairs = stage(star.where(f"a != b and bit_count(a.simhash ^ b.simhash) <= {max_bits}").distinct())
     links = _verified(pairs.rows, forms.rows, docs, min_similarity)
     components = smallest_linked(links.rows)
