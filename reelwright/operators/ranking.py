@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.columns import ColumnOrName
 from reelwright.operators.running import SortedSlices, row_position
 from reelwright.operators.skew import shuffle_partitions, task_rows
-from reelwright.workspace import Staged
+from reelwright.workspace import checkpoint_counted
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -25,15 +25,15 @@ def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], group: Sequence[str
         return ranked.rows, ranked.row_count
     # Each task numbers its range of the sorted rows as it writes them, from its own number times 2**33.
     ordered = rows.orderBy(*order).withColumn("_number", F.monotonically_increasing_id())
-    numbered = Staged(ordered, last=F.max("_number"))
-    ranges = numbered.rows.withColumn("_range", F.shiftright("_number", 33))
+    numbered, count, last = checkpoint_counted(ordered, F.max("_number"))
     position = F.col("_number") % 2**33 + 1
-    if (numbered.metrics["last"] or 0) >= numbered.count > 0:
+    if count and last >= count:
+        ranges = numbered.withColumn("_range", F.shiftright("_number", 33))
         earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
         # One row per task, whatever the size of the data.
         offsets = F.broadcast(ranges.groupBy("_range").count().select("_range", earlier.alias("_earlier")))
-        ranges, position = ranges.join(offsets, "_range"), position + F.col("_earlier")
-    return ranges.select(*rows.columns, position.alias("position")), numbered.count
+        numbered, position = ranges.join(offsets, "_range"), position + F.col("_earlier")
+    return numbered.select(*rows.columns, position.alias("position")), count
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,22 +87,26 @@ def kpi_list(films: DataFrame, name: str, **changes) -> DataFrame:
     return rank_films(films, replace(KPI_RANKINGS[name], **changes))
 
 
+@cache
+def _values_and_sort_keys(*rankings: Ranking) -> tuple[Column, Column]:
+    """A film's value in each list, and its ascending key there, which is null where it doesn't compete."""
+    values, keys = [ranking.value().cast("double") for ranking in rankings], []
+    for ranking, value in zip(rankings, values):
+        unknown = F.lit(float("-inf") if ranking.nulls_first else float("inf"))
+        keys.append(F.when(ranking.competes(), F.coalesce(value if ranking.ascending else -value, unknown)))
+    return F.array(*values), F.array(*keys)
+
+
 def rank_many(films: DataFrame, rankings: Mapping[str, Ranking], *shown: str) -> DataFrame:
     """Several lists from one scan of ``films``: ``ranking``, ``position``, ``id``, ``metric_value`` and ``shown``.
 
     Every film competes in every list, so only the list, the key and the id are sorted. The winners then get the rest.
     """
-
-    def sort_key(ranking: Ranking) -> Column:
-        value = ranking.value().cast("double")
-        unknown = float("-inf") if ranking.nulls_first else float("inf")
-        return F.when(ranking.competes(), F.coalesce(value if ranking.ascending else -value, F.lit(unknown)))
-
-    entries = films.select("id", F.posexplode(F.array(*map(sort_key, rankings.values()))).alias("list", "sort_key"))
+    values, sort_keys = _values_and_sort_keys(*rankings.values())
+    entries = films.select("id", F.posexplode(sort_keys).alias("list", "sort_key"))
     limits = [ranking.limit for ranking in rankings.values()]
     top = top_per_group(entries.where(F.isnotnull("sort_key")), ["list"], ["sort_key", "id"], max(limits))
     winners = top.where(F.col("position") <= F.get(F.lit(limits), "list"))
-    values = F.array(*(ranking.value().cast("double") for ranking in rankings.values()))
     return films.join(F.broadcast(winners) if sum(limits) <= _MAX_BROADCAST_WINNERS else winners, "id").select(
         F.get(F.lit(list(rankings)), "list").alias("ranking"),
         *("position", "id", F.get(values, "list").alias("metric_value"), *shown),

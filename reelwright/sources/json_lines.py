@@ -1,6 +1,9 @@
 """Film records as JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +14,12 @@ from reelwright.sources.published import Published, publish
 from reelwright.sources.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 
+@cache
+def _line_parser(schema_json: str) -> Column:
+    """The expression takes hundreds of calls to the JVM to build, so each schema's is built once."""
+    return parse_object("line", StructType.fromJson(json.loads(schema_json)))
+
+
 def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Replace the ``line`` column by ``parsed`` and the columns of ``schema``. Works on streams too.
 
@@ -18,7 +27,7 @@ def parse_records(lines: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     ``parsed`` false. Unknown keys are ignored, and a missing or wrongly typed value is null.
     """
     kept = [name for name in lines.columns if name != "line"]
-    records = with_stored(lines, "_record", parse_object("line", schema))
+    records = with_stored(lines, "_record", _line_parser(schema.json()))
     return records.selectExpr(*kept, "_record IS NOT NULL AS parsed", *(f"_record.{name}" for name in schema.names))
 
 

@@ -90,9 +90,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Staged(rows).rows
 
 
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a small result once, keeping its order, and return it with its number of rows."""
+def checkpoint_counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, int, *tuple[Any, ...]]:
+    """Compute a result once, keeping its order, and return it with its number of rows and any other ``metrics``."""
     shared_folder(rows.sparkSession)
     observation = Observation()
-    kept = rows.observe(observation, F.count("*").alias("rows")).checkpoint()
-    return kept, observation.get["rows"]
+    figures = {f"figure{place}": metric for place, metric in enumerate([F.count("*"), *metrics])}
+    kept = rows.observe(observation, *named(figures)).checkpoint()
+    return kept, *map(observation.get.get, figures)
