@@ -1,6 +1,12 @@
 """From raw documents to token files: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Each stage takes all that the one before it kept, and its result is written as Parquet before the next one starts.
+
+The first four stages only select and order rows, so all columns pass through unchanged, whatever they are called.
+Texts of any length are read whole. A null text is judged like an empty one, copies nothing and holds no test item; if
+it is kept, it becomes just the end id. Rows that are repeated under one id stay or go together, and a row without an
+id is never taken for a copy. A null source is mixed like any small one. Without labels, no document is rejected, and
+without documents every stage is empty.
 """
 
 import argparse
