@@ -52,7 +52,8 @@ def format_best_branches(messages: DataFrame, branches: int = 1, trained_role: s
 
     A message whose parent is null or absent is a root. Messages without an id, and those that lead into a cycle, lie
     on no path. Null tree ids form one tree. Of rows with one id, the greatest by parent, score, role and text counts.
-    A null role or text is empty, a null or NaN score is 0, and texts are never cut. Other columns are ignored.
+    A null role or text is empty, a null or NaN score is 0, and texts are never cut. Other columns are ignored,
+    and no messages give no conversations.
     """
     keyed = messages.where(F.col("message_id").isNotNull()).select(
         _node("message_id").alias("node"),

@@ -6,7 +6,8 @@ finds its hash is verified word for word. Only hits are shuffled, and no Python
 
 In all functions here, a null or empty text has no words and is never hit, and an item without words has no window.
 Texts of any length are scanned whole. Repeated items count once; an item with a null id hits but isn't listed.
-Without items, every document is clean. Other columns are ignored or, where documents are returned, left alone.
+Without items, every document is clean, and no documents give no rows. Other columns are ignored or, where documents
+are returned, left alone.
 """
 
 from functools import reduce

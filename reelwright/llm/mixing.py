@@ -71,7 +71,8 @@ def schedule_sources(
     Weights that need a period above ``max_period`` slots are rounded down to multiples of 1 / ``max_period``.
 
     A source without weight isn't selected and has nulls for the schedule. Equal deadlines go by source name.
-    Rows equal in id and source, null or not, are one document. Texts and other columns aren't read.
+    Rows equal in id and source, null or not, are one document. Texts and other columns aren't read, and
+    no rows give no rows.
     """
     shares = _slots_per_period(weights, max_period)
     period, tasks = sum(shares.values()), {source: task for task, source in enumerate(shares)}
