@@ -155,7 +155,7 @@ class KatzModel:
         return scores.rows
 
 
-def fit_katz(docs: DataFrame, order: int = 2, block_bytes: int = 10 * 2**20, shard_records: int = 2**20) -> KatzModel:
+def fit_katz(docs: DataFrame, order: int = 2, block_bytes: int = 6 * 2**20, shard_records: int = 2**20) -> KatzModel:
     """Count all n-grams of all texts up to ``order``. Each further order takes about twice the disk.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. Every row

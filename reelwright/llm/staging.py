@@ -9,12 +9,16 @@ from reelwright.workspace import Staged
 BROADCAST_BYTES_SETTING = "spark.reelwright.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts or packed blocks is held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Write ``rows`` to a scratch table, and free the shuffle files that led to it at once."""
-    with preferred_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with preferred_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         return Staged(rows, **metrics)
 
 
