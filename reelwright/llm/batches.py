@@ -103,7 +103,7 @@ class Words:
 class Memo:
     """Remembers what ``compute`` gave for the first ``capacity`` words, among which are all frequent ones."""
 
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 800_000, longest_word: int = 48):
+    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 500_000, longest_word: int = 48):
         self._compute, self._capacity, self._longest_word = compute, capacity, longest_word
         self._known: dict = {}
 

@@ -1,5 +1,7 @@
 """Intermediate results, which here can be as large as the corpus, and joins that know their size."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,14 @@ _FRUGAL_SETTINGS = {
 }
 
 
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a write frees its shuffle files at once, and Python gets small batches."""
+    return preferred_settings(spark, _FRUGAL_SETTINGS)
+
+
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Write ``rows`` to a scratch table, and free the shuffle files that led to it at once."""
-    with preferred_settings(rows.sparkSession, _FRUGAL_SETTINGS):
+    """Write ``rows`` to a scratch table, and keep nothing that led to it."""
+    with frugally(rows.sparkSession):
         return Staged(rows, **metrics)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from reelwright.functions.columns import ColumnOrName
 from reelwright.llm.addressable_codes import CHUNK_WIDTHS, LEVEL_TYPE, Level, access, decode, encode
 from reelwright.llm.batches import bounds_of, cut_bytes, id_and_text, per_worker, text_chunks
-from reelwright.llm.staging import join_side, stage
+from reelwright.llm.staging import frugally, join_side, stage
 from reelwright.llm.token_ids import TextEncoder
 from reelwright.session import ship_with_tasks
 from reelwright.sources.published import publish, read_published
@@ -72,7 +72,8 @@ def write_tokens(
     keyed = docs.select(F.struct(*order).alias("place"), "doc_id", "text")
     ordered = keyed.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id", "text")
     segments = id_and_text(ordered).mapInArrow(to_segments, _SEGMENT_SCHEMA)
-    return TokenStore(publish(segments, output, options=_FILE_OPTIONS).read())
+    with frugally(docs.sparkSession):
+        return TokenStore(publish(segments, output, options=_FILE_OPTIONS).read())
 
 
 @dataclass(frozen=True)

@@ -167,4 +167,4 @@ def _evidence(margins: np.ndarray, texts: np.ndarray, text_count: int) -> list[n
 def _token_scorer(kernel_settings: tuple, keys: np.ndarray, weights: np.ndarray) -> Memo:
     kernel, table = SubsequenceKernel(*kernel_settings), np.zeros(2**KEY_BITS, np.float32)
     table[keys] = weights
-    return Memo(lambda tokens: kernel.dot(tokens, table).tolist(), capacity=500_000)
+    return Memo(lambda tokens: kernel.dot(tokens, table).tolist())
