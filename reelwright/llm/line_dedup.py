@@ -25,7 +25,7 @@ from reelwright.workspace import Staged
 
 _BUCKET_BYTES = 24
 _SPARE_BITS = 8
-_BOTH_HALVES = 2**32 + 1
+_DOCUMENT = ["doc_id", "text_hash"]
 
 
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -53,20 +53,32 @@ def repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0
 
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """The ``place`` of every line with words, and as ``node`` its ``simhash`` with a ``digest`` of its normal form."""
-    lines = docs.select(document_key(docs).alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    worded = lines.select("document.*", "line", _words(F.col("text")).alias("words"))
-    digested = worded.select("doc_id", "text_hash", "line", F.xxhash64("words").alias("digest"), "words")
-    features = digested.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("hash", F.xxhash64("word"))
-    # One sum counts the ones at two bit positions at once, in its lower and its upper half.
-    tallies = F.array(*(F.expr(f"sum(shiftright(hash, {bit}) & {_BOTH_HALVES})") for bit in range(32))).alias("ones")
-    counted = features.groupBy("doc_id", "text_hash", "line", "digest").agg(F.count("*").alias("votes"), tallies)
-    # With this added, a count reaches 2**30 exactly if it is a majority.
-    head_start = f"({2**30 - 1} - votes div 2) * {_BOTH_HALVES}"
-    majorities = f"shiftright(pair + {head_start}, 30) & {_BOTH_HALVES}"
-    simhash = f"aggregate(reverse(ones), 0L, (higher, pair) -> shiftleft(higher, 1) | ({majorities}))"
-    return counted.selectExpr(
-        "struct(struct(doc_id, text_hash) as document, line) as place", f"struct({simhash} as simhash, digest) as node"
+    """The ``place`` of every line with words, and as ``node`` its ``simhash`` with a ``digest`` of its normal form.
+
+    One 64-bit sum counts the votes for several bits at once, each in a lane of its own. Eight sums of 8-bit lanes
+    serve a line of up to 127 distinct words. A longer line needs wider lanes, and is counted in two or four parts.
+    """
+    # After this shuffle, the aggregates below need none.
+    keyed = docs.select(document_key(docs).alias("key"), "text").select("key.*", "text").repartition(*_DOCUMENT)
+    distinct = keyed.dropDuplicates(_DOCUMENT)
+    lines = distinct.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    worded = lines.withColumn("words", _words(F.col("text"))).selectExpr(
+        *_DOCUMENT, "line", "xxhash64(words) as digest", "array_distinct(words) as words"
+    )
+    layouts = F.coalesce(*(F.when(F.size("words") < 2 ** (width - 1), _lane_parts(width)) for width in (8, 16, 32)))
+    # For a plain explode, Spark would split every line a second time just to see whether it has words.
+    parts = worded.select("*", F.inline(layouts)).withColumn("words", F.explode_outer("words")).dropna(subset="words")
+    votes = parts.withColumn("bits", F.expr("shiftright(xxhash64(words), first_bit)"))
+    tallies = (F.expr(f"sum(shiftright(bits, {bit}) & lanes) as ones{bit}") for bit in range(8))
+    line_key = [*_DOCUMENT, "line", "digest"]
+    counted = votes.groupBy(*line_key, "first_bit", "lanes", "top").agg(F.count("*").alias("votes"), *tallies)
+
+    # Taking a count from half the votes borrows from the lane's top bit exactly if the count is a majority.
+    guarded = counted.withColumn("guards", F.expr(f"shiftleft(lanes, top) & {2**63 - 1}"))
+    borrows = (f"shiftrightunsigned((votes div 2 * lanes + guards - ones{bit}) ^ guards, top)" for bit in range(8))
+    majorities = " | ".join(f"shiftleft({borrow} & lanes, first_bit + {bit})" for bit, borrow in enumerate(borrows))
+    return guarded.groupBy(*line_key).agg(F.expr(f"bit_or({majorities}) as simhash")).selectExpr(
+        "struct(struct(doc_id, text_hash) as document, line) as place", "struct(simhash, digest) as node"
     )
 
 
@@ -81,6 +93,13 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_bits, blocks - max_bits)]
 
 
+def _lane_parts(width: int) -> Column:
+    """For each part: the ``first_bit`` that it counts, the lowest bits of all ``lanes``, and a lane's ``top`` bit."""
+    lanes = sum(1 << bit for bit in range(0, 64, width))
+    parts = (f"struct({first} as first_bit, {lanes} as lanes, {width - 1} as top)" for first in range(0, width, 8))
+    return F.array(*map(F.expr, parts))
+
+
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{N}\p{M}]+"), 0)
 

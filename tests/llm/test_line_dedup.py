@@ -20,8 +20,12 @@ def normal_form(line: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
+def simhash_of_word(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED)
+
+
 def simhash(form: str) -> int:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in set(form.split())]
+    hashes = list(map(simhash_of_word, set(form.split())))
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -43,7 +47,9 @@ def test_close_fingerprints_agree_under_some_mask(max_bits, fingerprints):
 
 
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
-    lines = ["One", "Two WORDS, two!", "Ünï 42 ß", " ".join(f"w{n}" for n in range(70_000))]
+    # Words that all vote for the highest and the lowest bit fill a lane to the brim.
+    unanimous = [word for word in map(str, range(140_000)) if simhash_of_word(word) & (2**63 + 1) == 2**63 + 1]
+    lines = ["One", "Two WORDS, two!", "Ünï 42 ß", *(" ".join(unanimous[:n]) for n in (127, 128, 32_767, 32_768))]
     found = tuples(line_fingerprints(documents(spark, [(1, "\n".join(lines))])), "place.line", "node.simhash")
     assert [value % 2**64 for _, value in found] == [simhash(normal_form(line)) for line in lines]
 
