@@ -25,6 +25,7 @@ from reelwright.workspace import Staged
 
 _BUCKET_BYTES = 24
 _SPARE_BITS = 8
+_ENTRIES_PER_TASK = 1_000_000
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -138,14 +139,19 @@ def _link_forms(docs: DataFrame, forms: Staged, max_bits: int, min_similarity: F
 
 
 def _shared_buckets(forms: Staged, max_bits: int) -> DataFrame:
-    """Each ``node`` of a ``bucket`` that may hold a close pair, with that bucket's number of ``members``."""
-    masks = F.lit(block_masks(max_bits, forms.count)).cast("array<long>")
-    entries = forms.rows.select("node", F.explode(masks).alias("mask")).selectExpr(
-        "node", "xxhash64(mask, node.simhash & mask) as bucket"
-    )
-    counted = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.bit_xor("node.simhash").alias("apart"))
-    shared = stage(counted.where(f"members > 2 or members = 2 and bit_count(apart) <= {max_bits}").drop("apart"))
-    return entries.join(join_side(shared.rows, shared.count * _BUCKET_BYTES), "bucket")
+    """Each ``node`` of a ``bucket`` with several, with that bucket's number of ``members``."""
+    masks = block_masks(max_bits, forms.count)
+
+    def in_buckets(rows: DataFrame, simhash: str) -> DataFrame:
+        masked = rows.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
+        return masked.select(*rows.columns, F.expr(f"xxhash64(mask, {simhash} & mask) as bucket"))
+
+    # Each form makes many entries, so the forms are first spread over as many tasks as those need.
+    tasks = 1 + forms.count * len(masks) // _ENTRIES_PER_TASK
+    entries = in_buckets(forms.rows.select("node.*").repartition(tasks, "digest"), "simhash")
+    shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    buckets = join_side(shared.rows, shared.count * _BUCKET_BYTES)
+    return in_buckets(forms.rows.select("node"), "node.simhash").join(buckets, "bucket")
 
 
 def _verified(pairs: DataFrame, forms: DataFrame, docs: DataFrame, min_similarity: Fraction) -> Staged:
