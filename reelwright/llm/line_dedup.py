@@ -6,7 +6,7 @@ bits and their normal forms have an edit similarity of ``min_similarity`` or mor
 
 Cut into ``max_bits + k`` blocks, two close SimHashes must agree on some k whole blocks, so lines are bucketed by
 every choice of k blocks (Manku et al., 2007). Members of a bucket are first compared with one of them, and after
-that only with those that they aren't connected to yet. Texts are shuffled only for lines that have a candidate.
+that only with those that they aren't connected to yet.
 """
 
 from fractions import Fraction
@@ -174,6 +174,7 @@ def _is_similar(first: Column, second: Column, min_similarity: Fraction) -> Colu
     """Whether two different lists of words are alike enough, once they are joined by spaces.
 
     A shared start or end doesn't change the edit distance, so it is computed only on what lies between.
+    Often even that is needless, because editing word by word already takes few enough steps.
     """
 
     def reversed_after_shared_start(pair: Column) -> Column:
@@ -184,9 +185,14 @@ def _is_similar(first: Column, second: Column, min_similarity: Fraction) -> Colu
     longer = F.greatest(*(F.char_length(F.array_join(words, " ")) for words in (first, second)))
     allowed = F.floor(longer.cast("long") * spare / whole).cast("int")
 
+    def spaced(words: Column) -> Column:
+        return F.concat_ws(" ", words, F.lit(""))
+
     def is_close(pair: Column) -> Column:
-        middles = (F.concat_ws(" ", F.reverse(pair[side]), F.lit("")) for side in (0, 1))
-        return F.call_function("levenshtein", *middles, allowed) >= 0
+        by_word = F.zip_with(pair[0], pair[1], lambda a, b: F.levenshtein(spaced(a), spaced(b)))
+        middles = (spaced(F.reverse(pair[side])) for side in (0, 1))
+        suffices = F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits) <= allowed
+        return suffices | (F.call_function("levenshtein", *middles, allowed) >= 0)
 
     steps = (reversed_after_shared_start, reversed_after_shared_start, is_close)
     return reduce(F.transform, steps, F.array(F.array(first, second)))[0]
