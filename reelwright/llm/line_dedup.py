@@ -24,7 +24,10 @@ from reelwright.operators.skew import splittable_join
 from reelwright.workspace import Staged
 
 _BUCKET_BYTES = 24
-_SPARE_BITS = 8
+# A mask has so many more bits than it takes to number the fingerprints. Beyond the widest, too many masks are needed.
+_SPARE_BITS, _WIDEST_MASK = 8, 42
+# Each mask shuffles all fingerprints once, so this bounds the disk in use.
+_MASKS_AT_ONCE = 20
 _ENTRIES_PER_TASK = 1_000_000
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -32,7 +35,8 @@ _DOCUMENT = ["doc_id", "text_hash"]
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """All rows of ``docs``, with the lines that ``repeated_lines`` names cut out of their texts.
 
-    A text that loses every line becomes empty, and a null text stays null. Other columns are left alone.
+    A text that loses every line becomes empty, and a null text stays null. Other columns are left alone,
+    and no rows give no rows.
     """
     by_document = _repeats(docs, max_bits, min_similarity).groupBy("place.document")
     listed = by_document.agg(F.collect_list("place.line").alias("lines"))
@@ -88,7 +92,7 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
 
     More fingerprints get wider masks, and so more of them, which keeps unrelated lines from sharing a bucket.
     """
-    wanted_bits = min(fingerprints.bit_length() + _SPARE_BITS, 48)
+    wanted_bits = min(fingerprints.bit_length() + _SPARE_BITS, _WIDEST_MASK)
     blocks = next(max_bits + k for k in count(1) if 64 * k // (max_bits + k) >= wanted_bits)
     block_bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(block_bits, blocks - max_bits)]
@@ -117,30 +121,32 @@ def _repeats(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame
 
 def _link_forms(docs: DataFrame, forms: Staged, max_bits: int, min_similarity: Fraction) -> Staged:
     """The components of the distinct normal forms."""
-    members = stage(_shared_buckets(forms, max_bits))
+    masks = block_masks(max_bits, forms.count)
+    batches = (masks[first : first + _MASKS_AT_ONCE] for first in range(0, len(masks), _MASKS_AT_ONCE))
+    tables = [_shared_buckets(forms, batch) for batch in batches]
+    members = reduce(DataFrame.union, (table.rows for table in tables))
     # Near copies scatter around their commonest SimHash, so a line with that one reaches most of them.
-    by_simhash = members.rows.groupBy("bucket", "node.simhash")
+    by_simhash = members.groupBy("bucket", "node.simhash")
     alike = by_simhash.agg(F.count("*").alias("size"), F.min("node.digest").alias("digest"))
     centres = alike.groupBy("bucket").agg(F.expr("max_by(struct(simhash, digest), struct(size, digest)) as a"))
-    star = splittable_join(members.rows, centres, ["bucket"]).select("a", F.col("node").alias("b"))
+    star = splittable_join(members, centres, ["bucket"]).select("a", F.col("node").alias("b"))
     pairs = stage(star.where(f"a != b and bit_count(a.simhash ^ b.simhash) <= {max_bits}").distinct())
     links = _verified(pairs.rows, forms.rows, docs, min_similarity)
     components = smallest_linked(links.rows)
 
     is_close = F.expr(f"bit_count(lead.node.simhash ^ other.node.simhash) <= {max_bits}")
-    crowded = with_component(members.rows.where("members > 2").drop("members"), components)
+    crowded = with_component(members.where("members > 2").drop("members"), components)
     rest = crossing_pairs(crowded, may_lead=F.lit(True), may_match=is_close)
     more_links = _verified(rest.rows.join(pairs.rows, ["a", "b"], "left_anti"), forms.rows, docs, min_similarity)
     if more_links.count:
         earlier, components = components, smallest_linked(components.rows.union(more_links.rows))
         earlier.discard()
-    discard(members, pairs, links, rest, more_links)
+    discard(*tables, pairs, links, rest, more_links)
     return components
 
 
-def _shared_buckets(forms: Staged, max_bits: int) -> DataFrame:
+def _shared_buckets(forms: Staged, masks: list[int]) -> Staged:
     """Each ``node`` of a ``bucket`` with several, with that bucket's number of ``members``."""
-    masks = block_masks(max_bits, forms.count)
 
     def in_buckets(rows: DataFrame, simhash: str) -> DataFrame:
         masked = rows.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
@@ -151,7 +157,7 @@ def _shared_buckets(forms: Staged, max_bits: int) -> DataFrame:
     entries = in_buckets(forms.rows.select("node.*").repartition(tasks, "digest"), "simhash")
     shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
     buckets = join_side(shared.rows, shared.count * _BUCKET_BYTES)
-    return in_buckets(forms.rows.select("node"), "node.simhash").join(buckets, "bucket")
+    return stage(in_buckets(forms.rows.select("node"), "node.simhash").join(buckets, "bucket")).replacing(shared)
 
 
 def _verified(pairs: DataFrame, forms: DataFrame, docs: DataFrame, min_similarity: Fraction) -> Staged:
