@@ -100,10 +100,13 @@ def _overlaps(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
 def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """A row for each occurrence of one of ``windows``, and at least one for every document."""
-    table = windows.groupBy("hash", "passage").agg(F.collect_set("item_id").alias("item_ids"))
+    by_passage = windows.groupBy("hash", "passage", F.col("length").alias("passage_words"))
+    table = by_passage.agg(F.collect_set("item_id").alias("item_ids"))
     probes = _word_places(docs, document_key(docs).alias("document")).withColumn("length", F.explode(F.lit(lengths)))
     end = F.col("place") + F.col("length")
-    is_verified = (end <= F.size("words")) & (F.array_join(_window_of("words"), " ") == F.col("passage"))
+    # As this takes its length from the table, it can't become a join key, and words are joined only after a hit.
+    found = F.array_join(F.slice("words", F.col("place") + 1, F.col("passage_words")), " ")
+    is_verified = (F.col("passage_words") >= F.col("length")) & (found == F.col("passage"))
     probed = probes.join(F.broadcast(table), (F.xxhash64(_window_of("hashes")) == F.col("hash")) & is_verified, "left")
     is_hit = F.col("hash").isNotNull()
     return probed.where(is_hit | (F.coalesce("place", F.lit(0)) == 0)).select(
