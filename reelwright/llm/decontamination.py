@@ -22,8 +22,8 @@ from reelwright.llm.staging import broadcast_bytes, join_side, stage
 
 WINDOW_WORDS = 10
 
-# The ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# ASCII letters and digits, and everything outside ASCII.
+_IN_WORD = r"\p{Alnum}\P{ASCII}"
 _WINDOW_OVERHEAD_BYTES = 64
 
 
@@ -49,14 +49,14 @@ def remove_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     found = _overlaps(docs, items, window).where(F.size("hit_words") > 0).select("document", "hit_words")
     hit = stage(found, bytes=F.sum(DOCUMENT_KEY_BYTES + 4 * F.size("hit_words")))
     edits = join_side(hit.rows, hit.metrics["bytes"] or 0)
-    pieces = F.regexp_extract_all(docs["text"], F.lit(f"[{_SEPARATORS}]*+[^{_SEPARATORS}]+|[{_SEPARATORS}]+"), 0)
+    pieces = F.regexp_extract_all(docs["text"], F.lit(f"[^{_IN_WORD}]*+[{_IN_WORD}]+|[^{_IN_WORD}]+"), 0)
     return edit_texts(docs, edits, F.array_join(without_entries(pieces, edits["hit_words"]), ""))
 
 
 def _words(text: Column) -> Column:
     is_ascii = F.octet_length(text) == F.char_length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(f"[{_IN_WORD}]+"), 0)
 
 
 def _word_places(rows: DataFrame, key: Column) -> DataFrame:

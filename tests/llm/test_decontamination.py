@@ -76,3 +76,9 @@ def test_the_sample_matches_its_sql_with_one_broadcast_and_no_python(spark):
     plan = executed_plan(overlaps)
     assert plan.count("BroadcastHashJoin") == plan.count("Join") == 1
     assert not any(word in plan for word in ("Python", "Arrow"))
+
+
+def test_every_character_is_a_letter_or_a_separator_as_in_the_sql(spark, tmp_path):
+    texts = [(code, f"A{chr(code)}b") for code in (*range(0x180), 0x2003, 0x212A, 0x1F600)]
+    data_dir = write_corpus(tmp_path, documents=texts, benchmark=[(1, "a b"), (2, "aKb"), (3, "aéb"), (4, "a😀b")])
+    assert_matches_sql(benchmark_overlaps(spark, data_dir), "benchmark_overlaps", data_dir)
