@@ -14,6 +14,7 @@ from reelwright.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 BUCKETS = 256
+PARITY_WORDS = 16
 
 _MANTISSA_BITS = 10
 # The bits of a hash that are compared within a bucket. A double holds them exactly.
@@ -43,6 +44,13 @@ def set_digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.column_stack([np.diff(running[bounds_of(sizes)]) for running in sums])
 
 
+def parities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, ``PARITY_WORDS`` 64-bit words in which every member has flipped one bit."""
+    bits = 64 * PARITY_WORDS
+    flipped = np.repeat(np.arange(len(sizes)) * bits, sizes) + hashes.view(np.int64) % bits
+    return np.packbits(np.bincount(flipped, minlength=len(sizes) * bits) % 2).view(np.int64).reshape(-1, PARITY_WORDS)
+
+
 def sketch(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A row of registers for each set."""
     cells = np.repeat(np.arange(len(sizes)) * BUCKETS, sizes) + (hashes // np.uint64(2**64 // BUCKETS)).view(np.int64)

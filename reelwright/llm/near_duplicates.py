@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwright.llm.batches import Words, cut_bytes, id_and_text, raw_bytes, text_chunks
+from reelwright.llm.batches import Words, bounds_of, cut_bytes, id_and_text, raw_bytes, text_chunks
 from reelwright.llm.graph import LINK_BYTES, crossing_pairs, smallest_linked, with_component
 from reelwright.llm.hyperminhash import (
     BUCKETS,
+    PARITY_WORDS,
     band_keys,
     estimate_jaccard,
+    parities,
     rows_per_band,
     set_digests,
     shingle_sets,
@@ -50,7 +52,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: fl
     and a text of any length is read whole.
 
     Null and empty texts link with nothing. Nor does a row with a null id, which is kept and has a null component.
-    Rows that share an id are one document, linked through each of its texts. Other columns are ignored.
+    Rows that share an id are one document, linked through each of its texts. Other columns are ignored, and
+    no rows give no rows.
     """
     sizes, components = _find_groups(docs, shingle_words, Fraction(str(threshold)))
     return with_component(sizes.rows, components).selectExpr(
@@ -139,34 +142,39 @@ def _unsettled(members: DataFrame, components: Staged) -> DataFrame:
 
 
 def _prefix_pairs(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Staged:
-    """All pairs from different components that could reach ``threshold``, by prefix filtering (Xiao et al., 2008).
+    """All pairs from different components that could reach ``threshold``, by two exact bounds on their overlap.
 
     With shingles ordered from rare to common, two sets overlap by at most what is ``left`` of each from their first
-    shared one. So texts that share only boilerplate never meet.
+    shared one (Xiao et al., 2008), so texts that share only boilerplate never meet. And they differ in at least as
+    many shingles as their ``parities`` do in bits (Sandes et al., 2020), so near misses don't leave the join.
     """
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             hashes, sizes = shingle_sets(Words.of(chunk["text"]), shingle_words)
-            owners = chunk.drop_columns("text").take(np.repeat(np.arange(len(sizes)), sizes))
-            yield owners.append_column("size", np.repeat(sizes, sizes)).append_column("bucket", hashes.view(np.int64))
-
-    distinct = texts.select("node", "component", F.xxhash64("text").alias("version"), "text")
-    schema = "node long, component long, version long, size long, bucket long"
-    shingles = stage(distinct.mapInArrow(list_shingles, schema))
-    shared = shingles.rows.groupBy("bucket").count().where("count > 1")
+            shingles = pa.ListArray.from_arrays(bounds_of(sizes), hashes.view(np.int64))
+            described = chunk.drop_columns("text").append_column("size", sizes).append_column("shingles", shingles)
+            yield described.append_column("parities", list(parities(hashes, sizes)))
+
+    versions = texts.select("node", F.xxhash64("text").alias("version"), "component", "text")
+    schema = "node long, version long, component long, size long, shingles array<long>, parities array<long>"
+    sets = stage(versions.mapInArrow(describe_sets, schema))
+    shingles = sets.rows.select("node", "version", "size", F.explode("shingles").alias("bucket"))
+    shared = shingles.groupBy("bucket").count().where("count > 1")
     from_the_end = Window.partitionBy("node", "version").orderBy(F.desc("count"), "bucket")
-    ranked = splittable_join(shingles.rows, shared, ["bucket"]).withColumn("left", F.dense_rank().over(from_the_end))
+    ranked = splittable_join(shingles, shared, ["bucket"]).withColumn("left", F.dense_rank().over(from_the_end))
     part, whole = threshold.as_integer_ratio()
-    prefixes = stage(ranked.where(f"left * {whole}L >= size * {part}L").drop("version", "count"))
+    in_prefix = ranked.where(f"left * {whole}L >= size * {part}L").select("node", "version", "bucket", "left")
+    prefixes = stage(in_prefix.join(sets.rows.drop("shingles"), ["node", "version"]).drop("version")).replacing(sets)
+
     # An overlap of o reaches the threshold t if o * (1 + t) >= t * (both sizes). The smaller set leads.
-    pairs = crossing_pairs(
+    apart = " + ".join(f"bit_count(lead.parities[{word}] ^ other.parities[{word}])" for word in range(PARITY_WORDS))
+    overlap = f"least(lead.left, other.left, (lead.size + other.size - ({apart})) div 2)"
+    return crossing_pairs(
         prefixes.rows,
         may_lead=F.expr(f"left * {whole + part}L >= 2 * size * {part}L"),
-        may_match=F.expr(f"least(lead.left, other.left) * {whole + part}L >= (lead.size + other.size) * {part}L"),
-    )
-    discard(shingles, prefixes)
-    return pairs
+        may_match=F.expr(f"{overlap} * {whole + part}L >= (lead.size + other.size) * {part}L"),
+    ).replacing(prefixes)
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
