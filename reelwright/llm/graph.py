@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.staging import join_side, stage
-from reelwright.operators.skew import block_join, splittable_join
+from reelwright.operators.skew import shuffle_partitions, splittable_join
 from reelwright.workspace import Staged
 
 LINK_BYTES = 64
 
+_BLOCK_ROWS = 200
+_TILE = ["bucket", "lead_block", "other_block"]
+
 
 def smallest_linked(links: DataFrame) -> Staged:
     """From two columns of linked nodes: each ``node`` that reaches a smaller one, with the smallest as ``component``.
@@ -48,23 +51,42 @@ def crossing_pairs(members: DataFrame, may_lead: Column, may_match: Column) -> S
 
     One of the two must satisfy ``may_lead``, and as structs called ``lead`` and ``other`` they must satisfy
     ``may_match``. Members of a bucket's largest component never meet each other, so a large group that is already
-    connected costs time in proportion to its size. Crowded buckets are spread over tasks in blocks.
+    connected costs time in proportion to its size. Crowded buckets are spread over tasks in tiles of bounded size.
     """
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.bool_or(may_lead).alias("leads"))
+    # Every member can be the ``other`` of a pair, and some the ``lead``.
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("other"), F.count_if(may_lead).alias("lead"))
     buckets = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        ((F.count("*") > 1) & F.bool_or("leads")).alias("is_open"),
+        F.expr("max(struct(other, lead, component)) as largest"),
+        F.expr("struct(sum(other) as other, sum(lead) as lead) as total"),
     )
-    opened = stage(splittable_join(members, buckets.where("is_open").drop("is_open"), ["bucket"]))
-    is_inside, member = F.col("component") == F.col("largest"), F.struct(*members.columns)
-    leads = opened.rows.where(may_lead).select(F.xxhash64("bucket", is_inside).alias("venue"), member.alias("lead"))
-    others = (
-        opened.rows.withColumn("meets_inside", F.explode(F.array_distinct(F.array(F.lit(False), ~is_inside))))
-    ).select(F.xxhash64("bucket", "meets_inside").alias("venue"), member.alias("other"))
-    met = block_join(leads, others, "venue", "lead").where(F.expr("lead.component != other.component") & may_match)
-    pairs = stage(met.selectExpr("least(lead.node, other.node) a", "greatest(lead.node, other.node) b").distinct())
-    opened.discard()
-    return pairs
+    is_open = "total.other > largest.other and total.lead > 0"
+    opened = stage(splittable_join(members, buckets.where(is_open), ["bucket"]))
+
+    def in_tiles(rows: DataFrame, role: str, partner: str) -> DataFrame:
+        """Each row in one block of its ``role``, and once for every block of the ``partner`` that it must meet."""
+        is_inside, lot = F.expr("component = largest.component"), F.xxhash64("node")
+        (outer, inner), (partner_outer, partner_inner) = _block_counts(role), _block_counts(partner)
+        block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+        visits = F.array_repeat(F.lit(True), partner_outer + F.when(is_inside, 0).otherwise(partner_inner))
+        tiled = rows.select(
+            "bucket",
+            block.cast("int").alias(f"{role}_block"),
+            F.posexplode(visits).alias(f"{partner}_block", "visits"),
+            F.struct(*members.columns).alias(role),
+        )
+        # A stated partition count keeps Spark from merging partitions that are small now but multiply in the join.
+        return tiled.drop("visits").repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+
+    met = in_tiles(opened.rows.where(may_lead), "lead", "other").join(in_tiles(opened.rows, "other", "lead"), _TILE)
+    matching = met.where(F.expr("lead.component != other.component") & may_match)
+    pairs = matching.selectExpr("least(lead.node, other.node) a", "greatest(lead.node, other.node) b")
+    return stage(pairs.distinct()).replacing(opened)
+
+
+def _block_counts(role: str) -> list[Column]:
+    """How many blocks a bucket's members in ``role`` fill, outside and inside its largest component."""
+    sizes = (f"total.{role} - largest.{role}", f"largest.{role}")
+    return [F.expr(f"int(ceil(({size}) / {_BLOCK_ROWS}))") for size in sizes]
 
 
 def _stage_edges(edges: DataFrame) -> Staged:
