@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.functions.columns import record, with_stored
-from reelwright.llm.staging import discard, stage
+from reelwright.llm.staging import stage
 from reelwright.operators.latest import latest_per_key
 from reelwright.operators.ranking import rank_all, top_per_group
 from reelwright.workspace import Staged
@@ -62,8 +62,8 @@ def format_best_branches(messages: DataFrame, branches: int = 1, trained_role: s
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     levels = _climb(latest_per_key(keyed.select("node", "above", "score"), ["node"]))
-    steps = stage(_descend(_best_leaves(levels, branches), levels[:-1]))
-    discard(*levels)
+    leaves = stage(_best_leaves(levels, branches))
+    steps = stage(_descend(leaves.rows, levels[:-1])).replacing(leaves, *levels)
     return _format(steps.rows.join(latest_per_key(keyed, ["node"]), "node"), trained_role)
 
 
@@ -116,12 +116,18 @@ def _best_leaves(levels: list[Staged], branches: int) -> DataFrame:
     return best.select(branch.alias("branch"), _node("leaf_id").alias("node"), F.col("n_turns").alias("turn"))
 
 
-def _descend(steps: DataFrame, levels: list[Staged]) -> DataFrame:
-    """From each ``branch``'s last ``turn`` to all of them. Level k adds the nodes 2**k turns before those known."""
-    for power, level in enumerate(levels):
-        both = F.array(record(node="node", turn="turn"), record(node="above", turn=F.col("turn") - 2**power))
-        steps = steps.join(level.rows, "node").select("branch", F.inline(both)).where("turn >= 1")
-    return steps
+def _descend(leaves: DataFrame, levels: list[Staged]) -> DataFrame:
+    """From each ``branch``'s last ``turn`` to all of them. Level k adds the nodes 2**k turns before those known.
+
+    The longest jumps come first, and a branch joins in once one fits it, so the work is linear in the turns.
+    """
+    both_ends = F.array(record(node="node", jumps=F.lit(0)), record(node="above", jumps=F.lit(1)))
+    steps = leaves.limit(0)
+    for power, level in reversed(list(enumerate(levels))):
+        joining = leaves.where(F.col("turn").between(2**power + 1, 2 ** (power + 1)))
+        jumped = steps.union(joining).join(level.rows, "node").select("branch", "turn", F.inline(both_ends))
+        steps = jumped.selectExpr("branch", "node", f"turn - jumps * {2**power} as turn").where("turn >= 1")
+    return steps.union(leaves.where("turn = 1"))
 
 
 def _format(turns: DataFrame, trained_role: str) -> DataFrame:
