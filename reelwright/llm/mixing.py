@@ -5,19 +5,21 @@ Each source's documents are shuffled and cut into blocks, and the mix is a row o
 slot goes to the released block with the earliest deadline. No deadline is then missed, so after any t slots a source
 is less than one block from its share w * t.
 
-With whole-number weights the schedule repeats. One period is worked out once, and each block finds its slot by
-arithmetic and a lookup in that period. No Python runs on the executors.
+With whole-number weights the schedule repeats. One period, however long, is worked out once in ranges of slots, and
+each block finds its slot by arithmetic and a join with that period. No Python runs on the executors.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
-from math import ceil, lcm
+from math import ceil, gcd, lcm
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.llm.deadlines import earliest_deadline_first
 from reelwright.llm.staging import join_side, stage
 from reelwright.operators.ranking import rank_all
+from reelwright.operators.skew import shuffle_partitions
 
 # The key None stands for the null source together with all sources that aren't named.
 Weights = Mapping[str | None, float]
@@ -25,24 +27,8 @@ Weights = Mapping[str | None, float]
 BLOCK_ROWS = 8
 
 _PLACED_ROW_BYTES = 48
-# Folds over the slots. Its state is the number of blocks that each task has had, and the picks so far.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0L, period - 1),
-    named_struct(
-        'served', transform(shares, share -> 0L),
-        'picks', cast(array() as array<struct<deadline long, task int, turn long>>)),
-    (state, slot) -> transform(
-        array(array_min(transform(state.served, (turn, task) -> if(
-            turn * period div shares[task] <= slot,
-            named_struct(
-                'deadline', ((turn + 1) * period + shares[task] - 1) div shares[task], 'task', task, 'turn', turn),
-            null)))),
-        pick -> named_struct(
-            'served', transform(state.served, (turn, task) -> if(task = pick.task, turn + 1, turn)),
-            'picks', concat(state.picks, array(pick))))[0],
-    state -> state.picks)
-"""
+_TURN_BYTES = 32
+_RUN_TURNS = 1024
 
 
 def tempered_weights(
@@ -61,45 +47,50 @@ def tempered_weights(
     return {source: min(blocks, ceil(scale * blocks**exponent)) for source, blocks in supply.items()}
 
 
-def schedule_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, max_period: int = 4096, seed: int = 0
-) -> DataFrame:
+def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
     """Each ``doc_id`` and ``source`` with its ``block``, and that block's ``release``, ``deadline`` and ``slot``.
 
     ``position`` orders the documents. The mix ends at the first slot whose source has run out, as the weights can't
     be kept beyond it; ``selected`` says whether a document comes before that. A source's last block may be short.
-    Weights that need a period above ``max_period`` slots are rounded down to multiples of 1 / ``max_period``.
 
     A source without weight isn't selected and has nulls for the schedule. Equal deadlines go by source name.
     Rows equal in id and source, null or not, are one document. Texts and other columns aren't read, and
     no rows give no rows.
     """
-    shares = _slots_per_period(weights, max_period)
-    period, tasks = sum(shares.values()), {source: task for task, source in enumerate(shares)}
-    named = [F.lit(part) for source in weights if source is not None for part in (source, tasks.get(source, -1))]
-    task = F.try_element_at(F.create_map(*named).cast("map<string, int>"), F.col("source"))
-    queued = _distinct_documents(docs).withColumn("task", F.coalesce(task, F.lit(tasks.get(None, -1))))
+    by_name, _ = rank_all(_whole_weights(docs.sparkSession, weights), [F.asc_nulls_last("source")])
+    tasks = stage(
+        by_name.selectExpr("source", "position as task", "nullif(cast(weight as decimal(38)), 0) as share"),
+        period=F.sum("share"),
+        least=F.min("share"),
+        unnamed=F.max(F.when(F.isnull("source"), F.col("task"))),
+        bytes=F.sum(_PLACED_ROW_BYTES + F.coalesce(F.octet_length("source"), F.lit(0))),
+    )
+    if (tasks.metrics["least"] or 0) < 0:
+        raise ValueError("Weights can't be negative")
+    period, task_bytes = int(tasks.metrics["period"] or 0), tasks.metrics["bytes"] or 0
+    shares = tasks.rows.select("task", "share").dropna()
+    named = _distinct_documents(docs).join(join_side(tasks.rows.drop("share"), task_bytes), "source", "left")
+    queued = named.withColumn("task", F.coalesce("task", F.lit(tasks.metrics["unnamed"] or -1)))
     # One source may hold most of the rows, so they are numbered in slices and not by one task per source.
     ranked, _ = rank_all(queued, [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "source"], ["task"])
 
-    turns = stage(_one_period(docs.sparkSession, list(shares.values()))).rows
-    share = F.get(F.lit(list(shares.values())).cast("array<long>"), "task")
+    sizes = shares.join(ranked.groupBy("task").count(), "task", "left")
+    first_missing = stage(sizes.selectExpr("task", "share", f"ceil(coalesce(count, 0) / {block_rows}) as block"))
+    turns = earliest_deadline_first(_turns_needed(first_missing.rows, period), first_missing.count)
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        in_period = blocks.withColumns({"share": share, "turn": F.col("block") % share})
-        # A period has at most ``max_period`` rows.
-        placed = in_period.join(F.broadcast(turns), ["task", "turn"], "left")
-        return placed.withColumn("slot", F.expr(f"block div share * {period} + slot"))
-
-    supply = ranked.select("task", F.lit(1).alias("rows")).union(turns.select("task", F.lit(0)))
-    first_missing = supply.groupBy("task").agg(F.ceil(F.sum("rows") / block_rows).alias("block"))
-    (end,) = with_slot(first_missing).agg(F.min("slot")).first()
-    return with_slot(ranked.withColumn("block", F.expr(f"(position - 1) div {block_rows}"))).select(
+        in_period = blocks.withColumn("turn", F.expr("bigint(block % share)"))
+        placed = in_period.join(join_side(turns.rows, turns.count * _TURN_BYTES), ["task", "turn"], "left")
+        return placed.withColumn("slot", F.expr(f"bigint(block div share * {period}BD) + slot"))
+
+    (end,) = with_slot(first_missing.rows).agg(F.min("slot")).first()
+    first_missing.discard()
+    weighed = ranked.join(join_side(shares, task_bytes), "task", "left")
+    return with_slot(weighed.withColumn("block", F.expr(f"(position - 1) div {block_rows}"))).select(
         "doc_id",
         "source",
         F.when(F.col("slot").isNotNull(), F.col("block")).alias("block"),
-        F.expr(f"block * {period} div share").alias("release"),
-        F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
+        *_window("block", period),
         "slot",
         (F.col("slot") * block_rows + (F.col("position") - 1) % block_rows).alias("position"),
         F.coalesce(F.col("slot") < F.lit(end), F.lit(False)).alias("selected"),
@@ -121,21 +112,37 @@ def _distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source").distinct()
 
 
-def _slots_per_period(weights: Weights, max_period: int) -> dict[str | None, int]:
-    """The weights as whole numbers, by source name. Those that come to 0 are left out."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights can't be negative")
-    by_name = sorted(weights, key=lambda source: (source is None, source))
-    exact = {source: Fraction(weights[source]).limit_denominator() for source in by_name}
-    parts = {source: weight / sum(exact.values()) for source, weight in exact.items() if weight}
-    period = min(lcm(*(part.denominator for part in parts.values())), max_period)
-    return {source: int(part * period) for source, part in parts.items() if part * period >= 1}
-
-
-def _one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``task``, where a task has as many turns as its entry in ``shares``."""
-    tasks = spark.range(1 if shares else 0, numPartitions=1).select(
-        F.lit(list(shares)).cast("array<long>").alias("shares"), F.lit(sum(shares)).cast("long").alias("period")
-    )
-    picks = tasks.select(F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("slot", "pick"))
-    return picks.select("pick.task", "pick.turn", "slot")
+def _whole_weights(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``source`` with a whole number as its ``weight``, in the given proportions."""
+    exact = {source: _as_fraction(weight) for source, weight in weights.items()}
+    parts = exact.values()
+    unit = Fraction(gcd(*(part.numerator for part in parts)) or 1, lcm(*(part.denominator for part in parts)))
+    sources = F.lit(list(exact)).cast("array<string>").alias("source")
+    whole = F.lit([str(weight / unit) for weight in parts]).cast("array<decimal(38)>").alias("weight")
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(sources, whole)))
+
+
+def _as_fraction(weight: float) -> Fraction:
+    """The simple fraction that a float stands for, such as a third, or else its decimal digits."""
+    simple = Fraction(weight).limit_denominator()
+    return simple if float(simple) == weight else Fraction(str(weight))
+
+
+def _window(block: str, period: int) -> list[Column]:
+    """The ``release`` and ``deadline`` of a block whose task has a ``share`` of the period's slots."""
+    return [
+        F.expr(f"{block} * {period}BD div share as release"),
+        F.expr(f"(({block} + 1) * {period}BD + share - 1) div share as deadline"),
+    ]
+
+
+def _turns_needed(first_missing: DataFrame, period: int) -> DataFrame:
+    """The turns of one period, without any that are released after every task's first missing block is due."""
+    (last,) = first_missing.select(*_window("block", period)).agg(F.max("deadline")).first()
+    count = F.expr(f"({min(last or 0, period)}BD * share + {period}BD - 1) div {period}BD")
+    # One task may have most of the turns, so they are listed in runs that are spread first.
+    firsts = F.explode(F.expr(f"sequence(0L, count - 1, {_RUN_TURNS}L)"))
+    runs = first_missing.withColumn("count", count).withColumn("first", firsts)
+    spread = runs.repartition(shuffle_partitions(runs.sparkSession), "task", "first")
+    turns = spread.withColumn("turn", F.explode(F.expr(f"sequence(first, least(first + {_RUN_TURNS}, count) - 1)")))
+    return turns.select("task", "turn", *_window("turn", period))

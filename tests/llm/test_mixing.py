@@ -45,6 +45,23 @@ def test_every_source_stays_within_one_block_of_its_share(spark, as_if_huge):
         assert all(abs(served[other] - share * (slot + 1)) < 1 for other, share in shares.items())
 
 
+@pytest.mark.parametrize("scale", [int, lambda blocks: blocks**0.99], ids=["whole", "irrational"])
+def test_a_tiny_source_keeps_its_share_of_a_long_mix(spark, scale):
+    sizes = {"hot": 5003, "tiny": 1, "small": 3, **{f"usual{n}": 7 + 31 * n for n in range(12)}}
+    weights = {source: scale(size) for source, size in sizes.items()}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
+    schedule = schedule_sources(corpus(spark, sizes), weights, block_rows=1).where("selected")
+
+    blocks = tuples(schedule, "slot", "source", "block", "release", "deadline")
+    assert blocks == plain_schedule(shares, sizes)
+    served = Counter()
+    for slot, source, *_ in blocks:
+        served[source] += 1
+        assert all(abs(served[other] - share * (slot + 1)) < 1 for other, share in shares.items())
+    assert served == sizes if scale is int else len(blocks) > 5000
+
+
 def test_sources_without_a_weight_or_without_documents(spark):
     docs = corpus(spark, {"a": 4, "unnamed": 1, None: 1, "unwanted": 2})
     schedule = schedule_sources(docs, {"a": 2, None: 1, "unwanted": 0}, block_rows=1)
