@@ -11,18 +11,20 @@ each block finds its slot by arithmetic and a join with that period. No Python r
 
 from collections.abc import Mapping
 from fractions import Fraction
-from math import ceil, gcd, lcm
+from math import fsum, gcd, lcm
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelwright.llm.deadlines import earliest_deadline_first
 from reelwright.llm.staging import join_side, stage
 from reelwright.operators.ranking import rank_all
 from reelwright.operators.skew import shuffle_partitions
 
-# The key None stands for the null source together with all sources that aren't named.
-Weights = Mapping[str | None, float]
+# A mapping, or a table with one row per ``source`` and a whole number as its ``weight``.
+# The weight of the null source is shared by all sources that aren't named.
+Weights = Mapping[str | None, float] | DataFrame
 
 BLOCK_ROWS = 8
 
@@ -31,20 +33,17 @@ _TURN_BYTES = 32
 _RUN_TURNS = 1024
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS, named_sources: int = 200
-) -> dict[str | None, int]:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Weights that rein in large sources: in proportion to size ** ``exponent``, but never above a source's supply.
 
-    The ``named_sources`` largest get a weight of their own, in blocks. All others share one.
+    Every ``source``, the null one included, gets a ``weight`` of its own, in blocks.
     """
-    sizes = stage(_distinct_documents(docs).groupBy("source").count(), documents=F.sum("count"))
-    largest = dict(sizes.rows.dropna().orderBy(F.desc("count"), "source").limit(named_sources).collect())
-    sizes.discard()
-    rows = {**largest, None: (sizes.metrics["documents"] or 0) - sum(largest.values())}
-    supply = {source: ceil(count / block_rows) for source, count in rows.items() if count}
-    scale = sum(supply.values()) / (sum(blocks**exponent for blocks in supply.values()) or 1)
-    return {source: min(blocks, ceil(scale * blocks**exponent)) for source, blocks in supply.items()}
+    sizes = _distinct_documents(docs).groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    supply = stage(sizes, blocks=F.sum("blocks"))
+    # Among n blocks there are fewer than sqrt(2 * n) different sizes, however many sources there are.
+    tempered = fsum(sources * blocks**exponent for blocks, sources in supply.rows.groupBy("blocks").count().collect())
+    scale = (supply.metrics["blocks"] or 0) / (tempered or 1)
+    return supply.rows.select("source", F.least("blocks", F.ceil(scale * F.pow("blocks", exponent))).alias("weight"))
 
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
@@ -114,6 +113,10 @@ def _distinct_documents(docs: DataFrame) -> DataFrame:
 
 def _whole_weights(spark: SparkSession, weights: Weights) -> DataFrame:
     """Each ``source`` with a whole number as its ``weight``, in the given proportions."""
+    if isinstance(weights, DataFrame):
+        if not isinstance(weights.schema["weight"].dataType, IntegralType):
+            raise TypeError("A table of weights must hold whole numbers")
+        return weights
     exact = {source: _as_fraction(weight) for source, weight in weights.items()}
     parts = exact.values()
     unit = Fraction(gcd(*(part.numerator for part in parts)) or 1, lcm(*(part.denominator for part in parts)))

@@ -82,12 +82,19 @@ def test_the_mix_returns_whole_rows_in_order(spark):
     assert_extra_columns_kept(mixed, docs)
 
 
-def test_tempered_weights_cut_the_large_source_and_pool_the_small_ones(spark):
+def test_tempered_weights_cut_the_large_source_and_keep_the_small_ones(spark):
     docs = corpus(spark, {"large": 900, "medium": 100, "small": 20, None: 5})
-    assert tempered_weights(docs, block_rows=1, named_sources=2) == {"large": 684, "medium": 100, None: 25}
+    assert dict(tempered_weights(docs, block_rows=1).collect()) == {"large": 659, "medium": 100, "small": 20, None: 5}
+
+
+def test_a_thousand_equal_sources_are_kept_whole_and_take_turns(spark, as_if_huge):
+    sources = [f"site{n:04}" for n in range(1000)]
+    docs = corpus(spark, dict.fromkeys(sources, 4))
+    schedule = schedule_sources(docs, tempered_weights(docs, block_rows=1), block_rows=1)
+    assert tuples(schedule.where("selected"), "slot", "source") == list(enumerate(sources * 4))
 
 
 def test_no_documents_give_no_mix(spark):
     docs = corpus(spark, {})
-    assert tempered_weights(docs) == {}
+    assert tempered_weights(docs).isEmpty()
     assert mix_sources(docs, {}).isEmpty()
