@@ -1,8 +1,11 @@
 """Removing lines that repeat across the corpus, exactly or nearly. No Python runs on the executors.
 
-A line is normalised to its runs of letters and digits, in lower case. Its SimHash (Charikar, 2002) is the bitwise
-majority of the hashes of its distinct words. Two lines are linked if their SimHashes differ in at most ``max_bits``
-bits and their normal forms have an edit similarity of ``min_similarity`` or more. Every such link is honoured.
+A line is normalised to its runs of letters and digits, in lower case. Two lines are linked if their normal forms have
+an edit similarity of ``min_similarity`` or more. Two searches propose pairs, and each pair is verified on its texts.
+
+The first finds all lines whose SimHashes (Charikar, 2002), the bitwise majorities of the hashes of their distinct
+words, differ in at most ``max_bits`` bits. The second looks for the other links by character n-grams, with as many
+bands as ``min_similarity`` and ``recall`` call for. ``line_sketches`` says which edits that recall holds for.
 
 Cut into ``max_bits + k`` blocks, two close SimHashes must agree on some k whole blocks, so lines are bucketed by
 every choice of k blocks (Manku et al., 2007). Members of a bucket are first compared with one of them, and after
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.columns import with_stored
 from reelwright.llm.documents import DOCUMENT_KEY_BYTES, document_key, edit_texts, without_entries
 from reelwright.llm.graph import LINK_BYTES, crossing_pairs, smallest_linked, with_component
+from reelwright.llm.line_sketches import GramSearch
 from reelwright.llm.staging import discard, join_side, stage
 from reelwright.operators.skew import splittable_join
 from reelwright.workspace import Staged
@@ -27,32 +31,32 @@ _BUCKET_BYTES = 24
 # A mask has so many more bits than it takes to number the fingerprints. Beyond the widest, too many masks are needed.
 _SPARE_BITS, _WIDEST_MASK = 8, 42
 # Each mask shuffles all fingerprints once, so this bounds the disk in use.
-_MASKS_AT_ONCE = 20
+_MASKS_AT_ONCE, _BANDS_AT_ONCE = 20, 12
 _ENTRIES_PER_TASK = 1_000_000
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """All rows of ``docs``, with the lines that ``repeated_lines`` names cut out of their texts.
 
     A text that loses every line becomes empty, and a null text stays null. Other columns are left alone,
     and no rows give no rows.
     """
-    by_document = _repeats(docs, max_bits, min_similarity).groupBy("place.document")
+    by_document = _repeats(docs, max_bits, min_similarity, recall).groupBy("place.document")
     listed = by_document.agg(F.collect_list("place.line").alias("lines"))
     cuts = stage(listed, bytes=F.sum(DOCUMENT_KEY_BYTES + 4 * F.size("lines")))
     edits = join_side(cuts.rows, cuts.metrics["bytes"] or 0)
     return edit_texts(docs, edits, F.array_join(without_entries(F.split(docs["text"], "\n"), edits["lines"]), "\n"))
 
 
-def repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """The ``doc_id`` and ``line`` (from 0) of every line that isn't the first of its connected group.
 
     ``kept_doc_id`` and ``kept_line`` name that first one: the earliest line of the least id, nulls first.
     Edit similarity is 1 - Levenshtein distance / greater length. Lines of any length are compared whole. Lines without
     a letter or digit, and so null and empty texts, are in no group. Rows equal in id and text are one document.
     """
-    return _repeats(docs, max_bits, min_similarity).selectExpr(
+    return _repeats(docs, max_bits, min_similarity, recall).selectExpr(
         "place.document.doc_id", "place.line", "kept.document.doc_id as kept_doc_id", "kept.line as kept_line"
     )
 
@@ -109,11 +113,13 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{N}\p{M}]+"), 0)
 
 
-def _repeats(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+def _repeats(docs: DataFrame, max_bits: int, min_similarity: float, recall: float) -> DataFrame:
     """The ``place`` of every line to remove, with the place of the one ``kept`` instead."""
     lines = stage(line_fingerprints(docs))
     forms = stage(lines.rows.groupBy("node").agg(F.min("place").alias("place"), F.count("*").alias("occurrences")))
     components = _link_forms(docs, forms, max_bits, Fraction(str(min_similarity)))
+    if min_similarity < 1:
+        components = _link_by_grams(docs, forms, components, GramSearch.of(min_similarity, recall))
     groups = with_component(forms.rows, components).groupBy("component")
     repeated = groups.agg(F.min("place").alias("kept"), F.sum("occurrences").alias("size")).where("size > 1")
     return splittable_join(with_component(lines.rows, components), repeated, ["component"]).where("place != kept")
@@ -123,7 +129,8 @@ def _link_forms(docs: DataFrame, forms: Staged, max_bits: int, min_similarity: F
     """The components of the distinct normal forms."""
     masks = block_masks(max_bits, forms.count)
     batches = (masks[first : first + _MASKS_AT_ONCE] for first in range(0, len(masks), _MASKS_AT_ONCE))
-    tables = [_shared_buckets(forms, batch) for batch in batches]
+    buckets = ([F.expr(f"xxhash64({mask}L, node.simhash & {mask}L)") for mask in batch] for batch in batches)
+    tables = [_shared_buckets(forms, batch, "node") for batch in buckets]
     members = reduce(DataFrame.union, (table.rows for table in tables))
     # Near copies scatter around their commonest SimHash, so a line with that one reaches most of them.
     by_simhash = members.groupBy("bucket", "node.simhash")
@@ -138,26 +145,59 @@ def _link_forms(docs: DataFrame, forms: Staged, max_bits: int, min_similarity: F
     crowded = with_component(members.where("members > 2").drop("members"), components)
     rest = crossing_pairs(crowded, may_lead=F.lit(True), may_match=is_close)
     more_links = _verified(rest.rows.join(pairs.rows, ["a", "b"], "left_anti"), forms.rows, docs, min_similarity)
-    if more_links.count:
-        earlier, components = components, smallest_linked(components.rows.union(more_links.rows))
-        earlier.discard()
+    components = _united(components, more_links)
     discard(*tables, pairs, links, rest, more_links)
     return components
 
 
-def _shared_buckets(forms: Staged, masks: list[int]) -> Staged:
-    """Each ``node`` of a ``bucket`` with several, with that bucket's number of ``members``."""
+def _link_by_grams(docs: DataFrame, forms: Staged, components: Staged, search: GramSearch) -> Staged:
+    """``components``, united by the links that ``search`` finds."""
+    min_similarity = Fraction(str(search.min_similarity))
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).select(_words(F.col("line")).alias("words"))
+    digested = lines.selectExpr("xxhash64(words) as digest", "array_join(words, ' ') as form")
+    texts = digested.dropDuplicates(["digest"]).join(forms.rows.select("node.*").hint("merge"), "digest")
+    sketched = stage(search.sketches(texts).selectExpr("struct(simhash, digest) as node", "gram", "bands", "sketch"))
+    sketches, buckets = sketched.rows.select("node", "gram", "sketch"), search.buckets()
+    batches = (buckets[first : first + _BANDS_AT_ONCE] for first in range(0, len(buckets), _BANDS_AT_ONCE))
+    tables = [_shared_buckets(sketched, batch, "node", "gram") for batch in batches]
+
+    def around_centres(members: DataFrame) -> Staged:
+        centres = members.groupBy("bucket").agg(F.min("node.digest").alias("centre"))
+        star = splittable_join(members, centres, ["bucket"]).where("centre != node.digest")
+        spokes = star.select("centre", "node", "gram").distinct().join(sketches, ["node", "gram"])
+        hubs = sketches.selectExpr("node.digest as centre", "gram", "node as a", "sketch as a_sketch")
+        close = spokes.join(hubs, ["centre", "gram"]).where(search.may_match("sketch", "a_sketch"))
+        return stage(close.selectExpr("least(a, node) as a", "greatest(a, node) as b"))
+
+    def across_components(members: DataFrame, known: Staged) -> Staged:
+        crowded = members.where("members > 2").drop("members").join(with_component(sketches, known), ["node", "gram"])
+        return crossing_pairs(crowded, F.lit(True), search.may_match("lead.sketch", "other.sketch"))
+
+    def gathered(parts: list[Staged]) -> Staged:
+        return stage(reduce(DataFrame.union, (part.rows for part in parts)).distinct()).replacing(*parts)
+
+    pairs = gathered([around_centres(table.rows) for table in tables])
+    links = _verified(pairs.rows, forms.rows, docs, min_similarity)
+    components = _united(components, links)
+    rest = gathered([across_components(table.rows, components).replacing(table) for table in tables])
+    sketched.discard()
+    more_links = _verified(rest.rows.join(pairs.rows, ["a", "b"], "left_anti"), forms.rows, docs, min_similarity)
+    return _united(components, more_links).replacing(pairs, links, rest, more_links)
+
+
+def _united(components: Staged, links: Staged) -> Staged:
+    return smallest_linked(components.rows.union(links.rows)).replacing(components) if links.count else components
 
-    def in_buckets(rows: DataFrame, simhash: str) -> DataFrame:
-        masked = rows.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-        return masked.select(*rows.columns, F.expr(f"xxhash64(mask, {simhash} & mask) as bucket"))
 
+def _shared_buckets(forms: Staged, buckets: list[Column], *columns: str) -> Staged:
+    """The ``columns`` of each form in a ``bucket`` with several, with that bucket's number of ``members``."""
+    bucket = F.explode(F.array(*buckets)).alias("bucket")
     # Each form makes many entries, so the forms are first spread over as many tasks as those need.
-    tasks = 1 + forms.count * len(masks) // _ENTRIES_PER_TASK
-    entries = in_buckets(forms.rows.select("node.*").repartition(tasks, "digest"), "simhash")
+    tasks = 1 + forms.count * len(buckets) // _ENTRIES_PER_TASK
+    entries = forms.rows.repartition(tasks, "node.digest").select(bucket)
     shared = stage(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
-    buckets = join_side(shared.rows, shared.count * _BUCKET_BYTES)
-    return stage(in_buckets(forms.rows.select("node"), "node.simhash").join(buckets, "bucket")).replacing(shared)
+    sizes = join_side(shared.rows, shared.count * _BUCKET_BYTES)
+    return stage(forms.rows.select(*columns, bucket).join(sizes, "bucket")).replacing(shared)
 
 
 def _verified(pairs: DataFrame, forms: DataFrame, docs: DataFrame, min_similarity: Fraction) -> Staged:
@@ -196,7 +236,7 @@ def _is_similar(first: Column, second: Column, min_similarity: Fraction) -> Colu
 
     def is_close(pair: Column) -> Column:
         by_word = F.zip_with(pair[0], pair[1], lambda a, b: F.levenshtein(spaced(a), spaced(b)))
-        middles = (spaced(F.reverse(pair[side])) for side in (0, 1))
+        middles = (spaced(pair[side]) for side in (0, 1))
         suffices = F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits) <= allowed
         return suffices | (F.call_function("levenshtein", *middles, allowed) >= 0)
 

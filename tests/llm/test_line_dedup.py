@@ -38,6 +38,11 @@ def edit_distance(a: str, b: str) -> int:
     return int(row[-1])
 
 
+def are_similar(a: str, b: str) -> bool:
+    allowed = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+
+
 @pytest.mark.parametrize(("max_bits", "fingerprints"), [(0, 5), (3, 100), (3, 10**7), (3, 10**12), (6, 10**6)])
 def test_close_fingerprints_agree_under_some_mask(max_bits, fingerprints):
     random, masks = Random(0), [mask % 2**64 for mask in block_masks(max_bits, fingerprints)]
@@ -65,15 +70,32 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, as_if_huge):
     random.shuffle(lines)
     forms = [normal_form(line) for line in lines]
     hashes = list(map(simhash, forms))
-    close = [(a, b) for a, b in combinations(range(len(lines)), 2) if (hashes[a] ^ hashes[b]).bit_count() <= 3]
-    links = [(a, b) for a, b in close if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))]
-    assert 30 < len(links) < len(close)
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if are_similar(forms[a], forms[b])]
+    assert 30 < sum((hashes[a] ^ hashes[b]).bit_count() <= 3 for a, b in links) < len(links)
+    assert any(hashes[a] == hashes[b] and (a, b) not in links for a, b in combinations(range(len(lines)), 2))
 
     docs = documents(spark, ((start // 3, "\n".join(lines[start : start + 3])) for start in range(0, len(lines), 3)))
     expected = [(*divmod(n, 3), *divmod(min(group), 3)) for n, group in components_of(links).items() if n != min(group)]
     assert tuples(repeated_lines(docs)) == sorted(expected)
 
 
+def test_near_copies_are_found_however_far_apart_their_simhashes_are(spark):
+    # The lines and their misspellings are made up for the test.
+    random, pairs = Random(4), [("colour", "color"), ("read more", "readmore")]
+    for length in [3, 6, 12, 25, 60] * 60:
+        base = words(random, length)
+        edited = list(base)
+        for place in random.sample(range(length), max(1, length // 7)):
+            edited[place] = random.choice([*words(random, 1), f"{base[place]}x"])
+        pairs.append((" ".join(base), " ".join(edited)))
+    expected = {(n, 1, n, 0) for n, pair in enumerate(pairs) if are_similar(*pair)}
+    assert 200 < len(expected) < len(pairs)
+
+    found = set(tuples(repeated_lines(documents(spark, enumerate(map("\n".join, pairs))))))
+    assert {(0, 1, 0, 0), (1, 1, 1, 0)} <= found <= expected
+    assert len(found) >= 0.99 * len(expected)
+
+
 def test_texts_are_rebuilt_around_odd_rows_and_long_lines(spark):
     long = " ".join(words(Random(3), 3000))
     docs = documents(
