@@ -1,7 +1,8 @@
 """Groups of embeddings that point in nearly the same direction, by sorted projection passes (Charikar, 2002).
 
 In each pass, a vector's signs against random hyperplanes are concatenated into a key. Sorted by that key, similar
-vectors tend to lie close together, and each is compared with a window of its successors. The verified pairs of all
+vectors tend to lie close together, and each is compared with a window of its successors. Where more vectors share
+the leading bits of a key than a window holds, they are all compared, in tiles. The verified pairs of all
 passes are united into components. A window can't see all partners in a large group, so links are then counted
 exactly within each component. Only spanning edges and counts leave a task, never all pairs.
 """
@@ -54,7 +55,8 @@ def group_similar_vectors(
     distinct = stage(by_value.agg(*map(F.expr, ("min(node) node", "count(*) copies", "first(embedding) embedding"))))
 
     passes = passes_needed(distinct.count, threshold, window, recall)
-    components = _link_in_passes(distinct.rows, threshold, window, passes, seed)
+    prefix_bits = int(_prefix_bits(distinct.count, window))
+    components = _link_in_passes(distinct.rows, threshold, window, passes, prefix_bits, seed)
     placed = with_component(distinct.rows, components)
     in_groups = splittable_join(placed, components.rows.select("component").distinct(), ["component"])
     counts = _count_links(in_groups, threshold)
@@ -70,14 +72,21 @@ def group_similar_vectors(
 
 
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
-    """A pair falls in one window if it agrees on so many leading bits that about half a window shares them."""
+    """A pass finds every pair that agrees on the key's prefix, however many other vectors share it."""
     if count <= window + 1 or threshold >= 1:
         return 1
-    chance_per_pass = (1 - acos(threshold) / pi) ** log2(2 * count / window)
+    chance_per_pass = (1 - acos(threshold) / pi) ** _prefix_bits(count, window)
     return ceil(log(1 - recall) / log(1 - chance_per_pass))
 
 
-def _link_in_passes(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> Staged:
+def _prefix_bits(count: int, window: int) -> float:
+    """So many leading bits that about half a window shares them, if the keys are spread evenly."""
+    return log2(max(2 * count / window, 1))
+
+
+def _link_in_passes(
+    vectors: DataFrame, threshold: float, window: int, passes: int, prefix_bits: int, seed: int
+) -> Staged:
     def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, units in _unit_vectors(batch):
@@ -104,7 +113,46 @@ def _link_in_passes(vectors: DataFrame, threshold: float, window: int, passes: i
         found.append(stage(tiled.groupBy("pass", "length", "tile").applyInArrow(link_neighbours, "a long, b long")))
     components = smallest_linked(reduce(DataFrame.union, (links.rows for links in found)))
     discard(*found)
-    return components
+
+    prefix = F.shiftright("key", _KEY_BITS - prefix_bits).alias("prefix")
+    members = ranked.select("node", F.struct("pass", "length", prefix).alias("bucket"))
+    crowded = stage(members.groupBy("bucket").count().where(F.col("count") > window + 1).drop("count"))
+    for first in range(0, passes if crowded.count else 0, _PASSES_AT_ONCE):
+        places = members.where(F.col("bucket.pass").between(first, first + _PASSES_AT_ONCE - 1))
+        overflowing = with_component(splittable_join(places, crowded.rows, ["bucket"]), components)
+        links = _link_whole_buckets(overflowing, vectors, threshold, seed)
+        if links.count:
+            components = smallest_linked(components.rows.union(links.rows)).replacing(components)
+        links.discard()
+    return components.replacing(crowded)
+
+
+def _link_whole_buckets(members: DataFrame, vectors: DataFrame, threshold: float, seed: int) -> Staged:
+    """Edges that unite every two components with linked nodes in one ``bucket``.
+
+    Members of a bucket's largest component needn't meet each other, so one large group costs time by its size.
+    """
+
+    def link_components(tile: pa.Table) -> pa.Table:
+        ((rows, units),) = _unit_vectors(tile)
+        block, component = rows["block"].to_numpy(), rows["component"].to_numpy()
+        first, second = block == block.min(), block == block.max()
+        are_apart = component[first, None] != component[second]
+        a, b = np.nonzero((units[first] @ units[second].T >= threshold) & are_apart)
+        return pa.table(piece_roots(np.stack([component[first][a], component[second][b]]), seed), ["a", "b"])
+
+    shapes = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.expr("max(struct(count, component)).component as largest"),
+        F.expr(f"ceil((sum(count) - max(count)) / {_TILE_ROWS}) as outer_blocks"),
+        F.expr(f"ceil(max(count) / {_TILE_ROWS}) as inner_blocks"),
+    )
+    shaped = splittable_join(members, shapes.where("outer_blocks > 0"), ["bucket"])
+    lots = shaped.join(vectors.select("node", "embedding"), "node").withColumn("lot", F.xxhash64("node"))
+    block = "if(component = largest, outer_blocks + pmod(lot, inner_blocks), pmod(lot, outer_blocks))"
+    partner = "explode(sequence(0, outer_blocks + if(component = largest, 0, inner_blocks) - 1))"
+    visits = lots.selectExpr("bucket", "component", "embedding", f"{block} as block", f"{partner} as partner")
+    tiles = visits.withColumn("tile", F.sort_array(F.array("block", "partner"))).groupBy("bucket", "tile")
+    return stage(tiles.applyInArrow(link_components, "a long, b long"))
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:

@@ -28,6 +28,22 @@ def test_links_and_groups_equal_those_from_comparing_all_pairs(spark, as_if_huge
     assert tuples(found) == [(n, row.sum() - 1, min(group[n]), n == min(group[n])) for n, row in enumerate(linked)]
 
 
+def test_pairs_in_a_dense_cluster_are_found(spark):
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # The cluster's vectors have a cosine of about 0.85, so they crowd a few key ranges without being linked.
+    random = np.random.default_rng(2)
+    centre, noise, aside = (unit(random.standard_normal((count, 64))) for count in (1, 4000, 300))
+    cluster = unit(0.85**0.5 * centre + 0.15**0.5 * noise)
+    aside = unit(aside - (aside * cluster[:300]).sum(axis=1, keepdims=True) * cluster[:300])
+    points = np.vstack([cluster, 0.955 * cluster[:300] + (1 - 0.955**2) ** 0.5 * aside])
+    linked = points @ points.T >= 0.95
+
+    found = group_similar_vectors(vectors(spark, enumerate(points.tolist())), window=16)
+    assert tuples(found, "vec_id", "n_links") == list(enumerate(linked.sum(axis=1) - 1))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [
