@@ -11,7 +11,7 @@ import xxhash
 from reelwright.llm.line_dedup import block_masks, dedup_lines, line_fingerprints, repeated_lines
 from tests.brute_force import components_of
 from tests.llm.support import assert_extra_columns_kept, documents, words
-from tests.support import tuples
+from tests.support import tuples, watching_jobs
 
 SPARK_HASH_SEED = 42
 
@@ -96,6 +96,32 @@ def test_near_copies_are_found_however_far_apart_their_simhashes_are(spark):
     assert len(found) >= 0.99 * len(expected)
 
 
+def test_long_lines_with_strewn_letters_shifted_words_or_one_phrase_are_linked(spark):
+    # The lines and their corruptions are made up for the test.
+    random, pairs = Random(5), []
+    for _ in range(60):
+        line = " ".join(words(random, 50))
+        places = set(random.sample(range(len(line)), len(line) // 10))
+        pairs.append((line, "".join("x" if place in places else letter for place, letter in enumerate(line))))
+    for _ in range(10):
+        phrase, base = words(random, 2), words(random, 200)
+        pairs.append((" ".join(phrase * 300), " ".join(phrase * 280)))
+        pairs.append((" ".join(base), " ".join(["new", *base[:90], *base[95:-1]])))
+        pairs.append((" ".join(base := words(random, 40)), " ".join([*base[20:], *base[:20]])))
+    expected = {(n, 1, n, 0) for n, pair in enumerate(pairs) if are_similar(*pair)}
+
+    found = set(tuples(repeated_lines(documents(spark, enumerate(map("\n".join, pairs))))))
+    assert {row for row in expected if row[0] >= 60} <= found <= expected
+    assert len(expected) == 80 and len(found) >= 71
+
+
+def test_a_few_lines_take_few_jobs(spark):
+    docs = documents(spark, [(1, "The same old line\nThe same odd line"), (2, " ".join(words(Random(6), 40)))])
+    with watching_jobs(spark) as jobs:
+        assert tuples(repeated_lines(docs)) == [(1, 1, 1, 0)]
+    assert len(jobs) < 100
+
+
 def test_texts_are_rebuilt_around_odd_rows_and_long_lines(spark):
     long = " ".join(words(Random(3), 3000))
     docs = documents(

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -75,6 +76,21 @@ def losing_executors(spark: SparkSession, times: int = 8, every_seconds: float =
         thread.join()
 
 
+@contextmanager
+def watching_jobs(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """After the block: for each of its jobs, the number of tasks that ran in each stage."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        stages = filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        jobs.append([stage.numCompletedTasks for stage in stages])
+
+
 def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
 from reelwright.models.genre_text import genre_from_overview
-from reelwright.models.rating_effects import people_rating_effects
+from reelwright.models.rating_effects import people_rating_effects, rating_effects
 from reelwright.models.returns import INPUT_COLUMNS, hit_prediction, predict_revenues, revenue_forecast
 from reelwright.models.segments import film_segments
-from tests.support import credits, film_rows, movie, names, sample_dir, tuples, write_tables
+from reelwright.operators.skew import TASK_ROWS_SETTING
+from tests.support import credits, film_rows, movie, names, sample_dir, settings, table, tuples, watching_jobs, write_tables
 
 OLD, NEW = {"release_date": "2011-12-31"}, {"release_date": "2012-01-01"}
 
@@ -167,6 +168,18 @@ def test_rating_effects_solve_the_ridge_regression(spark, any_dir):
     assert [row[3] for row in found] == pytest.approx(list(exact), abs=0.01)
 
 
+def test_solving_for_effects_takes_its_number_of_tasks_from_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lifts = {actor: (-1.0) ** actor for actor in range(60 * cores)}
+    rows = [(2 * actor + n, 6 + lift, 50, [actor], []) for actor, lift in lifts.items() for n in (0, 1)]
+    columns = "id long, vote_average double, vote_count long, actor_ids array<long>, director_ids array<long>"
+    with settings(spark, {"spark.sql.shuffle.partitions": "200", TASK_ROWS_SETTING: "30"}):
+        with watching_jobs(spark) as jobs:
+            found = dict(tuples(rating_effects(table(spark, rows, columns)), "person_id", "effect"))
+    assert found == pytest.approx({actor: 2 * lift / 12 for actor, lift in lifts.items()})
+    assert max(tasks for job in jobs for tasks in job) <= 2 * cores
+
+
 @pytest.mark.parametrize("old_films", [0, 1, 3])
 def test_models_cope_with_few_and_equal_films(spark, tmp_path, old_films):
     alike = {

@@ -10,7 +10,7 @@ from reelwright.network.influence import people_influence
 from reelwright.network.separation import degrees_of_separation, steps_from
 from reelwright.operators.skew import TASK_ROWS_SETTING
 from tests import brute_force
-from tests.support import film_rows, movie, sample_dir, settings, table, tuples, write_tables
+from tests.support import film_rows, movie, sample_dir, settings, table, tuples, watching_jobs, write_tables
 
 
 def people_by_film(data_dir: str, column: str) -> dict[int, list[int]]:
@@ -74,6 +74,17 @@ def test_planted_circles_are_found_despite_a_star_and_guests(spark):
     assert found == [(person, troupe[0], 10) for troupe in troupes for person in troupe]
 
 
+def test_voting_takes_its_number_of_tasks_from_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    troupes = [[first, first + 1, first + 2] for first in range(0, 60 * cores, 3)]
+    films = table(spark, list(enumerate(troupes * 2)), "id long, person_ids array<long>")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200", TASK_ROWS_SETTING: "30"}):
+        with watching_jobs(spark) as jobs:
+            found = tuples(find_circles(films), "person_id", "community_id")
+    assert found == [(person, troupe[0]) for troupe in troupes for person in troupe]
+    assert max(tasks for job in jobs for tasks in job) <= 2 * cores
+
+
 def test_people_who_met_once_form_no_circle(spark):
     assert find_circles(table(spark, [(1, list(range(50)))], "id long, person_ids array<long>")).isEmpty()
 
