@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwright.catalog.films import load_films
 from reelwright.operators.bipartite import Neighbours, bipartite
-from reelwright.operators.skew import splittable_join
+from reelwright.operators.skew import splittable_join, task_rows
 from reelwright.workspace import Staged
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,8 @@ def _majority(votes: DataFrame, voter_of: str) -> DataFrame:
 class _Side:
     """The people or the films, with their current ``labels`` and a mark on those that have just ``changed``."""
 
-    def __init__(self, node: str, neighbours: Neighbours):
-        self.node, self.neighbours = node, neighbours
+    def __init__(self, node: str, neighbours: Neighbours, few: int):
+        self.node, self.neighbours, self._few = node, neighbours, few
         self.labels: Staged | None = None
 
     def follow(self, voters: "_Side") -> None:
@@ -44,14 +44,31 @@ class _Side:
             self.hold(_majority(voters.neighbours.send(cast), self.node).withColumn("changed", F.lit(True)))
             return
         stirred = voters.neighbours.send(voters.labels.rows.where("changed")).select(self.node).distinct()
-        fresh = _majority(voters.neighbours.attach(self.neighbours.send(stirred), cast), self.node)
-        figures = fresh.columns[1:]
-        both = self.labels.rows.join(fresh.select(self.node, F.struct(*figures).alias("fresh")), self.node, "left")
+        ballots, few = self.neighbours.send(stirred), self._few
+        if voters.labels.metrics["reach"] > few or self.labels.count + voters.labels.count <= few:
+            self._recount(voters.neighbours.attach(ballots, cast), is_small=False)
+            return
+        # A larger network takes more turns to settle its last few nodes, so those turns must not shuffle all of it.
+        asked = Staged(ballots)
+        if asked.count <= few:
+            self._recount(cast.join(F.broadcast(asked.rows), voters.node), is_small=True)
+        else:
+            self._recount(voters.neighbours.attach(asked.rows, cast), is_small=True)
+        asked.discard()
+
+    def _recount(self, votes: DataFrame, is_small: bool) -> None:
+        """Give the nodes in ``votes`` their majority. If their number ``is_small``, the others stay where they lie."""
+        majority = _majority(votes, self.node)
+        figures = majority.columns[1:]
+        fresh = majority.select(self.node, F.struct(*figures).alias("fresh"))
+        both = self.labels.rows.join(F.broadcast(fresh) if is_small else fresh, self.node, "left")
         current = (F.coalesce(f"fresh.{name}", name).alias(name) for name in figures)
         self.hold(both.select(self.node, *current, F.expr("fresh.label != label AS changed")))
 
     def hold(self, labels: DataFrame) -> None:
-        self.labels = Staged(labels, changes=F.count_if("changed"), agreed=F.sum("agreeing")).replacing(self.labels)
+        reach = F.expr("sum(if(changed, total, 0))")
+        held = Staged(labels, changes=F.count_if("changed"), agreed=F.sum("agreeing"), reach=reach)
+        self.labels = held.replacing(self.labels)
 
 
 def label_network(films: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +86,8 @@ def label_network(films: DataFrame) -> tuple[DataFrame, DataFrame]:
     least_busy = F.min_by("person_id", _count_without_ties("person_id"))
     first_labels = edges.rows.groupBy("movie_id").agg(least_busy.alias("label"))
     with bipartite(edges, ["person_id"], ["movie_id"]) as (of_person, of_film):
-        people, movies = _Side("person_id", of_person), _Side("movie_id", of_film)
+        few = task_rows(films.sparkSession)
+        people, movies = _Side("person_id", of_person, few), _Side("movie_id", of_film, few)
         people.hold(_majority(of_film.send(first_labels), "person_id").withColumn("changed", F.lit(True)))
         voters, following = people, movies
         while True:

@@ -4,11 +4,13 @@ from random import Random
 import pytest
 
 from reelwright.catalog.films import load_films
+from reelwright.network import circles
 from reelwright.network.circles import find_circles, label_network
 from reelwright.network.clusters import collaboration_components, duplicate_film_clusters
 from reelwright.network.influence import people_influence
 from reelwright.network.separation import degrees_of_separation, steps_from
 from reelwright.operators.skew import TASK_ROWS_SETTING
+from reelwright.workspace import Staged
 from tests import brute_force
 from tests.support import film_rows, movie, sample_dir, settings, table, tuples, watching_jobs, write_tables
 
@@ -85,6 +87,24 @@ def test_voting_takes_its_number_of_tasks_from_the_cores(spark):
     assert max(tasks for job in jobs for tasks in job) <= 2 * cores
 
 
+def test_the_last_few_changes_are_settled_without_shuffling_the_network(spark, monkeypatch, capsys):
+    random = Random(3)
+    settled = [[first, first + 1, first + 2] for first in range(1000, 1600, 3)] * 2
+    restless = [random.sample(range(30), 4) for _ in range(30)]
+    films = table(spark, list(enumerate(settled + restless)), "id long, person_ids array<long>")
+    expected = [tuples(side.drop("changed")) for side in label_network(films)]
+
+    def explained(rows, **metrics):
+        rows.explain()
+        return Staged(rows, **metrics)
+
+    monkeypatch.setattr(circles, "Staged", explained)
+    with settings(spark, {TASK_ROWS_SETTING: "200"}):
+        assert [tuples(side.drop("changed")) for side in label_network(films)] == expected
+    last_turn = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert last_turn.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in last_turn
+
+
 def test_people_who_met_once_form_no_circle(spark):
     assert find_circles(table(spark, [(1, list(range(50)))], "id long, person_ids array<long>")).isEmpty()
 
