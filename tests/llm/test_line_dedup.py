@@ -198,6 +198,32 @@ def test_near_copies_that_are_already_connected_are_not_compared(spark, monkeypa
     assert sum(compared) == 11
 
 
+def test_lines_that_only_quote_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verified = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count)
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    random = Random(12)
+    passage = words(random, 25)
+    lines = [" ".join([*words(random, 18), *passage, *words(random, 18)]) for _ in range(100)]
+    docs = documents(spark, enumerate([*lines, *(f"{line} too" for line in lines[:20])]))
+    assert tuples(repeated_lines(docs)) == [(100 + n, 0, n, 0) for n in range(20)]
+    assert compared[-1] < len(lines)
+
+
+def test_long_near_copies_with_repeated_or_moved_words_are_not_compared_by_letter(spark, monkeypatch):
+    # The lines and their corruptions are made up for the test.
+    monkeypatch.setattr(line_dedup, "_by_letter", lambda *_: F.lit(False))
+    chant = ["other" if place % 20 == 0 else "again" for place in range(2001)]
+    base = [f"word{n}" for n in range(2000)]
+    moved = ["new", *base[1800:1806], *base[1:1800], *base[1806:-1], "new", "end"]
+    pairs = [(" ".join(chant), " ".join(["again"] * 1900)), (" ".join(base), " ".join(moved))]
+    assert judged(spark, [(a, b, len(a) // 10) for a, b in pairs]) == [True, True]
+
+
 def test_a_few_lines_take_few_jobs(spark):
     docs = documents(spark, [(1, "The same old line\nThe same odd line"), (2, " ".join(words(Random(6), 40)))])
     with watching_jobs(spark) as jobs:
