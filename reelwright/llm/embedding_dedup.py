Embedding dedup: compare crowded prefixes in their own tile

Symptom: similar_embedding_groups spent about a third of its JVM time on a second shuffle of the vectors in crowded key prefixes.
Evidence: 38% of the keys of 51,282 vectors lie in such prefixes and took five more joins and shuffles, though nine in ten of those keys already shared a sorted tile with their whole prefix.
Fix: A tile now compares its crowded prefixes itself. Only prefixes that run past a tile's end are shuffled again, and passes with few of them go together. The same pairs are linked.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 351 -> 268 s, shuffle 0.53 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 162 -> 125 MB; at 6 GB of input CPU 1416 -> 862 s, shuffle 16.61 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.88 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 172 -> 168 MB; with hot keys, at 0.6 GB of input CPU 408 -> 293 s, shuffle 0.44 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 195 -> 122 MB.

@@ -2,9 +2,10 @@
 
 In each pass, a vector's signs against random hyperplanes are concatenated into a key. Sorted by that key, similar
 vectors tend to lie close together, and each is compared with a window of its successors. Where more vectors share
-the leading bits of a key than a window holds, they are all compared, in tiles. The verified pairs of all
-passes are united into components. A window can't see all partners in a large group, so links are then counted
-exactly within each component. Only spanning edges and counts leave a task, never all pairs.
+the leading bits of a key than a window holds, they are all compared: on the spot if they lie in one tile of the
+sorted order, and otherwise in tiles of their own. The verified pairs of all passes are united into components.
+A window can't see all partners in a large group, so links are then counted exactly within each component.
+Only spanning edges and counts leave a task, never all pairs.
 """
 
 from collections.abc import Iterator
@@ -99,27 +100,39 @@ def _link_in_passes(
     def link_neighbours(tile: pa.Table) -> pa.Table:
         ((rows, units),) = _unit_vectors(tile.sort_by("position"))
         ends = np.stack(np.nonzero(np.tril(np.triu(units @ units.T >= threshold, 1), window)))
-        return pa.table(piece_roots(rows["node"].to_numpy()[ends], seed), ["a", "b"])
+        linked, roots = piece_roots(ends, seed)
+        component = np.arange(len(units))
+        component[linked] = roots
+        edges = [np.stack([linked, roots])]
+        for early, late in _beyond_window(rows["prefix"].to_numpy(), window):
+            edges.append(_linked_components(units, component, early, late, threshold))
+        return pa.table(piece_roots(rows["node"].to_numpy()[np.hstack(edges)], seed), ["a", "b"])
 
     keys = vectors.select("node", "embedding").mapInArrow(sort_keys, "node long, key long, pass long, length long")
-    ranked, _ = rank_all(keys, ["key", "node"], ["pass", "length"])
+    ranked, key_count = rank_all(keys, ["key", "node"], ["pass", "length"])
+    ranked = ranked.withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits)).drop("key")
     # A tile also gets the window of rows that follow it.
     step = max(_TILE_ROWS, 4 * window)
     tiles = F.expr(f"sequence(greatest(position - {window}, 0) div {step}, position div {step})")
     found = []
     for first in range(0, passes, _PASSES_AT_ONCE):
-        places = ranked.where(F.col("pass").between(first, first + _PASSES_AT_ONCE - 1)).drop("key")
+        places = ranked.where(F.col("pass").between(first, first + _PASSES_AT_ONCE - 1))
         tiled = places.join(vectors.select("node", "embedding"), "node").withColumn("tile", F.explode(tiles))
         found.append(stage(tiled.groupBy("pass", "length", "tile").applyInArrow(link_neighbours, "a long, b long")))
     components = smallest_linked(reduce(DataFrame.union, (links.rows for links in found)))
     discard(*found)
 
-    prefix = F.shiftright("key", _KEY_BITS - prefix_bits).alias("prefix")
-    members = ranked.select("node", F.struct("pass", "length", prefix).alias("bucket"))
-    crowded = stage(members.groupBy("bucket").count().where(F.col("count") > window + 1).drop("count"))
-    for first in range(0, passes if crowded.count else 0, _PASSES_AT_ONCE):
-        places = members.where(F.col("bucket.pass").between(first, first + _PASSES_AT_ONCE - 1))
-        overflowing = with_component(splittable_join(places, crowded.rows, ["bucket"]), components)
+    # Only a prefix that runs past the end of the tile it starts in has pairs left to compare.
+    bucket = ["pass", "length", "prefix"]
+    spans = ranked.groupBy(*bucket).agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    cut = spans.where(f"start % {step} + size > {step + window}").select(F.struct(*bucket).alias("bucket"), "size")
+    crowded = stage(cut, visits=F.sum(F.expr(f"size * (ceil(size / {_TILE_ROWS}) + 1)")))
+    # Passes with few such vectors go together, until they shuffle about as much as the whole passes above.
+    at_once = _PASSES_AT_ONCE * max(key_count // (crowded.metrics["visits"] or 1), 1)
+    for first in range(0, passes if crowded.count else 0, at_once):
+        places = ranked.where(F.col("pass").between(first, first + at_once - 1))
+        members = places.select("node", F.struct(*bucket).alias("bucket"))
+        overflowing = with_component(splittable_join(members, crowded.rows.drop("size"), ["bucket"]), components)
         links = _link_whole_buckets(overflowing, vectors, threshold, seed)
         if links.count:
             components = smallest_linked(components.rows.union(links.rows)).replacing(components)
@@ -127,6 +140,23 @@ def _link_in_passes(
     return components.replacing(crowded)
 
 
+def _beyond_window(prefixes: np.ndarray, window: int) -> Iterator[tuple[slice, slice]]:
+    """For each run of equal ``prefixes``: its early and its late rows that have a partner more than a window away."""
+    _, starts, sizes = np.unique(prefixes, return_index=True, return_counts=True)
+    for start, size in zip(starts, sizes):
+        if size > window + 1:
+            yield slice(start, start + size - window - 1), slice(start + window + 1, start + size)
+
+
+def _linked_components(
+    units: np.ndarray, component: np.ndarray, first: slice | np.ndarray, second: slice | np.ndarray, threshold: float
+) -> np.ndarray:
+    """The 2 x n edges between different components, from the links of the rows ``first`` with the rows ``second``."""
+    are_apart = component[first, None] != component[second]
+    a, b = np.nonzero((units[first] @ units[second].T >= threshold) & are_apart)
+    return np.stack([component[first][a], component[second][b]])
+
+
 def _link_whole_buckets(members: DataFrame, vectors: DataFrame, threshold: float, seed: int) -> Staged:
     """Edges that unite every two components with linked nodes in one ``bucket``.
 
@@ -136,10 +166,8 @@ def _link_whole_buckets(members: DataFrame, vectors: DataFrame, threshold: float
     def link_components(tile: pa.Table) -> pa.Table:
         ((rows, units),) = _unit_vectors(tile)
         block, component = rows["block"].to_numpy(), rows["component"].to_numpy()
-        first, second = block == block.min(), block == block.max()
-        are_apart = component[first, None] != component[second]
-        a, b = np.nonzero((units[first] @ units[second].T >= threshold) & are_apart)
-        return pa.table(piece_roots(np.stack([component[first][a], component[second][b]]), seed), ["a", "b"])
+        edges = _linked_components(units, component, block == block.min(), block == block.max(), threshold)
+        return pa.table(piece_roots(edges, seed), ["a", "b"])
 
     shapes = members.groupBy("bucket", "component").count().groupBy("bucket").agg(
         F.expr("max(struct(count, component)).component as largest"),

@@ -1,5 +1,6 @@
 import numpy as np
 
+from reelwright.llm import embedding_dedup
 from reelwright.llm.embedding_dedup import group_similar_vectors, passes_needed
 from tests.brute_force import components_of
 from tests.llm.support import with_clashing
@@ -44,6 +45,33 @@ def test_pairs_in_a_dense_cluster_are_found(spark):
     assert tuples(found, "vec_id", "n_links") == list(enumerate(linked.sum(axis=1) - 1))
 
 
+def test_a_pass_links_windows_and_prefixes_and_shuffles_few_vectors_twice(spark, as_if_huge, monkeypatch):
+    link_whole_buckets, shuffled_again = embedding_dedup._link_whole_buckets, []
+
+    def counting(members, *others):
+        shuffled_again.append(members.count())
+        return link_whole_buckets(members, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_link_whole_buckets", counting)
+    # Loose pairs that lean one way, so that most of them lie in crowded prefixes.
+    random = np.random.default_rng(3)
+    points = np.repeat(random.standard_normal((1500, 24)) + 1, 2, axis=0) + 0.2 * random.standard_normal((3000, 24))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    # With one pass, no other makes up for a pair that it leaves out.
+    window, recall, prefix_bits = 16, 0.3, 8
+    assert passes_needed(len(points), 0.95, window, recall) == 1
+    keys = (units @ np.random.default_rng([0, 0]).standard_normal((24, 63)) > 0) @ (1 << np.arange(63))
+    position, prefix = np.argsort(np.argsort(keys, kind="stable")), keys >> (63 - prefix_bits)
+    same_prefix = prefix[:, None] == prefix
+    linked = (units @ units.T >= 0.95) & (same_prefix | (abs(position[:, None] - position) <= window))
+    group = components_of(np.flatnonzero(row).tolist() for row in linked)
+
+    found = group_similar_vectors(vectors(spark, enumerate(points.tolist())), window=window, recall=recall)
+    assert tuples(found, "vec_id", "component_id") == [(n, min(group[n])) for n in range(len(points))]
+    in_crowded_prefixes = (same_prefix.sum(axis=1) > window + 1).sum()
+    assert 0 < sum(shuffled_again) < in_crowded_prefixes / 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [
