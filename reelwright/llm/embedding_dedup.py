Embedding dedup: sort and number the keys once

Symptom: similar_embedding_groups shuffled its hyperplane keys again in every step that read their ranking.
Evidence: The ranking per pass was a lazy window. Each group of passes sorted its keys anew, and the crowded-prefix steps shuffled all 717,948 keys three more times.
Fix: One numbering over all passes and lengths is stored as the keys are sorted, and the members of crowded prefixes are read from it once. Only distances between positions matter, so the same pairs are linked.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 351 -> 268 s, shuffle 0.53 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 162 -> 125 MB; at 6 GB of input CPU 1416 -> 862 s, shuffle 16.61 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.88 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 172 -> 168 MB; with hot keys, at 0.6 GB of input CPU 408 -> 293 s, shuffle 0.44 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 195 -> 122 MB.

@@ -109,7 +109,9 @@ def _link_in_passes(
         return pa.table(piece_roots(rows["node"].to_numpy()[np.hstack(edges)], seed), ["a", "b"])
 
     keys = vectors.select("node", "embedding").mapInArrow(sort_keys, "node long, key long, pass long, length long")
-    ranked, key_count = rank_all(keys, ["key", "node"], ["pass", "length"])
+    # Only distances between positions matter, so one numbering serves all passes and lengths. Unlike a ranking per
+    # group, it is stored as the keys are sorted, and no reader sorts them again.
+    ranked, key_count = rank_all(keys, ["pass", "length", "key", "node"])
     ranked = ranked.withColumn("prefix", F.shiftright("key", _KEY_BITS - prefix_bits)).drop("key")
     # A tile also gets the window of rows that follow it.
     step = max(_TILE_ROWS, 4 * window)
@@ -125,15 +127,15 @@ def _link_in_passes(
     # Only a prefix that runs past the end of the tile it starts in has pairs left to compare.
     bucket = ["pass", "length", "prefix"]
     spans = ranked.groupBy(*bucket).agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    cut = spans.where(f"start % {step} + size > {step + window}").select(F.struct(*bucket).alias("bucket"), "size")
+    cut = spans.where(f"start % {step} + size > {step + window}")
     crowded = stage(cut, visits=F.sum(F.expr(f"size * (ceil(size / {_TILE_ROWS}) + 1)")))
     # Passes with few such vectors go together, until they shuffle about as much as the whole passes above.
     at_once = _PASSES_AT_ONCE * max(key_count // (crowded.metrics["visits"] or 1), 1)
     for first in range(0, passes if crowded.count else 0, at_once):
         places = ranked.where(F.col("pass").between(first, first + at_once - 1))
-        members = places.select("node", F.struct(*bucket).alias("bucket"))
-        overflowing = with_component(splittable_join(members, crowded.rows.drop("size"), ["bucket"]), components)
-        links = _link_whole_buckets(overflowing, vectors, threshold, seed)
+        members = splittable_join(places, crowded.rows, bucket).select("node", F.struct(*bucket).alias("bucket"))
+        overflowing = stage(with_component(members, components))
+        links = _link_whole_buckets(overflowing.rows, vectors, threshold, seed).replacing(overflowing)
         if links.count:
             components = smallest_linked(components.rows.union(links.rows)).replacing(components)
         links.discard()

@@ -1,7 +1,10 @@
+import re
+
 import numpy as np
 
 from reelwright.llm import embedding_dedup
 from reelwright.llm.embedding_dedup import group_similar_vectors, passes_needed
+from reelwright.llm.staging import stage
 from tests.brute_force import components_of
 from tests.llm.support import with_clashing
 from tests.support import table, tuples
@@ -72,6 +75,23 @@ def test_a_pass_links_windows_and_prefixes_and_shuffles_few_vectors_twice(spark,
     assert 0 < sum(shuffled_again) < in_crowded_prefixes / 2
 
 
+def test_vectors_of_several_lengths_are_grouped_without_sorting_the_keys_again(spark, as_if_huge, monkeypatch):
+    plans = []
+
+    def recording(rows, **metrics):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, **metrics)
+
+    monkeypatch.setattr(embedding_dedup, "stage", recording)
+    random = np.random.default_rng(4)
+    originals = [random.standard_normal(length) for length in (32, 33, 40) * 100]
+    points = [(scale * point).tolist() for point in originals for scale in (1, 2)]
+
+    found = group_similar_vectors(vectors(spark, enumerate(points)), window=16, recall=0.8)
+    assert tuples(found) == [(n, 1, n - n % 2, n % 2 == 0) for n in range(len(points))]
+    assert plans and not any(re.search(r"Sort \[.*\bkey#", plan) for plan in plans)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [
