Embedding dedup: compare only the rows that a window reaches

Symptom: similar_embedding_groups spent over a third of its CPU in the Python workers that compare neighbours.
Evidence: Each tile of 1,280 vectors computed all 1.6 million cosines, masked the matrix twice and searched it, though a window of 256 needs under a fifth of them.
Fix: A tile is compared in strips of 64 rows, each against the rows in its reach. The window, the threshold and the double precision are as before, and so are the links.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 351 -> 268 s, shuffle 0.53 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.34 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 162 -> 125 MB; at 6 GB of input CPU 1416 -> 862 s, shuffle 16.61 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.88 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 172 -> 168 MB; with hot keys, at 0.6 GB of input CPU 408 -> 293 s, shuffle 0.44 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 195 -> 122 MB.

@@ -32,6 +32,8 @@ ship_with_tasks(__name__)
 _KEY_BITS = 63
 # Vectors are compared as matrices of about this many rows.
 _TILE_ROWS = 512
+# So many consecutive rows of a tile meet their windows in one product.
+_STRIP_ROWS = 64
 # Each pass shuffles all vectors once, so this bounds the disk in use.
 _PASSES_AT_ONCE = 3
 
@@ -99,8 +101,7 @@ def _link_in_passes(
 
     def link_neighbours(tile: pa.Table) -> pa.Table:
         ((rows, units),) = _unit_vectors(tile.sort_by("position"))
-        ends = np.stack(np.nonzero(np.tril(np.triu(units @ units.T >= threshold, 1), window)))
-        linked, roots = piece_roots(ends, seed)
+        linked, roots = piece_roots(_links_in_window(units, threshold, window), seed)
         component = np.arange(len(units))
         component[linked] = roots
         edges = [np.stack([linked, roots])]
@@ -142,6 +143,19 @@ def _link_in_passes(
     return components.replacing(crowded)
 
 
+def _links_in_window(units: np.ndarray, threshold: float, window: int) -> np.ndarray:
+    """The 2 x n pairs of linked rows that lie at most ``window`` apart."""
+    found = []
+    for start in range(0, len(units), _STRIP_ROWS):
+        in_reach = units[start : start + _STRIP_ROWS + window]
+        are_linked = in_reach[:_STRIP_ROWS] @ in_reach.T >= threshold
+        # numpy finds sparse hits several times faster in a flat array than in a matrix.
+        a, b = np.unravel_index(np.flatnonzero(are_linked), are_linked.shape)
+        is_near = (a < b) & (b <= a + window)
+        found.append(start + np.stack([a[is_near], b[is_near]]))
+    return np.hstack(found)
+
+
 def _beyond_window(prefixes: np.ndarray, window: int) -> Iterator[tuple[slice, slice]]:
     """For each run of equal ``prefixes``: its early and its late rows that have a partner more than a window away."""
     _, starts, sizes = np.unique(prefixes, return_index=True, return_counts=True)

@@ -1,6 +1,8 @@
 import re
+import tracemalloc
 
 import numpy as np
+import pytest
 
 from reelwright.llm import embedding_dedup
 from reelwright.llm.embedding_dedup import group_similar_vectors, passes_needed
@@ -92,6 +94,26 @@ def test_vectors_of_several_lengths_are_grouped_without_sorting_the_keys_again(s
     assert plans and not any(re.search(r"Sort \[.*\bkey#", plan) for plan in plans)
 
 
+@pytest.mark.parametrize(("count", "window"), [(1, 5), (64, 1), (65, 64), (300, 17), (300, 256), (100, 500)])
+def test_a_window_links_just_the_close_rows_in_its_reach(count, window):
+    angles = np.random.default_rng(5).uniform(0, 2, count)
+    units = np.column_stack([np.cos(angles), np.sin(angles)])
+    expected = np.nonzero(np.tril(np.triu(units @ units.T >= 0.95, 1), window))
+    assert np.array_equal(embedding_dedup._links_in_window(units, 0.95, window), expected)
+
+
+def test_windows_are_compared_without_a_matrix_of_all_pairs():
+    points = np.random.default_rng(6).standard_normal((2000, 24))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    tracemalloc.start()
+    try:
+        embedding_dedup._links_in_window(units, 0.95, 256)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < len(units) ** 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [
