Rejected records: shuffle whole records once

Symptom: rejected_records shuffled about six times as many bytes as it read.
Evidence: drop_copies returned record_id as a field of its row struct, so Spark lost the partitioning. Whole records were shuffled to drop copies (224 MB) and again to join the latest ids (221 MB).
Fix: drop_copies returns the grouping columns as its keys, so the join reuses that shuffle and its sort order. No broadcast is added, and the rows are the same.
Effect: at 1 GB of input CPU 378 -> 326 s, shuffle 4.51 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 1366 -> 1108 s, shuffle 26.94 -> 13.65 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.75 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 1 GB of input CPU 371 -> 291 s, shuffle 4.51 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -24,5 +24,7 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows of one key are known to be equal.
 
     This is ``dropDuplicates`` with the row kept in one piece, which takes half the time for nested records.
+    The keys come from the grouping and not from that piece, so a later join on them needs no second shuffle.
     """
-    return rows.groupBy(*keys).agg(F.first(F.struct("*")).alias("_row")).select("_row.*")
+    kept = rows.groupBy(*keys).agg(F.first(F.struct("*")).alias("_row"))
+    return kept.select(*(name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns))

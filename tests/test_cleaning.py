@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from reelwright.catalog.audit import rejected_records
+from reelwright.catalog.audit import explain_rejections, rejected_records
 from reelwright.catalog.build import CATALOG_COLUMNS, build_catalog, catalog_build, order_columns
 from reelwright.catalog.films import current_films
 from reelwright.catalog.flatten import drop_unused, extract_names, flatten_records, to_dates, to_numbers
@@ -158,6 +158,23 @@ def test_every_record_is_in_the_catalogue_or_whole_in_the_quarantine(spark, dirt
     assert tuples(records.exceptAll(quarantined), "id") == tuples(build_catalog(records, ARCHIVE_ORDER), "id")
 
 
+def test_copies_and_records_with_null_keys_are_each_rejected_once(spark):
+    rows = [
+        *(movie(1, 7, **FULL), movie(2, 7, **FULL), movie(3, 7, fetched_at=None, **FULL)),
+        *(movie(4, None, **FULL), movie(5, None, title=None, status=None)),
+        *(movie(6, 8, **FULL), movie(7, 8, day=1, title=None, **FULL)),
+        *(movie(8, 9), movie(9, 10, status=None, **FULL), movie(None, 11, **FULL)),
+    ]
+    records = frame(spark, "movies", rows * 2)
+    rejected = explain_rejections(records)
+    assert rejected.columns == [*records.columns, "value_count", "reason"]
+    assert tuples(rejected, "record_id", "reason") == [
+        *((None, "superseded"), (1, "superseded"), (3, "superseded"), (4, "no_id"), (5, "no_id")),
+        *((6, "superseded"), (7, "no_title"), (8, "sparse"), (9, "not_released")),
+    ]
+    assert explain_rejections(frame(spark, "movies", [])).isEmpty()
+
+
 def line(film_id: int, day: int, status: str = "Released") -> dict:
     text = f'{{"id": {film_id}, "title": "New", "status": "{status}"}}'
     return {"line_id": film_id, "file_name": "f", "fetched_at": at(days=day), "line": text}

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelwright.catalog.audit import explain_rejections
 from reelwright.catalog.build import build_catalog, build_catalog_from_lines
 from reelwright.catalog.quality import ARCHIVE_ORDER
 from reelwright.jobs import all_jobs
@@ -38,6 +39,14 @@ def test_the_catalogue_reads_only_names_and_jobs_of_the_credits_and_shuffles_onc
     assert shuffles(plan) == 1
 
 
+def test_rejections_shuffle_whole_records_once(spark, dirty_dir):
+    plan = executed_plan(explain_rejections(read_table(spark, dirty_dir, "movies")))
+    # The other two carry only the ids and times that name each film's latest record.
+    assert shuffles(plan) == 3
+    assert "ReadSchema: struct<record_id:bigint,fetched_at:timestamp_ntz,id:bigint>" in plan
+    assert "Broadcast" not in plan
+
+
 def test_filters_do_not_parse_a_line_again(spark, dirty_dir):
     plan = executed_plan(build_catalog_from_lines(read_table(spark, dirty_dir, "movie_lines")))
     assert sum("from_json" in step for step in plan.splitlines()) == 1
